@@ -16,7 +16,7 @@ from areajoin.operators.containment import AreaIndex
 from areajoin.operators.groups import first_per_key, without_nulls
 from areajoin.operators.nearest import CircleLocator
 from areajoin.operators.positions import with_position
-from areajoin.plans.lineage import use_all_cores
+from areajoin.plans.partitions import use_all_cores
 from areajoin.sources.schemas import EVOLVING_TABLES
 from areajoin.sources.tables import ParquetFolder, TableSource
 

@@ -4,7 +4,9 @@ Inside the library a coordinate is a ``bigint`` count of *units* of 1e-12 degree
 hash and subtract exactly and cheaply, and a grid cell is one bit shift away.
 """
 
+import operator
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,10 +15,10 @@ UNITS_PER_DEGREE = 10**12
 COORDINATE_LIMIT = 100_000 * UNITS_PER_DEGREE
 DEGREES_TYPE = "decimal(17,12)"
 
-_PADDING = r"[\x00-\x20]*+"
-_NUMERAL = rf"\A{_PADDING}[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_PADDING}\z"
-# At most 15 digits, so a double carries the value to the nearest unit without loss.
-_SHORT_NUMERAL = r"\A-?[0-9]{1,3}+\.[0-9]{1,12}+\z"
+# Besides decimal numerals, the cast to double reads hexadecimal ones and type suffixes. These letters mark them.
+_NON_DECIMAL_MARKS = "xXdDfF"
+# Below this many units, reading a numeral as a double and scaling it is off by less than an eighth of a unit.
+_DOUBLE_RANGE = 1e15
 
 
 def units(degrees: str) -> int:
@@ -32,19 +34,18 @@ def parse_coordinate(value: Column) -> Column:
     their text, so the float 113.1 means 113.1 and not 113.0999985.
     """
     text = value.cast("string")
-    approximate = text.try_cast("double")
-    size = F.abs(approximate)
-    # Extreme exponents are settled on the double: as decimals they would expand to millions of digits.
-    any_numeral = F.when(size < 1e-13, F.lit(0)).when(
-        size <= COORDINATE_LIMIT / UNITS_PER_DEGREE, (text.try_cast(DEGREES_TYPE) * UNITS_PER_DEGREE).cast("bigint")
-    )
-    short_numeral = F.rint(approximate * float(UNITS_PER_DEGREE)).cast("bigint")
-    return F.when(text.rlike(_SHORT_NUMERAL), short_numeral).when(text.rlike(_NUMERAL), any_numeral)
+    estimate = text.try_cast("double") * float(UNITS_PER_DEGREE)
+    size, rounded = F.abs(estimate), F.rint(estimate)
+    is_decimal = ~reduce(operator.or_, (text.contains(mark) for mark in _NON_DECIMAL_MARKS))
+    # Decimals are several times slower, and are needed only where the double leaves the last digit in doubt.
+    is_certain = (F.abs(estimate - rounded) < 0.25) & (size < _DOUBLE_RANGE)
+    exact = (text.try_cast(DEGREES_TYPE) * UNITS_PER_DEGREE).cast("bigint")
+    return F.when(is_certain & is_decimal, rounded.cast("bigint")).when((size <= COORDINATE_LIMIT) & is_decimal, exact)
 
 
 def is_blank(value: Column) -> Column:
     """Whether the value is null or nothing but padding."""
-    return value.isNull() | value.cast("string").rlike(rf"\A{_PADDING}\z")
+    return value.isNull() | value.cast("string").rlike(r"\A[\x00-\x20]*+\z")
 
 
 def to_decimal(coordinate: Column) -> Column:

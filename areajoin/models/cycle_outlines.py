@@ -1,7 +1,5 @@
 """Finding consume cycles that the catalog lacks, or has in the wrong place."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

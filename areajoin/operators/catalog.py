@@ -8,8 +8,8 @@ from areajoin.functions.coordinates import to_float
 from areajoin.functions.geometry import Box
 from areajoin.functions.rings import is_ring, ring_box, ring_edges, vertices_from_text
 from areajoin.operators.positions import with_position
-from areajoin.plans.expressions import built_once
-from areajoin.plans.lineage import compute_once, spread
+from areajoin.plans.expressions import built_once, compute_once
+from areajoin.plans.partitions import spread
 
 
 def assemble_rings(

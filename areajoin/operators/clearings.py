@@ -1,0 +1,88 @@
+"""Clearings: the parts of grid cells that no edge comes near.
+
+A cell is cut into horizontal slabs at the ends of its edges, and the edges that run through a slab divide it into
+trapezoids. All points of a trapezoid lie in the same areas, so one exact test settles them all in advance. Looking
+a point up is then a join with four comparisons, which Spark compiles, in place of a loop over edges, which it
+interprets. Trapezoids keep clear of the edges, and the few points that fall between them take the exact test.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from areajoin.functions import grid
+from areajoin.functions.geometry import Box, Point, Segment
+from areajoin.plans.expressions import built_once, compute_once
+
+# A trapezoid lies strictly between two heights and two lines, each given by its x at the lower height and its slope.
+CLEARING_COLUMNS = ("_south", "_north", "_west", "_west_slope", "_east", "_east_slope")
+
+# The work grows with the square of a cell's edges or faster, so a cell with more than this gets no clearings.
+_MOST_EDGES = 64
+# More units than doubles can be off by, in cutting or in looking up, at any usable coordinate.
+_CLEARANCE = 4096.0
+
+
+def cut_clearings(cells: DataFrame, tolerance: int) -> DataFrame:
+    """One row per clearing of each ``_cell`` with its ``_tiles``, and a point of both in ``x`` and ``y``."""
+    edges, slabs, lines, gaps, sides, probe = _steps(tolerance)
+    kept = [*cells.columns, "_box"]
+    rows = compute_once(cells, **edges).where(F.size("_edges") <= _MOST_EDGES).select("*", slabs)
+    rows = rows.where("_north - _south > 1").select(*kept, "_south", "_north", lines).select("*", gaps)
+    rows = compute_once(rows.select(*kept, "_south", "_north", *sides), _probe=probe).where("_probe.width > 2")
+    return rows.select(*cells.columns, *CLEARING_COLUMNS, "_probe.x", "_probe.y")
+
+
+@built_once
+def in_clearing(prefix: str) -> Column:
+    """Whether the position in ``<prefix>x`` and ``<prefix>y`` is in a clearing of its cell. At most one is true."""
+    x, y = Point.named(prefix)
+    return (y > F.col("_south")) & (y < F.col("_north")) & (x > _side_at("_west", y)) & (x < _side_at("_east", y))
+
+
+def _side_at(side: str, y: Column) -> Column:
+    return F.col(side) + F.col(f"{side}_slope") * (y - F.col("_south"))
+
+
+@built_once
+def _steps(tolerance: int) -> tuple:
+    cell = Box.named("_box.")
+    south, north, lines, gap = (F.col(name) for name in ("_south", "_north", "_lines", "_gap"))
+
+    def band(edge: Column) -> Column:
+        """The stretch of x, at the slab's two heights, in which a point might count as on the edge."""
+        (x1, y1), (x2, y2) = Segment.of(edge)
+        reach = F.least(float(tolerance) / (y2 - y1), F.abs(x2 - x1)) + _CLEARANCE
+        low, high = (x1 + (y - y1) * ((x2 - x1) / (y2 - y1)) for y in (south, north))
+        ends = {"order": low + high, "low_min": low - reach, "high_min": high - reach}
+        ends |= {"low_max": low + reach, "high_max": high + reach}
+        return F.struct(*(value.alias(name) for name, value in ends.items()))
+
+    def stretch(y: Column) -> Column:
+        west, east = F.greatest(_side_at("_west", y), cell.min_x), F.least(_side_at("_east", y), cell.max_x)
+        x = F.least(F.greatest(((west + east) / 2).cast("bigint"), cell.min_x), cell.max_x - 1)
+        return F.struct((east - west).alias("width"), x.alias("x"), y.alias("y"))
+
+    ends = F.filter(F.concat("_edges.y1", "_edges.y2"), lambda y: (y >= cell.min_y) & (y < cell.max_y))
+    heights = F.sort_array(F.array_distinct(ends))
+    slabs = F.arrays_zip(
+        F.array_prepend(heights, cell.min_y - 1).alias("south"), F.array_append(heights, cell.max_y).alias("north")
+    )
+    through = F.filter("_edges", lambda edge: (edge["y1"] <= south) & (edge["y2"] >= north))
+
+    # Edges may cross inside a slab, so each side of a gap keeps clear of all the edges beyond it.
+    wests = (F.array_max(F.slice(lines[f"{end}_max"], 1, gap)) for end in ("low", "high"))
+    easts = (F.array_min(F.slice(lines[f"{end}_min"], gap + 1, F.size(lines))) for end in ("low", "high"))
+    sides = []
+    for name, bounds, open_end in (("_west", wests, cell.min_x - _CLEARANCE), ("_east", easts, cell.max_x + _CLEARANCE)):
+        low, high = (F.coalesce(bound, open_end) for bound in bounds)
+        sides += [low.alias(name), ((high - low) / (north - south)).alias(f"{name}_slope")]
+
+    box = F.struct(*grid.numbered_cell_box(F.col("_cell"), F.col("_shift")).columns())
+    return (
+        {"_edges": F.array_distinct(F.flatten("_tiles.tile.edges")), "_box": box},
+        F.inline(slabs).alias("_south", "_north"),
+        F.sort_array(F.transform(through, band)).alias("_lines"),
+        F.explode(F.sequence(F.lit(0), F.size(lines))).alias("_gap"),
+        sides,
+        F.greatest(stretch(south + 1), stretch(north - 1)),
+    )

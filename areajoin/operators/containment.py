@@ -1,16 +1,22 @@
 """Point-in-area joins: an equi-join on grid cells, then an exact test against the few edges of a tile."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areajoin.functions import grid
 from areajoin.functions.geometry import EDGE_TOLERANCE, Box, Point
+from areajoin.operators.clearings import CLEARING_COLUMNS, cut_clearings, in_clearing
 from areajoin.operators.tiles import SHAPE_COLUMNS, Shapes, cut_tiles, shape_box, tile_covers
-from areajoin.plans.expressions import built_once
+from areajoin.plans.expressions import built_once, compute_once
 from areajoin.plans.joins import measure, salted_join, sized_join
-from areajoin.plans.lineage import compute_once, materialize
+from areajoin.plans.lineage import materialize
+from areajoin.plans.partitions import input_bytes, spread
+
+# Cutting clearings pays off once the points' table is this many times the size of the index.
+_CLEARINGS_PAYOFF = 3
 
 
 class AreaIndex:
@@ -81,9 +87,8 @@ class AreaIndex:
     def assign(self, points: DataFrame, out: str, prefix: str = "") -> DataFrame:
         """Every point, once, with the lowest key that covers it in ``out``; null if there is none."""
         if self.is_broadcast:
-            found, grids = self._with_tiles(points, prefix)
-            keys = [_first_covering(name, self._shapes, prefix, self._tolerance, self._key_type) for name in grids]
-            lowest = F.least(*keys) if len(keys) > 1 else keys[0]
+            found, keys = self._look_up(points, prefix)
+            lowest = F.least(F.lit(None), *(F.get(per_grid, 0) for per_grid in keys))
         else:
             place = [f"{prefix}x", f"{prefix}y", *self._scope]
             hits = self.matches(materialize(points.select(*place).distinct()), prefix)
@@ -95,27 +100,46 @@ class AreaIndex:
         """Add an array of ``struct<key, tile>`` for the areas that cover each point. Needs a broadcast index."""
         if not self.is_broadcast:
             raise ValueError("The index is too large to list areas per point; use matches()")
-        found, grids = self._with_tiles(points, prefix)
-        covering = [_all_covering(name, self._shapes, prefix, self._tolerance) for name in grids]
-        return found.select(*points.columns, F.concat(*covering).alias(out))
-
-    @property
-    def _key_type(self) -> str:
-        return self.areas.schema[self.key].dataType.simpleString()
+        found, _ = self._look_up(points, prefix)
+        covering = [_covering(f"_tiles_{shift}", self._shapes, prefix, self._tolerance) for shift in self._shifts]
+        return found.select(*points.columns, F.concat(*(F.coalesce(c, F.array()) for c in covering)).alias(out))
 
-    def _with_tiles(self, points: DataFrame, prefix: str) -> tuple[DataFrame, list[str]]:
-        """Add one column per grid with the tiles of the point's cell, lowest key first.
+    def _look_up(self, points: DataFrame, prefix: str) -> tuple[DataFrame, list[Column]]:
+        """Join the points to the broadcast index. Also gives sorted arrays of covering keys, which may be null.
 
-        A cell occurs once in the joined table, so no point is multiplied and none needs regrouping.
+        A point meets at most one row in each join, so none is multiplied and none needs regrouping.
         """
-        on = ["_cell", *self._scope]
+        many_points = points.isStreaming or input_bytes(points) > _CLEARINGS_PAYOFF * self._tiles.size
+        clearings = self._clearings if many_points else None
+        keys = []
+        for shift in self._shifts:
+            cell, tiles, known = position_cell(prefix, shift), f"_tiles_{shift}", f"_keys_{shift}"
+            if clearings is not None:
+                points = points.join(F.broadcast(clearings), (cell == F.col("_cell")) & in_clearing(prefix), "left")
+                points = points.drop(*CLEARING_COLUMNS).withColumnRenamed("_keys", known)
+                cell = F.when(F.col(known).isNull(), cell)
+                keys.append(F.col(known))
+            cells = self._cells.drop("_shift").withColumnRenamed("_tiles", tiles)
+            points = points.withColumn("_cell", cell).join(F.broadcast(cells), ["_cell", *self._scope], "left")
+            keys.append(_covering(tiles, self._shapes, prefix, self._tolerance)["key"])
+            points = points.drop("_cell")
+        return points, keys
+
+    @cached_property
+    def _cells(self) -> DataFrame:
+        """Each cell with all its ``_tiles``, lowest key first. Only a broadcast index is small enough for this."""
         entry = F.struct(F.col(self.key).alias("key"), F.col("_tile").alias("tile"))
-        cells = self._tiles.rows.groupBy(*on).agg(F.sort_array(F.collect_list(entry)).alias("_tiles"))
-        grids = [f"_tiles_{shift}" for shift in self._shifts]
-        for shift, name in zip(self._shifts, grids):
-            points = points.withColumn("_cell", position_cell(prefix, shift))
-            points = points.join(F.broadcast(cells.withColumnRenamed("_tiles", name)), on, "left")
-        return points, grids
+        cells = spread(self._tiles.rows, "_cell").groupBy("_cell", "_shift", *self._scope)
+        return cells.agg(F.sort_array(F.collect_list(entry)).alias("_tiles"))
+
+    @cached_property
+    def _clearings(self) -> DataFrame | None:
+        """The clearings with the ``_keys`` that cover them, if all areas are outlines and it fits a broadcast."""
+        if self._scope or "circle" in self._shapes:
+            return None
+        keys = _covering("_tiles", self._shapes, "", self._tolerance)["key"].alias("_keys")
+        clearings = measure(cut_clearings(self._cells, self._tolerance).select("_cell", *CLEARING_COLUMNS, keys))
+        return clearings.rows if clearings.fits_broadcast else None
 
 
 @built_once
@@ -130,15 +154,5 @@ def _is_covered(shapes: Shapes, prefix: str, tolerance: int) -> Column:
 
 
 @built_once
-def _first_covering(entries: str, shapes: Shapes, prefix: str, tolerance: int, key_type: str) -> Column:
-    def keep_first(found: Column, entry: Column) -> Column:
-        covered = tile_covers(entry["tile"], shapes, Point.named(prefix), tolerance)
-        return F.coalesce(found, F.when(covered, entry["key"]))
-
-    return F.aggregate(entries, F.lit(None).cast(key_type), keep_first)
-
-
-@built_once
-def _all_covering(entries: str, shapes: Shapes, prefix: str, tolerance: int) -> Column:
-    covering = F.filter(entries, lambda entry: tile_covers(entry["tile"], shapes, Point.named(prefix), tolerance))
-    return F.coalesce(covering, F.array())
+def _covering(entries: str, shapes: Shapes, prefix: str, tolerance: int) -> Column:
+    return F.filter(entries, lambda entry: tile_covers(entry["tile"], shapes, Point.named(prefix), tolerance))

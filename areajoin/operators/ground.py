@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areajoin.functions.rings import ring_edges, upward
-from areajoin.plans.lineage import compute_once
+from areajoin.plans.expressions import compute_once
 
 # Multiples of the golden ratio spread more evenly over [0, 1) than those of any other number.
 _GOLDEN_RATIO = (math.sqrt(5) - 1) / 2

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from areajoin.functions.coordinates import to_double
 from areajoin.functions.geometry import Box, Point, distance
 from areajoin.functions.grid import floor_div
+from areajoin.plans.expressions import compute_once
 from areajoin.plans.joins import measure, sized_join
-from areajoin.plans.lineage import compute_once, materialize, spread
+from areajoin.plans.lineage import materialize
+from areajoin.plans.partitions import spread
 from areajoin.plans.workers import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -13,9 +13,9 @@ from areajoin.functions.geometry import Box, Point
 from areajoin.operators.containment import AreaIndex, position_cell
 from areajoin.operators.neighbours import NeighbourSearch
 from areajoin.plans import settings
-from areajoin.plans.expressions import built_once
+from areajoin.plans.expressions import built_once, compute_once
 from areajoin.plans.joins import salted_join
-from areajoin.plans.lineage import compute_once, spread
+from areajoin.plans.partitions import spread
 
 # Each centre is offered to the cells up to this many steps around its own.
 _REACH = 4

@@ -22,7 +22,8 @@ from areajoin.operators.groups import first_per_key
 from areajoin.operators.segments import meeting_segments
 from areajoin.plans.expressions import built_once
 from areajoin.plans.joins import sized_join
-from areajoin.plans.lineage import materialize, spread
+from areajoin.plans.lineage import materialize
+from areajoin.plans.partitions import spread
 from areajoin.plans.workers import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areajoin.functions.coordinates import parse_coordinate, to_decimal
-from areajoin.plans.expressions import built_once
-from areajoin.plans.lineage import compute_once
+from areajoin.plans.expressions import built_once, compute_once
 
 
 def with_position(rows: DataFrame, lng: str, lat: str, prefix: str = "") -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from areajoin.functions import grid
 from areajoin.functions.geometry import DOUBLE_ERROR, Segment, side_of
 from areajoin.functions.rings import ring_edges
-from areajoin.plans.expressions import built_once
+from areajoin.plans.expressions import built_once, compute_once
 from areajoin.plans.joins import Measured, measure, sized_join
-from areajoin.plans.lineage import compute_once, materialize
+from areajoin.plans.lineage import materialize
 
 # Cells are as wide as a typical edge is long, unless the average segment would then span more than this many.
 _MOST_CELLS_PER_SEGMENT = 64

@@ -1,9 +1,10 @@
-"""Reuse of large column expressions."""
+"""Building large column expressions once, and evaluating them once."""
 
 import functools
 from collections.abc import Callable, Hashable
 
 from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 
 
 def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
@@ -22,3 +23,16 @@ def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
         return build_for(SparkContext.getOrCreate(), *arguments)
 
     return remembered
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace costly columns so that later filters use their values and do not repeat the expressions.
+
+    Catalyst pushes a filter through a projection by copying the projected expression into it. It cannot do
+    so with the output of a generator, while filters on other columns still reach the scan.
+    """
+    computed = rows.select("*", *(column.alias(f"_value_{name}") for name, column in columns.items()))
+    values = ", ".join(f"`_value_{name}` AS `_once_{name}`" for name in columns)
+    names = dict.fromkeys([*rows.columns, *columns])
+    kept = [f"`_once_{name}` AS `{name}`" if name in columns else f"`{name}`" for name in names]
+    return computed.selectExpr("*", f"inline(array(struct({values})))").selectExpr(*kept)

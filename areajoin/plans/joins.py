@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -36,12 +36,13 @@ class Measured:
 
 
 def measure(rows: DataFrame, **stats: Column) -> Measured:
-    """Checkpoint the rows and measure them, computing the aggregates in ``stats`` on the way."""
-    stored = materialize(rows)
-    fixed, varying = _footprint(stored, stored.schema)
-    size = F.sum(sum(varying, F.lit(fixed).cast("bigint")))
-    found = stored.agg(F.count("*"), size, *(value.alias(name) for name, value in stats.items())).collect()[0]
-    return Measured(stored, found[0], found[1] or 0, found)
+    """Checkpoint the rows, and in the same pass measure them and compute the aggregates in ``stats``."""
+    fixed, varying = _footprint(rows, rows.schema)
+    wanted = {"_rows": F.count("*"), "_bytes": F.sum(sum(varying, F.lit(fixed).cast("bigint"))), **stats}
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in wanted.items())))
+    found = observation.get
+    return Measured(stored, found.pop("_rows"), found.pop("_bytes") or 0, Row(**found))
 
 
 def _footprint(value: Column | DataFrame, data_type: DataType) -> tuple[int, list[Column]]:

@@ -9,7 +9,7 @@ from areajoin.operators.catalog import bounding_circles
 from areajoin.operators.locate import assign_containing, assign_nearest
 from areajoin.operators.nearest import CircleLocator
 from areajoin.operators.positions import in_degrees
-from areajoin.plans.lineage import use_all_cores
+from areajoin.plans.partitions import use_all_cores
 
 _SIGHTING = ("user_mac", "longitude", "latitude", "case_id", "create_time")
 _WORK_POSITION = ("work_longitude", "work_latitude")

@@ -8,7 +8,7 @@ from areajoin.functions.coordinates import is_blank
 from areajoin.functions.geometry import Point
 from areajoin.operators.groups import stack_tables, sum_per_key
 from areajoin.operators.positions import with_position
-from areajoin.plans.lineage import use_all_cores
+from areajoin.plans.partitions import use_all_cores
 
 POSITION_COLUMNS = {
     "visitor_map": ("longitude", "latitude"),

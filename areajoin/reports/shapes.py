@@ -11,7 +11,7 @@ from areajoin.operators.groups import stack_tables
 from areajoin.operators.positions import in_degrees
 from areajoin.operators.segments import self_crossings
 from areajoin.operators.simplify import vertices_to_keep
-from areajoin.plans.lineage import compute_once
+from areajoin.plans.expressions import compute_once
 
 SIMPLIFY_TOLERANCE = units("0.0005")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areajoin.plans.lineage import compute_once
+from areajoin.plans.expressions import compute_once
 
 _CORRUPT = "_corrupt_line"
 
