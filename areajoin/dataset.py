@@ -95,7 +95,7 @@ class Dataset:
 
     def parsed_fences(self) -> DataFrame:
         """Every fence of kind ``polygon``, with its ``ring``; null where the text does not parse."""
-        fences = use_all_cores(self.table("site_fences"), fewest_splits=1)
+        fences = use_all_cores(self.table("site_fences"), least_bytes=0)
         return with_ring_from_text(fences.where("fence_kind = 'polygon'"), "points")
 
     def fence_rings(self) -> DataFrame:

@@ -16,6 +16,10 @@ class Definitions:
     def __init__(self, *folders: Path):
         self._files = {file.stem: file for folder in (_PACKAGE, *folders) for file in folder.glob("**/sql/*.sql")}
 
+    @property
+    def names(self) -> set[str]:
+        return set(self._files)
+
     def text(self, name: str) -> str:
         return self._files[name].read_text(encoding="utf-8")
 

@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from areajoin.definitions import Definitions
@@ -34,15 +35,16 @@ class Expected:
                 self._database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {self._definitions.text(step)}")
         return self._database.execute(query).fetchall()
 
-    def check(self, name: str, result: DataFrame) -> None:
+    def check(self, name: str, result: DataFrame | pa.Table) -> None:
         """Assert that a result has the columns and rows of a definition."""
         rows = self.rows(f"SELECT * FROM {name}", name)
-        assert result.columns == [column[0] for column in self._database.description]
+        assert result.schema.names == [column[0] for column in self._database.description]
         assert_same_rows(rows_of(result), rows)
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
