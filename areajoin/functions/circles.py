@@ -39,7 +39,7 @@ def bounding_circle(box: Box) -> Column:
 
 def centre_distance(circle: Column, point: Point) -> Column:
     """Distance from a float position to the circle's centre."""
-    return float_distance(point, Point(circle["x"], circle["y"]))
+    return float_distance(point, Point.of(circle))
 
 
 def circle_holds(circle: Column, point: Point) -> Column:
@@ -51,12 +51,16 @@ def centre_in_units(circle: Column) -> Point:
     return Point(*((circle[axis].cast("double") * float(UNITS_PER_DEGREE)).cast("bigint") for axis in "xy"))
 
 
+def circle_reach(circle: Column) -> Column:
+    """A distance from the centre, in units, beyond which the circle holds no position, allowing for float error."""
+    radius = circle["radius"].cast("double")
+    return (radius + (radius + F.abs(circle["x"]) + F.abs(circle["y"])) * FLOAT_ERROR) * float(UNITS_PER_DEGREE) + 4
+
+
 def circle_box(circle: Column) -> Box:
-    """A box in units with every position that the circle holds, allowing for float error."""
-    radius = circle["radius"].cast("double") * float(UNITS_PER_DEGREE)
-    limit = F.lit(float(COORDINATE_LIMIT))
+    """A box in units with every position that the circle holds."""
+    reach, limit = circle_reach(circle), F.lit(float(COORDINATE_LIMIT))
     bounds = []
     for centre in centre_in_units(circle):
-        reach = radius + (radius + F.abs(centre)) * FLOAT_ERROR + 2
         bounds += [F.greatest(centre - reach, -limit).cast("bigint"), F.least(centre + reach, limit).cast("bigint")]
     return Box(*bounds)

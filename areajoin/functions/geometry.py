@@ -32,6 +32,14 @@ class Point(NamedTuple):
         """The position in the columns ``<prefix>x`` and ``<prefix>y``."""
         return cls(F.col(f"{prefix}x"), F.col(f"{prefix}y"))
 
+    @classmethod
+    def of(cls, vertex: Column) -> Self:
+        """The position in a struct with the fields ``x`` and ``y``."""
+        return cls(vertex["x"], vertex["y"])
+
+    def struct(self) -> Column:
+        return F.struct(self.x.alias("x"), self.y.alias("y"))
+
     def equals(self, other: "Point") -> Column:
         return (self.x == other.x) & (self.y == other.y)
 
@@ -130,6 +138,22 @@ class Segment(NamedTuple):
     def length(self) -> Column:
         return distance(self.start, self.end)
 
+    def span(self) -> Column:
+        """The longer side of the segment's box."""
+        return F.greatest(F.abs(self.end.x - self.start.x), F.abs(self.end.y - self.start.y))
+
+    def heights_between(self, west: Column, east: Column, tolerance: int = 0) -> tuple[Column, Column]:
+        """Bounds on the y of the points that are on the segment, up to ``tolerance``, with x in the given range."""
+        (x1, y1), (x2, y2) = self
+        box = self.box()
+        slope, rising = (y2 - y1) / (x2 - x1), (y2 > y1) == (x2 > x1)
+        left, right = F.greatest(west, box.min_x) - x1, F.least(east, box.max_x) - x1
+        margin = F.abs(y2 - y1) * DOUBLE_ERROR + float(tolerance) / F.abs(x2 - x1) + 4
+        low = y1 + (F.when(rising, left).otherwise(right) * slope - margin).cast("bigint")
+        high = y1 + (F.when(rising, right).otherwise(left) * slope + margin).cast("bigint")
+        # For a vertical segment, greatest and least skip the null and leave its whole height.
+        return F.greatest(F.when(x1 != x2, low), box.min_y), F.least(F.when(x1 != x2, high), box.max_y)
+
 
 def _norm(dx: Column, dy: Column) -> Column:
     dx, dy = dx.cast("double"), dy.cast("double")

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from areajoin.functions.coordinates import parse_coordinate, to_text
-from areajoin.functions.geometry import EDGE_TOLERANCE, Box, Point, Segment, side_of
+from areajoin.functions.geometry import EDGE_TOLERANCE, Box, Point, Segment, cross_product
 
 
 def strip_ring_text(text: Column) -> Column:
@@ -43,9 +43,12 @@ def rotate(items: Column) -> Column:
 
 def ring_edges(ring: Column) -> Column:
     """One ``struct<x1, y1, x2, y2>`` per vertex, leading to the next vertex."""
-    return F.zip_with(
-        ring, rotate(ring), lambda a, b: F.struct(*Segment(Point(a["x"], a["y"]), Point(b["x"], b["y"])).columns())
-    )
+    return F.zip_with(ring, rotate(ring), lambda a, b: F.struct(*Segment(Point.of(a), Point.of(b)).columns()))
+
+
+def drawn_edges(ring: Column) -> Column:
+    """The edges needed to draw the ring: those that have a length, and the first in case none does."""
+    return F.filter(ring_edges(ring), lambda edge, place: (place == 0) | ~Point.equals(*Segment.of(edge)))
 
 
 def upward(edge: Column) -> Column:
@@ -60,13 +63,11 @@ def ray_crosses(edge: Segment, point: Point, tolerance: int) -> Column:
     The upper end of an edge counts and the lower does not, so a ray through a vertex is counted once.
     """
     (x1, y1), (x2, y2) = edge
-    above_start = point.y > y1
-    # Indexed by the side of the edge that the point is on: right, on it, left.
-    by_side = F.array(above_start, F.lit(None), F.lit(False))
+    turn = cross_product(*edge, point)
     return (
         F.when((point.y < y1) | (point.y > y2) | (point.x < F.least(x1, x2)), False)
-        .when(point.x > F.greatest(x1, x2), above_start)
-        .otherwise(F.get(by_side, side_of(edge, point, tolerance).cast("int") + 1))
+        .when((point.x > F.greatest(x1, x2)) | (turn < -tolerance), point.y > y1)
+        .when(turn > tolerance, False)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from areajoin.functions.circles import bounding_circle
 from areajoin.functions.coordinates import to_float
 from areajoin.functions.geometry import Box
-from areajoin.functions.rings import is_ring, ring_box, ring_edges, vertices_from_text
+from areajoin.functions.rings import drawn_edges, is_ring, ring_box, ring_edges, vertices_from_text
 from areajoin.operators.positions import with_position
 from areajoin.plans.expressions import built_once, compute_once
 from areajoin.plans.partitions import spread
@@ -51,12 +51,22 @@ def bounding_circles(rings: DataFrame) -> DataFrame:
 
 
 def explode_edges(rings: DataFrame) -> DataFrame:
-    """Replace each ring by one row per edge: ``edge_no`` from 1, ``x1``, ``y1``, ``x2`` and ``y2``."""
+    """Replace each ring by the edges that draw it: ``x1``, ``y1``, ``x2`` and ``y2``. Repeated vertices add none."""
+    return rings.select(*(name for name in rings.columns if name != "ring"), _edge_rows())
+
+
+def numbered_edges(rings: DataFrame) -> DataFrame:
+    """Replace each ring by all its edges, those of zero length included, with their ``edge_no`` from 1."""
     kept = [name for name in rings.columns if name != "ring"]
     edges = rings.select(*kept, F.posexplode(ring_edges(F.col("ring"))).alias("_place", "_edge"))
     return edges.select(*kept, (F.col("_place") + 1).alias("edge_no"), "_edge.*")
 
 
+@built_once
+def _edge_rows() -> Column:
+    return F.inline(drawn_edges(F.col("ring")))
+
+
 @built_once
 def _text_vertices(column: str) -> Column:
     return vertices_from_text(F.col(column))

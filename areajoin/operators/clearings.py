@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areajoin.functions import grid
-from areajoin.functions.geometry import Box, Point, Segment
+from areajoin.functions.geometry import Box, Point
+from areajoin.operators.tiles import CLEARANCE
 from areajoin.plans.expressions import built_once, compute_once
 
 # A trapezoid lies strictly between two heights and two lines, each given by its x at the lower height and its slope.
@@ -18,13 +19,11 @@ CLEARING_COLUMNS = ("_south", "_north", "_west", "_west_slope", "_east", "_east_
 
 # The work grows with the square of a cell's edges or faster, so a cell with more than this gets no clearings.
 _MOST_EDGES = 64
-# More units than doubles can be off by, in cutting or in looking up, at any usable coordinate.
-_CLEARANCE = 4096.0
 
 
-def cut_clearings(cells: DataFrame, tolerance: int) -> DataFrame:
+def cut_clearings(cells: DataFrame) -> DataFrame:
     """One row per clearing of each ``_cell`` with its ``_tiles``, and a point of both in ``x`` and ``y``."""
-    edges, slabs, lines, gaps, sides, probe = _steps(tolerance)
+    edges, slabs, lines, gaps, sides, probe = _steps()
     kept = [*cells.columns, "_box"]
     rows = compute_once(cells, **edges).where(F.size("_edges") <= _MOST_EDGES).select("*", slabs)
     rows = rows.where("_north - _south > 1").select(*kept, "_south", "_north", lines).select("*", gaps)
@@ -44,15 +43,14 @@ def _side_at(side: str, y: Column) -> Column:
 
 
 @built_once
-def _steps(tolerance: int) -> tuple:
+def _steps() -> tuple:
     cell = Box.named("_box.")
     south, north, lines, gap = (F.col(name) for name in ("_south", "_north", "_lines", "_gap"))
 
     def band(edge: Column) -> Column:
         """The stretch of x, at the slab's two heights, in which a point might count as on the edge."""
-        (x1, y1), (x2, y2) = Segment.of(edge)
-        reach = F.least(float(tolerance) / (y2 - y1), F.abs(x2 - x1)) + _CLEARANCE
-        low, high = (x1 + (y - y1) * ((x2 - x1) / (y2 - y1)) for y in (south, north))
+        low, high = (edge["x1"] + (y - edge["y1"]) * edge["slope"] for y in (south, north))
+        reach = edge["reach"]
         ends = {"order": low + high, "low_min": low - reach, "high_min": high - reach}
         ends |= {"low_max": low + reach, "high_max": high + reach}
         return F.struct(*(value.alias(name) for name, value in ends.items()))
@@ -73,7 +71,7 @@ def _steps(tolerance: int) -> tuple:
     wests = (F.array_max(F.slice(lines[f"{end}_max"], 1, gap)) for end in ("low", "high"))
     easts = (F.array_min(F.slice(lines[f"{end}_min"], gap + 1, F.size(lines))) for end in ("low", "high"))
     sides = []
-    for name, bounds, open_end in (("_west", wests, cell.min_x - _CLEARANCE), ("_east", easts, cell.max_x + _CLEARANCE)):
+    for name, bounds, open_end in (("_west", wests, cell.min_x - CLEARANCE), ("_east", easts, cell.max_x + CLEARANCE)):
         low, high = (F.coalesce(bound, open_end) for bound in bounds)
         sides += [low.alias(name), ((high - low) / (north - south)).alias(f"{name}_slope")]
 

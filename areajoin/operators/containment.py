@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from areajoin.functions import grid
 from areajoin.functions.geometry import EDGE_TOLERANCE, Box, Point
 from areajoin.operators.clearings import CLEARING_COLUMNS, cut_clearings, in_clearing
+from areajoin.operators.positions import position_cell
 from areajoin.operators.tiles import SHAPE_COLUMNS, Shapes, cut_tiles, shape_box, tile_covers
 from areajoin.plans.expressions import built_once, compute_once
-from areajoin.plans.joins import measure, salted_join, sized_join
+from areajoin.plans.joins import Measured, measure, salted_join, sized_join
 from areajoin.plans.lineage import materialize
 from areajoin.plans.partitions import input_bytes, spread
 
 # Cutting clearings pays off once the points' table is this many times the size of the index.
-_CLEARINGS_PAYOFF = 3
+_CLEARINGS_PAYOFF = 8
 
 
 class AreaIndex:
@@ -51,7 +52,7 @@ class AreaIndex:
     ):
         self.key = key
         self._scope = list(scope)
-        self._tolerance = tolerance
+        self._cells_across, self._tolerance = cells_across, tolerance
         self._shapes = tuple(name for name in SHAPE_COLUMNS if name in areas.columns)
         if not self._shapes or {"ring", "rings"} <= set(self._shapes):
             raise ValueError("Areas need a circle column, one of ring and rings, or both")
@@ -60,35 +61,26 @@ class AreaIndex:
         self.catalog = measure(areas.select("*", *shape_box(self._shapes).columns("_")), extent=median_extent)
         self.areas = self.catalog.rows.select(*areas.columns)
 
-        base_shift = grid.shift_for((self.catalog.stats.extent or 0) / cells_across)
-        carried = [name for name in areas.columns if name not in self._shapes]
-        tiles = cut_tiles(self.catalog.rows, self._shapes, base_shift).select(*carried, "_shift", "_cell", "_tile")
-        self._tiles = measure(tiles, shifts=F.collect_set("_shift"))
-        self._shifts = sorted(self._tiles.stats.shifts) or [base_shift]
-
-    @property
-    def is_broadcast(self) -> bool:
-        """Whether lookups leave the points where they are. Only then may the points be a stream."""
-        return self._tiles.fits_broadcast
-
     def matches(self, points: DataFrame, prefix: str = "") -> DataFrame:
         """One row per point and covering area. The position is read from ``<prefix>x`` and ``<prefix>y``."""
-        cells = F.array(*(position_cell(prefix, shift) for shift in self._shifts))
+        cells = F.array(*(position_cell(prefix, shift) for shift in _grids_of(self._tiles)))
         probes = points.where(F.col(f"{prefix}x").isNotNull()).withColumn("_cell", F.explode(cells))
         candidates = sized_join(probes, self._tiles, ["_cell", *self._scope])
         return candidates.where(_is_covered(self._shapes, prefix, self._tolerance)).drop("_shift", "_cell", "_tile")
 
     def counted_matches(self, points: DataFrame, count: str) -> DataFrame:
         """Like :meth:`matches`, but equal rows are merged ahead of any shuffle, and weighted in ``count``."""
-        if self.is_broadcast:
+        if self._tiles.fits_broadcast:
             return self.matches(points.withColumn(count, F.lit(1).cast("bigint")))
         return self.matches(materialize(points.groupBy(*points.columns).agg(F.count("*").alias(count))))
 
     def assign(self, points: DataFrame, out: str, prefix: str = "") -> DataFrame:
-        """Every point, once, with the lowest key that covers it in ``out``; null if there is none."""
-        if self.is_broadcast:
-            found, keys = self._look_up(points, prefix)
-            lowest = F.least(F.lit(None), *(F.get(per_grid, 0) for per_grid in keys))
+        """Every point, once, with the lowest key that covers it in ``out``; null if there is none.
+
+        The points may be a stream as long as the index is small enough to be broadcast.
+        """
+        if self.catalog.fits_broadcast and self._cells.fits_broadcast:
+            found, lowest = self._look_up(points, prefix)
         else:
             place = [f"{prefix}x", f"{prefix}y", *self._scope]
             hits = self.matches(materialize(points.select(*place).distinct()), prefix)
@@ -96,41 +88,43 @@ class AreaIndex:
             lowest = F.col("_key")
         return compute_once(found, **{out: lowest}).select(*dict.fromkeys([*points.columns, out]))
 
-    def with_covering(self, points: DataFrame, out: str, prefix: str = "") -> DataFrame:
-        """Add an array of ``struct<key, tile>`` for the areas that cover each point. Needs a broadcast index."""
-        if not self.is_broadcast:
-            raise ValueError("The index is too large to list areas per point; use matches()")
-        found, _ = self._look_up(points, prefix)
-        covering = [_covering(f"_tiles_{shift}", self._shapes, prefix, self._tolerance) for shift in self._shifts]
-        return found.select(*points.columns, F.concat(*(F.coalesce(c, F.array()) for c in covering)).alias(out))
-
-    def _look_up(self, points: DataFrame, prefix: str) -> tuple[DataFrame, list[Column]]:
-        """Join the points to the broadcast index. Also gives sorted arrays of covering keys, which may be null.
+    def _look_up(self, points: DataFrame, prefix: str) -> tuple[DataFrame, Column]:
+        """Join the points to the broadcast index, and give the expression for their lowest covering key.
 
         A point meets at most one row in each join, so none is multiplied and none needs regrouping.
         """
-        many_points = points.isStreaming or input_bytes(points) > _CLEARINGS_PAYOFF * self._tiles.size
+        many_points = points.isStreaming or input_bytes(points) > _CLEARINGS_PAYOFF * self._cells.size
         clearings = self._clearings if many_points else None
         keys = []
-        for shift in self._shifts:
+        for shift in _grids_of(self._cells):
             cell, tiles, known = position_cell(prefix, shift), f"_tiles_{shift}", f"_keys_{shift}"
             if clearings is not None:
                 points = points.join(F.broadcast(clearings), (cell == F.col("_cell")) & in_clearing(prefix), "left")
                 points = points.drop(*CLEARING_COLUMNS).withColumnRenamed("_keys", known)
                 cell = F.when(F.col(known).isNull(), cell)
                 keys.append(F.col(known))
-            cells = self._cells.drop("_shift").withColumnRenamed("_tiles", tiles)
+            cells = self._cells.rows.selectExpr("_cell", *self._scope, f"_tiles AS {tiles}")
             points = points.withColumn("_cell", cell).join(F.broadcast(cells), ["_cell", *self._scope], "left")
             keys.append(_covering(tiles, self._shapes, prefix, self._tolerance)["key"])
             points = points.drop("_cell")
-        return points, keys
+        return points, F.least(F.lit(None), *(F.get(per_grid, 0) for per_grid in keys))
+
+    def _cut(self) -> DataFrame:
+        base_shift = grid.shift_for((self.catalog.stats.extent or 0) / self._cells_across)
+        carried = [name for name in self.areas.columns if name not in self._shapes]
+        tiles = cut_tiles(self.catalog.rows, self._shapes, base_shift, self._tolerance)
+        return tiles.select(*carried, "_shift", "_cell", "_tile")
+
+    @cached_property
+    def _tiles(self) -> Measured:
+        return measure(self._cut(), shifts=F.collect_set("_shift"))
 
     @cached_property
-    def _cells(self) -> DataFrame:
-        """Each cell with all its ``_tiles``, lowest key first. Only a broadcast index is small enough for this."""
+    def _cells(self) -> Measured:
+        """Each cell with all its ``_tiles``, lowest key first. The size of the catalog bounds that of one cell."""
         entry = F.struct(F.col(self.key).alias("key"), F.col("_tile").alias("tile"))
-        cells = spread(self._tiles.rows, "_cell").groupBy("_cell", "_shift", *self._scope)
-        return cells.agg(F.sort_array(F.collect_list(entry)).alias("_tiles"))
+        cells = spread(self._cut(), "_cell").groupBy("_cell", "_shift", *self._scope)
+        return measure(cells.agg(F.sort_array(F.collect_list(entry)).alias("_tiles")), shifts=F.collect_set("_shift"))
 
     @cached_property
     def _clearings(self) -> DataFrame | None:
@@ -138,14 +132,12 @@ class AreaIndex:
         if self._scope or "circle" in self._shapes:
             return None
         keys = _covering("_tiles", self._shapes, "", self._tolerance)["key"].alias("_keys")
-        clearings = measure(cut_clearings(self._cells, self._tolerance).select("_cell", *CLEARING_COLUMNS, keys))
+        clearings = measure(cut_clearings(self._cells.rows).select("_cell", *CLEARING_COLUMNS, keys))
         return clearings.rows if clearings.fits_broadcast else None
 
 
-@built_once
-def position_cell(prefix: str, shift: int) -> Column:
-    """The number of the cell that holds the position in ``<prefix>x`` and ``<prefix>y``."""
-    return grid.cell_number_at(Point.named(prefix), shift)
+def _grids_of(index: Measured) -> list[int]:
+    return sorted(index.stats.shifts) or [grid.WORLD_SHIFT]
 
 
 @built_once

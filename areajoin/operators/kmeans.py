@@ -21,9 +21,9 @@ from areajoin.plans.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SUMMARY_CELLS_ACROSS = 96
+_SUMMARY_CELLS_ACROSS = 400
 _RESTARTS = 4
-_SUMMARY_ITERATIONS = 100
+_SUMMARY_ITERATIONS = 200
 
 
 def cluster(points: DataFrame, key: str, count: int, tolerance: int) -> DataFrame:
@@ -58,7 +58,7 @@ def _assign(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
     point = Point.named()
 
     def rate(centre: Column) -> Column:
-        gap = distance(point, Point(centre["x"], centre["y"]))
+        gap = distance(point, Point.of(centre))
         return F.struct(gap.alias("gap"), centre["x"].alias("center_x"), centre["y"].alias("center_y"))
 
     choices = centres.groupBy(key).agg(F.collect_list(F.struct("x", "y")).alias("centres"))
@@ -80,10 +80,11 @@ def _assign(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
 def _starting_centres(points: DataFrame, key: str, count: int) -> DataFrame:
     def solve(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values(["x", "y"])
-        places, weights = cells.x.to_numpy() + 1j * cells.y.to_numpy(), cells.weight.to_numpy()
+        corner = cells[["x", "y"]].min().to_numpy()
+        places, weights = (cells[["x", "y"]].to_numpy() - corner).astype(float), cells.weight.to_numpy()
         attempts = (_lloyd(places, weights, count, np.random.default_rng(seed)) for seed in range(_RESTARTS))
         _, best = min(attempts, key=lambda attempt: attempt[0])
-        return pd.DataFrame({key: cells[key].iloc[0], "x": best.real.astype("int64"), "y": best.imag.astype("int64")})
+        return pd.DataFrame(corner + best.astype("int64"), columns=["x", "y"]).assign(**{key: cells[key].iloc[0]})
 
     side = floor_div(Box.at(Point.named()).union_agg().extent(), _SUMMARY_CELLS_ACROSS) + 1
     gridded = sized_join(points, points.groupBy(key).agg(side.alias("side")), [key])
@@ -94,15 +95,19 @@ def _starting_centres(points: DataFrame, key: str, count: int) -> DataFrame:
 
 
 def _lloyd(places: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> tuple:
-    """The cost and centres of weighted k-means on complex numbers, seeded by k-means++."""
-    centres, appeal = np.empty(0, complex), weights.astype(float)
+    """The cost and centres of weighted k-means, seeded by k-means++."""
+
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * ((places[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+
+    centres, appeal = np.empty((0, 2)), weights.astype(float)
     while len(centres) < count and appeal.any():
-        centres = np.append(centres, random.choice(places, p=appeal / appeal.sum()))
-        appeal = weights * np.abs(places[:, None] - centres).min(axis=1) ** 2
+        centres = np.vstack([centres, random.choice(places, p=appeal / appeal.sum())])
+        appeal = costs(centres)
     for _ in range(_SUMMARY_ITERATIONS):
-        _, owner = np.unique(np.abs(places[:, None] - centres).argmin(axis=1), return_inverse=True)
-        pulls = np.bincount(owner, weights * places.real) + 1j * np.bincount(owner, weights * places.imag)
-        before, centres = centres, pulls / np.bincount(owner, weights)
+        owner = ((centres**2).sum(axis=1) / 2 - places @ centres.T).argmin(axis=1)
+        mass, *pulls = (np.bincount(owner, values) for values in (weights, *(weights * places.T)))
+        before, centres = centres, np.column_stack(pulls)[mass > 0] / mass[mass > 0, None]
         if np.array_equal(before, centres):
             break
-    return (weights * np.abs(places[:, None] - centres).min(axis=1) ** 2).sum(), centres
+    return costs(centres).sum(), centres

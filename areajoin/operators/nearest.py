@@ -4,54 +4,55 @@ Circles that hold a position are at distance 0 from it, and all others at the fl
 centre. Ties go to the lowest key. There is no distance limit.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areajoin.functions import grid
-from areajoin.functions.circles import FLOAT_ERROR, centre_distance, centre_in_units, circle_box, float_point
+from areajoin.functions.circles import (
+    FLOAT_ERROR,
+    centre_distance,
+    centre_in_units,
+    circle_box,
+    circle_holds,
+    circle_reach,
+    float_point,
+)
+from areajoin.functions.coordinates import UNITS_PER_DEGREE
 from areajoin.functions.geometry import Box, Point
-from areajoin.operators.containment import AreaIndex, position_cell
+from areajoin.operators.groups import top_per_key, without_nulls
 from areajoin.operators.neighbours import NeighbourSearch
+from areajoin.operators.positions import position_cell
 from areajoin.plans import settings
 from areajoin.plans.expressions import built_once, compute_once
-from areajoin.plans.joins import salted_join
+from areajoin.plans.joins import Measured, measure, salted_join
 from areajoin.plans.partitions import spread
 
-# Each centre is offered to the cells up to this many steps around its own.
+# Each circle is offered to the cells up to this many steps around its centre.
 _REACH = 4
-# The grids that are tried in turn, relative to one whose cells are a median radius wide.
-_LADDER = (0, 2, 5, 8)
+# The grids with shortlists, relative to one whose cells are a median radius wide. The whole world comes last.
+_LADDER = (0, 3, 6)
 
 
 class CircleLocator:
     """Finds the nearest of a catalog of circles: one row per area, with its ``key`` and ``circle``.
 
-    For a catalog that is small enough, each grid cell gets a shortlist of the centres that can be nearest
-    anywhere in it. The shortlists are broadcast and points are never shuffled. A larger catalog is searched
-    with :class:`NeighbourSearch`, once per distinct position.
+    For a small catalog, the cells of a few grids get shortlists: of the *holders*, circles that reach into the
+    cell, and of the *contenders*, centres that can be nearest somewhere in it. If these measure small enough they
+    are broadcast, and points are never shuffled. Otherwise :class:`NeighbourSearch` handles each distinct position.
     """
 
     def __init__(self, circles: DataFrame, key: str):
         self.key = key
-        self._holders = AreaIndex(circles.select(key, "circle"), key)
-        self.circles = self._holders.areas
-        base_shift = grid.shift_for((self._holders.catalog.stats.extent or 0) / 2)
+        self._catalog = measure(circles.select(key, "circle"), radius=F.percentile_approx("circle.radius", 0.5, 100))
+        self.circles = self._catalog.rows
+        base_shift = grid.shift_for((self._catalog.stats.radius or 0) * UNITS_PER_DEGREE)
         self._shifts = sorted({min(base_shift + step, grid.WORLD_SHIFT) for step in _LADDER} | {grid.WORLD_SHIFT})
-
-    @property
-    def is_broadcast(self) -> bool:
-        """Whether lookups leave the points where they are. Only then may the points be a stream."""
-        catalog = self._holders.catalog
-        box_bytes = 4 * 8 * catalog.count
-        most_bytes = (catalog.size - box_bytes) * len(self._shifts) * (2 * _REACH + 1) ** 2
-        return self._holders.is_broadcast and most_bytes <= settings.broadcast_bytes(self.circles.sparkSession)
+        self._shortlists_by_count: dict[int, Measured] = {}
 
     def assign(self, points: DataFrame, out: str, prefix: str = "") -> DataFrame:
         """Every point, once, with its nearest key in ``out``; null without a position or without circles."""
-        if self.is_broadcast:
-            held = self._holders.assign(points, "_holder", prefix)
-            found = self._with_shortlist(held, 1, prefix, needed=F.col("_holder").isNull())
-            nearest = F.coalesce("_holder", F.array_min(_shortlist_distances())["key"])
+        if (shortlists := self._shortlists(1)) is not None:
+            found, nearest = self._look_up(points, shortlists, prefix), _nearest_key()
         else:
             found = salted_join(points, self._search(points, 1, prefix), [f"{prefix}x", f"{prefix}y"], "left")
             nearest = F.col("_near.key")
@@ -59,90 +60,94 @@ class CircleLocator:
 
     def ranked(self, points: DataFrame, count: int, prefix: str = "") -> DataFrame:
         """The ``count`` nearest circles of each point: ``rank``, the key, ``center_distance`` and ``in_circle``."""
-        if self.is_broadcast:
-            held = self._holders.with_covering(points, "_holders", prefix)
-            found = self._with_shortlist(held, count, prefix, needed=F.lit(True))
-            best = F.slice(F.sort_array(F.array_distinct(_ratings())), 1, count)
-            found = found.select(*points.columns, F.posexplode(best).alias("_place", "_near"))
+        if (shortlists := self._shortlists(count)) is not None:
+            best = F.posexplode(F.slice(_nearest_first(), 1, count)).alias("_place", "_near")
+            found = self._look_up(points, shortlists, prefix).select("*", best).withColumn("rank", F.col("_place") + 1)
         else:
             found = salted_join(points, self._search(points, count, prefix), [f"{prefix}x", f"{prefix}y"])
+        near = F.col("_near")
         return found.select(
             *points.columns,
-            (F.col("_place") + 1).alias("rank"),
-            F.col("_near.key").alias(self.key),
-            "_near.center_distance",
-            "_near.in_circle",
+            "rank",
+            near["key"].alias(self.key),
+            near["distance"].cast("double").alias("center_distance"),
+            _holds(near).alias("in_circle"),
         )
 
-    def _with_shortlist(self, points: DataFrame, count: int, prefix: str, needed: Column) -> DataFrame:
-        """Add the position in floats, and the ``_shortlist`` of the finest cell around it that has one."""
-        shortlists = F.broadcast(self._shortlists(count))
-        points = points.withColumn("_shortlist", F.lit(None))
+    def _look_up(self, points: DataFrame, shortlists: DataFrame, prefix: str) -> DataFrame:
+        """Add the position in floats, the ``_holders`` of all grids and the ``_contenders`` of the finest with any."""
         for shift in self._shifts:
-            cell = F.when(needed & F.col("_shortlist").isNull(), position_cell(prefix, shift))
-            points = points.withColumn("_cell", cell).join(shortlists, "_cell", "left")
-            points = points.withColumn("_shortlist", F.coalesce("_shortlist", "_entries")).drop("_entries")
-        return compute_once(points, **_float_position(prefix))
-
-    def _shortlists(self, count: int) -> DataFrame:
-        """The cells whose ``count`` nearest centres are sure to be within reach, with those centres."""
-        offers = self.circles.withColumn("_shift", F.explode(F.lit(self._shifts)))
-        for name, column in _offer_steps():
-            offers = offers.withColumn(name, column)
-        entry = F.struct(F.col(self.key).alias("key"), "circle")
-        cells = (
-            spread(offers, "_cell")
-            .groupBy("_cell", "_shift")
-            .agg(
-                F.collect_list(F.struct("_least", entry.alias("entry"))).alias("_offers"),
-                F.get(F.sort_array(F.collect_list("_most")), count - 1).alias("_enough"),
-            )
+            cells = shortlists.toDF(*(f"{name}_{shift}" for name in shortlists.columns))
+            points = points.join(cells, position_cell(prefix, shift) == F.col(f"_cell_{shift}"), "left")
+        return compute_once(
+            points,
+            _holders=F.concat(*(F.coalesce(f"_holders_{shift}", F.array()) for shift in self._shifts)),
+            _contenders=F.coalesce(*(f"_contenders_{shift}" for shift in self._shifts)),
+            **_float_position(prefix),
+        )
+
+    def _shortlists(self, count: int) -> DataFrame | None:
+        """The broadcast shortlists for finding the ``count`` nearest circles, unless they are too large."""
+        if self._catalog.size * (2 * _REACH + 1) ** 2 > settings.broadcast_bytes(self.circles.sparkSession):
+            return None
+        if count not in self._shortlists_by_count:
+            self._shortlists_by_count[count] = measure(self._draw_up_shortlists(count))
+        shortlists = self._shortlists_by_count[count]
+        return F.broadcast(shortlists.rows) if shortlists.fits_broadcast else None
+
+    def _draw_up_shortlists(self, count: int) -> DataFrame:
+        # A circle is a holder on just one grid: the finest on which it is offered to every cell that it reaches.
+        covering = (F.when(F.col("_reach") <= _REACH * 2.0**shift, shift) for shift in self._shifts)
+        offers = self._sites(circle_reach(F.col("circle")).alias("_reach")).select(
+            "*",
+            F.coalesce(*covering, F.lit(grid.WORLD_SHIFT)).alias("_holder_shift"),
+            F.explode(F.lit(self._shifts)).alias("_shift"),
         )
-        enough = F.coalesce("_enough", F.lit(float("inf")))
-        complete = (enough < F.pow(2, "_shift") * _REACH) | (F.col("_shift") == grid.WORLD_SHIFT)
-        contenders = F.filter("_offers", lambda offer: offer["_least"] <= enough)
-        return cells.where(complete).select("_cell", contenders["entry"].alias("_entries"))
+        for columns in _offer_steps():
+            offers = offers.withColumns(columns)
+        cells = spread(offers, "_cell").groupBy("_cell", "_shift").agg(F.collect_list("_offer").alias("_offers"))
+        enough, holders, contenders = _shortlist_steps(count)
+        shortlists = compute_once(cells, _enough=enough).select("_cell", holders, contenders)
+        return shortlists.where("size(_holders) > 0 OR _contenders IS NOT NULL")
 
     def _search(self, points: DataFrame, count: int, prefix: str) -> DataFrame:
-        x, y = f"{prefix}x", f"{prefix}y"
-        positions = points.select(F.col(x).alias("x"), F.col(y).alias("y")).dropna().distinct()
-        circle = F.col("circle")
-        centre = centre_in_units(circle)
-        sites = self.circles.select("*", centre.x.alias("site_x"), centre.y.alias("site_y"), *circle_box(circle).columns())
+        """Each distinct position with the ``rank`` and rating (``_near``) of its ``count`` nearest circles."""
+        position = [f"{prefix}x", f"{prefix}y"]
+        positions = without_nulls(points.select(*position), *position).toDF("x", "y").distinct()
+        sites = self._sites(*circle_box(F.col("circle")).columns())
         candidates = NeighbourSearch(positions, sites, count, error=FLOAT_ERROR).candidates()
-        rated = candidates.withColumns(_float_position("")).withColumn("_near", _rating(F.col(self.key), circle))
-        rank = F.row_number().over(Window.partitionBy("x", "y").orderBy("_near"))
-        best = rated.select("x", "y", "_near", rank.alias("_rank")).where(F.col("_rank") <= count)
-        return best.select(F.col("x").alias(x), F.col("y").alias(y), "_near", (F.col("_rank") - 1).alias("_place"))
-
-
-def _rating(key: Column, circle: Column) -> Column:
-    """A struct that sorts circles from nearest to farthest."""
-    distance = centre_distance(circle, Point.named("_float_"))
-    holds = distance <= circle["radius"]
-    return F.struct(
-        F.when(holds, 0.0).otherwise(distance).alias("distance"),
-        key.alias("key"),
-        distance.cast("double").alias("center_distance"),
-        holds.alias("in_circle"),
-    )
+        rated = candidates.withColumns(_float_position("")).select("x", "y", _rating(F.col("_entry")).alias("_near"))
+        near = F.col("_near")
+        order = [F.when(_holds(near), 0.0).otherwise(near["distance"]), near["key"]]
+        return top_per_key(rated, ["x", "y"], order, count, "rank").toDF(*position, "_near", "rank")
+
+    def _sites(self, *columns: Column) -> DataFrame:
+        """Each circle as a struct ``_entry`` that starts with its key, and its centre as ``site_x`` and ``site_y``."""
+        entry, centre = F.struct(F.col(self.key).alias("key"), "circle.*"), centre_in_units(F.col("circle"))
+        return self.circles.select(entry.alias("_entry"), centre.x.alias("site_x"), centre.y.alias("site_y"), *columns)
+
+
+def _rating(entry: Column) -> Column:
+    """A struct that sorts circles by the distance to their centre."""
+    distance = centre_distance(entry, Point.named("_float_"))
+    return F.struct(distance.alias("distance"), entry["key"].alias("key"), entry["radius"].alias("radius"))
+
+
+def _holds(rating: Column) -> Column:
+    return rating["distance"] <= rating["radius"]
 
 
 @built_once
-def _ratings() -> Column:
-    return F.concat(
-        F.transform("_holders", lambda holder: _rating(holder["key"], holder["tile"]["circle"])),
-        F.transform("_shortlist", lambda entry: _rating(entry["key"], entry["circle"])),
-    )
+def _nearest_key() -> Column:
+    holding = F.filter("_holders", lambda entry: circle_holds(entry, Point.named("_float_")))
+    return F.coalesce(F.array_min(holding["key"]), F.array_min(F.transform("_contenders", _rating))["key"])
 
 
 @built_once
-def _shortlist_distances() -> Column:
-    point = Point.named("_float_")
-    return F.transform(
-        "_shortlist",
-        lambda entry: F.struct(centre_distance(entry["circle"], point).alias("distance"), entry["key"].alias("key")),
-    )
+def _nearest_first() -> Column:
+    holding = F.filter(F.transform(F.sort_array("_holders"), _rating), _holds)
+    others = F.filter(F.transform("_contenders", _rating), lambda rating: ~_holds(rating))
+    return F.concat(holding, F.sort_array(others))
 
 
 @built_once
@@ -151,15 +156,35 @@ def _float_position(prefix: str) -> dict[str, Column]:
 
 
 @built_once
-def _offer_steps() -> list[tuple[str, Column]]:
-    """Pair a centre with the cells around it, and bound its float distance from any position in each."""
-    centre, shift = centre_in_units(F.col("circle")), F.col("_shift")
+def _offer_steps() -> list[dict[str, Column]]:
+    """Pair a circle with the cells around its centre, and bound its float distance from any position in each."""
+    centre, shift = Point.named("site_"), F.col("_shift")
     cell = grid.cell_box(F.col("_column"), F.col("_row"), shift)
-    most = cell.greatest_distance(Box.at(centre))
+    least, most = F.col("_least"), F.col("_most")
+    offer = F.struct(
+        F.col("_entry").alias("entry"),
+        least.alias("least"),
+        (most + (most + F.abs(centre.x) + F.abs(centre.y)) * (2 * FLOAT_ERROR) + 4).alias("most"),
+        ((shift == F.col("_holder_shift")) & (least <= F.col("_reach"))).alias("is_holder"),
+    )
     return [
-        ("_column", F.explode(grid.cells_around(centre.x, _REACH, shift))),
-        ("_row", F.explode(grid.cells_around(centre.y, _REACH, shift))),
-        ("_cell", grid.cell_number(F.col("_column"), F.col("_row"), shift)),
-        ("_least", cell.least_distance(Box.at(centre))),
-        ("_most", most + (most + F.abs(centre.x) + F.abs(centre.y)) * (2 * FLOAT_ERROR) + 4),
+        {"_column": F.explode(grid.cells_around(centre.x, _REACH, shift))},
+        {"_row": F.explode(grid.cells_around(centre.y, _REACH, shift))},
+        {"_least": cell.least_distance(Box.at(centre)), "_most": cell.greatest_distance(Box.at(centre))},
+        {"_cell": grid.cell_number(F.col("_column"), F.col("_row"), shift), "_offer": offer},
     ]
+
+
+@built_once
+def _shortlist_steps(count: int) -> tuple[Column, Column, Column]:
+    """A distance within which all of a cell has ``count`` centres, and the shortlists that follow from it.
+
+    Contenders are null unless every centre within that distance is sure to have been offered to the cell.
+    """
+    enough = F.col("_enough")
+    complete = (enough < F.pow(2, "_shift") * _REACH) | (F.col("_shift") == grid.WORLD_SHIFT)
+    return (
+        F.coalesce(F.get(F.sort_array("_offers.most"), count - 1), F.lit(float("inf"))),
+        F.filter("_offers", lambda offer: offer["is_holder"])["entry"].alias("_holders"),
+        F.when(complete, F.filter("_offers", lambda offer: offer["least"] <= enough)["entry"]).alias("_contenders"),
+    )

@@ -7,20 +7,23 @@ convex, so what holds at the corners holds for every position between them. A ce
 descending as soon as it has few sites left: dense centres go deep, and remote positions stay cheap.
 """
 
-import operator
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areajoin.functions import grid
-from areajoin.functions.geometry import DOUBLE_ERROR, Box, Point, distance
+from areajoin.functions.geometry import BOX_COLUMNS, DOUBLE_ERROR, Box, Point, distance
 from areajoin.plans import settings
-from areajoin.plans.expressions import built_once
+from areajoin.plans.expressions import built_once, compute_once
 from areajoin.plans.joins import Measured, measure, sized_join
+from areajoin.plans.partitions import spread
 
-# A cell of positions is settled when it has no more sites left than this per neighbour sought.
-_FEW_SITES = 48
+# Judging a pair of cells costs as much as some hundred distances, so a cell with this many sites left is settled.
+_FEW_SITES = 400
+# The search also ends once the distances left are no more work than this many for each row of a single task.
+_DISTANCES_PER_ROW = 40
 # A descent divides the side of a cell by 2**step, by the largest step whose work is known to be small.
 _STEPS = (2, 3, 4, 5)
 
@@ -49,14 +52,14 @@ class NeighbourSearch:
         work = [min(measured[0].count, 4**step) * min(measured[1].count, 4**step) for step in _STEPS]
         settled = dict(self._descend(top_shift, work))
         self._shifts = list(settled)
-        site_cells = self._sites.withColumn("_site_cell", self._cells("site_"))
-        pairs = reduce(DataFrame.union, settled.values())
-        self._shortlist = measure(sized_join(pairs, site_cells, ["_site_cell"]).drop("_site_cell"))
+        self._pairs = measure(reduce(DataFrame.union, settled.values()).select("_cell", "_site_cell"))
+        self._sites_by_cell = measure(self._sites.withColumn("_site_cell", self._cells("site_")).drop(*BOX_COLUMNS))
 
     def candidates(self, positions: DataFrame | None = None) -> DataFrame:
         """Each position with the few sites that include its nearest ones and all ties."""
-        positions = self._positions if positions is None else positions
-        return sized_join(positions.withColumn("_cell", self._cells("")), self._shortlist, ["_cell"]).drop("_cell")
+        positions = spread(self._positions, "x", "y") if positions is None else positions
+        paired = sized_join(positions.withColumn("_cell", self._cells("")), self._pairs, ["_cell"])
+        return sized_join(paired, self._sites_by_cell, ["_site_cell"]).drop("_cell", "_site_cell")
 
     def closest(self, site_distance: Column) -> DataFrame:
         """Each position with the sites tied for the least ``site_distance``, which is added as ``distance``."""
@@ -64,7 +67,7 @@ class NeighbourSearch:
         tied = F.col("distance") <= F.col("_least") * (1 + self._error) + self._slack
         return self.candidates(least).withColumn("distance", site_distance).where(tied).drop("_least")
 
-    def _descend(self, shift: int, work: list[int]):
+    def _descend(self, shift: int, work: list[int]) -> Iterator[tuple[int, DataFrame]]:
         """Yield each grid's shift with the pairs of cells that are settled on it."""
         spark = self._positions.sparkSession
         budget = 4 * settings.rows_per_task(spark)
@@ -76,19 +79,21 @@ class NeighbourSearch:
             children = open_pairs.join(self._site_cells(shift, parent_shift), "_site_parent").join(
                 self._position_cells(shift, parent_shift), "_parent"
             )
-            found = measure(self._prune(children), work=_open_work())
-            yield shift, found.rows.where("_settled").select("_cell", "_site_cell")
-            work = found.stats.work
-            if work[0] is None:
+            found = measure(self._prune(children), **_open_work())
+            if (found.stats.distances or 0) <= _DISTANCES_PER_ROW * settings.rows_per_task(spark):
+                yield shift, found.rows
                 return
+            if found.stats.any_settled:
+                yield shift, found.rows.where("_settled")
+            work = found.stats.work
             open_pairs = found.rows.where(~F.col("_settled")).selectExpr("_cell _parent", "_site_cell _site_parent")
 
     def _prune(self, pairs: DataFrame) -> DataFrame:
         pivots, contends = _contest(self._count, self._slack, self._error)
         cell = Window.partitionBy("_cell")
         # Cells of a site or two cannot be thinned further, however many of them are left.
-        few = F.greatest(F.count("*").over(cell) * 2, F.lit(_FEW_SITES * self._count))
-        kept = pairs.withColumns(pivots).where(contends)
+        few = F.greatest(F.count("*").over(cell) * 2, F.lit(_FEW_SITES + 16 * self._count))
+        kept = compute_once(pairs.withColumns(pivots), _contends=contends).where("_contends")
         return kept.select(
             "_cell", "_site_cell", "_positions", "_sites", (F.sum("_sites").over(cell) <= few).alias("_settled")
         )
@@ -120,13 +125,15 @@ def _measure_with_bounds(rows: DataFrame, prefix: str) -> Measured:
 
 
 @built_once
-def _open_work() -> Column:
-    """For each step, the most pairs of cells that the unsettled pairs can split into."""
-    work = []
-    for step in _STEPS:
-        children = F.least("_positions", F.lit(4**step)) * F.least("_sites", F.lit(4**step))
-        work.append(F.sum(F.when(~F.col("_settled"), children)))
-    return F.array(*work)
+def _open_work() -> dict[str, Column]:
+    """What the unsettled pairs of cells amount to: so many ``distances`` or, for each step, so many finer pairs."""
+    is_open = ~F.col("_settled")
+    children = (F.least("_positions", F.lit(4**step)) * F.least("_sites", F.lit(4**step)) for step in _STEPS)
+    return {
+        "any_settled": F.bool_or("_settled"),
+        "distances": F.sum(F.when(is_open, F.col("_positions").cast("double") * F.col("_sites"))),
+        "work": F.array(*(F.sum(F.when(is_open, pairs)) for pairs in children)),
+    }
 
 
 @built_once
@@ -146,8 +153,8 @@ def _contest(count: int, slack: float, error: float) -> tuple[dict[str, Column],
 
     scale = sum(positions.greatest_distance(Box.at(point)) for point in (*pivots, Point(F.lit(0), F.lit(0))))
     margin = scale * (2 * error) + (slack + 4)
-    reached = (
-        sites.least_distance(Box.at(corner)) <= F.greatest(F.lit(0), *(distance(corner, p) for p in pivots)) + margin
+    handicaps = (
+        sites.least_distance(Box.at(corner)) - F.greatest(F.lit(0), *(distance(corner, pivot) for pivot in pivots))
         for corner in positions.corners()
     )
-    return columns, reduce(operator.or_, reached, pivots[-1].x.isNull())
+    return columns, (F.least(*handicaps) <= margin) | pivots[-1].x.isNull()

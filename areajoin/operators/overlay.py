@@ -42,18 +42,19 @@ def find_borders(rings: DataFrame, key: str) -> DataFrame:
     An owner is null where no ring covers the ground.
     """
     index = AreaIndex(rings.select(key, "ring"), key, tolerance=0)
-    ends = F.sort_array(F.array(*map(_vertex, Segment.named())))
+    ends = F.sort_array(F.array(*map(Point.struct, Segment.named())))
     edges = explode_edges(index.areas).select(F.inline(F.slice(ring_edges(ends), 1, 1)))
-    edges = edges.where("x1 != x2 OR y1 != y2").distinct()
+    edges = spread(edges.where("x1 != x2 OR y1 != y2"), *SEGMENT_COLUMNS).distinct()
 
     # Every edge meets itself, which contributes its own two ends.
     cuts = meeting_segments(edges).select(*SEGMENT_COLUMNS, F.inline(_cut_points()))
     cut = Point.named()
     along, to_cut = offset(*Segment.named()), offset(Segment.named().start, cut)
-    ordered = F.struct((along.x * to_cut.x + along.y * to_cut.y).alias("along"), _vertex(cut).alias("vertex"))
+    ordered = F.struct((along.x * to_cut.x + along.y * to_cut.y).alias("along"), cut.struct().alias("vertex"))
     paths = spread(cuts, *SEGMENT_COLUMNS).groupBy(*SEGMENT_COLUMNS)
     paths = paths.agg(F.sort_array(F.collect_set(ordered))["vertex"].alias("path"))
-    pieces = paths.select(F.inline(F.slice(ring_edges(F.col("path")), 1, F.size("path") - 1))).distinct()
+    pieces = paths.select(F.inline(F.slice(ring_edges(F.col("path")), 1, F.size("path") - 1)))
+    pieces = spread(pieces, *SEGMENT_COLUMNS).distinct()
 
     for side in SIDES:
         pieces = _with_owner(pieces, index, side, side)
@@ -94,10 +95,6 @@ def trace_outlines(borders: DataFrame, key: str) -> DataFrame:
     return _trace(_facing_owners(borders).where("owner IS NOT NULL").withColumnRenamed("owner", key), key)
 
 
-def _vertex(point: Point) -> Column:
-    return F.struct(point.x.alias("x"), point.y.alias("y"))
-
-
 @built_once
 def _cut_points() -> Column:
     """Where the other edge of a meeting pair cuts this one: at their crossing, or at its own ends."""
@@ -106,14 +103,14 @@ def _cut_points() -> Column:
     def crossing_along(line: Segment, cutter: Segment) -> Column:
         before, after = (cross_product(*cutter, end).cast("double") for end in line)
         steps = (F.rint(step * F.try_divide(before, before - after)).try_cast("bigint") for step in offset(*line))
-        return _vertex(Point(*(start + step for start, step in zip(line.start, steps))))
+        return Point(*(start + step for start, step in zip(line.start, steps))).struct()
 
     # Both edges must arrive at the very same point, so it is always measured along the lower one.
     own_is_lower = F.struct(*own.columns()) < F.struct(*other.columns())
     crossing = F.when(own_is_lower, crossing_along(own, other)).otherwise(crossing_along(other, own))
     touching = [
-        F.when((F.col(side) == 0) & own.box().overlaps(Box.at(end)), _vertex(end))
-        for side, end in zip(("other_side1", "other_side2"), other)
+        F.when((F.col("other_sides")[place] == 0) & own.box().overlaps(Box.at(end)), end.struct())
+        for place, end in enumerate(other)
     ]
     return F.array_compact(F.array(F.when(F.col("crossing"), crossing), *touching))
 
@@ -159,7 +156,7 @@ def _trace(pieces: DataFrame, key: str) -> DataFrame:
     key_type = pieces.schema[key].dataType.simpleString()
     schema = f"{key} {key_type}, ring_no int, xs array<bigint>, ys array<bigint>, area double, perimeter double"
     traced = spread(pieces.select(key, *SEGMENT_COLUMNS), key).groupBy(key).applyInPandas(trace, schema)
-    return traced.withColumn("ring", F.zip_with("xs", "ys", lambda x, y: _vertex(Point(x, y)))).drop("xs", "ys")
+    return traced.withColumn("ring", F.zip_with("xs", "ys", lambda x, y: Point(x, y).struct())).drop("xs", "ys")
 
 
 def _walk(pieces: list[tuple[_Vertex, _Vertex]]) -> Iterator[list[_Vertex]]:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areajoin.functions.coordinates import parse_coordinate, to_decimal
+from areajoin.functions.geometry import Point
+from areajoin.functions.grid import cell_number_at
 from areajoin.plans.expressions import built_once, compute_once
 
 
@@ -20,6 +22,12 @@ def in_degrees(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: to_decimal(F.col(name)) for name in columns})
 
 
+@built_once
+def position_cell(prefix: str, shift: int) -> Column:
+    """The number of the cell that holds the position in ``<prefix>x`` and ``<prefix>y``."""
+    return cell_number_at(Point.named(prefix), shift)
+
+
 @built_once
 def _parsed(column: str) -> Column:
     return parse_coordinate(F.col(column))

@@ -1,7 +1,8 @@
 """Joins of line segments that meet.
 
 Each segment is traced through the cells of a grid, not filled in over its whole box, so a long diagonal
-costs in proportion to its length. Segments that share a cell are then tested exactly.
+costs in proportion to its length. Very long segments are traced on coarser grids first, and followed only into
+the cells that hold an edge. Segments that share a cell of the finest grid are then tested exactly.
 """
 
 import math
@@ -11,14 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areajoin.functions import grid
-from areajoin.functions.geometry import DOUBLE_ERROR, Segment, side_of
+from areajoin.functions.geometry import DOUBLE_ERROR, SEGMENT_COLUMNS, Point, Segment, offset, side_of
 from areajoin.functions.rings import ring_edges
 from areajoin.plans.expressions import built_once, compute_once
 from areajoin.plans.joins import Measured, measure, sized_join
 from areajoin.plans.lineage import materialize
+from areajoin.plans.partitions import spread
 
-# Cells are as wide as a typical edge is long, unless the average segment would then span more than this many.
-_MOST_CELLS_PER_SEGMENT = 64
+# Cells are as wide as a typical edge is long, unless the average edge would then span more than this many.
+_MOST_CELLS_PER_EDGE = 16
+# A segment of average length is traced through at most 2**6 cells of one grid, or of one cell of the grid above.
+_LEVEL_STEP = 6
+
+_CELL = ("_column", "_row")
 
 
 def meeting_segments(segments: DataFrame, edges: DataFrame | None = None, where: Column | None = None) -> DataFrame:
@@ -26,15 +32,21 @@ def meeting_segments(segments: DataFrame, edges: DataFrame | None = None, where:
 
     Both sides hold ``x1``, ``y1``, ``x2`` and ``y2``. Without ``edges``, the segments are paired with each
     other. The edge's columns come back prefixed with ``other_``, and ``where`` may refer to both sides.
-    ``crossing`` tells whether the two meet in a single point that is an end of neither. A pair occurs once
-    for each grid cell that the two share, so callers aggregate.
+    ``crossing`` tells whether the two meet in a single point that is an end of neither, and
+    ``other_sides`` on which side of the segment's line the edge's two ends lie. A pair occurs once for each grid
+    cell that the two share, so callers aggregate.
     """
     left = _measure_lengths(segments)
     right = left if edges is None else _measure_lengths(edges)
-    longest_mean = max(left.stats.mean or 0, right.stats.mean or 0)
-    cell_size = max(right.stats.median or 0, longest_mean / _MOST_CELLS_PER_SEGMENT, 1)
-    shift = F.lit(math.ceil(math.log2(cell_size)))
-    return _pairs(left.rows.withColumn("_shift", shift), right.rows.withColumn("_shift", shift), [], where)
+    finest = math.ceil(math.log2(max(right.stats.median or 1, (right.stats.mean or 0) / _MOST_CELLS_PER_EDGE)))
+    others = _trace(right.rows, F.lit(finest))
+
+    coarser = range(finest + _LEVEL_STEP, int(math.log2(left.stats.mean or 1)), _LEVEL_STEP)
+    traced, parent_step = left.rows if edges is None else spread(left.rows, *SEGMENT_COLUMNS), None
+    for shift in reversed(coarser):
+        occupied = others.select(*(grid.cell_of(F.col(name), shift - finest).alias(name) for name in _CELL)).distinct()
+        traced, parent_step = sized_join(_trace(traced, F.lit(shift), parent_step), occupied, _CELL), _LEVEL_STEP
+    return _pairs(_trace(traced, F.lit(finest), parent_step), others, [], where)
 
 
 def self_crossings(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,71 +55,86 @@ def self_crossings(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
     Edges of zero length are set aside first. Every ring is traced on a grid that suits its own edges.
     """
     numbered = F.transform(ring_edges(F.col("ring")), lambda edge, place: edge.withField("edge_no", place + 1))
-    outlines = compute_once(rings, _edges=F.filter(numbered, lambda edge: _span(Segment.of(edge)) > 0))
-    spans = F.sort_array(F.transform("_edges", lambda edge: _span(Segment.of(edge)).cast("double")))
+    outlines = compute_once(rings, _edges=F.filter(numbered, lambda edge: Segment.of(edge).span() > 0))
+    spans = F.sort_array(F.transform("_edges", lambda edge: Segment.of(edge).span().cast("double")))
     outlines = compute_once(outlines.where(F.size("_edges") > 3), _spans=spans, _count=F.size("_edges"))
 
     median = F.get("_spans", (F.col("_count") / 2).cast("int"))
     mean = F.aggregate("_spans", F.lit(0.0), lambda total, span: total + span) / F.col("_count")
-    shift = F.ceil(F.log2(F.greatest(median, mean / _MOST_CELLS_PER_SEGMENT))).cast("int")
+    shift = F.ceil(F.log2(F.greatest(median, mean / _MOST_CELLS_PER_EDGE))).cast("int")
     edges = compute_once(outlines, _shift=shift).select(*keys, "_shift", "_count", F.posexplode("_edges"))
     edges = materialize(edges.select(*keys, "_shift", "_count", "pos", "col.*"))
 
     apart = (F.col("other_pos") - F.col("pos")).between(2, F.col("_count") - 2)
-    return _pairs(edges, edges, list(keys), apart).select(*keys, "edge_no", "other_edge_no").distinct()
-
-
-def _span(segment: Segment) -> Column:
-    return F.greatest(F.abs(segment.end.x - segment.start.x), F.abs(segment.end.y - segment.start.y))
+    traced = _trace(edges, F.col("_shift"))
+    return _pairs(traced, traced, list(keys), apart).select(*keys, "edge_no", "other_edge_no").distinct()
 
 
 def _measure_lengths(segments: DataFrame) -> Measured:
-    span = _span(Segment.named())
+    span = Segment.named().span()
     return measure(segments, mean=F.avg(span), median=F.percentile_approx(F.nullif(span, F.lit(0)), 0.5, 100))
 
 
 def _pairs(left: DataFrame, right: DataFrame, scope: list[str], where: Column | None) -> DataFrame:
+    """The traced segments that share a cell and meet."""
     on = ["_cell", *scope]
-    others = _trace(right)
-    others = others.withColumnsRenamed({name: f"other_{name}" for name in others.columns if name not in on})
-    boxes_overlap, sides = _meeting_tests()
-    pairs = sized_join(_trace(left), others, on).where(boxes_overlap if where is None else where & boxes_overlap)
-    pairs = compute_once(pairs, **sides)
-    first, second = F.col("other_side1") * F.col("other_side2"), F.col("side1") * F.col("side2")
-    return pairs.where((first <= 0) & (second <= 0)).withColumn("crossing", (first < 0) & (second < 0)).drop("_cell")
+    left, right = (side.withColumn("_cell", F.xxhash64(*_CELL)).drop(*_CELL) for side in (left, right))
+    others = right.withColumnsRenamed({name: f"other_{name}" for name in right.columns if name not in on})
+    may_meet, sides = _meeting_tests()
+    pairs = sized_join(left, others, on).where(may_meet if where is None else where & may_meet)
+    pairs = compute_once(pairs.drop("_cell"), **sides)
+    most = F.expr("greatest(_own_sides[0] * _own_sides[1], other_sides[0] * other_sides[1])")
+    return pairs.where(most <= 0).withColumn("crossing", most < 0).drop("_own_sides")
 
 
-def _trace(segments: DataFrame) -> DataFrame:
-    """One row per segment and ``_cell`` that it passes through, on the grid in its ``_shift`` column."""
-    columns, rows = _trace_steps()
-    traced = segments.withColumn("_column", columns).withColumn("_row", rows)
-    return traced.withColumn("_cell", F.xxhash64("_column", "_row")).drop("_column", "_row", "_shift")
+def _trace(segments: DataFrame, shift: Column, parent_step: int | None = None) -> DataFrame:
+    """One row per segment and cell (``_column``, ``_row``) that it passes through on the grid of ``shift``.
+
+    With ``parent_step``, the rows have a cell of a grid that much coarser already, and are traced only inside it.
+    """
+    traced = segments.withColumn("_shift", shift)
+    for columns in _trace_steps(parent_step):
+        traced = traced.withColumns(columns)
+    rows = F.expr("explode(IF(_low <= _high, sequence(_low, _high), NULL))")
+    return traced.withColumn("_row", rows).drop("_shift", "_low", "_high")
 
 
 @built_once
-def _trace_steps() -> tuple[Column, Column]:
-    (x1, y1), (x2, y2) = segment = Segment.named()
+def _trace_steps(parent_step: int | None) -> list[dict[str, Column]]:
+    """Generate a segment's columns, and find the ``_low`` and ``_high`` end of its rows in each."""
+    segment = Segment.named()
     box, shift, column = segment.box(), F.col("_shift"), F.col("_column")
-    slope = F.try_divide(y2 - y1, x2 - x1)
-    rises = [
-        (F.greatest(grid.cell_start(column, shift), box.min_x) - x1) * slope,
-        (F.least(grid.cell_start(column + 1, shift), box.max_x) - x1) * slope,
+
+    def cell_range(low: Column, high: Column, parent: Column) -> tuple[Column, Column]:
+        first, last = grid.cell_of(low, shift), grid.cell_of(high, shift)
+        if parent_step is None:
+            return first, last
+        start = grid.cell_start(parent, parent_step)
+        return F.greatest(first, start), F.least(last, start + (2**parent_step - 1))
+
+    low, high = segment.heights_between(grid.cell_start(column, shift), grid.cell_start(column + 1, shift))
+    return [
+        {"_column": F.explode(F.sequence(*cell_range(box.min_x, box.max_x, column)))},
+        dict(zip(("_low", "_high"), cell_range(low, high, F.col("_row")))),
     ]
-    margin = F.abs(y2 - y1) * DOUBLE_ERROR + 2
-    # A vertical segment has no slope; greatest and least skip the null and leave its whole height.
-    low = F.greatest(y1 + (F.least(*rises) - margin).cast("bigint"), box.min_y)
-    high = F.least(y1 + (F.greatest(*rises) + margin).cast("bigint"), box.max_y)
-    return F.explode(grid.cells_between(box.min_x, box.max_x, shift)), F.explode(grid.cells_between(low, high, shift))
 
 
 @built_once
 def _meeting_tests() -> tuple[Column, dict[str, Column]]:
-    """Whether the boxes of a pair overlap, and on which side of the opposite segment each end lies."""
+    """A test in doubles that all meeting pairs and few others pass, and the exact sides of each segment's ends."""
     own, other = Segment.named(), Segment.named("other_")
-    sides = {
-        "side1": side_of(other, own.start),
-        "side2": side_of(other, own.end),
-        "other_side1": side_of(own, other.start),
-        "other_side2": side_of(own, other.end),
-    }
-    return own.box().overlaps(other.box()), sides
+    (own_apart, own_sides), (other_apart, other_sides) = _ends_against(other, own), _ends_against(own, other)
+    may_meet = own.box().overlaps(other.box()) & ~other_apart & ~own_apart
+    return may_meet, {"_own_sides": own_sides, "other_sides": other_sides}
+
+
+def _ends_against(line: Segment, segment: Segment) -> tuple[Column, Column]:
+    """For segments whose boxes overlap: whether both ends are clearly on one side of the line, and their sides."""
+    along = offset(*line)
+    first, second = (along.x * end.y - end.x * along.y for end in (offset(line.start, end) for end in segment))
+    error = line.span() * (2 * DOUBLE_ERROR) * (line.span() + segment.span())
+    apart = F.greatest(F.least(first, second), -F.greatest(first, second)) > error
+    # As a loop, the exact test stays out of the generated code, which it would make too long for the JIT compiler.
+    exact = F.transform(F.array(*(end.struct() for end in segment)), lambda end: side_of(line, Point.of(end)))
+    certain = F.least(F.abs(first), F.abs(second)) > error
+    return apart, F.when(certain, F.array(F.signum(first), F.signum(second))).otherwise(exact)

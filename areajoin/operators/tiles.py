@@ -1,11 +1,13 @@
 """Cutting areas into tiles, one per grid cell that they touch.
 
-A tile keeps only the edges near its cell, plus one bit that sums up all the others. A point is therefore
-settled by a look at a handful of edges, however long the outline is, and by none in the interior.
+A tile keeps only the edges that pass through its cell, plus one bit that sums up all the others. A point is
+therefore settled by a look at a handful of edges, however long the outline is, and by none in the interior.
 
 The bit works because the even-odd rule holds along any path out of the ring. The path used here runs west
-from the point to the side of its cell, then south. Edges wholly south of the cell cross it alike for every
+from the point to the side of its cell, then south. Edges that pass south of the cell cross it alike for every
 point of the cell, and are counted when the tile is cut.
+
+Tiles follow the outline and not its bounding box, so a stray vertex on another continent adds a thin line of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,16 +16,19 @@ from pyspark.sql import functions as F
 from areajoin.functions import grid
 from areajoin.functions.circles import circle_box, circle_holds, float_point
 from areajoin.functions.coordinates import COORDINATE_LIMIT
-from areajoin.functions.geometry import Box, Point, Segment
-from areajoin.functions.rings import ray_crosses, ring_box, ring_edges, upward
+from areajoin.functions.geometry import SEGMENT_COLUMNS, Box, Point, Segment, offset
+from areajoin.functions.rings import drawn_edges, ray_crosses, ring_box, upward
 from areajoin.plans.expressions import built_once
 
 SHAPE_COLUMNS = ("ring", "rings", "circle")
 
+# More units than a position on a line can be off by when it is worked out in doubles, at any usable coordinate.
+CLEARANCE = 4096.0
+
 # Grids in use are a factor of 2**3 apart, so even a very mixed catalog needs few of them.
 _LEVEL_STEP = 3
-# An area moves to a coarser grid rather than take more tiles than this per vertex.
-_TILES_PER_VERTEX = 64
+# An area moves to a coarser grid rather than take more tiles than about this per vertex.
+_TILES_PER_VERTEX = 48
 # An outline may move one grid finer for each factor of 2**3 by which it has more vertices than this.
 _PLAIN_VERTICES = 32
 
@@ -33,23 +38,20 @@ type Shapes = tuple[str, ...]
 @built_once
 def shape_box(shapes: Shapes) -> Box:
     """The box of an area's first non-null shape."""
-    boxes = {
-        "ring": ring_box(F.col("ring")),
-        "rings": ring_box(F.flatten("rings")),
-        "circle": circle_box(F.col("circle")),
-    }
-    return Box(*(F.coalesce(*bounds) for bounds in zip(*(boxes[shape] for shape in shapes))))
+    outlines = {"ring": F.col("ring"), "rings": F.flatten("rings")}
+    boxes = (ring_box(outlines[shape]) if shape in outlines else circle_box(F.col(shape)) for shape in shapes)
+    return Box(*(F.coalesce(*bounds) for bounds in zip(*boxes)))
 
 
-def cut_tiles(areas: DataFrame, shapes: Shapes, base_shift: int) -> DataFrame:
+def cut_tiles(areas: DataFrame, shapes: Shapes, base_shift: int, tolerance: int) -> DataFrame:
     """One row per tile, with its grid ``_shift``, its ``_cell`` and the ``_tile`` that :func:`tile_covers` reads.
 
     The areas carry their box in ``_min_x`` to ``_max_y``. Most are cut on the grid of ``base_shift``.
     Outsized ones get a coarser grid, so that the number of tiles is linear in the number of vertices.
     """
-    tiles = areas.where(F.col("_min_x").isNotNull()).withColumn("_shift", F.lit(base_shift))
-    for name, column in _circle_steps() if shapes == ("circle",) else _outline_steps(shapes):
-        tiles = tiles.withColumn(name, column)
+    tiles = areas.where("_min_x IS NOT NULL").selectExpr("*", f"{base_shift} AS _shift")
+    for columns in _circle_steps() if shapes == ("circle",) else _outline_steps(shapes, tolerance):
+        tiles = tiles.withColumns(columns)
     return tiles
 
 
@@ -57,7 +59,14 @@ def tile_covers(tile: Column, shapes: Shapes, point: Point, tolerance: int) -> C
     """Whether the tile's area covers a point of the tile's cell."""
 
     def cross(odd: Column, edge: Column) -> Column:
-        return (odd != (point.y > edge["gate"])) != ray_crosses(Segment.of(edge), point, tolerance)
+        (x1, y1), (_, y2) = segment = Segment.of(edge)
+        east_of_line = (point.x - x1) - (point.y - y1) * edge["slope"]
+        crosses = (
+            F.when((point.y < y1) | (point.y > y2) | (east_of_line < -edge["reach"]), False)
+            .when(east_of_line > edge["reach"], point.y > y1)
+            .otherwise(ray_crosses(segment, point, tolerance))
+        )
+        return (odd != (point.y > edge["gate"])) != crosses
 
     covered = F.lit(True)
     if "circle" in shapes:
@@ -68,10 +77,10 @@ def tile_covers(tile: Column, shapes: Shapes, point: Point, tolerance: int) -> C
     return covered
 
 
-def _own_shift(footprint: Column, vertices: Column) -> Column:
-    """The grid for an area whose box, with the boxes of its edges, covers ``footprint`` square units."""
-    base = F.col("_shift")
-    finest_affordable = F.log2(footprint / vertices / _TILES_PER_VERTEX + 1) / 2
+def _own_shift(ground: Column, perimeter: Column, vertices: Column) -> Column:
+    """The grid for an area that encloses at most ``ground`` square units."""
+    base, allowance = F.col("_shift"), vertices * _TILES_PER_VERTEX
+    finest_affordable = F.log2(F.greatest(F.sqrt(ground / allowance), perimeter / allowance) + 1)
     steps = F.greatest(
         F.ceil((finest_affordable - base) / _LEVEL_STEP),
         -F.floor(F.log2(F.greatest(vertices / _PLAIN_VERTICES, F.lit(1))) / _LEVEL_STEP),
@@ -81,48 +90,75 @@ def _own_shift(footprint: Column, vertices: Column) -> Column:
 
 
 @built_once
-def _circle_steps() -> list[tuple[str, Column]]:
+def _circle_steps() -> list[dict[str, Column]]:
     box, shift = Box.named("_"), F.col("_shift")
     return [
-        ("_shift", _own_shift(F.pow(box.extent(), 2), F.lit(4))),
-        ("_column", F.explode(grid.cells_between(box.min_x, box.max_x, shift))),
-        ("_row", F.explode(grid.cells_between(box.min_y, box.max_y, shift))),
-        ("_cell", grid.cell_number(F.col("_column"), F.col("_row"), shift)),
-        ("_tile", F.struct("circle")),
+        {"_shift": _own_shift(F.pow(box.extent(), 2), F.lit(0), F.lit(4))},
+        {"_column": F.explode(grid.cells_between(box.min_x, box.max_x, shift))},
+        {"_row": F.explode(grid.cells_between(box.min_y, box.max_y, shift))},
+        {"_cell": grid.cell_number(F.col("_column"), F.col("_row"), shift), "_tile": F.struct("circle")},
     ]
 
 
 @built_once
-def _outline_steps(shapes: Shapes) -> list[tuple[str, Column]]:
+def _outline_steps(shapes: Shapes, tolerance: int) -> list[dict[str, Column]]:
     """Cut outlines into columns and columns into tiles. An area without an outline fills its whole box."""
-    box, shift, edges = Box.named("_"), F.col("_shift"), F.col("_edges")
-    cell = grid.cell_box(F.col("_column"), F.col("_row"), shift)
+    shift, edges, passes, row, filled = map(F.col, ("_shift", "_edges", "_passes", "_row", "_filled"))
+    box, west, east = Box.named("_"), F.col("_west"), F.col("_east")
+    outline = drawn_edges(F.col("ring")) if "ring" in shapes else F.flatten(F.transform("rings", drawn_edges))
+
+    def add_triangle(total: Column, edge: Column) -> Column:
+        """The triangles from any one point to all the edges cover the inside, however the edges cross."""
+        a, b = (offset(Segment.of(edges[0]).start, end) for end in Segment.of(edge))
+        return total + F.abs(a.x * b.y - b.x * a.y) / 2
 
     def in_column(edge: Column) -> Column:
-        reach = Segment.of(edge).box()
-        return (reach.max_x >= cell.min_x) & (reach.min_x < cell.max_x)
-
-    def with_gate(edge: Column) -> Column:
-        """An edge with an end west of the column counts once more for the points above that end."""
-        start, end = segment = Segment.of(edge)
-        gate = F.when(start.x < cell.min_x, start.y).when(end.x < cell.min_x, end.y).otherwise(COORDINATE_LIMIT)
-        return F.struct(*segment.columns(), gate.alias("gate"))
-
-    outline = ring_edges(F.col("ring")) if "ring" in shapes else F.flatten(F.transform("rings", ring_edges))
-    footprint = F.aggregate(
-        edges, F.pow(box.extent(), 2), lambda total, edge: total + F.pow(Segment.of(edge).box().extent(), 2)
-    )
-    south = F.filter(edges, lambda edge: (edge["y2"] < cell.min_y) & (edge["gate"] < COORDINATE_LIMIT))
-    near = F.filter(edges, lambda edge: (edge["y2"] >= cell.min_y) & (edge["y1"] < cell.max_y))
-    odd = F.col("_filled") | (F.size(south) % 2 == 1)
-    tile = F.struct(odd.alias("odd"), near.alias("edges"), *(["circle"] if "circle" in shapes else []))
+        return ((edge["x1"] >= west) | (edge["x2"] >= west)) & ((edge["x1"] < east) | (edge["x2"] < east))
+
+    ground = F.when(filled, F.pow(box.extent(), 2)).otherwise(F.aggregate(edges, F.lit(0.0), add_triangle))
+    perimeter = F.aggregate(edges, F.lit(0.0), lambda total, edge: total + Segment.of(edge).span())
+    rows = F.when(filled, grid.cells_between(box.min_y, box.max_y, shift)).otherwise(_covered_rows(passes))
+    south = F.filter(passes, lambda one: one["enters"] & (one["last_row"] < row))
+    near = F.filter(passes, lambda one: row.between(one["first_row"], one["last_row"]))["edge"]
+    tile = [(filled | (F.size(south) % 2 == 1)).alias("odd"), near.alias("edges"), *{"circle"} & set(shapes)]
     return [
-        ("_filled", F.col(shapes[0]).isNull()),
-        ("_edges", F.coalesce(F.transform(outline, upward), F.array())),
-        ("_shift", _own_shift(footprint, F.greatest(F.size(edges), F.lit(4)))),
-        ("_column", F.explode(grid.cells_between(box.min_x, box.max_x, shift))),
-        ("_edges", F.transform(F.filter(edges, in_column), with_gate)),
-        ("_row", F.explode(grid.cells_between(box.min_y, box.max_y, shift))),
-        ("_tile", F.explode(F.filter(F.array(tile), lambda part: part["odd"] | (F.size(part["edges"]) > 0)))),
-        ("_cell", grid.cell_number(F.col("_column"), F.col("_row"), shift)),
+        {"_filled": F.col(shapes[0]).isNull(), "_edges": F.coalesce(F.transform(outline, upward), F.array())},
+        {"_shift": _own_shift(ground, perimeter, F.greatest(F.size(edges), F.lit(4)))},
+        {"_column": F.explode(grid.cells_between(box.min_x, box.max_x, shift))},
+        {"_west": grid.cell_start(F.col("_column"), shift), "_east": grid.cell_start(F.col("_column") + 1, shift)},
+        {"_passes": F.transform(F.filter(edges, in_column), lambda edge: _pass_through_column(edge, tolerance))},
+        {"_entry_rows": F.sort_array(F.filter(passes, lambda one: one["enters"])["first_row"])},
+        {"_row": F.explode(rows)},
+        {"_tile": F.struct(*tile), "_cell": grid.cell_number(F.col("_column"), row, shift)},
     ]
+
+
+def _pass_through_column(edge: Column, tolerance: int) -> Column:
+    """The rows in which an upward edge passes through the column, and whether it ``enters`` it from the west.
+
+    The ``edge`` comes along as lookups need it. A point more than its ``reach`` east or west of its line is not on
+    it, and an edge that enters from the west counts once more for the points above that end, its ``gate``.
+    """
+    west, east, shift = F.col("_west"), F.col("_east"), F.col("_shift")
+    (x1, y1), (x2, y2) = segment = Segment.of(edge)
+    low, high = segment.heights_between(west, east, tolerance)
+    for_lookups = F.struct(
+        *(edge[name].alias(name) for name in SEGMENT_COLUMNS),
+        F.when(y2 > y1, (x2 - x1) / (y2 - y1)).alias("slope"),
+        F.when(y2 > y1, F.least(float(tolerance) / (y2 - y1), F.abs(x2 - x1)) + CLEARANCE).alias("reach"),
+        F.when(x1 < west, y1).when(x2 < west, y2).otherwise(COORDINATE_LIMIT).alias("gate"),
+    )
+    return F.struct(
+        grid.cell_of(low, shift).alias("first_row"),
+        grid.cell_of(high, shift).alias("last_row"),
+        ((x1 < west) | (x2 < west)).alias("enters"),
+        for_lookups.alias("edge"),
+    )
+
+
+def _covered_rows(passes: Column) -> Column:
+    """The rows that edges pass through, and those inside: from each odd entering edge up to the next."""
+    entries = F.col("_entry_rows")
+    inside = F.transform(entries, lambda row, place: F.sequence(F.get(entries, place - place % 2), row))
+    touched = F.transform(passes, lambda one: F.sequence(one["first_row"], one["last_row"]))
+    return F.array_distinct(F.flatten(F.concat(inside, touched)))

@@ -14,10 +14,11 @@ def input_bytes(rows: DataFrame) -> int:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by key over all cores. Adaptive execution goes by bytes, and would leave a single task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys)
 
 
-def use_all_cores(scan: DataFrame, least_bytes: int = _SMALLEST_SPLIT) -> DataFrame:
+def use_all_cores(scan: DataFrame, least_bytes: int = _SMALLEST_SPLIT // 8) -> DataFrame:
     """Deal out a table that is stored in too few splits to keep the cores busy.
 
     A large table has plenty of splits, and one below ``least_bytes`` is not worth a shuffle. Both are left as they are.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from areajoin.dataset import NO_PLATE, Dataset, Source, is_located
 from areajoin.functions.circles import circle_holds, float_point
 from areajoin.functions.geometry import Point, Segment
-from areajoin.operators.catalog import explode_edges, with_bounding_circle
+from areajoin.operators.catalog import numbered_edges, with_bounding_circle
 from areajoin.operators.containment import AreaIndex
 from areajoin.operators.groups import sum_per_key, top_per_key
 from areajoin.operators.positions import in_degrees
@@ -58,7 +58,7 @@ def visitor_boundary_positions(spark: SparkSession, source: Source) -> DataFrame
     data = Dataset(spark, source)
     # A ring of two vertices has no inside, so it contains exactly the positions on its edge.
     as_ring = F.expr("array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y))")
-    edges = explode_edges(data.plate_rings).select("plate_id", "edge_no", "x1", "y1", as_ring.alias("ring"))
+    edges = numbered_edges(data.plate_rings).select("plate_id", "edge_no", "x1", "y1", as_ring.alias("ring"))
     on_edges = AreaIndex(edges, "plate_id", cells_across=0.5).matches(data.sighted_positions())
     found = on_edges.groupBy("x", "y", "plate_id").agg(
         F.min("edge_no").alias("edge_no"),

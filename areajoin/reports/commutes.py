@@ -57,7 +57,7 @@ def commute_plate_crossings(spark: SparkSession, source: Source) -> DataFrame:
     lines = materialize(data.commuters().groupBy(*commute_line().columns()).count())
     line_and_plate = [*SEGMENT_COLUMNS, "count", "plate_id"]
 
-    meetings = meeting_segments(lines, explode_edges(plates.areas).drop("edge_no"))
+    meetings = meeting_segments(lines, explode_edges(plates.areas))
     ends = plates.matches(lines.selectExpr("*", "inline(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)))"))
     contacts = sum_per_key(
         line_and_plate,

@@ -54,7 +54,7 @@ def fence_plate_overlay(spark: SparkSession, source: Source) -> DataFrame:
     """Each polygon fence with the plates that it straddles, lies in or encloses."""
     data = Dataset(spark, source)
     fences, plates = fence_index(data.fence_rings()), data.plate_index
-    edges = (explode_edges(index.areas).drop("edge_no") for index in (fences, plates))
+    edges = (explode_edges(index.areas) for index in (fences, plates))
     # When outlines do not meet, any one vertex tells whether one lies within the other.
     relations = {
         "borders_meet": meeting_segments(*edges).withColumnRenamed("other_plate_id", "plate_id"),

@@ -32,7 +32,7 @@ def plate_shape_measures(spark: SparkSession, source: Source) -> DataFrame:
     """The area, winding direction, perimeter and centroid of every plate, by the shoelace formula."""
     ring = F.col("ring")
     # Measuring from the first vertex gives the same sums without the cancellation of large coordinates.
-    origin = Point(ring[0]["x"], ring[0]["y"])
+    origin = Point.of(ring[0])
 
     def add_edge(sums: Column, edge: Column) -> Column:
         segment = Segment.of(edge)

@@ -27,7 +27,7 @@ def project_border_distance(spark: SparkSession, source: Source) -> DataFrame:
     data = Dataset(spark, source)
     projects = materialize(data.plate_index.assign(data.projects().select("id", "x", "y"), "plate_id"))
     positions = without_nulls(projects, "x").select("x", "y", "plate_id").distinct()
-    edges = measure(explode_edges(data.plate_index.areas).drop("edge_no"))
+    edges = measure(explode_edges(data.plate_index.areas))
     edge = Segment.named()
     to_edge = distance_to_segment(edge, Point.named())
 

@@ -21,7 +21,7 @@ SLIVER_WIDTH = units("0.0002")
 
 def neighbouring_plates(rings: DataFrame) -> DataFrame:
     """Each pair of plates whose outlines share a point, and whether they cut through each other."""
-    edges = explode_edges(rings).drop("edge_no")
+    edges = explode_edges(rings)
     return (
         meeting_segments(edges, where=F.col("plate_id") < F.col("other_plate_id"))
         .groupBy(F.col("plate_id").alias("plate_a"), F.col("other_plate_id").alias("plate_b"))
