@@ -2,12 +2,13 @@
 
 Spark cannot overwrite a Parquet table while reading it, and a stop during an overwrite loses the old rows.
 Here every write goes to a new folder and takes effect when a journal entry names it. The same entry holds
-the job's progress, so data and progress can never disagree.
+the job's progress, so data and progress can never disagree. Nothing is ever deleted, since a reader may still be
+using an earlier state; :meth:`SnapshotTable.superseded_folders` tells a retention job what can go.
 """
 
-import json
+import itertools
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,6 +23,9 @@ from areajoin.sources.tables import TableSource
 # The day of rows without a date, and of all rows in a table that is not divided.
 NO_DAY = "none"
 
+# So many appended folders of one day and tier are merged into one folder of the next tier.
+_FOLDERS_PER_TIER = 16
+
 
 def day_label(time: Column) -> Column:
     return F.coalesce(time.cast("date").cast("string"), F.lit(NO_DAY))
@@ -62,8 +66,7 @@ class SnapshotTable:
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}")
         chosen = (folders for day, folders in self.folders_by_day.items() if days is None or day in days)
-        paths = [f"{self.folder}/{folder}" for folders in chosen for folder in folders]
-        return self._spark.read.schema(StructType.fromJson(self._journal.latest["schema"])).parquet(*paths)
+        return self._read(itertools.chain(*chosen))
 
     def including(self, rows: DataFrame, days: Collection[str] | None = None) -> DataFrame:
         """The given rows together with the stored ones, if there are any: the input of a merge."""
@@ -75,8 +78,11 @@ class SnapshotTable:
         self._commit(rows, kept, progress)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
-        """Add rows and note ``progress``."""
+        """Add rows and note ``progress``. The folders of a day grow in number with the logarithm of the appends."""
         self._commit(rows, self.folders_by_day, progress)
+        tier = 0
+        while self._merge_full_tier(tier):
+            tier += 1
 
     def follow(self, source: "SnapshotTable", derive: Callable[[DataFrame], DataFrame], **progress: Any) -> None:
         """Derive this table day by day from another, redoing only the days that have changed there."""
@@ -86,14 +92,36 @@ class SnapshotTable:
         if stale or not self.exists:
             self.overwrite(derive(source.read(stale)), stale, followed=newest, **progress)
 
-    def _commit(self, rows: DataFrame, kept: dict[str, list[str]], progress: dict[str, Any]) -> None:
-        added = {day: [*kept.get(day, []), folder] for day, folder in self._write(rows).items()}
-        entry = {"schema": json.loads(rows.schema.json()), "folders": kept | added, "progress": self.progress | progress}
-        self._journal.record(entry)
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current rows are not in. Ask between runs: a write under way is listed too."""
+        in_use = {folder.split("/")[1] for folders in self.folders_by_day.values() for folder in folders}
+        written = files.children(self._spark, f"{self.folder}/data") if self.exists else []
+        return [f"{self.folder}/data/{name}" for name in written if name not in in_use]
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(self._journal.latest["schema"]))
+        return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders))
+
+    def _merge_full_tier(self, tier: int) -> bool:
+        """Merge the folders of a tier for the days that have enough of them, and tell whether there were any."""
+        kept, merged = dict(self.folders_by_day), []
+        for day, folders in self.folders_by_day.items():
+            in_tier = [folder for folder in folders if folder.startswith(f"data/{tier}-")]
+            if len(in_tier) >= _FOLDERS_PER_TIER:
+                kept[day] = [folder for folder in folders if folder not in in_tier]
+                merged += in_tier
+        if merged:
+            self._commit(self._read(merged), kept, {}, tier + 1)
+        return bool(merged)
+
+    def _commit(self, rows: DataFrame, kept: dict[str, list[str]], progress: dict[str, Any], tier: int = 0) -> None:
+        added = {day: [*kept.get(day, []), folder] for day, folder in self._write(rows, tier).items()}
+        schema = rows.schema.jsonValue()
+        self._journal.record({"schema": schema, "folders": kept | added, "progress": self.progress | progress})
+
+    def _write(self, rows: DataFrame, tier: int) -> dict[str, str]:
         """Write the rows to a new folder, and tell where each day's are."""
-        name = f"data/{uuid.uuid4().hex}"
+        name = f"data/{tier}-{uuid.uuid4().hex}"
         path = f"{self.folder}/{name}"
         if self._day_column is None:
             rows.write.parquet(path)

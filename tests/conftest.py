@@ -56,3 +56,8 @@ def town(tmp_path_factory) -> Expected:
 def cities() -> Expected:
     """The smallest of the full data sets."""
     return Expected(data_folder("sf0.001"))
+
+
+@pytest.fixture(params=["town", "cities"])
+def tables(request) -> Expected:
+    return request.getfixturevalue(request.param)

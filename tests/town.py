@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 
 from areajoin.sources.schemas import COLUMNS
 
+NOON = datetime(2024, 3, 4, 12)
 DEFAULT_ADDRESS = "02:00:00:00:00:00"
 UNUSABLE_TEXTS = [None, "", " \t", "N/A", "\\N", "NaN", "1e300", "113,1", "１１３.１", "1d", "0x1p3", "1\n2", "100000"]
 
@@ -32,6 +33,11 @@ def square(west: float, south: float, side: float) -> list[tuple[float, float]]:
     return [(west, south), (west + side, south), (west + side, south + side), (west, south + side)]
 
 
+def sighting(device: str | None, x: object, y: object, time: datetime | None = NOON, site: int | None = 1) -> tuple:
+    """A row of ``visitor_map``."""
+    return "gps", device, str(x), str(y), site, "Town", time, None, NOON.date()
+
+
 # Outlines in thousandths of a degree from the town's corner.
 _PLATES = {
     **{10 + 3 * row + column: square(20 * column, 20 * row, 20) for row in range(3) for column in range(3)},
@@ -54,13 +60,16 @@ _CYCLES = {
 _SITES = {1: (10, 10), 2: (30, 28), 3: (41, 40), 4: (85, 45), 5: (12, 11), 6: (120, 120)}
 
 
+def write_table(path: Path, table: str, rows: list[tuple]) -> None:
+    schema = pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in COLUMNS[table].items()})
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write every input table to a folder, empty unless rows are given for it."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for table, columns in COLUMNS.items():
-        schema = pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in columns.items()})
-        rows = [dict(zip(columns, row, strict=True)) for row in tables.get(table, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet")
+    for table in COLUMNS:
+        write_table(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
 
 
