@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from areajoin.plans.expressions import compute_once
 
@@ -14,8 +15,8 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str, folder_column
     A line is broken unless it is one JSON object whose values fit ``schema``. No partial values are kept from
     it. ``folder_columns`` declares the columns that are taken from ``name=value`` folders.
     """
-    lines = spark.read.schema(f"value string, {folder_columns}").text(folder)
-    lines = lines.select("*", F.col("_metadata.file_path").alias("file")).withColumnRenamed("value", "line")
+    lines = spark.read.text(folder).selectExpr("*", "value AS line", "_metadata.file_path AS file")
+    lines = lines.to(StructType.fromDDL(f"line string, file string, {folder_columns}"))
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     parsed = compute_once(lines, record=F.from_json("line", f"{schema}, {_CORRUPT} string", options))
     record = F.col("record")
