@@ -16,7 +16,7 @@ from areajoin.operators.containment import AreaIndex
 from areajoin.operators.groups import first_per_key, without_nulls
 from areajoin.operators.nearest import CircleLocator
 from areajoin.operators.positions import with_position
-from areajoin.plans.partitions import use_all_cores
+from areajoin.plans.partitions import spread, use_all_cores
 from areajoin.sources.schemas import EVOLVING_TABLES
 from areajoin.sources.tables import ParquetFolder, TableSource
 
@@ -26,6 +26,8 @@ NO_CYCLE = ""
 
 PLACES = ("home", "work")
 
+_CELLS_ACROSS_A_FENCE = 2
+
 type Source = str | os.PathLike | TableSource
 
 
@@ -74,6 +76,12 @@ class Dataset:
     def cycle_locator(self) -> CircleLocator:
         return CircleLocator(bounding_circles(self.cycle_rings), "cycle_name")
 
+    @cached_property
+    def own_fence_index(self) -> AreaIndex:
+        """An index in which a sighting finds the lowest covering fence of its own ``case_id``."""
+        fences = distinct_fences(without_nulls(self.working_fences(), "case_id"))
+        return AreaIndex(fences, "fence_id", scope=["case_id"], cells_across=_CELLS_ACROSS_A_FENCE)
+
     def with_plate(self, positioned: DataFrame, prefix: str = "") -> DataFrame:
         """Set ``<prefix>plate_id`` to the lowest plate that contains the position, or to ``NO_PLATE``."""
         out = f"{prefix}plate_id"
@@ -158,11 +166,11 @@ def source_projects(projects: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(keyed, ["source_project_id"], ["id"])
 
 
-def fence_index(fences: DataFrame, own_site_only: bool = False) -> AreaIndex:
-    """An index of fences, in which a sighting can match any site's fences or only those of its ``case_id``.
+def distinct_fences(fences: DataFrame) -> DataFrame:
+    """The lowest of each set of fences that a site has drawn exactly alike, so that copies are tested only once."""
+    return spread(fences.groupBy(*fences.drop("fence_id").columns).agg(F.min("fence_id").alias("fence_id")))
 
-    Fences are many and small, so coarse tiles are used to keep the index compact.
-    """
-    if own_site_only:
-        return AreaIndex(without_nulls(fences, "case_id"), "fence_id", scope=["case_id"], cells_across=2)
-    return AreaIndex(fences, "fence_id", cells_across=2)
+
+def fence_index(fences: DataFrame) -> AreaIndex:
+    """An index of fences. They are many and small, so coarse tiles are used to keep it compact."""
+    return AreaIndex(fences, "fence_id", cells_across=_CELLS_ACROSS_A_FENCE)

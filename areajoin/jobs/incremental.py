@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from areajoin.dataset import Dataset
 from areajoin.jobs.visitors import locate_sightings
 from areajoin.operators.groups import without_nulls
+from areajoin.plans.partitions import use_all_cores
 from areajoin.sources.snapshots import SnapshotTable, days_in
 
 
@@ -51,7 +52,7 @@ class FootfallTables:
         load_date, done = F.col("load_date"), self.located.progress.get("loads", [])
         new = days_in(sightings.where(~load_date.isin(_dates(done))), load_date)
         if new or not self.located.exists:
-            rows = locate_sightings(self._data, sightings.where(load_date.isin(_dates(new))))
+            rows = locate_sightings(self._data, use_all_cores(sightings.where(load_date.isin(_dates(new)))))
             self.located.append(rows, loads=sorted([*done, *new]))
 
 

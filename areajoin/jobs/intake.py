@@ -6,26 +6,34 @@ from pyspark.sql import functions as F
 from areajoin.dataset import NO_PLATE, Dataset
 from areajoin.jobs.visitors import locate_sightings
 from areajoin.operators.groups import stack_tables
-from areajoin.plans.lineage import materialize
+from areajoin.plans.joins import measure
 from areajoin.sources.json_lines import read_json_lines
 from areajoin.sources.schemas import declared_schema
+from areajoin.sources.snapshots import SnapshotTable, day_label
 
 
 def load_deliveries(data: Dataset, inbox: str, output: str) -> DataFrame:
     """Load the ``load_date=...`` folders of ``inbox``, and count lines and devices per load, status and plate.
 
-    Whole lines are located and written to ``<output>/located``. Broken ones go to ``<output>/broken`` with
-    their text and file. Both are divided by ``load_date``, and loading a day again replaces only that day.
+    Whole lines are located and written to the Parquet folder ``<output>/located``. Broken ones go to the snapshot
+    table ``<output>/broken`` with their text and file. Both are divided by ``load_date``. Loading a day again
+    replaces only that day, so a corrected delivery clears its broken lines.
     """
     schema, is_broken = declared_schema("visitor_map", without=["load_date"]), F.col("record").isNull()
     lines = read_json_lines(data.spark, inbox, schema, "load_date date")
-    origin = F.when(is_broken, F.struct("line", "file"))
-    lines = materialize(lines.select("load_date", "record", origin.alias("origin")))
+    lines = lines.select("load_date", "record", F.when(is_broken, F.struct("line", "file")).alias("origin"))
+    delivered = measure(lines, days=F.collect_set(day_label(F.col("load_date"))))
 
-    sightings = locate_sightings(data, lines.where(~is_broken).select("record.*", "load_date"))
-    located = _replace_loads(sightings, f"{output}/located")
-    broken = _replace_loads(lines.where(is_broken).select("origin.*", "load_date"), f"{output}/broken")
+    sightings = locate_sightings(data, delivered.rows.where(~is_broken).select("record.*", "load_date"))
+    writer = sightings.write.partitionBy("load_date").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(f"{output}/located", mode="overwrite")
+    broken = delivered.rows.where(is_broken).select("origin.*", "load_date")
+    quarantine = SnapshotTable(data.spark, f"{output}/broken", "load_date")
+    quarantine.overwrite(broken, delivered.stats.days)
+    return _count_lines(data.spark.read.schema(sightings.schema).parquet(f"{output}/located"), quarantine.read())
 
+
+def _count_lines(located: DataFrame, broken: DataFrame) -> DataFrame:
     outcomes = {
         "loaded": located.select("load_date", "plate_id", "user_mac"),
         "broken": broken.select("load_date", F.lit(NO_PLATE).alias("plate_id"), F.lit(None).alias("user_mac")),
@@ -35,8 +43,3 @@ def load_deliveries(data: Dataset, inbox: str, output: str) -> DataFrame:
         .groupBy("load_date", "status", "plate_id")
         .agg(F.count("*").alias("row_count"), F.count_distinct("user_mac").alias("devices"))
     )
-
-
-def _replace_loads(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.partitionBy("load_date").option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

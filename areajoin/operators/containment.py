@@ -35,6 +35,8 @@ class AreaIndex:
         cells_across: how many cells span an area of median size. More cells make a larger index and
             cheaper lookups; results are the same.
         tolerance: the cross product, in square units, up to which a position is on an edge.
+        many_points: whether so many points will be assigned that it pays to settle most of the ground in advance
+            (see :mod:`areajoin.operators.clearings`). By default this follows from the size of their table.
 
     Attributes:
         areas: the areas, checkpointed.
@@ -49,10 +51,11 @@ class AreaIndex:
         scope: Sequence[str] = (),
         cells_across: float = 4,
         tolerance: int = EDGE_TOLERANCE,
+        many_points: bool | None = None,
     ):
         self.key = key
         self._scope = list(scope)
-        self._cells_across, self._tolerance = cells_across, tolerance
+        self._cells_across, self._tolerance, self._many_points = cells_across, tolerance, many_points
         self._shapes = tuple(name for name in SHAPE_COLUMNS if name in areas.columns)
         if not self._shapes or {"ring", "rings"} <= set(self._shapes):
             raise ValueError("Areas need a circle column, one of ring and rings, or both")
@@ -93,21 +96,26 @@ class AreaIndex:
 
         A point meets at most one row in each join, so none is multiplied and none needs regrouping.
         """
-        many_points = points.isStreaming or input_bytes(points) > _CLEARINGS_PAYOFF * self._cells.size
-        clearings = self._clearings if many_points else None
-        keys = []
+        clearings = self._clearings if self._are_many(points) else None
+        settled, tiles = [], []
         for shift in _grids_of(self._cells):
-            cell, tiles, known = position_cell(prefix, shift), f"_tiles_{shift}", f"_keys_{shift}"
+            cell = position_cell(prefix, shift)
             if clearings is not None:
                 points = points.join(F.broadcast(clearings), (cell == F.col("_cell")) & in_clearing(prefix), "left")
-                points = points.drop(*CLEARING_COLUMNS).withColumnRenamed("_keys", known)
-                cell = F.when(F.col(known).isNull(), cell)
-                keys.append(F.col(known))
-            cells = self._cells.rows.selectExpr("_cell", *self._scope, f"_tiles AS {tiles}")
-            points = points.withColumn("_cell", cell).join(F.broadcast(cells), ["_cell", *self._scope], "left")
-            keys.append(_covering(tiles, self._shapes, prefix, self._tolerance)["key"])
-            points = points.drop("_cell")
-        return points, F.least(F.lit(None), *(F.get(per_grid, 0) for per_grid in keys))
+                points = points.drop("_cell", *CLEARING_COLUMNS).withColumnRenamed("_keys", f"_keys_{shift}")
+                cell = F.when(F.col(f"_keys_{shift}").isNull(), cell)
+                settled.append(F.get(f"_keys_{shift}", 0))
+            cells = self._cells.rows.selectExpr(f"_cell AS _cell_{shift}", *self._scope, f"_tiles AS _tiles_{shift}")
+            points = points.withColumn(f"_cell_{shift}", cell)
+            points = points.join(F.broadcast(cells), [f"_cell_{shift}", *self._scope], "left")
+            tiles.append(f"coalesce(_tiles_{shift}, array())")
+        tested = F.array_min(_covering_keys(self._shapes, prefix, self._tolerance))
+        return points.selectExpr("*", f"concat({', '.join(tiles)}) AS _tiles"), F.least(F.lit(None), tested, *settled)
+
+    def _are_many(self, points: DataFrame) -> bool:
+        if self._many_points is not None:
+            return self._many_points
+        return points.isStreaming or input_bytes(points) > _CLEARINGS_PAYOFF * self._cells.size
 
     def _cut(self) -> DataFrame:
         base_shift = grid.shift_for((self.catalog.stats.extent or 0) / self._cells_across)
@@ -121,17 +129,17 @@ class AreaIndex:
 
     @cached_property
     def _cells(self) -> Measured:
-        """Each cell with all its ``_tiles``, lowest key first. The size of the catalog bounds that of one cell."""
+        """Each cell with all its ``_tiles``. The size of the catalog bounds that of one cell."""
         entry = F.struct(F.col(self.key).alias("key"), F.col("_tile").alias("tile"))
         cells = spread(self._cut(), "_cell").groupBy("_cell", "_shift", *self._scope)
-        return measure(cells.agg(F.sort_array(F.collect_list(entry)).alias("_tiles")), shifts=F.collect_set("_shift"))
+        return measure(cells.agg(F.collect_list(entry).alias("_tiles")), shifts=F.collect_set("_shift"))
 
     @cached_property
     def _clearings(self) -> DataFrame | None:
         """The clearings with the ``_keys`` that cover them, if all areas are outlines and it fits a broadcast."""
         if self._scope or "circle" in self._shapes:
             return None
-        keys = _covering("_tiles", self._shapes, "", self._tolerance)["key"].alias("_keys")
+        keys = _covering_keys(self._shapes, "", self._tolerance).alias("_keys")
         clearings = measure(cut_clearings(self._cells.rows).select("_cell", *CLEARING_COLUMNS, keys))
         return clearings.rows if clearings.fits_broadcast else None
 
@@ -146,5 +154,5 @@ def _is_covered(shapes: Shapes, prefix: str, tolerance: int) -> Column:
 
 
 @built_once
-def _covering(entries: str, shapes: Shapes, prefix: str, tolerance: int) -> Column:
-    return F.filter(entries, lambda entry: tile_covers(entry["tile"], shapes, Point.named(prefix), tolerance))
+def _covering_keys(shapes: Shapes, prefix: str, tolerance: int) -> Column:
+    return F.filter("_tiles", lambda entry: tile_covers(entry["tile"], shapes, Point.named(prefix), tolerance))["key"]

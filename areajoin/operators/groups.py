@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from areajoin.plans import settings
 from areajoin.plans.joins import sized_join
 from areajoin.plans.lineage import materialize
+from areajoin.plans.partitions import spread
 
 # Ranks from percentile_approx are off by at most this share of a group.
 _RANK_ERROR = 1e-4
@@ -51,8 +52,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its ``times`` column says. Very many copies are made by several tasks."""
     chunk, count = settings.rows_per_task(rows.sparkSession), F.col(times)
     many = rows.where(count > chunk).withColumn("_made", F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk))))
-    many = many.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_made")
-    chunks = many.withColumn(times, F.least(count - F.col("_made"), F.lit(chunk))).drop("_made")
+    chunks = spread(many, "_made").withColumn(times, F.least(count - F.col("_made"), F.lit(chunk))).drop("_made")
     chunks = rows.where(count.between(1, chunk)).union(chunks)
     return chunks.withColumn(times, F.explode(F.sequence(F.lit(1), count))).drop(times)
 

@@ -41,7 +41,7 @@ def find_borders(rings: DataFrame, key: str) -> DataFrame:
 
     An owner is null where no ring covers the ground.
     """
-    index = AreaIndex(rings.select(key, "ring"), key, tolerance=0)
+    index = AreaIndex(rings.select(key, "ring"), key, tolerance=0, many_points=False)
     ends = F.sort_array(F.array(*map(Point.struct, Segment.named())))
     edges = explode_edges(index.areas).select(F.inline(F.slice(ring_edges(ends), 1, 1)))
     edges = spread(edges.where("x1 != x2 OR y1 != y2"), *SEGMENT_COLUMNS).distinct()
@@ -72,7 +72,7 @@ def close_slivers(borders: DataFrame, max_width: int) -> DataFrame:
     contacts = explode_edges(slivers.select(*sliver, "ring")).join(rims, list(SEGMENT_COLUMNS))
     contacts = contacts.groupBy(*sliver, "neighbour").agg(F.sum(length).alias("shared"))
     heirs = slivers.join(first_per_key(contacts, sliver, [-F.col("shared"), "neighbour"]), sliver)
-    index = AreaIndex(heirs.select("neighbour", "ring"), "neighbour", tolerance=0)
+    index = AreaIndex(heirs.select("neighbour", "ring"), "neighbour", tolerance=0, many_points=False)
 
     for side in SIDES:
         borders = _with_owner(borders, index, side, "heir").withColumn(side, F.coalesce(side, "heir")).drop("heir")

@@ -1,6 +1,6 @@
-"""Window functions over per-key histories that stay parallel when one key holds most of the rows."""
+"""Per-key histories that stay parallel when one key holds most of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,14 +14,13 @@ from areajoin.plans.lineage import materialize
 class Timeline:
     """Rows of each key in order of time.
 
-    The history of a hot key is cut into slices of time, which are processed apart. What a slice needs to
-    know of the slices before it is worked out on one summary row per slice and joined back. Other keys take
-    a plain window.
+    The history of a hot key is cut into slices of time, which are processed apart. Only the two ends of each
+    slice then meet in one task, to be stitched together. Other keys take a plain window.
 
     Args:
         population: rows from which to tell the hot keys. The raw table will do, and is cheaper to scan than
             rows that have been located.
-        order: a time column, then any columns that break ties.
+        order: a time column, then any columns needed to tell a key's rows apart.
     """
 
     def __init__(
@@ -31,34 +30,59 @@ class Timeline:
         order: Sequence[str],
         slice_width: timedelta = timedelta(minutes=5),
     ):
-        self._keys, self._order, self._slice_width = list(keys), list(order), slice_width
+        self._keys, self._time, self._slice_width = list(keys), F.col(order[0]), slice_width
+        self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
         self._hot = hot_keys(population.select(*keys).dropna(), keys)
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
         """Add a struct of ``columns`` from the key's preceding row; null on its first row."""
-        value = F.struct(*columns)
-        last_of_slice = F.max_by(value, F.struct(*self._order))
-        rows, window = self._with_carry(rows, last_of_slice, lambda last, slices: F.lag(last).over(slices))
-        return rows.withColumn(out, F.coalesce(F.lag(value).over(window), "_carry")).drop("_slice", "_carry")
+        previous = F.lag(F.struct(*columns)).over(self._in_slice)
+        rows = self._sliced(rows).withColumn(out, previous)
+        if self._hot is not None:
+            is_inner = F.col(out).isNotNull() & F.lead(self._time).over(self._in_slice).isNotNull()
+            ends_together = rows.withColumn("_slice", F.when(is_inner, F.col("_slice")))
+            rows = ends_together.withColumn(out, F.coalesce(out, previous))
+        return rows.drop("_slice")
 
-    def with_running_total(self, rows: DataFrame, value: Column, out: str) -> DataFrame:
-        """Add the sum of ``value`` over the key's rows up to and including this one."""
-        rows, window = self._with_carry(
-            rows, F.sum(value), lambda total, slices: F.sum(total).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+    def runs(self, rows: DataFrame, state: str, weight: str, max_gap: timedelta) -> DataFrame:
+        """Condense the rows into unbroken runs in one ``state``, each row at most ``max_gap`` after the one before.
+
+        A run has the keys, a ``run_no`` from 1, the state, ``first_time``, ``last_time`` and the sum of ``weight``.
+        """
+
+        def begins_run(window: WindowSpec, first_state: str, last_state: str) -> Column:
+            is_soon = F.col("first_time") - F.lag("last_time").over(window) <= F.lit(max_gap)
+            return F.when(is_soon & (F.col(first_state) == F.lag(last_state).over(window)), 0).otherwise(1)
+
+        period = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+        run, slice_keys, total = [*self._keys, "run_no", state], [*self._keys, "_slice"], F.sum(weight).alias(weight)
+        runs = (
+            self._sliced(rows)
+            .withColumns({"first_time": self._time, "last_time": self._time})
+            .withColumn("_begins", begins_run(self._in_slice, state, state))
+            .withColumn("run_no", F.sum("_begins").over(self._in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*run, "_slice")
+            .agg(*period, total)
+        )
+        if self._hot is None:
+            return runs.drop("_slice")
+
+        runs, by_slice = materialize(runs), Window.partitionBy(*self._keys).orderBy("_slice")
+        pieces = runs.where("_slice IS NOT NULL")
+        slices = pieces.groupBy(*slice_keys).agg(
+            *period,
+            F.min_by(state, "run_no").alias("_first_state"),
+            F.max_by(state, "run_no").alias("_last_state"),
+            F.max("run_no").alias("_runs"),
         )
-        so_far = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return rows.withColumn(out, so_far + F.coalesce("_carry", F.lit(0))).drop("_slice", "_carry")
+        slices = slices.withColumn("_new_runs", F.col("_runs") - 1 + begins_run(by_slice, "_first_state", "_last_state"))
+        offsets = slices.select(*slice_keys, (F.sum("_new_runs").over(by_slice) - F.col("_runs")).alias("_offset"))
+        renumbered = sized_join(pieces, offsets, slice_keys).withColumn("run_no", F.col("run_no") + F.col("_offset"))
+        return runs.where("_slice IS NULL").drop("_slice").union(renumbered.groupBy(*run).agg(*period, total))
 
-    def _with_carry(
-        self, rows: DataFrame, summary: Column, carry: Callable[[Column, WindowSpec], Column]
-    ) -> tuple[DataFrame, WindowSpec]:
-        """Add the ``_carry`` that each row's slice takes over from earlier slices; also give the slice's window."""
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_slice`` of time that a row of a hot key is in; null for all other keys."""
         if self._hot is None:
-            return rows.withColumn("_carry", F.lit(None)), Window.partitionBy(*self._keys).orderBy(*self._order)
-        slice_keys = [*self._keys, "_slice"]
-        slot = F.when(F.col("_parts").isNotNull(), time_slot(F.col(self._order[0]), self._slice_width))
-        sliced = materialize(rows.join(self._hot, self._keys, "left").withColumn("_slice", slot).drop("_parts"))
-        summaries = sliced.where(F.col("_slice").isNotNull()).groupBy(*slice_keys).agg(summary.alias("_summary"))
-        slices = Window.partitionBy(*self._keys).orderBy("_slice")
-        carried = summaries.select(*slice_keys, carry(F.col("_summary"), slices).alias("_carry"))
-        return sized_join(sliced, carried, slice_keys, "left"), Window.partitionBy(*slice_keys).orderBy(*self._order)
+            return rows.withColumn("_slice", F.lit(None).cast("bigint"))
+        slot = F.when(F.col("_parts").isNotNull(), time_slot(self._time, self._slice_width))
+        return rows.join(self._hot, self._keys, "left").withColumn("_slice", slot).drop("_parts")

@@ -11,14 +11,15 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from areajoin.plans import settings
 from areajoin.plans.lineage import materialize
+from areajoin.plans.partitions import cores
 
 _WORD = 8
 
 # Bounds the broadcast list of split keys. A key that misses the list holds under 1/10000 of the rows, and
 # is processed unsplit.
 _MOST_HOT_KEYS = 10_000
-# Rows that a key at the limit contributes to the sample from which key sizes are estimated.
-_SAMPLE_PER_TASK = 200
+# Rows that the smallest key worth splitting contributes to the sample from which key sizes are estimated.
+_SAMPLE_PER_KEY = 200
 
 
 @dataclass(frozen=True)
@@ -64,14 +65,18 @@ def _footprint(value: Column | DataFrame, data_type: DataType) -> tuple[int, lis
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, with the ``_parts`` each needs; ``None`` if there are none.
 
-    Sizes are estimated from a sample. They only steer how rows are divided, never which rows are used.
+    Too many is more than one core's share of the rows, or more than ``rowsPerTask``, but never under a tenth of
+    that. Sizes are estimated from a sample. They only steer how rows are divided, never which rows are used.
     """
-    limit = settings.rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _SAMPLE_PER_TASK / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys)
-    hot = sizes.agg(F.ceil(F.count("*") / (fraction * limit)).alias("_parts")).where(F.col("_parts") > 1)
-    hottest = materialize(hot.orderBy(F.desc("_parts")).limit(_MOST_HOT_KEYS))
-    return None if hottest.isEmpty() else F.broadcast(hottest)
+    most = settings.rows_per_task(rows.sparkSession)
+    fraction = min(1.0, _SAMPLE_PER_KEY / (most / 10))
+    sample = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys)
+    sizes = measure(sample.agg((F.count("*") / fraction).alias("_size")), total=F.sum("_size"), largest=F.max("_size"))
+    limit = min(most, max(most / 10, (sizes.stats.total or 0) / cores(rows.sparkSession)))
+    if (sizes.stats.largest or 0) <= limit:
+        return None
+    hottest = sizes.rows.where(F.col("_size") > limit).orderBy(F.desc("_size"), *keys).limit(_MOST_HOT_KEYS)
+    return F.broadcast(hottest.select(*keys, F.ceil(F.col("_size") / limit).alias("_parts")))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

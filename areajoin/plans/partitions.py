@@ -1,27 +1,32 @@
 """Keeping all cores busy where the work is heavy for the size of its input."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark reads files in splits of about this size or more, however many cores are idle.
 _SMALLEST_SPLIT = 4 * 2**20
+# The size that Spark assumes for a source that reports none, such as a JDBC table.
+_UNKNOWN_SIZE = 2**63 - 1
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the largest table that the rows come from. Nothing is computed to find out."""
+    """Spark's estimate of the largest table that the rows come from, or 0. Nothing is computed to find out."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    sizes = (int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    return max((size for size in sizes if size != _UNKNOWN_SIZE), default=0)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by key over all cores. Adaptive execution goes by bytes, and would leave a single task."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores(rows.sparkSession), *keys)
 
 
 def use_all_cores(scan: DataFrame, least_bytes: int = _SMALLEST_SPLIT // 8) -> DataFrame:
     """Deal out a table that is stored in too few splits to keep the cores busy.
 
-    A large table has plenty of splits, and one below ``least_bytes`` is not worth a shuffle. Both are left as they are.
+    A large table has plenty of splits, and one below ``least_bytes`` is not worth a shuffle. Both are left alone.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return spread(scan) if least_bytes <= input_bytes(scan) <= _SMALLEST_SPLIT * cores // 2 else scan
+    return spread(scan) if least_bytes <= input_bytes(scan) <= _SMALLEST_SPLIT * cores(scan.sparkSession) / 2 else scan

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areajoin.dataset import Dataset, Source, fence_index
+from areajoin.dataset import Dataset, Source, distinct_fences, fence_index
 from areajoin.operators.catalog import explode_edges
-from areajoin.operators.groups import stack_tables, sum_per_key
+from areajoin.operators.groups import stack_tables
 from areajoin.operators.segments import meeting_segments
 from areajoin.plans.joins import sized_join
+from areajoin.plans.lineage import materialize
 
 
 def fence_hits(data: Dataset, fences: DataFrame) -> DataFrame:
     """For each fence: the sightings in it, their devices, and those of them recorded for its own site."""
-    index = fence_index(fences)
+    fences, drawing = materialize(fences), F.struct(*fences.drop("fence_id").columns).alias("drawing")
+    index = fence_index(distinct_fences(fences))
     hits = index.counted_matches(data.sightings("x").selectExpr("x", "y", "user_mac", "case_id AS site"), "copies")
     counts = hits.groupBy("fence_id").agg(
         F.sum("copies").alias("sightings"),
         F.count_distinct("user_mac").alias("devices"),
         F.sum(F.when(F.col("site") == F.col("case_id"), F.col("copies"))).alias("own_sightings"),
     )
-    return sum_per_key(["fence_id"], index.areas.select("fence_id"), counts)
+    per_drawing = counts.join(index.areas.select("fence_id", drawing), "fence_id").drop("fence_id")
+    return sized_join(fences.select("fence_id", drawing), per_drawing, ["drawing"], "left").drop("drawing").fillna(0)
 
 
 def circle_fence_hits(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,7 +40,7 @@ def polygon_fence_hits(spark: SparkSession, source: Source) -> DataFrame:
 def visitor_own_fence_check(spark: SparkSession, source: Source) -> DataFrame:
     """For every sighting, whether the visitor was inside a fence of the site that it was recorded for."""
     data = Dataset(spark, source)
-    index = fence_index(data.working_fences(), own_site_only=True)
+    index = data.own_fence_index
     fenced_sites = index.areas.select("case_id", F.lit(True).alias("fenced")).distinct()
     shown = ["user_mac", "longitude", "latitude", "case_id", "create_time"]
     sightings = index.assign(data.sightings().select(*shown, "x", "y"), "fence_id")

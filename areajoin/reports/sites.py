@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areajoin.dataset import Dataset, Source, fence_index, is_located
+from areajoin.dataset import Dataset, Source, is_located
 from areajoin.functions.clock import seconds_between
 from areajoin.operators.cooccurrence import groups_sharing_members
 from areajoin.operators.groups import top_per_key, without_nulls
@@ -28,7 +28,7 @@ def site_visitor_origins(spark: SparkSession, source: Source, top: int = 5) -> D
 def site_shared_visitors(spark: SparkSession, source: Source) -> DataFrame:
     """Competing sites: the pairs whose fences were entered by at least two of the same devices."""
     data = Dataset(spark, source)
-    fences = fence_index(data.working_fences(), own_site_only=True)
+    fences = data.own_fence_index
     sightings = data.sightings("user_mac", "case_id", "x").select("user_mac", "case_id", "x", "y")
     attendance = fences.counted_matches(sightings, "copies").selectExpr("case_id AS `group`", "user_mac AS member")
     attendance = materialize(attendance.distinct())
@@ -49,7 +49,7 @@ def site_entries_exits(spark: SparkSession, source: Source) -> DataFrame:
     visit = ["user_mac", "case_id"]
     timeline = Timeline(data.table("visitor_map"), visit, ["create_time"])
     sightings = data.sightings(*visit, "create_time", "x").select(*visit, "create_time", "x", "y")
-    sightings = fence_index(data.working_fences(), own_site_only=True).assign(sightings, "fence_id")
+    sightings = data.own_fence_index.assign(sightings, "fence_id")
 
     inside = F.col("inside")
     states = sightings.groupBy(*visit, "create_time").agg((F.count("fence_id") > 0).alias("inside"))

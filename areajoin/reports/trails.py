@@ -16,23 +16,15 @@ def device_plate_stays(spark: SparkSession, source: Source, max_gap: timedelta =
     """Each device's stays: unbroken runs of sightings in one plate, each soon after the one before."""
     data = Dataset(spark, source)
     timeline = Timeline(data.table("visitor_map"), ["user_mac"], _STEP)
-    steps = _with_previous_step(timeline, data.with_plate(data.sightings("user_mac", "create_time", "x")))
-
-    gap = F.col("create_time") - F.col("before.create_time")
-    continues = (F.col("plate_id") == F.col("before.plate_id")) & (gap <= F.lit(max_gap))
-    numbered = timeline.with_running_total(steps, F.when(continues, 0).otherwise(1), "stay_no")
-    return numbered.groupBy("user_mac", "stay_no", "plate_id").agg(
-        F.min("create_time").alias("first_time"),
-        F.max("create_time").alias("last_time"),
-        F.sum("count").alias("sightings"),
-    )
+    steps = _steps(data.with_plate(data.sightings("user_mac", "create_time", "x")))
+    return timeline.runs(steps, "plate_id", "sightings", max_gap).withColumnRenamed("run_no", "stay_no")
 
 
 def plate_transitions(spark: SparkSession, source: Source, max_gap: timedelta = timedelta(hours=2)) -> DataFrame:
     """The moves seen from plate to plate: how many, by how many devices, and how long they take on average."""
     data = Dataset(spark, source)
     timeline = Timeline(data.table("visitor_map"), ["user_mac"], _STEP)
-    steps = _with_previous_step(timeline, data.located_sightings("user_mac", "create_time"))
+    steps = timeline.with_previous(_steps(data.located_sightings("user_mac", "create_time")), _STEP, "before")
 
     left, arrived = F.col("before.create_time"), F.col("create_time")
     moves = steps.where((F.col("plate_id") != F.col("before.plate_id")) & (arrived - left <= F.lit(max_gap)))
@@ -43,6 +35,6 @@ def plate_transitions(spark: SparkSession, source: Source, max_gap: timedelta =
     )
 
 
-def _with_previous_step(timeline: Timeline, sightings: DataFrame) -> DataFrame:
-    """One row per device, instant and plate, with its ``count`` of sightings and the step ``before`` it."""
-    return timeline.with_previous(sightings.groupBy("user_mac", *_STEP).count(), _STEP, "before")
+def _steps(sightings: DataFrame) -> DataFrame:
+    """One row per device, instant and plate, with its number of ``sightings``."""
+    return sightings.groupBy("user_mac", *_STEP).agg(F.count("*").alias("sightings"))

@@ -4,10 +4,9 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from areajoin.functions.clock import hour_start, seconds_between, week_start
@@ -43,15 +42,25 @@ def test_measured_size_counts_nested_text(spark):
     assert measured.count == 100 and 300_000 < measured.size < 320_000
 
 
-def test_a_timeline_equals_plain_windows(any_session):
-    dice = random.Random(41)
-    times = dice.sample(range(20_000), 600)
-    events = [(dice.choice(["hot", "hot", str(n % 30)]), START + timedelta(seconds=t), n % 7) for n, t in enumerate(times)]
-    rows = any_session.createDataFrame(events, "key string, time timestamp_ntz, value int")
-    timeline, window = Timeline(rows, ["key"], ["time"]), Window.partitionBy("key").orderBy("time")
-    found = timeline.with_running_total(timeline.with_previous(rows, ["value"], "before"), F.col("value"), "total")
-    plain = rows.select("key", "time", F.lag("value").over(window), F.sum("value").over(window))
-    assert_same_rows(rows_of(found.select("key", "time", "before.value", "total")), rows_of(plain))
+def test_a_timeline_is_the_same_however_it_is_sliced(any_session):
+    dice, max_gap = random.Random(41), timedelta(minutes=6)
+    times = [START + timedelta(seconds=seconds) for seconds in dice.sample(range(50_000), 600)]
+    events = sorted((dice.choice(["hot", "hot", str(n % 30)]), time, dice.random() < 0.8, 1) for n, time in enumerate(times))
+    previous, runs = [], []
+    for key, history in groupby(events, lambda event: event[0]):
+        before, run_no = None, 0
+        for _, time, state, _ in history:
+            previous.append((key, time, before))
+            if before is None or state != runs[-1][2] or time - before > max_gap:
+                run_no += 1
+                runs.append((key, run_no, state, time, time, 0))
+            runs[-1], before = (*runs[-1][:4], time, runs[-1][5] + 1), time
+
+    rows = any_session.createDataFrame(events, "key string, time timestamp_ntz, state boolean, n int")
+    timeline = Timeline(rows, ["key"], ["time"])
+    found = timeline.with_previous(rows, ["time"], "before").selectExpr("key", "time", "before.time AS before")
+    assert_same_rows(rows_of(found), previous)
+    assert_same_rows(rows_of(timeline.runs(rows, "state", "n", max_gap)), runs)
 
 
 def test_sessions_merge_up_to_exactly_the_gap(spark):

@@ -115,9 +115,12 @@ def test_deliveries_are_located_or_quarantined_once(spark, data, tmp_path):
     for _ in range(2):
         counts = rows_of(load_deliveries(data, str(tmp_path / "inbox"), str(tmp_path)))
         assert_same_rows(counts, [(APRIL, "loaded", 10, 2, 1), (APRIL, "loaded", 0, 1, 0), (APRIL, "broken", 0, 1, 0)])
-    [broken] = spark.read.parquet(str(tmp_path / "broken")).collect()
+    [broken] = SnapshotTable(spark, str(tmp_path / "broken")).read().collect()
     assert broken.line == line[:-1] and broken.file.endswith("part.json")
 
+    (delivery / "part.json").write_text(line)
+    assert rows_of(load_deliveries(data, str(tmp_path / "inbox"), str(tmp_path))) == [(APRIL, "loaded", 10, 1, 1)]
+
 
 def test_footfall_follows_late_loads_through_stops_and_repeats(town, data, tmp_path, monkeypatch):
     def run(until: date) -> FootfallTables:

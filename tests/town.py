@@ -123,7 +123,7 @@ def _fences() -> list[tuple]:
         fences.append((site, "circle", None, *_text(x + 1, y), {1: 0.0, 2: -1.0, 3: float("nan")}.get(site, 0.003)))
     wide = ";".join(",".join(_text(*corner)) for corner in [(-9, -9), (95, 60), (95, -9), (-9, 60)])
     fences += [(None, "polygon", text, None, None, None) for text in (wide, None, ";", "1,2;;3,4", "1,2;x,4", "5,5")]
-    return [*fences, (7, "Polygon", wide, None, None, None), (7, "circle", None, "N/A", "22.5", 1.0)]
+    return [*fences, *fences[:2] * 4, fences[12], (7, "Polygon", wide, None, None, None), (7, "circle", None, "N/A", "22.5", 1.0)]
 
 
 def _sightings(dice: random.Random) -> list[tuple]:
