@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from areajoin.functions import grid
 from areajoin.functions.geometry import EDGE_TOLERANCE, Box, Point
-from areajoin.operators.clearings import CLEARING_COLUMNS, cut_clearings, in_clearing
 from areajoin.operators.positions import position_cell
-from areajoin.operators.tiles import SHAPE_COLUMNS, Shapes, cut_tiles, shape_box, tile_covers
+from areajoin.operators.tiles import SHAPE_COLUMNS, Shapes, cut_tiles, fills_cell, shape_box, tile_covers
 from areajoin.plans.expressions import built_once, compute_once
 from areajoin.plans.joins import Measured, measure, salted_join, sized_join
 from areajoin.plans.lineage import materialize
 from areajoin.plans.partitions import input_bytes, spread
 
-# Cutting clearings pays off once the points' table is this many times the size of the index.
-_CLEARINGS_PAYOFF = 8
+# Each time that the points' table is so many times the size of the catalog, it pays to halve the side of a cell.
+_REFINEMENT_PAYOFFS = (16, 256)
 
 
 class AreaIndex:
@@ -32,15 +31,12 @@ class AreaIndex:
 
     Args:
         scope: columns in which a point must equal the area, besides lying in it.
-        cells_across: how many cells span an area of median size. More cells make a larger index and
+        cells_across: how many cells span an area of median size, at least. More cells make a larger index and
             cheaper lookups; results are the same.
         tolerance: the cross product, in square units, up to which a position is on an edge.
-        many_points: whether so many points will be assigned that it pays to settle most of the ground in advance
-            (see :mod:`areajoin.operators.clearings`). By default this follows from the size of their table.
 
     Attributes:
         areas: the areas, checkpointed.
-        catalog: their measurements, with the median ``extent`` among the statistics.
     """
 
     def __init__(
@@ -49,20 +45,19 @@ class AreaIndex:
         key: str,
         *,
         scope: Sequence[str] = (),
-        cells_across: float = 4,
+        cells_across: float = 8,
         tolerance: int = EDGE_TOLERANCE,
-        many_points: bool | None = None,
     ):
-        self.key = key
-        self._scope = list(scope)
-        self._cells_across, self._tolerance, self._many_points = cells_across, tolerance, many_points
+        self.key, self._scope, self._tolerance = key, list(scope), tolerance
         self._shapes = tuple(name for name in SHAPE_COLUMNS if name in areas.columns)
         if not self._shapes or {"ring", "rings"} <= set(self._shapes):
             raise ValueError("Areas need a circle column, one of ring and rings, or both")
 
         median_extent = F.percentile_approx(Box.named("_").extent(), 0.5, 100)
-        self.catalog = measure(areas.select("*", *shape_box(self._shapes).columns("_")), extent=median_extent)
-        self.areas = self.catalog.rows.select(*areas.columns)
+        self._catalog = measure(areas.select("*", *shape_box(self._shapes).columns("_")), extent=median_extent)
+        self._cell_size = (self._catalog.stats.extent or 0) / cells_across
+        self._cells_by_refinement: dict[int, Measured] = {}
+        self.areas = self._catalog.rows.select(*areas.columns)
 
     def matches(self, points: DataFrame, prefix: str = "") -> DataFrame:
         """One row per point and covering area. The position is read from ``<prefix>x`` and ``<prefix>y``."""
@@ -82,8 +77,8 @@ class AreaIndex:
 
         The points may be a stream as long as the index is small enough to be broadcast.
         """
-        if self.catalog.fits_broadcast and self._cells.fits_broadcast:
-            found, lowest = self._look_up(points, prefix)
+        if cells := self._cells_to_broadcast(points):
+            found, lowest = self._look_up(points, cells, prefix)
         else:
             place = [f"{prefix}x", f"{prefix}y", *self._scope]
             hits = self.matches(materialize(points.select(*place).distinct()), prefix)
@@ -91,57 +86,50 @@ class AreaIndex:
             lowest = F.col("_key")
         return compute_once(found, **{out: lowest}).select(*dict.fromkeys([*points.columns, out]))
 
-    def _look_up(self, points: DataFrame, prefix: str) -> tuple[DataFrame, Column]:
-        """Join the points to the broadcast index, and give the expression for their lowest covering key.
+    def _look_up(self, points: DataFrame, cells: Measured, prefix: str) -> tuple[DataFrame, Column]:
+        """Join the points to their cell on each grid, and give the expression for their lowest covering key.
 
         A point meets at most one row in each join, so none is multiplied and none needs regrouping.
         """
-        clearings = self._clearings if self._are_many(points) else None
-        settled, tiles = [], []
-        for shift in _grids_of(self._cells):
-            cell = position_cell(prefix, shift)
-            if clearings is not None:
-                points = points.join(F.broadcast(clearings), (cell == F.col("_cell")) & in_clearing(prefix), "left")
-                points = points.drop("_cell", *CLEARING_COLUMNS).withColumnRenamed("_keys", f"_keys_{shift}")
-                cell = F.when(F.col(f"_keys_{shift}").isNull(), cell)
-                settled.append(F.get(f"_keys_{shift}", 0))
-            cells = self._cells.rows.selectExpr(f"_cell AS _cell_{shift}", *self._scope, f"_tiles AS _tiles_{shift}")
-            points = points.withColumn(f"_cell_{shift}", cell)
-            points = points.join(F.broadcast(cells), [f"_cell_{shift}", *self._scope], "left")
-            tiles.append(f"coalesce(_tiles_{shift}, array())")
-        tested = F.array_min(_covering_keys(self._shapes, prefix, self._tolerance))
-        return points.selectExpr("*", f"concat({', '.join(tiles)}) AS _tiles"), F.least(F.lit(None), tested, *settled)
-
-    def _are_many(self, points: DataFrame) -> bool:
-        if self._many_points is not None:
-            return self._many_points
-        return points.isStreaming or input_bytes(points) > _CLEARINGS_PAYOFF * self._cells.size
-
-    def _cut(self) -> DataFrame:
-        base_shift = grid.shift_for((self.catalog.stats.extent or 0) / self._cells_across)
-        carried = [name for name in self.areas.columns if name not in self._shapes]
-        tiles = cut_tiles(self.catalog.rows, self._shapes, base_shift, self._tolerance)
-        return tiles.select(*carried, "_shift", "_cell", "_tile")
+        keys = []
+        for shift in _grids_of(cells):
+            cell, filler, tiles = (f"{name}_{shift}" for name in ("_cell", "_filler", "_tiles"))
+            on_grid = cells.rows.selectExpr(*self._scope, f"_cell {cell}", f"_filler {filler}", f"_tiles {tiles}")
+            points = points.withColumn(cell, position_cell(prefix, shift))
+            points = points.join(F.broadcast(on_grid), [cell, *self._scope], "left")
+            keys += [F.col(filler), _lowest_covering(tiles, self._shapes, prefix, self._tolerance)]
+        return points, F.least(*keys)
+
+    def _cells_to_broadcast(self, points: DataFrame) -> Measured | None:
+        """The finest cells that are worth building for the points and that fit a broadcast, if any do."""
+        if not self._catalog.fits_broadcast:
+            return None
+        points_size = input_bytes(points)
+        for refinement in range(sum(points_size > self._catalog.size * ratio for ratio in _REFINEMENT_PAYOFFS), -1, -1):
+            if refinement not in self._cells_by_refinement:
+                self._cells_by_refinement[refinement] = self._gather_cells(self._cell_size / 2**refinement)
+            if self._cells_by_refinement[refinement].fits_broadcast:
+                return self._cells_by_refinement[refinement]
+        return None
+
+    def _gather_cells(self, cell_size: float) -> Measured:
+        """Each cell with its ``_filler``, the lowest key that covers all of it, and the ``_tiles`` that need a test.
+
+        An area has one tile in a cell at most, so the size of the catalog bounds that of a cell.
+        """
+        key, fills = F.col(self.key), fills_cell(F.col("_tile"), self._shapes)
+        partial = F.collect_list(F.when(~fills, F.struct(key.alias("key"), F.col("_tile").alias("tile"))))
+        cells = spread(self._cut(cell_size), "_cell").groupBy("_cell", "_shift", *self._scope)
+        cells = cells.agg(F.min(F.when(fills, key)).alias("_filler"), F.when(F.size(partial) > 0, partial).alias("_tiles"))
+        return measure(cells, shifts=F.collect_set("_shift"))
 
     @cached_property
     def _tiles(self) -> Measured:
-        return measure(self._cut(), shifts=F.collect_set("_shift"))
-
-    @cached_property
-    def _cells(self) -> Measured:
-        """Each cell with all its ``_tiles``. The size of the catalog bounds that of one cell."""
-        entry = F.struct(F.col(self.key).alias("key"), F.col("_tile").alias("tile"))
-        cells = spread(self._cut(), "_cell").groupBy("_cell", "_shift", *self._scope)
-        return measure(cells.agg(F.collect_list(entry).alias("_tiles")), shifts=F.collect_set("_shift"))
+        return measure(self._cut(self._cell_size), shifts=F.collect_set("_shift"))
 
-    @cached_property
-    def _clearings(self) -> DataFrame | None:
-        """The clearings with the ``_keys`` that cover them, if all areas are outlines and it fits a broadcast."""
-        if self._scope or "circle" in self._shapes:
-            return None
-        keys = _covering_keys(self._shapes, "", self._tolerance).alias("_keys")
-        clearings = measure(cut_clearings(self._cells.rows).select("_cell", *CLEARING_COLUMNS, keys))
-        return clearings.rows if clearings.fits_broadcast else None
+    def _cut(self, cell_size: float) -> DataFrame:
+        tiles = cut_tiles(self._catalog.rows, self._shapes, grid.shift_for(cell_size), self._tolerance)
+        return tiles.select(*self.areas.drop(*self._shapes).columns, "_shift", "_cell", "_tile")
 
 
 def _grids_of(index: Measured) -> list[int]:
@@ -154,5 +142,6 @@ def _is_covered(shapes: Shapes, prefix: str, tolerance: int) -> Column:
 
 
 @built_once
-def _covering_keys(shapes: Shapes, prefix: str, tolerance: int) -> Column:
-    return F.filter("_tiles", lambda entry: tile_covers(entry["tile"], shapes, Point.named(prefix), tolerance))["key"]
+def _lowest_covering(tiles: str, shapes: Shapes, prefix: str, tolerance: int) -> Column:
+    covering = F.filter(tiles, lambda entry: tile_covers(entry["tile"], shapes, Point.named(prefix), tolerance))
+    return F.array_min(covering["key"])

@@ -107,15 +107,15 @@ class CircleLocator:
             offers = offers.withColumns(columns)
         cells = spread(offers, "_cell").groupBy("_cell", "_shift").agg(F.collect_list("_offer").alias("_offers"))
         enough, holders, contenders = _shortlist_steps(count)
-        shortlists = compute_once(cells, _enough=enough).select("_cell", holders, contenders)
-        return shortlists.where("size(_holders) > 0 OR _contenders IS NOT NULL")
+        cells = compute_once(cells, _enough=enough, _has_all=F.size("_offers") == self._catalog.count)
+        return cells.select("_cell", holders, contenders).where("size(_holders) > 0 OR _contenders IS NOT NULL")
 
     def _search(self, points: DataFrame, count: int, prefix: str) -> DataFrame:
         """Each distinct position with the ``rank`` and rating (``_near``) of its ``count`` nearest circles."""
         position = [f"{prefix}x", f"{prefix}y"]
         positions = without_nulls(points.select(*position), *position).toDF("x", "y").distinct()
         sites = self._sites(*circle_box(F.col("circle")).columns())
-        candidates = NeighbourSearch(positions, sites, count, error=FLOAT_ERROR).candidates()
+        candidates = NeighbourSearch(positions, sites, count, error=FLOAT_ERROR, few=16 * count).candidates()
         rated = candidates.withColumns(_float_position("")).select("x", "y", _rating(F.col("_entry")).alias("_near"))
         near = F.col("_near")
         order = [F.when(_holds(near), 0.0).otherwise(near["distance"]), near["key"]]
@@ -157,7 +157,10 @@ def _float_position(prefix: str) -> dict[str, Column]:
 
 @built_once
 def _offer_steps() -> list[dict[str, Column]]:
-    """Pair a circle with the cells around its centre, and bound its float distance from any position in each."""
+    """Pair a circle with the cells around its centre, and bound its float distance from any position in each.
+
+    Every circle is also offered to the cell at 0,0, so that the failed fixes that pile up there get a shortlist.
+    """
     centre, shift = Point.named("site_"), F.col("_shift")
     cell = grid.cell_box(F.col("_column"), F.col("_row"), shift)
     least, most = F.col("_least"), F.col("_most")
@@ -168,8 +171,8 @@ def _offer_steps() -> list[dict[str, Column]]:
         ((shift == F.col("_holder_shift")) & (least <= F.col("_reach"))).alias("is_holder"),
     )
     return [
-        {"_column": F.explode(grid.cells_around(centre.x, _REACH, shift))},
-        {"_row": F.explode(grid.cells_around(centre.y, _REACH, shift))},
+        {"_column": F.explode(F.array_union(grid.cells_around(centre.x, _REACH, shift), F.lit([0])))},
+        {"_row": F.explode(F.array_union(grid.cells_around(centre.y, _REACH, shift), F.lit([0])))},
         {"_least": cell.least_distance(Box.at(centre)), "_most": cell.greatest_distance(Box.at(centre))},
         {"_cell": grid.cell_number(F.col("_column"), F.col("_row"), shift), "_offer": offer},
     ]
@@ -182,7 +185,7 @@ def _shortlist_steps(count: int) -> tuple[Column, Column, Column]:
     Contenders are null unless every centre within that distance is sure to have been offered to the cell.
     """
     enough = F.col("_enough")
-    complete = (enough < F.pow(2, "_shift") * _REACH) | (F.col("_shift") == grid.WORLD_SHIFT)
+    complete = (enough < F.pow(2, "_shift") * _REACH) | F.col("_has_all")
     return (
         F.coalesce(F.get(F.sort_array("_offers.most"), count - 1), F.lit(float("inf"))),
         F.filter("_offers", lambda offer: offer["is_holder"])["entry"].alias("_holders"),

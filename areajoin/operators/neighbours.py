@@ -20,10 +20,6 @@ from areajoin.plans.expressions import built_once, compute_once
 from areajoin.plans.joins import Measured, measure, sized_join
 from areajoin.plans.partitions import spread
 
-# Judging a pair of cells costs as much as some hundred distances, so a cell with this many sites left is settled.
-_FEW_SITES = 400
-# The search also ends once the distances left are no more work than this many for each row of a single task.
-_DISTANCES_PER_ROW = 40
 # A descent divides the side of a cell by 2**step, by the largest step whose work is known to be small.
 _STEPS = (2, 3, 4, 5)
 
@@ -37,12 +33,20 @@ class NeighbourSearch:
             (``site_x``, ``site_y``). A site can be any shape. Other columns come along.
         slack: sites up to this many units farther than the nearest count as tied with them.
         error: relative error of the distances that the caller will compare.
+        few: how many candidates per position are cheaper for the caller to judge than a further descent.
     """
 
     def __init__(
-        self, positions: DataFrame, sites: DataFrame, count: int = 1, slack: float = 0, error: float = DOUBLE_ERROR
+        self,
+        positions: DataFrame,
+        sites: DataFrame,
+        count: int = 1,
+        *,
+        slack: float = 0,
+        error: float = DOUBLE_ERROR,
+        few: int = 400,
     ):
-        self._count, self._slack, self._error = count, slack, error
+        self._count, self._slack, self._error, self._few = count, slack, error, few
         measured = [_measure_with_bounds(positions, ""), _measure_with_bounds(sites, "site_")]
         self._positions, self._sites = (side.rows for side in measured)
         bounds = [bound for side in measured for bound in (side.stats.low, side.stats.high) if bound is not None]
@@ -80,7 +84,8 @@ class NeighbourSearch:
                 self._position_cells(shift, parent_shift), "_parent"
             )
             found = measure(self._prune(children), **_open_work())
-            if (found.stats.distances or 0) <= _DISTANCES_PER_ROW * settings.rows_per_task(spark):
+            # Another pass is not worth starting for a fraction of one task's work.
+            if (found.stats.distances or 0) <= self._few * settings.rows_per_task(spark) / 10:
                 yield shift, found.rows
                 return
             if found.stats.any_settled:
@@ -92,7 +97,7 @@ class NeighbourSearch:
         pivots, contends = _contest(self._count, self._slack, self._error)
         cell = Window.partitionBy("_cell")
         # Cells of a site or two cannot be thinned further, however many of them are left.
-        few = F.greatest(F.count("*").over(cell) * 2, F.lit(_FEW_SITES + 16 * self._count))
+        few = F.greatest(F.count("*").over(cell) * 2, F.lit(self._few))
         kept = compute_once(pairs.withColumns(pivots), _contends=contends).where("_contends")
         return kept.select(
             "_cell", "_site_cell", "_positions", "_sites", (F.sum("_sites").over(cell) <= few).alias("_settled")

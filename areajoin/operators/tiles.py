@@ -77,6 +77,14 @@ def tile_covers(tile: Column, shapes: Shapes, point: Point, tolerance: int) -> C
     return covered
 
 
+def fills_cell(tile: Column, shapes: Shapes) -> Column:
+    """Whether the tile's area is known to cover every point of the tile's cell."""
+    if shapes == ("circle",):
+        return F.lit(False)
+    inside_outline = tile["odd"] & (F.size(tile["edges"]) == 0)
+    return inside_outline & tile["circle"].isNull() if "circle" in shapes else inside_outline
+
+
 def _own_shift(ground: Column, perimeter: Column, vertices: Column) -> Column:
     """The grid for an area that encloses at most ``ground`` square units."""
     base, allowance = F.col("_shift"), vertices * _TILES_PER_VERTEX
