@@ -16,7 +16,7 @@ from areajoin.operators.containment import AreaIndex
 from areajoin.operators.groups import first_per_key, without_nulls
 from areajoin.operators.nearest import CircleLocator
 from areajoin.operators.positions import with_position
-from areajoin.plans.partitions import spread, use_all_cores
+from areajoin.plans.partitions import use_all_cores
 from areajoin.sources.schemas import EVOLVING_TABLES
 from areajoin.sources.tables import ParquetFolder, TableSource
 
@@ -168,7 +168,8 @@ def source_projects(projects: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_fences(fences: DataFrame) -> DataFrame:
     """The lowest of each set of fences that a site has drawn exactly alike, so that copies are tested only once."""
-    return spread(fences.groupBy(*fences.drop("fence_id").columns).agg(F.min("fence_id").alias("fence_id")))
+    lowest = fences.groupBy(*fences.drop("fence_id").columns).agg(F.min("fence_id").alias("fence_id"))
+    return use_all_cores(lowest, "fence_id", least_bytes=0)
 
 
 def fence_index(fences: DataFrame) -> AreaIndex:

@@ -9,7 +9,7 @@ from areajoin.functions.geometry import Box
 from areajoin.functions.rings import drawn_edges, is_ring, ring_box, ring_edges, vertices_from_text
 from areajoin.operators.positions import with_position
 from areajoin.plans.expressions import built_once, compute_once
-from areajoin.plans.partitions import spread
+from areajoin.plans.partitions import use_all_cores
 
 
 def assemble_rings(
@@ -21,7 +21,7 @@ def assemble_rings(
     key gives no ring, and neither does a key with an unusable vertex: leaving the vertex out would silently
     change the area's shape.
     """
-    keyed = spread(vertices.select(key, lng, lat, order).where(F.col(key).isNotNull()), key)
+    keyed = use_all_cores(vertices.select(key, lng, lat, order).where(F.col(key).isNotNull()), key, least_bytes=0)
     vertex = F.struct(F.col("_x").alias("x"), F.col("_y").alias("y"))
     ordered = F.sort_array(F.collect_list(F.struct(F.col(order).alias("place"), vertex.alias("vertex"))))
     return (

@@ -49,6 +49,7 @@ class NeighbourSearch:
         self._count, self._slack, self._error, self._few = count, slack, error, few
         measured = [_measure_with_bounds(positions, ""), _measure_with_bounds(sites, "site_")]
         self._positions, self._sites = (side.rows for side in measured)
+        self._position_count = measured[0].count
         bounds = [bound for side in measured for bound in (side.stats.low, side.stats.high) if bound is not None]
         self._origin = min(bounds, default=0)
         top_shift = max(max(bounds, default=0) - self._origin, 1).bit_length()
@@ -61,7 +62,8 @@ class NeighbourSearch:
 
     def candidates(self, positions: DataFrame | None = None) -> DataFrame:
         """Each position with the few sites that include its nearest ones and all ties."""
-        positions = spread(self._positions, "x", "y") if positions is None else positions
+        if positions is None:
+            positions = spread(self._positions, "x", "y", count=self._position_count)
         paired = sized_join(positions.withColumn("_cell", self._cells("")), self._pairs, ["_cell"])
         return sized_join(paired, self._sites_by_cell, ["_site_cell"]).drop("_cell", "_site_cell")
 

@@ -18,7 +18,7 @@ from areajoin.functions.rings import ring_edges
 from areajoin.operators.catalog import explode_edges
 from areajoin.operators.containment import AreaIndex
 from areajoin.operators.graph import connected_components
-from areajoin.operators.groups import first_per_key
+from areajoin.operators.groups import without_nulls
 from areajoin.operators.segments import meeting_segments
 from areajoin.plans.expressions import built_once
 from areajoin.plans.joins import sized_join
@@ -65,18 +65,24 @@ def close_slivers(borders: DataFrame, max_width: int) -> DataFrame:
     """Give each enclosed gap of at most ``max_width`` units mean width to the owner of most of its rim."""
     rims = materialize(_facing_owners(borders).where("owner IS NULL").withColumn("node", F.xxhash64("x1", "y1")))
     groups = connected_components(rims.select(F.col("node").alias("src"), F.xxhash64("x2", "y2").alias("dst")))
-    gaps = _trace(sized_join(rims, groups, ["node"]), "component")
-    slivers = materialize(gaps.where((F.col("area") > 0) & (F.col("area") * 2 <= F.col("perimeter") * max_width)))
+    enclosures = _trace(sized_join(rims, groups, ["node"]), "component").where("area > 0")
 
-    sliver, length = ["component", "ring_no"], Segment.named().length().cast("bigint")
-    contacts = explode_edges(slivers.select(*sliver, "ring")).join(rims, list(SEGMENT_COLUMNS))
-    contacts = contacts.groupBy(*sliver, "neighbour").agg(F.sum(length).alias("shared"))
-    heirs = slivers.join(first_per_key(contacts, sliver, [-F.col("shared"), "neighbour"]), sliver)
-    index = AreaIndex(heirs.select("neighbour", "ring"), "neighbour", tolerance=0)
+    # A rim faces the smallest enclosure around it, so the shore of an island belongs to the gap that the island is in.
+    gap = F.struct("area", "component", "ring_no", F.col("ring")[0].alias("corner")).alias("gap")
+    rims = materialize(_with_owner(rims, AreaIndex(enclosures.select(gap, "ring"), "gap", tolerance=0), "left", "gap"))
 
-    for side in SIDES:
-        borders = _with_owner(borders, index, side, "heir").withColumn(side, F.coalesce(side, "heir")).drop("heir")
-    return _between_different_owners(borders)
+    rim = Segment.named()
+    contacts = rims.groupBy("gap", "neighbour").agg(
+        F.sum(rim.length().cast("decimal(20,0)")).alias("length"),
+        F.sum(cross_product(Point.of(F.col("gap.corner")), *rim)).alias("twice_area"),
+    )
+    gaps = contacts.groupBy("gap").agg(
+        F.min(F.struct(-F.col("length"), "neighbour"))["neighbour"].alias("left"),
+        (F.sum("twice_area").cast("double") / F.sum("length")).alias("width"),
+    )
+    closed = sized_join(rims, gaps.where(F.col("width") <= max_width), ["gap"], "left")
+    closed = closed.selectExpr(*SEGMENT_COLUMNS, "`left`", "neighbour AS `right`")
+    return _between_different_owners(without_nulls(borders, *SIDES).unionByName(closed))
 
 
 def merge_owners(borders: DataFrame, groups: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def meeting_segments(segments: DataFrame, edges: DataFrame | None = None, where:
     others = _trace(right.rows, F.lit(finest))
 
     coarser = range(finest + _LEVEL_STEP, int(math.log2(left.stats.mean or 1)), _LEVEL_STEP)
-    traced, parent_step = left.rows if edges is None else spread(left.rows, *SEGMENT_COLUMNS), None
+    traced = left.rows if edges is None else spread(left.rows, *SEGMENT_COLUMNS, count=left.count)
+    parent_step = None
     for shift in reversed(coarser):
         occupied = others.select(*(grid.cell_of(F.col(name), shift - finest).alias(name) for name in _CELL)).distinct()
         traced, parent_step = sized_join(_trace(traced, F.lit(shift), parent_step), occupied, _CELL), _LEVEL_STEP

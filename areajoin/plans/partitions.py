@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areajoin.plans import settings
+
 # Spark reads files in splits of about this size or more, however many cores are idle.
 _SMALLEST_SPLIT = 4 * 2**20
 # The size that Spark assumes for a source that reports none, such as a JDBC table.
@@ -19,14 +21,19 @@ def input_bytes(rows: DataFrame) -> int:
     return max((size for size in sizes if size != _UNKNOWN_SIZE), default=0)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by key over all cores. Adaptive execution goes by bytes, and would leave a single task."""
-    return rows.repartition(cores(rows.sparkSession), *keys)
+def spread(rows: DataFrame, *keys: str, count: int = 0) -> DataFrame:
+    """Partition by key over all cores. Adaptive execution goes by bytes, and would leave a single task.
+
+    For rows that grow with the data, give their ``count``: they get more partitions than cores if they need them.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(max(cores(spark), count // settings.rows_per_task(spark)), *keys)
 
 
-def use_all_cores(scan: DataFrame, least_bytes: int = _SMALLEST_SPLIT // 8) -> DataFrame:
-    """Deal out a table that is stored in too few splits to keep the cores busy.
+def use_all_cores(rows: DataFrame, *keys: str, least_bytes: int = _SMALLEST_SPLIT // 8) -> DataFrame:
+    """Deal out rows that come from a table with too few splits to keep the cores busy.
 
     A large table has plenty of splits, and one below ``least_bytes`` is not worth a shuffle. Both are left alone.
     """
-    return spread(scan) if least_bytes <= input_bytes(scan) <= _SMALLEST_SPLIT * cores(scan.sparkSession) / 2 else scan
+    few_splits = least_bytes <= input_bytes(rows) <= _SMALLEST_SPLIT * cores(rows.sparkSession) / 2
+    return spread(rows, *keys) if few_splits else rows

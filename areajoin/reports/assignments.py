@@ -1,14 +1,14 @@
-"""Audits of how sightings are assigned to plates: close calls, rival claims and changes."""
+"""Audits of how rows are assigned to areas: close calls, rival claims and changes."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from areajoin.dataset import NO_PLATE, Dataset, Source, is_located
+from areajoin.dataset import NO_PLATE, PLACES, Dataset, Source, is_located
 from areajoin.functions.circles import circle_holds, float_point
 from areajoin.functions.geometry import Point, Segment
 from areajoin.operators.catalog import numbered_edges, with_bounding_circle
 from areajoin.operators.containment import AreaIndex
-from areajoin.operators.groups import sum_per_key, top_per_key
+from areajoin.operators.groups import sum_per_key, top_per_key, without_nulls
 from areajoin.operators.positions import in_degrees
 from areajoin.plans.lineage import materialize
 
@@ -38,6 +38,32 @@ def plate_circle_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def cycle_assignment_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """How well each consume cycle fits the homes and workplaces that are given it as their nearest.
+
+    That assignment looks only at circles and has no distance limit. This counts the estimates that lie in the
+    cycle's outline, in another cycle's instead, and beyond its circle, and gives the distance of the farthest.
+    """
+    data = Dataset(spark, source)
+    homes, workplaces = (without_nulls(data.estimates(place), "x").select("x", "y") for place in PLACES)
+    assigned = data.cycle_locator.ranked(homes.union(workplaces).groupBy("x", "y").count(), 1)
+    assigned, count = materialize(assigned.withColumnRenamed("cycle_name", "nearest")), F.col("count")
+
+    outlined = data.cycle_index.matches(assigned).groupBy("x", "y", "nearest", count)
+    outlined = outlined.agg(F.bool_or(F.col("cycle_name") == F.col("nearest")).alias("in_own"))
+    rows = assigned.unionByName(outlined, allowMissingColumns=True)
+    counted = {
+        "estimates": F.col("in_circle").isNotNull(),
+        "in_outline": F.col("in_own"),
+        "in_other_outline": ~F.col("in_own"),
+        "beyond_circle": ~F.col("in_circle"),
+    }
+    return rows.groupBy(F.col("nearest").alias("cycle_name")).agg(
+        *(F.sum(F.when(condition, count).otherwise(0)).alias(name) for name, condition in counted.items()),
+        F.max("center_distance").alias("farthest"),
+    )
+
+
 def visitor_overlap_positions(spark: SparkSession, source: Source) -> DataFrame:
     """The sighted positions that several plates claim, with every claimant and the one that is chosen."""
     data = Dataset(spark, source)

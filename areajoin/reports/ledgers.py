@@ -71,6 +71,23 @@ def backfill_unresolved(spark: SparkSession, source: Source) -> DataFrame:
     return rows.union(updated.select(F.lit(PROJECT_TABLE), "id", "reason", nulls)).where("null_columns > 0")
 
 
+def project_area_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Projects that the backfill skips although their areas are out of date, and so passes stale values on from.
+
+    ``drift`` names the first thing that differs from where the project lies: ``plate``, ``district`` or ``name``.
+    """
+    data = Dataset(spark, source)
+    skipped = project_areas(data, locate_projects(data)).preview(data.table(PROJECT_TABLE), ~project_is_due())
+    differs = {name: ~F.col(name).eqNullSafe(F.col("replacement")[name]) for name in AREA_COLUMNS}
+    drift = (
+        F.when(differs["plate_id"], "plate")
+        .when(differs["district_id"], "district")
+        .when(differs["plate_name"] | differs["district_name"], "name")
+    )
+    drifted = skipped.withColumn("drift", drift).where("drift IS NOT NULL")
+    return drifted.selectExpr("id", "plate_id AS stored_plate_id", "replacement.plate_id AS located_plate_id", "drift")
+
+
 def ledger_area_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Complete ledger rows, which the backfill never touches, whose plate is not where their project lies."""
     data = Dataset(spark, source)

@@ -15,8 +15,8 @@ from areajoin.operators.groups import sum_per_key
 from areajoin.operators.segments import meeting_segments
 from areajoin.plans.lineage import materialize
 
-# Enclosed gaps up to this mean width, about twenty metres, are taken for drawing errors.
-SLIVER_WIDTH = units("0.0002")
+# Enclosed gaps up to this mean width are taken for drawing errors: about 500 metres, where plates span kilometres.
+SLIVER_WIDTH = units("0.005")
 
 
 def neighbouring_plates(rings: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder("tests").master("local[*]").config(map=options).getOrCreate()
+    session = session_builder("tests").master("local[*, 2]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_DIR, None):
         session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from itertools import combinations, groupby
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from areajoin.functions.clock import hour_start, seconds_between, week_start
@@ -42,6 +43,16 @@ def test_measured_size_counts_nested_text(spark):
     assert measured.count == 100 and 300_000 < measured.size < 320_000
 
 
+def test_a_task_that_dies_halfway_is_not_measured_twice(spark):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    measured = measure(spark.range(1000).mapInArrow(die_on_first_attempt, "id bigint"), total=F.sum("id"))
+    assert (measured.count, measured.rows.count(), measured.stats.total) == (1000, 1000, 499_500)
+
+
 def test_a_timeline_is_the_same_however_it_is_sliced(any_session):
     dice, max_gap = random.Random(41), timedelta(minutes=6)
     times = [START + timedelta(seconds=seconds) for seconds in dice.sample(range(50_000), 600)]

@@ -71,6 +71,20 @@ def test_shares_of_ground(spark, folder):
     assert shares == pytest.approx(expected, abs=0.005)
 
 
+def test_a_thin_moat_is_closed_and_a_wide_one_is_not(spark):
+    def frame(west: int, first_key: int) -> dict:
+        sides = [(0, 0, 300, 100), (0, 200, 300, 300), (0, 100, 100, 200), (200, 100, 300, 200)]
+        boxes = ([(x1, y1), (x2, y1), (x2, y2), (x1, y2)] for x1, y1, x2, y2 in sides)
+        return {key: [(west + x, y) for x, y in box] for key, box in enumerate(boxes, first_key)}
+
+    drawn = {**frame(0, 10), 1: square(101, 101, 98), **frame(1000, 20), 2: square(1140, 140, 20)}
+    step = units("0.001")
+    rings = {key: [(x * step, y * step) for x, y in ring] for key, ring in drawn.items()}
+    borders = overlay.close_slivers(overlay.find_borders(brute.ring_table(spark, rings), "key"), 5 * step)
+    islands = overlay.trace_outlines(borders, "key").where("key < 10").select("key", "area")
+    assert_same_rows(rows_of(islands), [(1, (100.0 * step) ** 2), (2, (20.0 * step) ** 2)])
+
+
 def test_tangled_outlines_become_a_map_with_one_owner_everywhere(spark):
     dice = random.Random(51)
     rings = {key: brute.lattice_points(dice, dice.randint(3, 7), 12, "0.01", "113") for key in range(12)}
