@@ -15,8 +15,8 @@ from areajoin.plans.joins import Measured, measure, salted_join, sized_join
 from areajoin.plans.lineage import materialize
 from areajoin.plans.partitions import input_bytes, spread
 
-# Each time that the points' table is so many times the size of the catalog, it pays to halve the side of a cell.
-_REFINEMENT_PAYOFFS = (16, 256)
+# For a table of points beyond this size, cells of half the side save more time than it takes to build them.
+_MANY_POINTS_BYTES = 32 * 2**20
 
 
 class AreaIndex:
@@ -56,7 +56,7 @@ class AreaIndex:
         median_extent = F.percentile_approx(Box.named("_").extent(), 0.5, 100)
         self._catalog = measure(areas.select("*", *shape_box(self._shapes).columns("_")), extent=median_extent)
         self._cell_size = (self._catalog.stats.extent or 0) / cells_across
-        self._cells_by_refinement: dict[int, Measured] = {}
+        self._cells: Measured | None = None
         self.areas = self._catalog.rows.select(*areas.columns)
 
     def matches(self, points: DataFrame, prefix: str = "") -> DataFrame:
@@ -101,16 +101,13 @@ class AreaIndex:
         return points, F.least(*keys)
 
     def _cells_to_broadcast(self, points: DataFrame) -> Measured | None:
-        """The finest cells that are worth building for the points and that fit a broadcast, if any do."""
+        """The cells of the index, unless they are too large to broadcast. The first points decide how fine they are."""
         if not self._catalog.fits_broadcast:
             return None
-        points_size = input_bytes(points)
-        for refinement in range(sum(points_size > self._catalog.size * ratio for ratio in _REFINEMENT_PAYOFFS), -1, -1):
-            if refinement not in self._cells_by_refinement:
-                self._cells_by_refinement[refinement] = self._gather_cells(self._cell_size / 2**refinement)
-            if self._cells_by_refinement[refinement].fits_broadcast:
-                return self._cells_by_refinement[refinement]
-        return None
+        if self._cells is None:
+            fine = self._gather_cells(self._cell_size / 2) if input_bytes(points) > _MANY_POINTS_BYTES else None
+            self._cells = fine if fine and fine.fits_broadcast else self._gather_cells(self._cell_size)
+        return self._cells if self._cells.fits_broadcast else None
 
     def _gather_cells(self, cell_size: float) -> Measured:
         """Each cell with its ``_filler``, the lowest key that covers all of it, and the ``_tiles`` that need a test.

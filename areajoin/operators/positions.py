@@ -12,9 +12,8 @@ from areajoin.plans.expressions import built_once, compute_once
 def with_position(rows: DataFrame, lng: str, lat: str, prefix: str = "") -> DataFrame:
     """Add ``<prefix>x`` and ``<prefix>y`` in units. Both are null unless both coordinates are usable."""
     parsed = compute_once(rows, _lng=_parsed(lng), _lat=_parsed(lat))
-    x, y = F.col("_lng"), F.col("_lat")
-    position = {f"{prefix}x": F.when(y.isNotNull(), x), f"{prefix}y": F.when(x.isNotNull(), y)}
-    return parsed.withColumns(position).drop("_lng", "_lat")
+    x, y = F.expr("IF(_lat IS NULL, NULL, _lng)"), F.expr("IF(_lng IS NULL, NULL, _lat)")
+    return parsed.withColumns({f"{prefix}x": x, f"{prefix}y": y}).drop("_lng", "_lat")
 
 
 def in_degrees(rows: DataFrame, *columns: str) -> DataFrame:

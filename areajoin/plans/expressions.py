@@ -31,7 +31,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter through a projection by copying the projected expression into it. It cannot do
     so with the output of a generator, while filters on other columns still reach the scan.
     """
-    computed = rows.select("*", *(column.alias(f"_value_{name}") for name, column in columns.items()))
+    computed = rows.withColumns({f"_value_{name}": column for name, column in columns.items()})
     values = ", ".join(f"`_value_{name}` AS `_once_{name}`" for name in columns)
     names = dict.fromkeys([*rows.columns, *columns])
     kept = [f"`_once_{name}` AS `{name}`" if name in columns else f"`{name}`" for name in names]

@@ -13,8 +13,6 @@ from areajoin.plans import settings
 from areajoin.plans.lineage import materialize
 from areajoin.plans.partitions import cores
 
-_WORD = 8
-
 # Bounds the broadcast list of split keys. A key that misses the list holds under 1/10000 of the rows, and
 # is processed unsplit.
 _MOST_HOT_KEYS = 10_000
@@ -38,28 +36,26 @@ class Measured:
 
 def measure(rows: DataFrame, **stats: Column) -> Measured:
     """Checkpoint the rows, and in the same pass measure them and compute the aggregates in ``stats``."""
-    fixed, varying = _footprint(rows, rows.schema)
-    wanted = {"_rows": F.count("*"), "_bytes": F.sum(sum(varying, F.lit(fixed).cast("bigint"))), **stats}
+    size = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    wanted = {"_rows": F.count("*"), "_bytes": F.expr(f"sum(16L + {size})"), **stats}
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in wanted.items())))
     found = observation.get
     return Measured(stored, found.pop("_rows"), found.pop("_bytes") or 0, Row(**found))
 
 
-def _footprint(value: Column | DataFrame, data_type: DataType) -> tuple[int, list[Column]]:
-    """Bytes that a value takes in Spark's row format: a fixed part, and expressions for the rest."""
+def _bytes_sql(value: str, data_type: DataType) -> str:
+    """SQL for the bytes that a value takes in Spark's row format: 8 for its slot, plus its header and content."""
     if isinstance(data_type, StringType | BinaryType):
-        return 2 * _WORD, [F.coalesce(F.octet_length(value), F.lit(0))]
+        return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
-        parts = [_footprint(value[field.name], field.dataType) for field in data_type]
-        return 2 * _WORD + sum(fixed for fixed, _ in parts), [term for _, varying in parts for term in varying]
+        return " + ".join(["16", *(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
     if isinstance(data_type, ArrayType):
-        fixed, varying = _footprint(value[0], data_type.elementType)
-        total = F.array_size(value).cast("bigint") * fixed
-        if varying:
-            total = F.aggregate(value, total, lambda size, item: sum(_footprint(item, data_type.elementType)[1], size))
-        return 3 * _WORD, [F.coalesce(total, F.lit(0))]
-    return _WORD, []
+        item = _bytes_sql("item", data_type.elementType)
+        items_differ = "item" in item
+        total = f"aggregate({value}, 0L, (n, item) -> n + {item})" if items_differ else f"array_size({value}) * ({item})"
+        return f"24 + coalesce({total}, 0)"
+    return "8L"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

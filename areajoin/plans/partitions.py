@@ -15,10 +15,9 @@ def cores(spark: SparkSession) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the largest table that the rows come from, or 0. Nothing is computed to find out."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
-    return max((size for size in sizes if size != _UNKNOWN_SIZE), default=0)
+    """Spark's estimate of the first table that the rows come from, or 0. Nothing is computed to find out."""
+    size = int(str(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+    return 0 if size == _UNKNOWN_SIZE else size
 
 
 def spread(rows: DataFrame, *keys: str, count: int = 0) -> DataFrame:
