@@ -53,13 +53,6 @@ def cell_number(column: Column, row: Column, shift: Column | int) -> Column:
     return F.shiftleft(cell_start(column * 2 + 1, scale), 32) + cell_start(row * 2 + 1, scale)
 
 
-def numbered_cell_box(number: Column, shift: Column) -> Box:
-    """The box of the cell that :func:`cell_number` gave a number."""
-    row = F.shiftright(F.shiftleft(number, 32), 32)
-    column = F.shiftright(number - row, 32)
-    return cell_box(*(cell_of(middle, shift - FINEST_SHIFT + 1) for middle in (column, row)), shift)
-
-
 def cell_number_at(point: Point, shift: int) -> Column:
     """The number of the cell that holds a position; null without a position."""
     return cell_number(cell_of(point.x, shift), cell_of(point.y, shift), shift)

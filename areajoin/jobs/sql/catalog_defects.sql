@@ -9,7 +9,8 @@ WITH vertices AS (
 ), defects AS (
     SELECT kind AS area_kind, key AS area_key,
            unnest(['null_key', 'unusable_vertex', 'null_sort_id', 'repeated_sort_id', 'too_few_vertices']) AS defect,
-           unnest([total_rows, unusable, unsorted, repeated, if(unusable = 0 AND positions < 3, total_rows, 0)]) AS bad_rows,
+           unnest([total_rows, unusable, unsorted, repeated, if(unusable = 0 AND positions < 3, total_rows, 0)])
+               AS bad_rows,
            total_rows, key IS NULL OR unusable > 0 AS rejected
     FROM areas
 )

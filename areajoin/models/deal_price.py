@@ -28,7 +28,7 @@ _TRUSTED_DEALS = 3
 
 
 def learned_deal_price(spark: SparkSession, source: Source, cutoff: date = date(2024, 2, 1)) -> DataFrame:
-    """The actual and the predicted price per square metre of each deal from ``cutoff`` on, learned from earlier ones."""
+    """The actual and predicted price per square metre of each deal from ``cutoff`` on, learned from earlier ones."""
     data = Dataset(spark, source)
     projects = data.with_plate(without_nulls(source_projects(data.projects(), "x", "y"), "x"))
     projects = measure(projects.withColumns(degree_cells(1)).select(_PROJECT, "plate_id", *CELL))

@@ -72,10 +72,11 @@ def _contexts() -> Column:
 
 def _favourites(evidence: DataFrame) -> DataFrame:
     """The ``plate_id`` that each ``context`` votes for, and its ``votes``."""
-    counts = without_nulls(evidence.select("plate_id", _contexts()), "context").groupBy("context", "percent", "plate_id")
     strength = F.max("count") / (F.sum("count") + 1)
     return (
-        counts.count()
+        without_nulls(evidence.select("plate_id", _contexts()), "context")
+        .groupBy("context", "percent", "plate_id")
+        .count()
         .groupBy("context")
         .agg(
             _leader("count").alias("plate_id"),

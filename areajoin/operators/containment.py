@@ -116,8 +116,11 @@ class AreaIndex:
         """
         key, fills = F.col(self.key), fills_cell(F.col("_tile"), self._shapes)
         partial = F.collect_list(F.when(~fills, F.struct(key.alias("key"), F.col("_tile").alias("tile"))))
-        cells = spread(self._cut(cell_size), "_cell").groupBy("_cell", "_shift", *self._scope)
-        cells = cells.agg(F.min(F.when(fills, key)).alias("_filler"), F.when(F.size(partial) > 0, partial).alias("_tiles"))
+        cells = (
+            spread(self._cut(cell_size), "_cell")
+            .groupBy("_cell", "_shift", *self._scope)
+            .agg(F.min(F.when(fills, key)).alias("_filler"), F.when(F.size(partial) > 0, partial).alias("_tiles"))
+        )
         return measure(cells, shifts=F.collect_set("_shift"))
 
     @cached_property

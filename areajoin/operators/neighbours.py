@@ -33,7 +33,7 @@ class NeighbourSearch:
             (``site_x``, ``site_y``). A site can be any shape. Other columns come along.
         slack: sites up to this many units farther than the nearest count as tied with them.
         error: relative error of the distances that the caller will compare.
-        few: how many candidates per position are cheaper for the caller to judge than a further descent.
+        few: how many candidates per position are cheaper for the caller to compare than a further descent.
     """
 
     def __init__(

@@ -75,7 +75,9 @@ class Timeline:
             F.max_by(state, "run_no").alias("_last_state"),
             F.max("run_no").alias("_runs"),
         )
-        slices = slices.withColumn("_new_runs", F.col("_runs") - 1 + begins_run(by_slice, "_first_state", "_last_state"))
+        # A slice's first run may carry on the last run of the slice before, and then takes the same number.
+        first_is_new = begins_run(by_slice, "_first_state", "_last_state")
+        slices = slices.withColumn("_new_runs", F.col("_runs") - 1 + first_is_new)
         offsets = slices.select(*slice_keys, (F.sum("_new_runs").over(by_slice) - F.col("_runs")).alias("_offset"))
         renumbered = sized_join(pieces, offsets, slice_keys).withColumn("run_no", F.col("run_no") + F.col("_offset"))
         return runs.where("_slice IS NULL").drop("_slice").union(renumbered.groupBy(*run).agg(*period, total))

@@ -52,9 +52,9 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
         return " + ".join(["16", *(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
     if isinstance(data_type, ArrayType):
         item = _bytes_sql("item", data_type.elementType)
-        items_differ = "item" in item
-        total = f"aggregate({value}, 0L, (n, item) -> n + {item})" if items_differ else f"array_size({value}) * ({item})"
-        return f"24 + coalesce({total}, 0)"
+        if "item" not in item:
+            return f"24 + coalesce(array_size({value}), 0) * ({item})"
+        return f"24 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
     return "8L"
 
 

@@ -4,7 +4,8 @@ WITH placed AS (
     WHERE plate <> 0 AND create_time IS NOT NULL
 )
 SELECT week_start,
-       CASE grouping(city, district_id, plate_id) WHEN 0 THEN 'plate' WHEN 1 THEN 'district' WHEN 3 THEN 'city' ELSE 'all'
+       CASE grouping(city, district_id, plate_id) WHEN 0 THEN 'plate' WHEN 1 THEN 'district'
+           WHEN 3 THEN 'city' ELSE 'all'
        END AS area_level,
        city, district_id, plate_id, count(*) AS sightings, count(DISTINCT user_mac) AS devices
 FROM placed GROUP BY week_start, ROLLUP (city, district_id, plate_id)

@@ -1,6 +1,7 @@
 WITH steps AS (
     SELECT user_mac, create_time, plate, row_number() OVER trail AS step,
-           plate = lag(plate) OVER trail AND create_time <= lag(create_time) OVER trail + INTERVAL 30 MINUTE AS continues
+           plate = lag(plate) OVER trail
+               AND create_time <= lag(create_time) OVER trail + INTERVAL 30 MINUTE AS continues
     FROM sightings WHERE user_mac IS NOT NULL AND create_time IS NOT NULL AND x IS NOT NULL
     WINDOW trail AS (PARTITION BY user_mac ORDER BY create_time, plate)
 ), numbered AS (

@@ -11,5 +11,6 @@ WITH edges AS (
     SELECT id, min(outline) AS outline, arg_min(distance, outline) AS distance
     FROM (SELECT * FROM distances QUALIFY distance <= min(distance) OVER (PARTITION BY id) + 1e-9) GROUP BY id
 )
-SELECT id, coalesce(outline, 0) AS plate_id, plate <> 0 AS contained, if(distance < 1e-9, 0, distance) AS border_distance
+SELECT id, coalesce(outline, 0) AS plate_id, plate <> 0 AS contained,
+       if(distance < 1e-9, 0, distance) AS border_distance
 FROM projects LEFT JOIN closest USING (id)

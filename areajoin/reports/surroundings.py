@@ -35,8 +35,9 @@ def project_border_distance(spark: SparkSession, source: Source) -> DataFrame:
     sites = edges.rows.select("*", edge.start.x.alias("site_x"), edge.start.y.alias("site_y"), *edge.box().columns())
     search = NeighbourSearch(positions.where("plate_id IS NULL").drop("plate_id"), sites, slack=_NEGLIGIBLE)
     wanted = ["x", "y", "plate_id", "distance"]
-    borders = inside.select(*wanted).union(search.closest(to_edge).select(*wanted)).groupBy(*_POSITION)
-    borders = borders.agg(F.min("plate_id").alias("border_plate"), F.min("distance").alias("distance"))
+    near_edges = inside.select(*wanted).union(search.closest(to_edge).select(*wanted))
+    outlines = near_edges.groupBy(*_POSITION, F.col("plate_id").alias("border_plate"))
+    borders = first_per_key(outlines.agg(F.min("distance").alias("distance")), _POSITION, ["border_plate"])
 
     gap = F.col("distance")
     return sized_join(projects, borders, _POSITION, "left").select(

@@ -19,7 +19,9 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder.rstrip("/")
         self._length = self._count_entries()
-        self.latest: dict[str, Any] = json.loads(files.read_text(spark, self._path(self._length))) if self._length else {}
+        self.latest: dict[str, Any] = {}
+        if self._length:
+            self.latest = json.loads(files.read_text(spark, self._path(self._length)))
 
     def record(self, entry: dict[str, Any]) -> None:
         draft = f"{self._folder}/_{uuid.uuid4().hex}.draft"

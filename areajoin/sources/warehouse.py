@@ -31,10 +31,16 @@ class Warehouse:
         location = new_folder(spark, "warehouse").replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE {warehouse.database} LOCATION '{location}'")
         for table in tables:
-            path, merge = ParquetFolder(spark, folder).path(table), str(table in EVOLVING_TABLES)
-            spark.catalog.createTable(warehouse.qualified(table), absolute(spark, path), "parquet", mergeSchema=merge)
+            warehouse.attach(table, ParquetFolder(spark, folder).path(table))
         return warehouse
 
+    def attach(self, table: str, path: str) -> None:
+        """Register Parquet files as an external table, with any ``name=value`` folders as its partitions."""
+        name, merge = self.qualified(table), str(table in EVOLVING_TABLES)
+        self.spark.catalog.createTable(name, absolute(self.spark, path), "parquet", mergeSchema=merge)
+        if any(line.col_name == "# Partition Information" for line in self.spark.sql(f"DESCRIBE {name}").collect()):
+            self.spark.catalog.recoverPartitions(name)
+
     def qualified(self, table: str) -> str:
         return f"{_quoted(self.database)}.{_quoted(table)}"
 

@@ -7,5 +7,6 @@ UNION ALL
 SELECT 'fence', fence_id::VARCHAR, fence_id, split_part(piece, ',', 1), split_part(piece, ',', 2), place
 FROM (
     SELECT fence_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place
-    FROM (SELECT fence_id, string_split(rtrim(points, ';'), ';') AS pieces FROM site_fences WHERE fence_kind = 'polygon')
+    FROM (SELECT fence_id, string_split(rtrim(points, ';'), ';') AS pieces FROM site_fences
+        WHERE fence_kind = 'polygon')
 )

@@ -99,10 +99,9 @@ class FenceAlerts(TableStream):
         return fence_index(self.data.working_fences())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        alert = ["fence_id", "user_mac", "alert_date", "case_id"]
-        hits = self._fences.counted_matches(_usable(batch), "copies")
-        hits = hits.withColumn("alert_date", F.col("create_time").cast("date"))
-        alerts = materialize(hits.groupBy(*alert).agg(F.min("create_time").alias("first_time")))
+        alert, earliest = ["fence_id", "user_mac", "alert_date", "case_id"], F.min("first_time").alias("first_time")
+        places = _usable(batch).groupBy("user_mac", F.col("create_time").cast("date").alias("alert_date"), "x", "y")
+        hits = self._fences.matches(places.agg(F.min("create_time").alias("first_time")))
+        alerts = materialize(hits.groupBy(*alert).agg(earliest))
         days = self.table.days_of(alerts)
-        merged = self.table.including(alerts, days).groupBy(*alert).agg(F.min("first_time").alias("first_time"))
-        self.table.overwrite(merged, days, batch=batch_id)
+        self.table.overwrite(self.table.including(alerts, days).groupBy(*alert).agg(earliest), days, batch=batch_id)

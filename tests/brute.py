@@ -30,7 +30,8 @@ def on_edge(a: Vertex, b: Vertex, point: Vertex, tolerance: int = 0) -> bool:
 def contains(ring: list[Vertex], point: Vertex, tolerance: int = EDGE_TOLERANCE) -> bool:
     """Counts the edges that pass above the point, where the library counts those to its west."""
     x, y = point
-    heights = (y1 + Fraction((x - x1) * (y2 - y1), x2 - x1) for (x1, y1), (x2, y2) in edges(ring) if (x1 > x) != (x2 > x))
+    passing = ((a, b) for a, b in edges(ring) if (a[0] > x) != (b[0] > x))
+    heights = (y1 + Fraction((x - x1) * (y2 - y1), x2 - x1) for (x1, y1), (x2, y2) in passing)
     return sum(height > y for height in heights) % 2 == 1 or any(on_edge(*e, point, tolerance) for e in edges(ring))
 
 

@@ -74,7 +74,8 @@ def test_blank_means_null_or_padding(spark):
 
 def test_a_position_needs_both_coordinates(spark):
     rows = spark.createDataFrame([("1", 2.5), ("x", 2.5), ("1", None)], "lng string, lat double")
-    assert rows_of(with_position(rows, "lng", "lat").select("x", "y")) == [(units("1"), units("2.5")), *[(None, None)] * 2]
+    positions = with_position(rows, "lng", "lat").select("x", "y")
+    assert rows_of(positions) == [(units("1"), units("2.5")), (None, None), (None, None)]
 
 
 def test_integer_keys_are_neither_trimmed_nor_rounded(spark):

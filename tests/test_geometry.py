@@ -5,7 +5,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from areajoin.functions.coordinates import units
 from areajoin.functions.geometry import EDGE_TOLERANCE, Point, Segment, cross_product, on_segment, segments_meet
 from areajoin.functions.rings import ring_contains, ring_to_text
 from areajoin.operators.catalog import assemble_rings, bounding_circles, with_ring_from_text
@@ -56,7 +55,8 @@ def test_predicates_are_exact_where_doubles_are_not(spark):
         cases.append([tuple(times * part + dice.choice([0, 0, 0, 1, -1]) for part in step) for times in multiples])
     rows = spark.createDataFrame(cases, ", ".join(f"{name} struct<x: bigint, y: bigint>" for name in "abcd"))
     a, b, c, d = (Point.of(F.col(name)) for name in "abcd")
-    found = rows.select(cross_product(a, b, c), on_segment(Segment(a, b), c), segments_meet(Segment(a, b), Segment(c, d)))
+    first, second = Segment(a, b), Segment(c, d)
+    found = rows.select(cross_product(a, b, c), on_segment(first, c), segments_meet(first, second))
     assert rows_of(found.toDF("cross", "on", "meet")) == [
         (brute.cross(*case[:3]), brute.on_edge(*case[:3], EDGE_TOLERANCE), brute.meet(*case)) for case in cases
     ]

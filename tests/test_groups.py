@@ -15,6 +15,7 @@ from areajoin.operators.cooccurrence import groups_sharing_members
 from areajoin.operators.groups import exact_median, first_per_key, repeat_rows
 from areajoin.operators.sessions import merge_sessions
 from areajoin.operators.timeline import Timeline
+from areajoin.plans import settings
 from areajoin.plans.joins import measure, salted_join
 from tests.comparing import assert_same_rows, rows_of
 
@@ -30,8 +31,9 @@ def test_a_salted_join_equals_a_plain_one(cramped, how):
 
 def test_identical_rows_of_a_hot_key_are_joined_by_several_tasks(cramped):
     session = cramped.newSession()
-    for name, value in {"areajoin.rowsPerTask": 100, "sql.adaptive.enabled": False, "sql.shuffle.partitions": 8}.items():
-        session.conf.set(f"spark.{name}", value)
+    session.conf.set(settings.ROWS_PER_TASK, 100)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 8)
     joined = salted_join(session.range(3000, numPartitions=16).selectExpr("0L AS id"), session.range(1), ["id"])
     per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert per_task.total() == 3000 and max(per_task.values()) < 1500
@@ -56,7 +58,8 @@ def test_a_task_that_dies_halfway_is_not_measured_twice(spark):
 def test_a_timeline_is_the_same_however_it_is_sliced(any_session):
     dice, max_gap = random.Random(41), timedelta(minutes=6)
     times = [START + timedelta(seconds=seconds) for seconds in dice.sample(range(50_000), 600)]
-    events = sorted((dice.choice(["hot", "hot", str(n % 30)]), time, dice.random() < 0.8, 1) for n, time in enumerate(times))
+    keys = ["hot"] * 60 + [str(number) for number in range(30)]
+    events = sorted((dice.choice(keys), time, dice.random() < 0.8, 1) for time in times)
     previous, runs = [], []
     for key, history in groupby(events, lambda event: event[0]):
         before, run_no = None, 0
@@ -94,7 +97,7 @@ def test_medians_are_exact(any_session):
     dice = random.Random(42)
     groups = {size: [dice.random() for _ in range(size)] for size in (1, 2, 3, 4, 101, 5000, 30_000)}
     groups[0] = [1.0] * 50 + [2.0] * 50
-    rows = any_session.createDataFrame([(key, v) for key, values in groups.items() for v in values], "key int, v double")
+    rows = any_session.createDataFrame([(key, v) for key in groups for v in groups[key]], "key int, v double")
     expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
     assert sorted(rows_of(exact_median(rows, ["key"], "v"))) == sorted(expected)
 

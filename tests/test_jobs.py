@@ -1,12 +1,11 @@
 """What jobs leave in their tables, also when they are stopped, repeated or fed in batches."""
 
-import json
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from areajoin.dataset import Dataset
+from areajoin.dataset import PLACES, Dataset
 from areajoin.functions.coordinates import units
 from areajoin.jobs import catalogs, devices, projects, visitors
 from areajoin.jobs.incremental import FootfallTables
@@ -108,7 +107,7 @@ def test_workplaces_are_read_with_the_columns_of_all_files(spark, data, tmp_path
 
 
 def test_deliveries_are_located_or_quarantined_once(spark, data, tmp_path):
-    line = json.dumps({"user_mac": "a", "longitude": " 113.11", "latitude": "22.51", "create_time": "2024-03-10T02:30:00"})
+    line = '{"user_mac": "a", "longitude": " 113.11", "latitude": "22.51", "create_time": "2024-03-10T02:30:00"}'
     delivery = tmp_path / "inbox" / f"load_date={APRIL}"
     delivery.mkdir(parents=True)
     (delivery / "part.json").write_text("\n".join([line, line, line[:-1], "{}"]))
@@ -147,10 +146,10 @@ def test_footfall_follows_late_loads_through_stops_and_repeats(town, data, tmp_p
 
 def test_profiles_do_not_depend_on_the_order_or_repetition_of_batches(town, data, tmp_path):
     for batch in (1, 0, 1):
-        homes, workplaces = (data.table(f"device_{place}") for place in ("home", "work"))
-        DeviceProfiles(data, str(tmp_path)).merge(*(t.where(f"pmod(hash(*), 2) = {batch}") for t in (homes, workplaces)))
-    side = "SELECT mac, update_date, plate, cycle_name FROM current_estimates JOIN nearest_cycle USING (x, y) WHERE place"
-    query = f"FROM ({side} = 'home') FULL JOIN ({side} = 'work') USING (mac)"
+        homes, workplaces = (data.table(f"device_{place}").where(f"pmod(hash(*), 2) = {batch}") for place in PLACES)
+        DeviceProfiles(data, str(tmp_path)).merge(homes, workplaces)
+    side = "SELECT mac, update_date, plate, cycle_name FROM current_estimates JOIN nearest_cycle USING (x, y)"
+    query = f"FROM ({side} WHERE place = 'home') FULL JOIN ({side} WHERE place = 'work') USING (mac)"
     stored = DeviceProfiles(data, str(tmp_path)).read()
     assert_same_rows(rows_of(stored), town.rows(query, "current_estimates", "nearest_cycle"))
 

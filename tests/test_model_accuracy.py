@@ -20,7 +20,8 @@ def test_deal_prices_halve_the_error_of_one_price_for_all(spark, tables, record_
         SELECT d.id, plate, amount::DOUBLE / floor_area::DOUBLE FROM deal_info d
         JOIN source_projects USING (source_project_id) WHERE amount > 0 AND floor_area > 0 AND x IS NOT NULL
     """
-    before, after = (tables.rows(f"{sales} AND deal_date {side} '2024-02-01'", "source_projects") for side in ("<", ">="))
+    before = tables.rows(f"{sales} AND deal_date < '2024-02-01'", "source_projects")
+    after = tables.rows(f"{sales} AND deal_date >= '2024-02-01'")
     found = rows_of(learned_deal_price(spark, tables.folder))
     assert_same_rows([row[:3] for row in found], after)
 
@@ -32,7 +33,9 @@ def test_deal_prices_halve_the_error_of_one_price_for_all(spark, tables, record_
 
 def test_the_forecast_beats_the_week_before(spark, tables, record_property):
     query = """
-        WITH daily AS (SELECT plate, create_time::DATE AS day, count(*) AS n FROM sightings WHERE plate <> 0 GROUP BY ALL)
+        WITH daily AS (
+            SELECT plate, create_time::DATE AS day, count(*) AS n FROM sightings WHERE plate <> 0 GROUP BY ALL
+        )
         SELECT plate, target::DATE, sum(if(day = target, n, 0)), sum(if(day + 7 = target, n, 0))
         FROM daily, range(DATE '2024-04-22', DATE '2024-04-29', INTERVAL 1 DAY) days(target)
         GROUP BY plate, target HAVING min(day) < '2024-04-22' ORDER BY ALL

@@ -59,7 +59,8 @@ def test_neighbour_search_finds_all_ties_however_far(any_session):
     dice, site = random.Random(22), Point.named("site_")
     sites, positions = set(scattered(dice, 1500)), set(scattered(dice, 300))
     table = any_session.createDataFrame(list(sites), "site_x bigint, site_y bigint")
-    search = NeighbourSearch(any_session.createDataFrame(list(positions), POINTS), table.select("*", *Box.at(site).columns()))
+    table = table.select("*", *Box.at(site).columns())
+    search = NeighbourSearch(any_session.createDataFrame(list(positions), POINTS), table)
     expected = []
     for position in positions:
         squares = {other: brute.squared_distance(position, other) for other in sites}

@@ -81,6 +81,12 @@ def test_a_managed_table_can_be_written_again_after_a_stop(spark):
     assert spark.catalog.getTable(warehouse.qualified("numbers")).tableType == "MANAGED"
 
 
+def test_a_partitioned_folder_is_attached_with_its_rows(spark, tmp_path):
+    spark.range(2).withColumn("day", F.lit(MONDAY)).write.partitionBy("day").parquet(str(tmp_path / "numbers.parquet"))
+    attached = Warehouse.create(spark, str(tmp_path), ["numbers"]).read("numbers")
+    assert sorted(rows_of(attached)) == [(0, MONDAY), (1, MONDAY)]
+
+
 def test_text_survives_a_database_exactly(spark, database):
     # Made-up awkward values.
     rows = list(enumerate([None, "", " padded\t\r ", "two\nlines", "港口 😀", "it's", "\\N", "x" * 70_000]))
@@ -100,7 +106,8 @@ def test_a_refused_delivery_leaves_a_database_table_as_it_was(spark, database):
 def test_a_database_update_touches_only_the_given_rows_and_columns(spark, database):
     schema = "id bigint, name string, note string"
     database.overwrite("things", spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", "z")], schema))
-    database.update("things", spark.createDataFrame([(1, None, "?"), (3, "C", "?"), (4, "D", "?")], schema), "id", ["name"])
+    changes = spark.createDataFrame([(1, None, "?"), (3, "C", "?"), (4, "D", "?")], schema)
+    database.update("things", changes, "id", ["name"])
     assert_same_rows(rows_of(database.read("things")), [(1, None, "x"), (2, "b", "y"), (3, "C", "z")])
 
 

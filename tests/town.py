@@ -116,14 +116,16 @@ def _device(dice: random.Random) -> str | None:
 
 
 def _fences() -> list[tuple]:
-    fences = []
+    fences, odd_endings, odd_radii = [], {1: ";;", 2: ",9", 3: " "}, {1: 0.0, 2: -1.0, 3: float("nan")}
     for site, (x, y) in _SITES.items():
         outline = ";".join(",".join(_text(*corner)) for corner in square(x - 3, y - 3, 6))
-        fences.append((site, "polygon", outline + dict(enumerate([";;", ",9", " "], 1)).get(site, ""), None, None, None))
-        fences.append((site, "circle", None, *_text(x + 1, y), {1: 0.0, 2: -1.0, 3: float("nan")}.get(site, 0.003)))
+        fences.append((site, "polygon", outline + odd_endings.get(site, ""), None, None, None))
+        fences.append((site, "circle", None, *_text(x + 1, y), odd_radii.get(site, 0.003)))
     wide = ";".join(",".join(_text(*corner)) for corner in [(-9, -9), (95, 60), (95, -9), (-9, 60)])
-    fences += [(None, "polygon", text, None, None, None) for text in (wide, None, ";", "1,2;;3,4", "1,2;x,4", "5,5")]
-    return [*fences, *fences[:2] * 4, fences[12], (7, "Polygon", wide, None, None, None), (7, "circle", None, "N/A", "22.5", 1.0)]
+    siteless = [(None, "polygon", text, None, None, None) for text in (wide, wide, None, ";", "1,2;;3,4", "1,2;x,4")]
+    unusable = [(7, "Polygon", wide, None, None, None), (7, "circle", None, "N/A", "22.5", 1.0)]
+    extreme = [(8, "polygon", "5,5", None, None, None), (8, "circle", None, "0", "0", 3e38)]
+    return fences + fences[:2] * 4 + siteless + unusable + extreme
 
 
 def _sightings(dice: random.Random) -> list[tuple]:
