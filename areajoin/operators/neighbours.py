@@ -82,9 +82,9 @@ class NeighbourSearch:
         while True:
             step = max((step for step, pairs in zip(_STEPS, work) if pairs <= budget), default=_STEPS[0])
             parent_shift, shift = shift, max(shift - step, 0)
-            children = open_pairs.join(self._site_cells(shift, parent_shift), "_site_parent").join(
-                self._position_cells(shift, parent_shift), "_parent"
-            )
+            # A cell has at most 4**step children, so neither join has a hot key on the children's side.
+            children = open_pairs.join(self._site_cells(shift, parent_shift), "_site_parent")
+            children = children.join(self._position_cells(shift, parent_shift), "_parent")
             found = measure(self._prune(children), **_open_work())
             # Another pass is not worth starting for a fraction of one task's work.
             if (found.stats.distances or 0) <= self._few * settings.rows_per_task(spark) / 10:
@@ -96,6 +96,7 @@ class NeighbourSearch:
             open_pairs = found.rows.where(~F.col("_settled")).selectExpr("_cell _parent", "_site_cell _site_parent")
 
     def _prune(self, pairs: DataFrame) -> DataFrame:
+        """Drop the cells of sites that cannot be nearest, and mark the cells of positions that have few left."""
         pivots, contends = _contest(self._count, self._slack, self._error)
         cell = Window.partitionBy("_cell")
         # Cells of a site or two cannot be thinned further, however many of them are left.
@@ -145,7 +146,10 @@ def _open_work() -> dict[str, Column]:
 
 @built_once
 def _contest(count: int, slack: float, error: float) -> tuple[dict[str, Column], Column]:
-    """The ``count`` pivot sites of each cell of positions, and whether a cell of sites can match them anywhere."""
+    """The ``count`` pivot sites of each cell of positions, and whether a cell of sites can match them anywhere.
+
+    Each cell of sites puts up one sample site. The pivots are the samples closest to the middle of the positions.
+    """
     positions, sites, sample = Box.named("_"), Box.named(), Point.named("site_")
     by_distance = (
         Window.partitionBy("_cell")

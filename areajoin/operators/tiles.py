@@ -128,16 +128,20 @@ def _outline_steps(shapes: Shapes, tolerance: int) -> list[dict[str, Column]]:
     rows = F.when(filled, grid.cells_between(box.min_y, box.max_y, shift)).otherwise(_covered_rows(passes))
     south = F.filter(passes, lambda one: one["enters"] & (one["last_row"] < row))
     near = F.filter(passes, lambda one: row.between(one["first_row"], one["last_row"]))["edge"]
-    tile = [(filled | (F.size(south) % 2 == 1)).alias("odd"), near.alias("edges"), *{"circle"} & set(shapes)]
+    odd = filled | (F.size(south) % 2 == 1)
+    tile = F.struct(odd.alias("odd"), near.alias("edges"), *(["circle"] if "circle" in shapes else []))
     return [
+        # One row per area: its edges and its grid.
         {"_filled": F.col(shapes[0]).isNull(), "_edges": F.coalesce(F.transform(outline, upward), F.array())},
         {"_shift": _own_shift(ground, perimeter, F.greatest(F.size(edges), F.lit(4)))},
+        # One row per column: the edges that pass through it.
         {"_column": F.explode(grid.cells_between(box.min_x, box.max_x, shift))},
         {"_west": grid.cell_start(F.col("_column"), shift), "_east": grid.cell_start(F.col("_column") + 1, shift)},
         {"_passes": F.transform(F.filter(edges, in_column), lambda edge: _pass_through_column(edge, tolerance))},
         {"_entry_rows": F.sort_array(F.filter(passes, lambda one: one["enters"])["first_row"])},
+        # One row per tile.
         {"_row": F.explode(rows)},
-        {"_tile": F.struct(*tile), "_cell": grid.cell_number(F.col("_column"), row, shift)},
+        {"_tile": tile, "_cell": grid.cell_number(F.col("_column"), row, shift)},
     ]
 
 

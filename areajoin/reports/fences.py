@@ -13,7 +13,7 @@ from areajoin.plans.lineage import materialize
 
 def fence_hits(data: Dataset, fences: DataFrame) -> DataFrame:
     """For each fence: the sightings in it, their devices, and those of them recorded for its own site."""
-    fences, drawing = materialize(fences), F.struct(*fences.drop("fence_id").columns).alias("drawing")
+    fences = materialize(fences)
     index = fence_index(distinct_fences(fences))
     hits = index.counted_matches(data.sightings("x").selectExpr("x", "y", "user_mac", "case_id AS site"), "copies")
     counts = hits.groupBy("fence_id").agg(
@@ -21,6 +21,8 @@ def fence_hits(data: Dataset, fences: DataFrame) -> DataFrame:
         F.count_distinct("user_mac").alias("devices"),
         F.sum(F.when(F.col("site") == F.col("case_id"), F.col("copies"))).alias("own_sightings"),
     )
+    # Fences that are drawn alike were counted once, and all get that count.
+    drawing = F.struct(*fences.drop("fence_id").columns).alias("drawing")
     per_drawing = counts.join(index.areas.select("fence_id", drawing), "fence_id").drop("fence_id")
     return sized_join(fences.select("fence_id", drawing), per_drawing, ["drawing"], "left").drop("drawing").fillna(0)
 
