@@ -8,6 +8,7 @@ from areajoin.operators.groups import first_per_key, stack_tables, without_nulls
 from areajoin.operators.positions import with_position
 from areajoin.sources.snapshots import SnapshotTable
 from areajoin.sources.tables import TableStore
+from areajoin.sources.upserts import KeyedTable
 from areajoin.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "device_home_history"
@@ -22,7 +23,7 @@ class DeviceProfiles:
 
     def __init__(self, data: Dataset, folder: str):
         self._data = data
-        self._table = SnapshotTable(data.spark, folder)
+        self._table = KeyedTable(SnapshotTable(data.spark, folder), _newest_per_device)
 
     def merge(self, homes: DataFrame, workplaces: DataFrame) -> None:
         """Insert new devices and update known ones from a batch of estimates, all at once or not at all."""
@@ -31,13 +32,16 @@ class DeviceProfiles:
         located = self._data.with_nearest_cycle(self._data.with_plate(newest), "cycle")
         side = F.struct("age", "x", "y", F.col("update_date").alias("date"), "plate_id", "cycle")
         batch = located.select("mac", *(F.when(F.col("place") == place, side).alias(place) for place in PLACES))
-        merged = self._table.including(batch).groupBy("mac").agg(*(F.min(place).alias(place) for place in PLACES))
-        self._table.overwrite(merged)
+        self._table.upsert(batch)
 
     def read(self) -> DataFrame:
         return self._table.read().select("mac", *(field for place in PLACES for field in _published_fields(place)))
 
 
+def _newest_per_device(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy("mac").agg(*(F.min(place).alias(place) for place in PLACES))
+
+
 def _usable(estimates: DataFrame, place: str) -> DataFrame:
     positioned = without_nulls(with_position(estimates, f"{place}_longitude", f"{place}_latitude"), "mac", "x")
     return positioned.select("mac", newest_first("update_date").alias("age"), "x", "y", "update_date")

@@ -26,6 +26,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.open(hadoop_path)

@@ -6,9 +6,8 @@ the job's progress, so data and progress can never disagree. Nothing is ever del
 using an earlier state; :meth:`SnapshotTable.superseded_folders` tells a retention job what can go.
 """
 
-import itertools
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
 
@@ -61,12 +60,16 @@ class SnapshotTable:
         """The days of this table that the rows belong to."""
         return days_in(rows, F.col(self._day_column)) if self._day_column else {NO_DAY}
 
+    def paths(self, days: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that hold the current rows, or those of the given days."""
+        chosen = (folders for day, folders in self.folders_by_day.items() if days is None or day in days)
+        return [f"{self.folder}/{folder}" for folders in chosen for folder in folders]
+
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of the given days. Later writes do not affect the result."""
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}")
-        chosen = (folders for day, folders in self.folders_by_day.items() if days is None or day in days)
-        return self._read(itertools.chain(*chosen))
+        return self._read(self.paths(days))
 
     def including(self, rows: DataFrame, days: Collection[str] | None = None) -> DataFrame:
         """The given rows together with the stored ones, if there are any: the input of a merge."""
@@ -98,9 +101,8 @@ class SnapshotTable:
         written = files.children(self._spark, f"{self.folder}/data") if self.exists else []
         return [f"{self.folder}/data/{name}" for name in written if name not in in_use]
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(self._journal.latest["schema"]))
-        return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders))
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(StructType.fromJson(self._journal.latest["schema"])).parquet(*paths)
 
     def _merge_full_tier(self, tier: int) -> bool:
         """Merge the folders of a tier for the days that have enough of them, and tell whether there were any."""
@@ -111,7 +113,7 @@ class SnapshotTable:
                 kept[day] = [folder for folder in folders if folder not in in_tier]
                 merged += in_tier
         if merged:
-            self._commit(self._read(merged), kept, {}, tier + 1)
+            self._commit(self._read([f"{self.folder}/{folder}" for folder in merged]), kept, {}, tier + 1)
         return bool(merged)
 
     def _commit(self, rows: DataFrame, kept: dict[str, list[str]], progress: dict[str, Any], tier: int = 0) -> None:

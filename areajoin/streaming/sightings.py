@@ -15,6 +15,7 @@ from areajoin.operators.positions import in_degrees, with_position
 from areajoin.operators.sessions import merge_sessions
 from areajoin.plans.lineage import materialize
 from areajoin.sources.snapshots import SnapshotTable, days_in
+from areajoin.sources.upserts import KeyedTable
 from areajoin.streaming.runner import TableStream, has_batch
 
 
@@ -55,13 +56,16 @@ class HourlyFootfall(TableStream):
 class LastPositions(TableStream):
     """Keeps each device's latest position and plate, and its number of sightings."""
 
+    def __init__(self, data: Dataset, folder: str):
+        super().__init__(data, folder)
+        self._devices = KeyedTable(self.table, lambda rows: self._latest(rows, "plate_id"))
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         sightings = _usable(batch).withColumnRenamed("create_time", "last_time").withColumn("sightings", F.lit(1))
-        located = self.data.with_plate(self._latest(sightings))
-        self.table.overwrite(self._latest(self.table.including(located), "plate_id"), batch=batch_id)
+        self._devices.upsert(self.data.with_plate(self._latest(sightings)), batch=batch_id)
 
     def read(self) -> DataFrame:
-        return in_degrees(self.table.read(), "x", "y")
+        return in_degrees(self._devices.read(), "x", "y")
 
     @staticmethod
     def _latest(rows: DataFrame, *carried: str) -> DataFrame:

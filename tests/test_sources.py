@@ -10,6 +10,7 @@ from areajoin.sources.jdbc import SETTINGS_PREFIX, JdbcDatabase
 from areajoin.sources.journal import Journal
 from areajoin.sources.json_lines import read_json_lines
 from areajoin.sources.snapshots import SnapshotTable
+from areajoin.sources.upserts import KeyedTable
 from areajoin.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of
 
@@ -71,6 +72,17 @@ def test_many_small_appends_do_not_pile_up_folders(spark, tmp_path):
     assert sum(map(len, table.folders_by_day.values())) < 8
 
 
+def test_small_batches_do_not_rewrite_a_large_keyed_table(cramped, tmp_path):
+    stored = SnapshotTable(cramped, str(tmp_path))
+    table = KeyedTable(stored, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    folders = []
+    for size in (20_000, 2, 1, 20_000, 1):
+        table.upsert(cramped.range(size).selectExpr("id", "1L AS n"))
+        assert rows_of(table.read().selectExpr("count(*)", "max(n)")) == [(20_000, len(folders) + 1)]
+        folders.append(len(stored.paths()))
+    assert folders == [1, 2, 3, 4, 1]
+
+
 def test_a_managed_table_can_be_written_again_after_a_stop(spark):
     warehouse = Warehouse.create(spark)
     with pytest.raises(Exception, match="stopped"):
