@@ -1,11 +1,13 @@
 """Forecasting the sightings of each plate.
 
-A single plate's days are too noisy to forecast on their own. So the total over all plates is forecast per day
-of the week, and shared out by each plate's past share of working days or of weekends.
+A single plate's days are too noisy to forecast on their own. So the total over all plates is forecast from its
+weekly trend and the day of the week, and shared out by each plate's past share of working days or of weekends.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
-from statistics import fmean
+from itertools import batched, combinations
+from statistics import fmean, median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from areajoin.dataset import Dataset, Source
 from areajoin.plans.lineage import materialize
 
 _HISTORY = timedelta(weeks=8)
-_RECENT_DAYS = 21
+_FEWEST_WEEKS_FOR_TREND = 3
 _SATURDAY = 5
 # With this many sightings, a plate's own split between working days and weekends gets half the say.
 _SHRINKAGE = 200
@@ -56,13 +58,22 @@ def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def _expected_total(totals: dict[date, int], start: date, target: date) -> float:
-    """The mean total on the target's day of the week, scaled to the level of the last weeks."""
+    """The mean total on the target's day of the week, scaled to the level that the trend gives the target's week."""
     if not totals:
         return 0.0
-    history = [start - timedelta(age) for age in range(1, (start - min(totals)).days + 1)]
 
-    def mean(chosen: list[date]) -> float:
+    def mean(chosen: Iterable[date]) -> float:
         return fmean(totals.get(day, 0) for day in chosen)
 
-    alike = [day for day in history if day.weekday() == target.weekday()]
-    return mean(alike or history) * mean(history[:_RECENT_DAYS]) / mean(history)
+    history = [start - timedelta(age) for age in range(1, (start - min(totals)).days + 1)]
+    usual = mean([day for day in history if day.weekday() == target.weekday()] or history)
+    weeks = {-age: mean(week) for age, week in enumerate(batched(history, 7), 1) if len(week) == 7}
+    if len(weeks) < _FEWEST_WEEKS_FOR_TREND:
+        return usual
+    return usual * max(_follow_trend(weeks, (target - start).days // 7), 0.0) / mean(history)
+
+
+def _follow_trend(levels: dict[int, float], week: int) -> float:
+    """The level in a later week, on a line fitted by medians (Theil and Sen) so that one odd week does not tilt it."""
+    slope = median((levels[a] - levels[b]) / (a - b) for a, b in combinations(levels, 2))
+    return median(level + slope * (week - past) for past, level in levels.items())

@@ -14,7 +14,7 @@ from areajoin.operators.groups import without_nulls
 from areajoin.operators.positions import in_degrees, with_position
 from areajoin.operators.sessions import merge_sessions
 from areajoin.plans.lineage import materialize
-from areajoin.sources.snapshots import SnapshotTable, days_in
+from areajoin.sources.snapshots import SnapshotTable, day_label, days_in
 from areajoin.sources.upserts import KeyedTable
 from areajoin.streaming.runner import TableStream, has_batch
 
@@ -86,12 +86,21 @@ class CycleVisits(TableStream):
         moments = materialize(
             inside.selectExpr(*visitor, "create_time AS first_time", "create_time AS last_time", "1L AS sightings")
         )
-        # A stored visit that ended more than the gap before the batch's earliest row cannot change.
-        reached = days_in(moments, F.col("first_time") - F.lit(self.max_gap))
-        days = {day for day in self.table.folders_by_day if reached and day >= min(reached)}
+        days = self._days_to_revise(moments)
         visits = merge_sessions(self.table.including(moments, days), visitor, self.max_gap)
         self.table.overwrite(visits, days, batch=batch_id)
 
+    def _days_to_revise(self, moments: DataFrame) -> set[str]:
+        """The days within a gap of the new rows, and the later days that hold a long visit reaching back to those."""
+        time, gap = F.col("first_time"), F.lit(self.max_gap)
+        near = days_in(moments.select(F.explode(F.array(time - gap, time + gap)).alias("first_time")), time)
+        later = {day for day in self.table.folders_by_day.keys() - near if near and day > min(near)}
+        if not later:
+            return near
+        period = day_label(time), day_label(F.col("last_time"))
+        reaches_back = F.exists(F.lit(sorted(near)), lambda day: day.between(*period))
+        return near | self.table.days_of(self.table.read(later).where(reaches_back))
+
 
 class FenceAlerts(TableStream):
     """Keeps one alert per fence, device and day, with the earliest time that the device was seen inside."""

@@ -59,6 +59,25 @@ def test_a_redraw_corrects_the_daily_footfall(spark, town, warehouse, tmp_path):
     assert_same_rows(rows_of(daily), town.rows(whole, "sightings"))
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "definition"),
+    [
+        ("cycles", "home_consume_cycle", "home_consume_cycle"),
+        ("catalogs", "fence_catalog", "fence_rings_from_text"),
+        ("history", "device_home_history", "device_home_history"),
+    ],
+)
+def test_a_command_publishes_its_table(town, warehouse, command, table, definition):
+    run(warehouse, command)
+    town.check(definition, warehouse.read(table))
+
+
+def test_a_stream_without_an_interval_stops_once_it_has_caught_up(spark, town, warehouse, tmp_path):
+    warehouse.read("visitor_map").write.parquet(str(tmp_path / "inbox"))
+    run(warehouse, "stream", "located-sightings", "--inbox", tmp_path / "inbox", "--state", tmp_path)
+    town.check("visitor_plate", SnapshotTable(spark, str(tmp_path / "table")).read().drop("district_id"))
+
+
 def test_a_report_over_a_folder_is_published_as_a_table(spark, town):
     target = Warehouse.create(spark)
     run(target, "--input", town.folder, "report", "plate_shape_measures", "--table", "measures")

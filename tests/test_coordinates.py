@@ -43,7 +43,7 @@ def test_numerals_in_any_notation_are_read_to_twelve_decimals(spark):
 
 def test_anything_else_is_null_and_never_an_error(spark):
     # Made-up corruptions.
-    texts = [*UNUSABLE_TEXTS, "Infinity", "-inf", "1.0f", "1e", "--1", ".", "1 2", " 1", "1e999999999", "9" * 500]
+    texts = [*UNUSABLE_TEXTS, "Infinity", "-inf", "1.0f", "1e", "--1", ".", "1 2", "\u00a01", "1e999999999", "9" * 500]
     assert set(evaluate(spark, parse_coordinate, texts)) == {None}
 
 
@@ -69,7 +69,7 @@ def test_units_convert_back_exactly(spark):
 
 
 def test_blank_means_null_or_padding(spark):
-    assert evaluate(spark, is_blank, [None, "", " \t\r\n", " ", " 1"]) == [True, True, True, False, False]
+    assert evaluate(spark, is_blank, [None, "", " \t\r\n", "\u00a0", " 1"]) == [True, True, True, False, False]
 
 
 def test_a_position_needs_both_coordinates(spark):

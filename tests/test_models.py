@@ -13,7 +13,7 @@ from areajoin.functions.coordinates import units
 from areajoin.models.activity_centres import learned_activity_centres
 from areajoin.models.cycle_outlines import learned_cycle_outlines
 from areajoin.models.deal_price import learned_deal_price
-from areajoin.models.footfall_forecast import learned_footfall_forecast
+from areajoin.models.footfall_forecast import forecast, learned_footfall_forecast
 from areajoin.models.missing_plate import learned_missing_plate
 from tests import brute
 from tests.comparing import rows_of
@@ -94,6 +94,17 @@ def test_the_forecast_beats_repeating_last_week(spark, tmp_path):
     assert [row[3] for row in again] == [row[3] for row in found]
 
 
+def test_the_forecast_follows_growth_despite_a_stray_early_row(spark):
+    def count(plate: int, day: int) -> int:
+        return plate * (3000 + 10 * day) * (1300 if day % 7 >= 5 else 1000)
+
+    first = FIRST_DAY.date()
+    rows = [(plate, first + timedelta(day), count(plate, day)) for plate in (1, 2) for day in range(49)]
+    daily = spark.createDataFrame([*rows, (1, first - timedelta(7), 1)], "plate_id bigint, day date, count bigint")
+    found = [value for *_, value in sorted(rows_of(forecast(daily, first + timedelta(49), 7)))]
+    assert found == pytest.approx([count(plate, day) for plate in (1, 2) for day in range(49, 56)], rel=0.002)
+
+
 def test_missing_plates_are_guessed_from_habits(spark, tmp_path):
     dice, cutoff, truth = random.Random(63), datetime(2024, 4, 15), {}
     for _ in range(3000):

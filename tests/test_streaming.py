@@ -87,6 +87,13 @@ def test_a_late_row_joins_two_visits_across_midnight(run):
     assert_same_rows(run(CycleVisits, BATCHES), visits)
 
 
+def test_a_very_late_row_revises_only_the_days_of_the_visits_that_it_reaches(run, data, tmp_path):
+    three_days = [sighting("a", 1, 1, at(minutes)) for minutes in range(600, 5001, 20)]
+    found = run(CycleVisits, [[*three_days, sighting("a", 1, 1, at(20_000))], [sighting("a", 1, 1, at(570))]])
+    assert sorted(found) == [("a", "Centre", at(570), at(5000), 222), ("a", "Centre", at(20_000), at(20_000), 1)]
+    assert CycleVisits(data, str(tmp_path / "state")).table.superseded_folders() == []
+
+
 def test_a_late_hit_corrects_an_alert_and_adds_none(run):
     fourth, fifth = date(2024, 3, 4), date(2024, 3, 5)
     alerts = [(1, "a", fourth, None, at(-55)), (1, "a", fifth, None, at(10)), (2, "a", fifth, 5, at(35))]
