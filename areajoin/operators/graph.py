@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areajoin.plans import settings
-from areajoin.plans.joins import Measured, measure, sized_join
+from areajoin.plans.joins import measure, sized_join
 from areajoin.plans.lineage import materialize
+from areajoin.plans.partitions import tasks_for
 from areajoin.plans.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _UNREACHED = 2**62
+_PASSES_BY_VALUE = 3
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -30,50 +32,41 @@ def both_ways(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` at an end of a link, with the lowest node of its ``component``.
 
-    While the graph is large, every node merges into the neighbour with the lowest hash. A fresh hash in each
-    pass shrinks any graph, long chains included, by a constant factor on average (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    Every node merges into its first neighbour, until no link is left. The first passes order nodes by value,
+    which settles stars and cliques at once. Later ones order them by a fresh hash, which shrinks any graph, long
+    chains included, by a constant factor on average (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). Both sides of each join are stored, so adaptive execution can split the links of a hub.
     """
-    spark = links.sparkSession
     remaining = measure(links.select("src", "dst"))
-    merges: list[Measured] = []
-    while remaining.count > settings.rows_per_task(spark):
-        merges.append(_merge_into_neighbours(remaining.rows, len(merges)))
-        remaining = measure(_contract(remaining.rows, merges[-1]))
-
-    components = remaining.rows.groupBy().applyInPandas(_hook_and_jump, "node bigint, component bigint")
-    if not merges:
-        return materialize(components)
-    for merge in reversed(merges):
-        found = sized_join(merge.rows, components.withColumnRenamed("node", "into"), ["into"], "left")
+    merges: list[DataFrame] = []
+    while remaining.count or not merges:
+        tasks = tasks_for(links.sparkSession, remaining.count)
+        merges.append(materialize(_merge_into_neighbours(remaining.rows, len(merges)).coalesce(tasks)))
+        remaining = measure(_contract(remaining.rows, merges[-1]).coalesce(tasks))
+
+    components = merges[-1].withColumnRenamed("into", "component")
+    for merge in reversed(merges[:-1]):
+        found = merge.join(components.withColumnRenamed("node", "into"), "into", "left")
         components = found.select("node", F.coalesce("component", "into").alias("component"))
-    components = materialize(components)
-    lowest = components.groupBy("component").agg(F.min("node").alias("lowest"))
-    return materialize(sized_join(components, lowest, ["component"]).selectExpr("node", "lowest AS component"))
+    if len(merges) > _PASSES_BY_VALUE:
+        components = materialize(components)
+        lowest = materialize(components.groupBy("component").agg(F.min("node").alias("lowest")))
+        components = components.join(lowest, "component").selectExpr("node", "lowest AS component")
+    return materialize(components) if len(merges) > 1 else components
 
 
-def _merge_into_neighbours(links: DataFrame, seed: int) -> Measured:
+def _merge_into_neighbours(links: DataFrame, passes: int) -> DataFrame:
+    order = F.col("into") if passes < _PASSES_BY_VALUE else F.xxhash64(F.lit(passes), "into")
     choices = both_ways(links).select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("into"))
-    return measure(choices.groupBy("node").agg(F.min_by("into", F.xxhash64(F.lit(seed), "into")).alias("into")))
+    return choices.groupBy("node").agg(F.min_by("into", order).alias("into"))
 
 
-def _contract(links: DataFrame, merge: Measured) -> DataFrame:
+def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
-        links = sized_join(links.withColumnRenamed(end, "node"), merge, ["node"])
-        links = links.drop("node").withColumnRenamed("into", end)
+        links = links.withColumnRenamed(end, "node").join(merge, "node").drop("node").withColumnRenamed("into", end)
     return links.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def _hook_and_jump(links: pd.DataFrame) -> pd.DataFrame:
-    nodes, ends = np.unique(links[["src", "dst"]].to_numpy(), return_inverse=True)
-    root = np.arange(len(nodes))
-    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-
 def spread_labels(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Give each node the lowest ``label`` among the labelled nodes that are the fewest ``hops`` away.
 

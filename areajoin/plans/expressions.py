@@ -7,6 +7,11 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
     """Remember what a function builds from column names, for as long as the Spark context lives.
 
@@ -34,5 +39,5 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     computed = rows.withColumns({f"_value_{name}": column for name, column in columns.items()})
     values = ", ".join(f"`_value_{name}` AS `_once_{name}`" for name in columns)
     names = dict.fromkeys([*rows.columns, *columns])
-    kept = [f"`_once_{name}` AS `{name}`" if name in columns else f"`{name}`" for name in names]
+    kept = [f"`_once_{name}` AS `{name}`" if name in columns else quoted(name) for name in names]
     return computed.selectExpr("*", f"inline(array(struct({values})))").selectExpr(*kept)

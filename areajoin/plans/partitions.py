@@ -20,13 +20,17 @@ def input_bytes(rows: DataFrame) -> int:
     return 0 if size == _UNKNOWN_SIZE else size
 
 
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """How many tasks so many rows deserve: one per core, and more if they would get too many rows each."""
+    return max(cores(spark), count // settings.rows_per_task(spark))
+
+
 def spread(rows: DataFrame, *keys: str, count: int = 0) -> DataFrame:
     """Partition by key over all cores. Adaptive execution goes by bytes, and would leave a single task.
 
     For rows that grow with the data, give their ``count``: they get more partitions than cores if they need them.
     """
-    spark = rows.sparkSession
-    return rows.repartition(max(cores(spark), count // settings.rows_per_task(spark)), *keys)
+    return rows.repartition(tasks_for(rows.sparkSession, count), *keys)
 
 
 def use_all_cores(rows: DataFrame, *keys: str, least_bytes: int = _SMALLEST_SPLIT // 8) -> DataFrame:
