@@ -26,6 +26,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(20,6)")
 
 
+def microseconds(time: Column) -> Column:
+    """A time as the microseconds since the start of 1970."""
+    return (seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time) * 10**6).cast("bigint")
+
+
 def time_slot(time: Column, width: timedelta) -> Column:
     """The number of the slot of the given width, in whole seconds, that a time or date falls in."""
     seconds = (time.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")

@@ -6,16 +6,20 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from areajoin.functions.clock import time_slot
-from areajoin.plans.joins import hot_keys, sized_join
+from areajoin.functions.clock import microseconds
+from areajoin.plans.joins import HotKeys, sized_join
 from areajoin.plans.lineage import materialize
 
+# In microseconds: a day, ten minutes, five seconds, and so on down to an instant. Each divides the one before.
+_SLICE_WIDTHS = (86_400_000_000, 600_000_000, 5_000_000, 10_000, 1)
+
 
 class Timeline:
     """Rows of each key in order of time.
 
-    The history of a hot key is cut into slices of time, which are processed apart. Only the two ends of each
-    slice then meet in one task, to be stitched together. Other keys take a plain window.
+    The history of a hot key is cut into slices of time, which are processed apart. A slice that is still too large
+    is cut finer, so a burst is split like any other load. Only the two ends of each slice then meet in one task,
+    to be stitched together. Other keys take a plain window.
 
     Args:
         population: rows from which to tell the hot keys. The raw table will do, and is cheaper to scan than
@@ -23,22 +27,21 @@ class Timeline:
         order: a time column, then any columns needed to tell a key's rows apart.
     """
 
-    def __init__(
-        self,
-        population: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        slice_width: timedelta = timedelta(minutes=5),
-    ):
-        self._keys, self._time, self._slice_width = list(keys), F.col(order[0]), slice_width
+    def __init__(self, population: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._time = list(keys), F.col(order[0])
         self._in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-        self._hot = hot_keys(population.select(*keys).dropna(), keys)
+        self._cuts: list[tuple[HotKeys, int]] = []
+        population = population.select(*keys, self._time).dropna()
+        for width in _SLICE_WIDTHS:
+            if not (hot := HotKeys.among(self.sliced(population), [*keys, "_slice"])):
+                break
+            self._cuts.append((hot, width))
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
         """Add a struct of ``columns`` from the key's preceding row; null on its first row."""
         previous = F.lag(F.struct(*columns)).over(self._in_slice)
-        rows = self._sliced(rows).withColumn(out, previous)
-        if self._hot is not None:
+        rows = self.sliced(rows).withColumn(out, previous)
+        if self._cuts:
             is_inner = F.col(out).isNotNull() & F.lead(self._time).over(self._in_slice).isNotNull()
             ends_together = rows.withColumn("_slice", F.when(is_inner, F.col("_slice")))
             rows = ends_together.withColumn(out, F.coalesce(out, previous))
@@ -57,14 +60,14 @@ class Timeline:
         period = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
         run, slice_keys, total = [*self._keys, "run_no", state], [*self._keys, "_slice"], F.sum(weight).alias(weight)
         runs = (
-            self._sliced(rows)
+            self.sliced(rows)
             .withColumns({"first_time": self._time, "last_time": self._time})
             .withColumn("_begins", begins_run(self._in_slice, state, state))
             .withColumn("run_no", F.sum("_begins").over(self._in_slice.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy(*run, "_slice")
             .agg(*period, total)
         )
-        if self._hot is None:
+        if not self._cuts:
             return runs.drop("_slice")
 
         runs, by_slice = materialize(runs), Window.partitionBy(*self._keys).orderBy("_slice")
@@ -82,9 +85,10 @@ class Timeline:
         renumbered = sized_join(pieces, offsets, slice_keys).withColumn("run_no", F.col("run_no") + F.col("_offset"))
         return runs.where("_slice IS NULL").drop("_slice").union(renumbered.groupBy(*run).agg(*period, total))
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the ``_slice`` of time that a row of a hot key is in; null for all other keys."""
-        if self._hot is None:
-            return rows.withColumn("_slice", F.lit(None).cast("bigint"))
-        slot = F.when(F.col("_parts").isNotNull(), time_slot(self._time, self._slice_width))
-        return rows.join(self._hot, self._keys, "left").withColumn("_slice", slot).drop("_parts")
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the start of the ``_slice`` of time that a row of a hot key is in; null for all other keys."""
+        rows, moment = rows.withColumn("_slice", F.lit(None).cast("bigint")), microseconds(self._time)
+        for hot, width in self._cuts:
+            finer = F.when(F.col("_parts").isNotNull(), moment - F.pmod(moment, F.lit(width)))
+            rows = hot.mark(rows).withColumn("_slice", F.coalesce(finer, "_slice")).drop("_parts")
+        return rows

@@ -5,6 +5,7 @@ from collections.abc import Callable, Hashable
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
@@ -12,6 +13,17 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def column(name: str) -> Column:
+    """The top-level column of that name."""
+    return F.col(quoted(name))
+
+
+def with_result(rows: DataFrame, result: str, name: str) -> list[Column]:
+    """The columns of the rows, with the column ``result`` as ``name``: in the place of one so named, or last."""
+    columns = {own: column(own) for own in rows.columns}
+    return list((columns | {name: column(result).alias(name)}).values())
+
+
 def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
     """Remember what a function builds from column names, for as long as the Spark context lives.
 

@@ -1,21 +1,23 @@
 """Equi-joins that broadcast only what has been measured, and split hot keys otherwise."""
 
 import operator
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from areajoin.plans import settings
-from areajoin.plans.lineage import materialize
+from areajoin.plans.expressions import column, quoted
+from areajoin.plans.lineage import materialize, materialize_if_derived
 from areajoin.plans.partitions import cores
 
-# Bounds the broadcast list of split keys. A key that misses the list holds under 1/10000 of the rows, and
-# is processed unsplit.
-_MOST_HOT_KEYS = 10_000
+# Hot keys are listed by their slot in a hash table of this size, which bounds the list however many there are. A
+# quiet key that shares a slot with a hot one is split along with it.
+_HOT_SLOTS = 2**20
 # Rows that the smallest key worth splitting contributes to the sample from which key sizes are estimated.
 _SAMPLE_PER_KEY = 200
 
@@ -36,7 +38,7 @@ class Measured:
 
 def measure(rows: DataFrame, **stats: Column) -> Measured:
     """Checkpoint the rows, and in the same pass measure them and compute the aggregates in ``stats``."""
-    size = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    size = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in rows.schema)
     wanted = {"_rows": F.count("*"), "_bytes": F.expr(f"sum(16L + {size})"), **stats}
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in wanted.items())))
@@ -49,7 +51,7 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType | BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
-        return " + ".join(["16", *(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
+        return " + ".join(["16", *(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)])
     if isinstance(data_type, ArrayType):
         item = _bytes_sql("item", data_type.elementType)
         if "item" not in item:
@@ -58,48 +60,103 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     return "8L"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, with the ``_parts`` each needs; ``None`` if there are none.
+class HotKeys:
+    """The keys with too many rows for one task, told from a ``sample`` that has just the key columns.
 
     Too many is more than one core's share of the rows, or more than ``rowsPerTask``, but never under a tenth of
-    that. Sizes are estimated from a sample. They only steer how rows are divided, never which rows are used.
+    that. The estimates only steer how rows are divided, never which rows are used. An instance is true if it
+    holds any key.
     """
-    most = settings.rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _SAMPLE_PER_KEY / (most / 10))
-    sample = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys)
-    sizes = measure(sample.agg((F.count("*") / fraction).alias("_size")), total=F.sum("_size"), largest=F.max("_size"))
-    limit = min(most, max(most / 10, (sizes.stats.total or 0) / cores(rows.sparkSession)))
-    if (sizes.stats.largest or 0) <= limit:
-        return None
-    hottest = sizes.rows.where(F.col("_size") > limit).orderBy(F.desc("_size"), *keys).limit(_MOST_HOT_KEYS)
-    return F.broadcast(hottest.select(*keys, F.ceil(F.col("_size") / limit).alias("_parts")))
-
-
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle join that deals the left rows of each hot key over several tasks.
-
-    Only the right rows of hot keys are copied. The salt depends on a row's values and input partition but
-    not on row order, so identical rows are split too, and a retried task sends each row to the same place.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join cannot be salted")
-    keys = list(keys)
-    scatter = F.xxhash64(*left.columns, F.spark_partition_id())
-    left_salt = right_salt = F.lit(0).cast("bigint")
-    hot = hot_keys(left, keys)
-    if hot is not None:
-        left, right = left.join(hot, keys, "left"), right.join(hot, keys, "left")
-        parts = F.coalesce("_parts", F.lit(1))
-        left_salt, right_salt = F.pmod(scatter, parts), F.explode(F.sequence(F.lit(0), parts - 1))
-    matches_nothing = reduce(operator.or_, (F.col(key).isNull() for key in keys))
-    left = left.withColumn("_salt", F.when(matches_nothing, scatter).otherwise(left_salt)).drop("_parts")
-    right = right.withColumn("_salt", right_salt).drop("_parts")
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def sized_join(left: DataFrame, right: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+    def __init__(self, sample: DataFrame):
+        spark = sample.sparkSession
+        self._types = {field.name: field.dataType for field in sample.schema}
+        most = settings.rows_per_task(spark)
+        sizes = sample.groupBy(*map(column, self._types)).agg((F.count("*") / _sample_share(spark)).alias("_size"))
+        sizes = measure(sizes, total=F.sum("_size"), largest=F.max("_size"))
+        limit = min(most, max(most / 10, (sizes.stats.total or 0) / cores(spark)))
+        self._any = (sizes.stats.largest or 0) > limit
+        slots = sizes.rows.where(F.col("_size") > limit).groupBy(self._slot(sizes.rows).alias("_hot_slot"))
+        self._slots = F.broadcast(slots.agg(F.ceil(F.max("_size") / limit).alias("_parts")))
+
+    @classmethod
+    def among(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        return cls(_sampled(rows.select(*map(column, keys))))
+
+    def __bool__(self) -> bool:
+        return self._any
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the number of ``_parts`` that each row's key needs; null if it is not hot."""
+        if not self:
+            return rows.withColumn("_parts", F.lit(None).cast("bigint"))
+        return rows.withColumn("_hot_slot", self._slot(rows)).join(self._slots, "_hot_slot", "left").drop("_hot_slot")
+
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """Shuffle join that deals the left rows of each hot key over several tasks.
+
+        Only the right rows of hot keys are copied. The salt depends on a row's values and input partition but
+        not on row order, so identical rows are split too, and a retried task sends each row to the same place.
+        """
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A {how} join cannot be salted")
+        hashable = (column(name) for name, data_type in left.dtypes if not re.search(r"\b(map<|variant\b)", data_type))
+        scatter, parts = F.xxhash64(*hashable, F.spark_partition_id()), F.coalesce("_parts", F.lit(1))
+        left_salt = right_salt = F.lit(0).cast("bigint")
+        if self:
+            left, right = self.mark(left), self.mark(right)
+            left_salt, right_salt = F.pmod(scatter, parts), F.explode(F.sequence(F.lit(0), parts - 1))
+        matches_nothing = reduce(operator.or_, (column(key).isNull() for key in self._types))
+        left = left.withColumn("_salt", F.when(matches_nothing, scatter).otherwise(left_salt)).drop("_parts")
+        right = right.withColumn("_salt", right_salt).drop("_parts")
+        return left.join(right.hint("merge"), [*self._types, "_salt"], how).drop("_salt")
+
+    def _slot(self, rows: DataFrame) -> Column:
+        """Equal keys of different types hash differently, so they are first given the sample's types."""
+        keys = (
+            column(key) if rows.schema[key].dataType == data_type else column(key).try_cast(data_type)
+            for key, data_type in self._types.items()
+        )
+        return F.pmod(F.xxhash64(*keys), F.lit(_HOT_SLOTS))
+
+
+class Sample:
+    """A sample of rows, drawn on first use, from which several joins can tell their hot keys with one scan."""
+
+    def __init__(self, rows: DataFrame):
+        self._population = rows
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        return materialize(_sampled(self._population))
+
+    def hot_keys(self, *keys: Column | str) -> HotKeys:
+        return HotKeys(self._rows.select(*keys))
+
+
+def _sample_share(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLE_PER_KEY / (settings.rows_per_task(spark) / 10))
+
+
+def _sampled(rows: DataFrame) -> DataFrame:
+    return rows.sample(_sample_share(rows.sparkSession), seed=0)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", sample: Sample | None = None
+) -> DataFrame:
+    """Shuffle join with the left side's hot keys split. Without a ``sample``, that side is read once more for one."""
+    if sample is not None:
+        return sample.hot_keys(*map(column, keys)).join(left, right, how)
+    left = materialize_if_derived(left)
+    return HotKeys.among(left, keys).join(left, right, how)
+
+
+def sized_join(
+    left: DataFrame, right: DataFrame | Measured, keys: Sequence[str], how: str = "inner", sample: Sample | None = None
+) -> DataFrame:
     """Join to a table of unknown size: broadcast it if it measures small enough, else salt the shuffle."""
     measured = right if isinstance(right, Measured) else measure(right)
     if measured.fits_broadcast:
         return left.join(F.broadcast(measured.rows), list(keys), how)
-    return salted_join(left, measured.rows, keys, how)
+    return salted_join(left, measured.rows, keys, how, sample)

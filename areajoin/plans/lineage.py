@@ -35,3 +35,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_if_derived(rows: DataFrame) -> DataFrame:
+    """Make rows cheap to read twice. A scan already is; the result of a join, aggregate or window is stored."""
+    plan = rows._jdf.queryExecution().analyzed()
+    kinds = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    costly = (kinds.JOIN(), kinds.AGGREGATE(), kinds.DISTINCT_LIKE(), kinds.WINDOW())
+    return materialize(rows) if any(map(plan.containsPattern, costly)) else rows

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.areajoin.broadcastBytes"
 ROWS_PER_TASK = "spark.areajoin.rowsPerTask"
+BUCKETS = "spark.areajoin.buckets"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -14,3 +15,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that go to a single task before the key is split."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+
+
+def buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new keyed table is divided. By default one per core, up to 256."""
+    return int(spark.conf.get(BUCKETS, str(min(spark.sparkContext.defaultParallelism, 256))))

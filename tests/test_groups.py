@@ -16,7 +16,7 @@ from areajoin.operators.groups import exact_median, first_per_key, repeat_rows
 from areajoin.operators.sessions import merge_sessions
 from areajoin.operators.timeline import Timeline
 from areajoin.plans import settings
-from areajoin.plans.joins import measure, salted_join
+from areajoin.plans.joins import HotKeys, measure, salted_join
 from tests.comparing import assert_same_rows, rows_of
 
 START = datetime(2024, 3, 10)
@@ -25,7 +25,7 @@ START = datetime(2024, 3, 10)
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(cramped, how):
     left = cramped.createDataFrame([(1, "same")] * 400 + [(None, "x")] * 90 + [(2, "y"), (3, "z")], "k int, a string")
-    right = cramped.createDataFrame([(1, 10), (1, 11), (2, 20), (None, 0)], "k int, b int")
+    right = cramped.createDataFrame([(1, 10), (1, 11), (2, 20), (None, 0)], "k bigint, b int")
     assert_same_rows(rows_of(salted_join(left, right, ["k"], how)), rows_of(left.join(right, "k", how)))
 
 
@@ -39,6 +39,31 @@ def test_identical_rows_of_a_hot_key_are_joined_by_several_tasks(cramped):
     assert per_task.total() == 3000 and max(per_task.values()) < 1500
 
 
+def test_no_hot_key_is_left_out_however_many_there_are(cramped):
+    hot = HotKeys.among(cramped.range(41 * 12_000).selectExpr("id % 12000 AS id"), ["id"])
+    assert hot.mark(cramped.range(12_000)).where("_parts >= 2").count() == 12_000
+
+
+def test_chained_salted_joins_compute_a_derived_input_once(cramped):
+    computed = cramped.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = cramped.range(50).distinct().mapInArrow(tally, "id bigint")
+    for _ in range(3):
+        rows = salted_join(rows, cramped.range(50), ["id"])
+    assert (rows.count(), computed.value) == (50, 50)
+
+
+def test_a_burst_of_one_key_is_cut_into_slices(cramped):
+    burst = cramped.range(600).selectExpr("1 key", f"TIMESTAMP_NTZ '{START}' + id * INTERVAL '0.002' SECOND AS time")
+    slices = Timeline(burst, ["key"], ["time"]).sliced(burst).groupBy("_slice").count()
+    assert max(count for _, count in rows_of(slices)) <= settings.rows_per_task(cramped)
+
+
 def test_measured_size_counts_nested_text(spark):
     rows = spark.range(100).select(F.array(F.struct(F.repeat(F.lit("港"), 1000))).alias("nested"))
     measured = measure(rows)
