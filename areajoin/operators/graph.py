@@ -1,27 +1,19 @@
 """Graph algorithms over links ``(src, dst)`` between ``bigint`` nodes.
 
-A task never holds many more links than ``spark.areajoin.rowsPerTask``. Within that bound it iterates in
-NumPy, which saves most of the shuffles that one Spark job per hop would take. Every pass is checkpointed.
+Each is a loop of joins and aggregates that runs until it is done, whatever the size of the graph, with reliable
+checkpoints between the passes.
 """
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areajoin.plans import settings
-from areajoin.plans.joins import measure, sized_join
+from areajoin.operators.groups import first_per_key
+from areajoin.plans.joins import HotKeys, measure, sized_join
 from areajoin.plans.lineage import materialize
 from areajoin.plans.partitions import tasks_for
-from areajoin.plans.workers import ship_with_tasks
-
-ship_with_tasks(__name__)
 
-_UNREACHED = 2**62
 _PASSES_BY_VALUE = 3
+_STEPS_PER_CHECKPOINT = 6
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -70,75 +62,42 @@ def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
 def spread_labels(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Give each node the lowest ``label`` among the labelled nodes that are the fewest ``hops`` away.
 
-    ``nodes`` holds every ``node`` with its ``bigint`` label or null. Labels travel from ``src`` to ``dst``.
-    Both results are null where no label arrives.
+    ``nodes`` holds every ``node`` with its label or null. Labels travel from ``src`` to ``dst``, one hop per
+    pass and only from the nodes that the pass before has reached. Both results are null where no label arrives.
     """
-
-    def relax(block: pd.DataFrame) -> pd.DataFrame:
-        own = block[block.src == block.dst].set_index("dst")[["hops", "label"]].sort_index()
-        best, offers = own, block.assign(hops=block.hops + 1)
-        while len(offers):
-            ranked = pd.concat([best.reset_index(), offers[["dst", "hops", "label"]]]).sort_values(["hops", "label"])
-            before, best = best, ranked.groupby("dst").first()
-            improved = best[(best != before).any(axis=1)]
-            offers = block[["src", "dst"]].join(improved.assign(hops=improved.hops + 1), on="src", how="inner")
-        return best.assign(changed=(best != own).any(axis=1)).rename_axis("node").reset_index()
-
-    start = nodes.select(
-        "node",
-        F.when(F.col("label").isNull(), _UNREACHED).otherwise(0).alias("hops"),
-        F.coalesce("label", F.lit(0)).alias("label"),
-    )
-    own_links = nodes.selectExpr("node AS src", "node AS dst")
-    settled = _relax_in_blocks(links.select("src", "dst").where("src != dst").union(own_links), start, relax)
-    reached = F.col("hops") < _UNREACHED
-    return settled.select(
-        "node", F.when(reached, F.col("label")).alias("label"), F.when(reached, F.col("hops")).cast("int").alias("hops")
-    )
+    links, nodes = materialize(links.select("src", "dst")), materialize(nodes.select("node", "label"))
+    reached, known, hops = measure(nodes.where("label IS NOT NULL").withColumn("hops", F.lit(0))), 0, 0
+    while reached.count > known:
+        frontier = reached.rows.where(F.col("hops") == hops).withColumnRenamed("node", "src")
+        offers = links.join(frontier, "src").selectExpr("dst AS node", "label", "hops + 1 AS hops")
+        known, hops = reached.count, hops + 1
+        reached = measure(first_per_key(reached.rows.unionByName(offers), ["node"], ["hops", "label"]))
+    return nodes.select("node").join(reached.rows, "node", "left")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
-    """The PageRank ``score`` of each ``node`` of weighted links, within ``tolerance`` of its true value.
+    """The PageRank ``score`` of each ``node`` of weighted links, off by at most the share ``tolerance``.
 
     Scores add up to 1, and a node without outgoing links passes its score to all nodes alike. That equals
-    solving ``score = 1 + damping * inflow`` and scaling the result, which needs no sum over all nodes per pass.
+    solving ``score = 1 + damping * inflow`` and scaling the result, which needs no sum over all nodes per step.
+    In that form the largest gain of a step bounds every node's relative error.
     """
-    sweeps = math.ceil(math.log(tolerance**2 * 1e-4) / math.log(damping))
-
-    def relax(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["dst", "src"])
-        nodes, target = np.unique(block.dst, return_inverse=True)
-        source = pd.Index(nodes).get_indexer(block.src)
-        inside, share, sent = source >= 0, block.share.to_numpy(), block.score.to_numpy().copy()
-        before = np.empty(len(nodes))
-        before[source[inside]] = sent[inside]
-        for _ in range(sweeps):
-            score = 1 + damping * np.bincount(target, share * sent)
-            sent[inside] = score[source[inside]]
-        return pd.DataFrame({"node": nodes, "score": score, "changed": np.abs(score - before) > tolerance / 2})
-
     links = materialize(links.select("src", "dst", "weight"))
     outflow = links.groupBy("src").agg(F.sum("weight").alias("outflow"))
     shares = sized_join(links, outflow, ["src"]).selectExpr("src", "dst", "weight / outflow AS share")
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    own_links = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
-    scores = _relax_in_blocks(shares.union(own_links), nodes.withColumn("score", F.lit(1.0)), relax)
-    total = scores.agg(F.sum(F.col("score").cast("decimal(38,18)"))).collect()[0][0]
-    return scores.select("node", (F.col("score") / float(total or 1)).alias("score"))
-
-
-def _relax_in_blocks(links: DataFrame, state: DataFrame, relax: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
-    """Iterate to a fixed point, with the nodes dealt into blocks of bounded size.
-
-    ``relax`` gets the links into one block's nodes, each with the state of its source, and returns the new
-    state of those nodes and whether it ``changed``. Every node needs a link to itself, to see its own state.
-    """
-    measured = measure(links)
-    blocks = max(math.ceil(measured.count / settings.rows_per_task(links.sparkSession)), 1)
-    schema = f"{state.schema.toNullable().toDDL()}, changed boolean"
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    # A link to itself, which carries nothing, keeps every node in the table and shows it its previous score.
+    shares = measure(shares.union(nodes.selectExpr("src", "src AS dst", "0D AS share")))
+    hubs = None if shares.fits_broadcast else HotKeys.among(shares.rows, ["src"])
+    score = (1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
+    before = F.max(F.when(F.col("src") == F.col("dst"), F.col("score"))).alias("before")
+
+    scores = nodes.withColumn("score", F.lit(1.0))
     while True:
-        incoming = sized_join(measured.rows, state.withColumnRenamed("node", "src"), ["src"])
-        relaxed = materialize(incoming.groupBy(F.pmod(F.xxhash64("dst"), F.lit(blocks))).applyInPandas(relax, schema))
-        state = relaxed.drop("changed")
-        if blocks == 1 or relaxed.where("changed").isEmpty():
-            return state
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            flows = scores.join(F.broadcast(shares.rows), "src") if hubs is None else hubs.join(shares.rows, scores)
+            scores = flows.groupBy("dst").agg(score, before).withColumnRenamed("dst", "src")
+        stored = measure(scores, gain=F.max(F.expr("score - before")), total=F.sum("score"))
+        scores = stored.rows.drop("before")
+        if (stored.stats.gain or 0) <= tolerance:
+            return scores.select(F.col("src").alias("node"), (F.col("score") / stored.stats.total).alias("score"))

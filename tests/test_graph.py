@@ -33,6 +33,12 @@ def test_labels_come_from_the_closest_labelled_nodes(any_session):
     assert_same_rows(rows_of(found), [(node, *reached.get(node, (None, None))) for node in range(42)])
 
 
+def test_a_label_travels_the_whole_of_a_long_chain(spark):
+    links = spark.range(25).selectExpr("id AS src", "id + 1 AS dst")
+    found = spread_labels(links, spark.range(26).selectExpr("id AS node", "IF(id = 0, 7L, NULL) AS label"))
+    assert sorted(rows_of(found)) == [(node, 7, node) for node in range(26)]
+
+
 def test_page_rank_solves_its_equations(any_session):
     dice, size, damping = random.Random(33), 16, 0.85
     weights = {(dice.randrange(12), target % size): dice.randint(1, 9) for target in range(2 * size)}
