@@ -4,7 +4,16 @@ from areajoin.dataset import Dataset
 from areajoin.operators.backfill import Backfill
 from areajoin.operators.catalog import assemble_rings
 from areajoin.operators.containment import AreaIndex
-from areajoin.operators.locate import assign_containing, assign_nearest
+from areajoin.operators.locate import assign_containing, assign_nearest, locate_stream
 from areajoin.operators.nearest import CircleLocator
 
-__all__ = ["AreaIndex", "Backfill", "CircleLocator", "Dataset", "assemble_rings", "assign_containing", "assign_nearest"]
+__all__ = [
+    "AreaIndex",
+    "Backfill",
+    "CircleLocator",
+    "Dataset",
+    "assemble_rings",
+    "assign_containing",
+    "assign_nearest",
+    "locate_stream",
+]

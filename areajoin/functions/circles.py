@@ -57,6 +57,12 @@ def circle_reach(circle: Column) -> Column:
     return (radius + (radius + F.abs(circle["x"]) + F.abs(circle["y"])) * FLOAT_ERROR) * float(UNITS_PER_DEGREE) + 4
 
 
+def circle_fills(circle: Column, box: Box) -> Column:
+    """Whether the circle is sure to hold every position of a box in units, allowing for float error."""
+    sure_reach = 2 * circle["radius"].cast("double") * float(UNITS_PER_DEGREE) - circle_reach(circle)
+    return box.greatest_distance(Box.at(centre_in_units(circle))) < sure_reach
+
+
 def circle_box(circle: Column) -> Box:
     """A box in units with every position that the circle holds."""
     reach, limit = circle_reach(circle), F.lit(float(COORDINATE_LIMIT))

@@ -1,10 +1,27 @@
 """Conversions of area keys."""
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+type KeyType = Literal["int", "string"]
+
+# What a result of each type holds for a row without an area.
+_MISSES = {"int": 0, "string": ""}
+
 
 def integer_key(key: Column) -> Column:
     """The key as a 32-bit integer if it is wholly an optional sign and ASCII digits that fit; else 0."""
     text = key.cast("string")
     return F.coalesce(F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast("int")), F.lit(0))
+
+
+def result_key(key: Column, key_type: KeyType | None, miss: int | str | None = None) -> Column:
+    """A found key in the wanted type, or as it is without one. Null becomes ``miss``, or else 0 or empty text."""
+    if key_type is None:
+        return F.coalesce(key, F.lit(miss))
+    if key_type not in _MISSES:
+        raise ValueError(f"key_type must be one of {', '.join(_MISSES)}, not {key_type!r}")
+    converted = integer_key(key) if key_type == "int" else key.cast("string")
+    return F.when(key.isNull(), F.lit(_MISSES[key_type] if miss is None else miss).cast(key_type)).otherwise(converted)

@@ -8,7 +8,7 @@ from areajoin.functions.coordinates import to_float
 from areajoin.functions.geometry import Box
 from areajoin.functions.rings import drawn_edges, is_ring, ring_box, ring_edges, vertices_from_text
 from areajoin.operators.positions import with_position
-from areajoin.plans.expressions import built_once, compute_once
+from areajoin.plans.expressions import built_once, column, compute_once
 from areajoin.plans.partitions import use_all_cores
 
 
@@ -21,15 +21,15 @@ def assemble_rings(
     key gives no ring, and neither does a key with an unusable vertex: leaving the vertex out would silently
     change the area's shape.
     """
-    keyed = use_all_cores(vertices.select(key, lng, lat, order).where(F.col(key).isNotNull()), key, least_bytes=0)
-    vertex = F.struct(F.col("_x").alias("x"), F.col("_y").alias("y"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.col(order).alias("place"), vertex.alias("vertex"))))
+    named = vertices.select(*map(column, (key, lng, lat, order))).toDF("key", "lng", "lat", "place")
+    keyed = use_all_cores(named.where("key IS NOT NULL"), "key", least_bytes=0)
+    ordered = F.sort_array(F.collect_list(F.struct("place", F.struct("x", "y").alias("vertex"))))
     return (
-        with_position(keyed, lng, lat, "_")
-        .groupBy(key)
-        .agg(ordered["vertex"].alias("ring"), (F.count("_x") == F.count("*")).alias("_usable"))
-        .where("_usable")
-        .drop("_usable")
+        with_position(keyed, "lng", "lat")
+        .groupBy("key")
+        .agg(ordered["vertex"].alias("ring"), (F.count("x") == F.count("*")).alias("usable"))
+        .where("usable")
+        .select(F.col("key").alias(key), "ring")
     )
 
 
@@ -42,7 +42,7 @@ def with_ring_from_text(rows: DataFrame, text: str) -> DataFrame:
 def with_bounding_circle(rings: DataFrame) -> DataFrame:
     """Add each ring's bounding ``circle``: centred on its box, with half the diagonal as radius."""
     float_box, circle = _circle_steps()
-    return rings.select("*", *float_box).select(*rings.columns, circle)
+    return rings.select("*", *float_box).select(*map(column, rings.columns), circle)
 
 
 def bounding_circles(rings: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def _edge_rows() -> Column:
 
 
 @built_once
-def _text_vertices(column: str) -> Column:
-    return vertices_from_text(F.col(column))
+def _text_vertices(name: str) -> Column:
+    return vertices_from_text(column(name))
 
 
 @built_once

@@ -1,6 +1,7 @@
 """Point-in-area joins: an equi-join on grid cells, then an exact test against the few edges of a tile."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 
 from areajoin.functions import grid
 from areajoin.functions.geometry import EDGE_TOLERANCE, Box, Point
-from areajoin.operators.positions import position_cell
+from areajoin.operators.positions import position_cell, refuse_stream
 from areajoin.operators.tiles import SHAPE_COLUMNS, Shapes, cut_tiles, fills_cell, shape_box, tile_covers
-from areajoin.plans.expressions import built_once, compute_once
-from areajoin.plans.joins import Measured, measure, salted_join, sized_join
-from areajoin.plans.lineage import materialize
+from areajoin.plans.expressions import built_once, column, compute_once, with_result
+from areajoin.plans.joins import Measured, Sample, measure, sized_join
+from areajoin.plans.lineage import materialize_if_derived
 from areajoin.plans.partitions import input_bytes, spread
 
 # For a table of points beyond this size, cells of half the side save more time than it takes to build them.
 _MANY_POINTS_BYTES = 32 * 2**20
+_TILE_COLUMNS = ("_shift", "_cell", "_tile", "_whole")
 
 
 class AreaIndex:
@@ -27,7 +29,8 @@ class AreaIndex:
     each of its non-null shapes, boundaries included. Other columns come along in :meth:`matches`.
 
     The index is measured when it is built. If it is small it is broadcast, and points are never shuffled.
-    Otherwise points and tiles meet in a shuffle join with hot cells salted.
+    Otherwise points and cells meet in a shuffle join with hot cells salted. Streams are located batch by batch, with
+    :func:`areajoin.operators.locate.locate_stream`.
 
     Args:
         scope: columns in which a point must equal the area, besides lying in it.
@@ -56,65 +59,81 @@ class AreaIndex:
         median_extent = F.percentile_approx(Box.named("_").extent(), 0.5, 100)
         self._catalog = measure(areas.select("*", *shape_box(self._shapes).columns("_")), extent=median_extent)
         self._cell_size = (self._catalog.stats.extent or 0) / cells_across
-        self._cells: Measured | None = None
-        self.areas = self._catalog.rows.select(*areas.columns)
+        self._cells: dict[int, Measured] = {}
+        self.areas = self._catalog.rows.select(*map(column, areas.columns))
 
     def matches(self, points: DataFrame, prefix: str = "") -> DataFrame:
         """One row per point and covering area. The position is read from ``<prefix>x`` and ``<prefix>y``."""
-        cells = F.array(*(position_cell(prefix, shift) for shift in _grids_of(self._tiles)))
-        probes = points.where(F.col(f"{prefix}x").isNotNull()).withColumn("_cell", F.explode(cells))
-        candidates = sized_join(probes, self._tiles, ["_cell", *self._scope])
-        return candidates.where(_is_covered(self._shapes, prefix, self._tolerance)).drop("_shift", "_cell", "_tile")
+        candidates = sized_join(self._probes(points, prefix), self._tiles, ["_cell", *self._scope])
+        return candidates.where(_is_covered(self._shapes, prefix, self._tolerance)).drop(*_TILE_COLUMNS)
 
     def counted_matches(self, points: DataFrame, count: str) -> DataFrame:
-        """Like :meth:`matches`, but equal rows are merged ahead of any shuffle, and weighted in ``count``."""
-        if self._tiles.fits_broadcast:
-            return self.matches(points.withColumn(count, F.lit(1).cast("bigint")))
-        return self.matches(materialize(points.groupBy(*points.columns).agg(F.count("*").alias(count))))
+        """What the points in each area amount to: their columns but for the position, weighted in ``count``.
 
-    def assign(self, points: DataFrame, out: str, prefix: str = "") -> DataFrame:
+        Points are merged before they meet the areas. Those in a cell that lies wholly inside an area are credited
+        to it together, wherever in the cell they are; single positions are tested only on an area's rim.
+        """
+        cell, whole = ["_cell", *self._scope], F.col("_whole")
+        kinds = replace(self._tiles, rows=self._tiles.rows.select(*cell, whole).distinct())
+        probes = sized_join(self._probes(points, ""), kinds, cell)
+        merged = probes.withColumns({axis: F.when(~whole, F.col(axis)) for axis in "xy"})
+        merged = merged.groupBy(*map(column, merged.columns)).agg(F.count("*").alias(count))
+        candidates = sized_join(merged, self._tiles, [*cell, "_whole"])
+        return candidates.where(whole | _is_covered(self._shapes, "", self._tolerance)).drop("x", "y", *_TILE_COLUMNS)
+
+    def assign(self, points: DataFrame, out: str, prefix: str = "", sample: Sample | None = None) -> DataFrame:
         """Every point, once, with the lowest key that covers it in ``out``; null if there is none.
 
-        The points may be a stream as long as the index is small enough to be broadcast.
+        A point meets at most one row per grid, that of its cell, so none is multiplied and none needs regrouping.
+        A grid that is too large to broadcast needs a ``sample`` of the positions, and draws one if none is given.
         """
-        if cells := self._cells_to_broadcast(points):
-            found, lowest = self._look_up(points, cells, prefix)
-        else:
-            place = [f"{prefix}x", f"{prefix}y", *self._scope]
-            hits = self.matches(materialize(points.select(*place).distinct()), prefix)
-            found = salted_join(points, hits.groupBy(*place).agg(F.min(self.key).alias("_key")), place, "left")
-            lowest = F.col("_key")
-        return compute_once(found, **{out: lowest}).select(*dict.fromkeys([*points.columns, out]))
-
-    def _look_up(self, points: DataFrame, cells: Measured, prefix: str) -> tuple[DataFrame, Column]:
-        """Join the points to their cell on each grid, and give the expression for their lowest covering key.
-
-        A point meets at most one row in each join, so none is multiplied and none needs regrouping.
-        """
-        keys = []
-        for shift in _grids_of(cells):
+        refuse_stream(points)
+        grids = self._cells_by_grid(points)
+        if sample is None and not all(cells.fits_broadcast for cells in grids.values()):
+            points = materialize_if_derived(points)
+            sample = Sample(points.select(f"{prefix}x", f"{prefix}y", *self._scope))
+        found, keys = points, []
+        for shift, cells in grids.items():
             cell, filler, tiles = (f"{name}_{shift}" for name in ("_cell", "_filler", "_tiles"))
             on_grid = cells.rows.selectExpr(*self._scope, f"_cell {cell}", f"_filler {filler}", f"_tiles {tiles}")
-            points = points.withColumn(cell, position_cell(prefix, shift))
-            points = points.join(F.broadcast(on_grid), [cell, *self._scope], "left")
+            found = found.withColumn(cell, position_cell(prefix, shift))
+            if cells.fits_broadcast:
+                found = found.join(F.broadcast(on_grid), [cell, *self._scope], "left")
+            else:
+                hot_cells = sample.hot_keys(position_cell(prefix, shift).alias(cell), *self._scope)
+                found = hot_cells.join(found, on_grid, "left")
             keys += [F.col(filler), _lowest_covering(tiles, self._shapes, prefix, self._tolerance)]
-        return points, F.least(*keys)
+        return compute_once(found, _lowest=F.least(*keys)).select(*with_result(points, "_lowest", out))
 
-    def _cells_to_broadcast(self, points: DataFrame) -> Measured | None:
-        """The cells of the index, unless they are too large to broadcast. The first points decide how fine they are."""
-        if not self._catalog.fits_broadcast:
-            return None
-        if self._cells is None:
-            fine = self._gather_cells(self._cell_size / 2) if input_bytes(points) > _MANY_POINTS_BYTES else None
-            self._cells = fine if fine and fine.fits_broadcast else self._gather_cells(self._cell_size)
-        return self._cells if self._cells.fits_broadcast else None
+    def _probes(self, points: DataFrame, prefix: str) -> DataFrame:
+        """A row per point and grid, with the point's ``_cell``."""
+        refuse_stream(points)
+        cells = F.array(*(position_cell(prefix, shift) for shift in _grids_of(self._tiles)))
+        return points.where(F.col(f"{prefix}x").isNotNull()).withColumn("_cell", F.explode(cells))
+
+    def _cells_by_grid(self, points: DataFrame) -> dict[int, Measured]:
+        """The cells to look in on each grid. The first points decide how fine they are.
+
+        A small index serves all grids with one broadcast. A large one is measured grid by grid, because the few
+        outsized areas on its coarse grids should not cost the points another shuffle.
+        """
+        if not self._cells:
+            refine = self._catalog.fits_broadcast and input_bytes(points) > _MANY_POINTS_BYTES
+            fine = self._gather_cells(self._cell_size / 2) if refine else None
+            cells = fine if fine and fine.fits_broadcast else self._gather_cells(self._cell_size)
+            whole = cells.fits_broadcast or len(_grids_of(cells)) == 1
+            self._cells = {
+                shift: cells if whole else measure(cells.rows.where(F.col("_shift") == shift))
+                for shift in _grids_of(cells)
+            }
+        return self._cells
 
     def _gather_cells(self, cell_size: float) -> Measured:
         """Each cell with its ``_filler``, the lowest key that covers all of it, and the ``_tiles`` that need a test.
 
         An area has one tile in a cell at most, so the size of the catalog bounds that of a cell.
         """
-        key, fills = F.col(self.key), fills_cell(F.col("_tile"), self._shapes)
+        key, fills = column(self.key), F.col("_whole")
         partial = F.collect_list(F.when(~fills, F.struct(key.alias("key"), F.col("_tile").alias("tile"))))
         cells = (
             spread(self._cut(cell_size), "_cell")
@@ -129,7 +148,8 @@ class AreaIndex:
 
     def _cut(self, cell_size: float) -> DataFrame:
         tiles = cut_tiles(self._catalog.rows, self._shapes, grid.shift_for(cell_size), self._tolerance)
-        return tiles.select(*self.areas.drop(*self._shapes).columns, "_shift", "_cell", "_tile")
+        tiles = tiles.withColumn("_whole", fills_cell(F.col("_tile"), self._shapes))
+        return tiles.select(*map(column, self.areas.drop(*self._shapes).columns), *_TILE_COLUMNS)
 
 
 def _grids_of(index: Measured) -> list[int]:

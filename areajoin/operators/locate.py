@@ -1,23 +1,61 @@
 """One-call forms of the two locating operators, for tables with longitude and latitude columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StringType
 
+from areajoin.functions.keys import KeyType, result_key
 from areajoin.operators.catalog import bounding_circles, with_bounding_circle
 from areajoin.operators.containment import AreaIndex
 from areajoin.operators.nearest import CircleLocator
 from areajoin.operators.positions import with_position
+from areajoin.plans.expressions import column
+
+type Locator = AreaIndex | CircleLocator
 
 
 def locate(
-    rows: DataFrame, locator: AreaIndex | CircleLocator, lng: str, lat: str, out: str, miss: int | str | None = None
+    rows: DataFrame,
+    locator: Locator,
+    lng: str,
+    lat: str,
+    out: str,
+    miss: int | str | None = None,
+    key_type: KeyType | None = None,
 ) -> DataFrame:
     """Every row, once, with the key that a prepared locator finds for it, or ``miss``, in ``out``.
 
     An existing column named ``out`` is replaced in place. The coordinates may be text or numbers.
+
+    The area is chosen by the catalog's own keys, which ``key_type`` then converts: to text, or to an integer that is
+    0 for a key that is no number. ``miss`` then defaults to empty text or 0. Without a ``key_type``, keys are
+    converted only if they are text and ``miss`` is a number, or the other way about.
     """
     found = locator.assign(with_position(rows, lng, lat, "_"), "_found", "_")
-    return found.withColumn(out, F.coalesce("_found", F.lit(miss))).drop("_x", "_y", "_found")
+    has_text_keys = isinstance(found.schema["_found"].dataType, StringType)
+    if key_type is None and miss is not None and isinstance(miss, str) != has_text_keys:
+        key_type = "int" if has_text_keys else "string"
+    return found.withColumn(out, result_key(F.col("_found"), key_type, miss)).drop("_x", "_y", "_found")
+
+
+def locate_stream(
+    stream: DataFrame,
+    locator: Locator,
+    lng: str,
+    lat: str,
+    out: str,
+    write: Callable[[DataFrame, int], None],
+    *,
+    miss: int | str | None = None,
+    key_type: KeyType | None = None,
+) -> DataStreamWriter:
+    """A writer that hands each located batch and its number to ``write``, for a catalog of any size."""
+    return stream.writeStream.foreachBatch(
+        lambda batch, number: write(locate(batch, locator, lng, lat, out, miss, key_type), number)
+    )
 
 
 def assign_containing(
@@ -29,6 +67,7 @@ def assign_containing(
     *,
     out: str | None = None,
     miss: int | str | None = None,
+    key_type: KeyType | None = None,
     require_circle: bool = False,
 ) -> DataFrame:
     """Give each row the lowest ``key`` whose ring contains its position.
@@ -36,9 +75,9 @@ def assign_containing(
     With ``require_circle`` the ring's bounding circle must hold the position too. That reproduces systems
     which screen by circle in 32-bit floats first, and so lose positions very near the corners of a box.
     """
-    areas = rings.select(key, "ring")
+    areas = rings.select(column(key), "ring")
     index = AreaIndex(with_bounding_circle(areas) if require_circle else areas, key)
-    return locate(rows, index, lng, lat, out or key, miss)
+    return locate(rows, index, lng, lat, out or key, miss, key_type)
 
 
 def assign_nearest(
@@ -50,6 +89,7 @@ def assign_nearest(
     *,
     out: str | None = None,
     miss: int | str | None = None,
+    key_type: KeyType | None = None,
 ) -> DataFrame:
     """Give each row the lowest ``key`` whose bounding circle holds it, or else that of the closest centre."""
-    return locate(rows, CircleLocator(bounding_circles(rings), key), lng, lat, out or key, miss)
+    return locate(rows, CircleLocator(bounding_circles(rings), key), lng, lat, out or key, miss, key_type)

@@ -21,10 +21,11 @@ from areajoin.functions.coordinates import UNITS_PER_DEGREE
 from areajoin.functions.geometry import Box, Point
 from areajoin.operators.groups import top_per_key, without_nulls
 from areajoin.operators.neighbours import NeighbourSearch
-from areajoin.operators.positions import position_cell
+from areajoin.operators.positions import position_cell, refuse_stream
 from areajoin.plans import settings
-from areajoin.plans.expressions import built_once, compute_once
+from areajoin.plans.expressions import built_once, column, compute_once, with_result
 from areajoin.plans.joins import Measured, measure, salted_join
+from areajoin.plans.lineage import materialize_if_derived
 from areajoin.plans.partitions import spread
 
 # Each circle is offered to the cells up to this many steps around its centre.
@@ -43,7 +44,8 @@ class CircleLocator:
 
     def __init__(self, circles: DataFrame, key: str):
         self.key = key
-        self._catalog = measure(circles.select(key, "circle"), radius=F.percentile_approx("circle.radius", 0.5, 100))
+        median_radius = F.percentile_approx("circle.radius", 0.5, 100)
+        self._catalog = measure(circles.select(column(key), "circle"), radius=median_radius)
         self.circles = self._catalog.rows
         base_shift = grid.shift_for((self._catalog.stats.radius or 0) * UNITS_PER_DEGREE)
         self._shifts = sorted({min(base_shift + step, grid.WORLD_SHIFT) for step in _LADDER} | {grid.WORLD_SHIFT})
@@ -51,23 +53,24 @@ class CircleLocator:
 
     def assign(self, points: DataFrame, out: str, prefix: str = "") -> DataFrame:
         """Every point, once, with its nearest key in ``out``; null without a position or without circles."""
+        refuse_stream(points)
         if (shortlists := self._shortlists(1)) is not None:
             found, nearest = self._look_up(points, shortlists, prefix), _nearest_key()
         else:
-            found = salted_join(points, self._search(points, 1, prefix), [f"{prefix}x", f"{prefix}y"], "left")
-            nearest = F.col("_near.key")
-        return compute_once(found, **{out: nearest}).select(*dict.fromkeys([*points.columns, out]))
+            found, nearest = self._join_search(points, 1, prefix, "left"), F.col("_near.key")
+        return compute_once(found, _nearest=nearest).select(*with_result(points, "_nearest", out))
 
     def ranked(self, points: DataFrame, count: int, prefix: str = "") -> DataFrame:
         """The ``count`` nearest circles of each point: ``rank``, the key, ``center_distance`` and ``in_circle``."""
+        refuse_stream(points)
         if (shortlists := self._shortlists(count)) is not None:
             best = F.posexplode(F.slice(_nearest_first(), 1, count)).alias("_place", "_near")
             found = self._look_up(points, shortlists, prefix).select("*", best).withColumn("rank", F.col("_place") + 1)
         else:
-            found = salted_join(points, self._search(points, count, prefix), [f"{prefix}x", f"{prefix}y"])
+            found = self._join_search(points, count, prefix, "inner")
         near = F.col("_near")
         return found.select(
-            *points.columns,
+            *map(column, points.columns),
             "rank",
             near["key"].alias(self.key),
             near["distance"].cast("double").alias("center_distance"),
@@ -110,6 +113,10 @@ class CircleLocator:
         cells = compute_once(cells, _enough=enough, _has_all=F.size("_offers") == self._catalog.count)
         return cells.select("_cell", holders, contenders).where("size(_holders) > 0 OR _contenders IS NOT NULL")
 
+    def _join_search(self, points: DataFrame, count: int, prefix: str, how: str) -> DataFrame:
+        points = materialize_if_derived(points)
+        return salted_join(points, self._search(points, count, prefix), [f"{prefix}x", f"{prefix}y"], how)
+
     def _search(self, points: DataFrame, count: int, prefix: str) -> DataFrame:
         """Each distinct position with the ``rank`` and rating (``_near``) of its ``count`` nearest circles."""
         position = [f"{prefix}x", f"{prefix}y"]
@@ -123,7 +130,7 @@ class CircleLocator:
 
     def _sites(self, *columns: Column) -> DataFrame:
         """Each circle as a struct ``_entry`` that starts with its key, and its centre as ``site_x`` and ``site_y``."""
-        entry, centre = F.struct(F.col(self.key).alias("key"), "circle.*"), centre_in_units(F.col("circle"))
+        entry, centre = F.struct(column(self.key).alias("key"), "circle.*"), centre_in_units(F.col("circle"))
         return self.circles.select(entry.alias("_entry"), centre.x.alias("site_x"), centre.y.alias("site_y"), *columns)
 
 

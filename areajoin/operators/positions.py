@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from areajoin.functions.coordinates import parse_coordinate, to_decimal
 from areajoin.functions.geometry import Point
 from areajoin.functions.grid import cell_number_at
-from areajoin.plans.expressions import built_once, compute_once
+from areajoin.plans.expressions import built_once, column, compute_once
 
 
 def with_position(rows: DataFrame, lng: str, lat: str, prefix: str = "") -> DataFrame:
@@ -16,6 +16,12 @@ def with_position(rows: DataFrame, lng: str, lat: str, prefix: str = "") -> Data
     return parsed.withColumns({f"{prefix}x": x, f"{prefix}y": y}).drop("_lng", "_lat")
 
 
+def refuse_stream(points: DataFrame) -> None:
+    """Joins to a large catalog read the points twice. A stream must not start to fail once its catalog has grown."""
+    if points.isStreaming:
+        raise ValueError("A stream is located batch by batch: use locate_stream or foreachBatch")
+
+
 def in_degrees(rows: DataFrame, *columns: str) -> DataFrame:
     """Turn the named columns from units into exact decimal degrees."""
     return rows.withColumns({name: to_decimal(F.col(name)) for name in columns})
@@ -28,5 +34,5 @@ def position_cell(prefix: str, shift: int) -> Column:
 
 
 @built_once
-def _parsed(column: str) -> Column:
-    return parse_coordinate(F.col(column))
+def _parsed(name: str) -> Column:
+    return parse_coordinate(column(name))

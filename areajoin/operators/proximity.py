@@ -49,9 +49,12 @@ def sum_within(centres: DataFrame, items: DataFrame, radius: int, weights: Seque
     centres = centres.select("x", "y").distinct().withColumns(_cell_columns(Point.named(), radius))
     visits = sized_join(_neighbour_cells(centres, around, ""), bundles, ["column", "row"])
     wholly_in, partly_in, item_in = _reach_tests(radius)
-    on_rim = visits.where(partly_in & ~wholly_in).select("x", "y", "_bundle")
+    # Per centre, one row sums up the bundles that lie wholly in reach, and each bundle on the rim has its own.
+    rim_bundle = F.when(~wholly_in, F.col("_bundle")).alias("_bundle")
+    visits = materialize(visits.where(partly_in).groupBy("x", "y", rim_bundle).agg(*totals))
+    on_rim = visits.where("_bundle IS NOT NULL").select("x", "y", "_bundle")
     singles = sized_join(on_rim, items.drop("column", "row"), ["_bundle"]).where(item_in)
-    found = visits.where(wholly_in).select("x", "y", *weights).union(singles.select("x", "y", *weights))
+    found = visits.where("_bundle IS NULL").select("x", "y", *weights).union(singles.select("x", "y", *weights))
     return found.groupBy("x", "y").agg(*totals)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areajoin.functions import grid
-from areajoin.functions.circles import circle_box, circle_holds, float_point
+from areajoin.functions.circles import circle_box, circle_fills, circle_holds, float_point
 from areajoin.functions.coordinates import COORDINATE_LIMIT
 from areajoin.functions.geometry import SEGMENT_COLUMNS, Box, Point, Segment, offset
 from areajoin.functions.rings import drawn_edges, ray_crosses, ring_box, upward
@@ -80,11 +80,17 @@ def tile_covers(tile: Column, shapes: Shapes, point: Point, tolerance: int) -> C
 def fills_cell(tile: Column, shapes: Shapes) -> Column:
     """Whether the tile's area is known to cover every point of the tile's cell."""
     if shapes == ("circle",):
-        return F.lit(False)
+        return tile["circle"].isNull()
     inside_outline = tile["odd"] & (F.size(tile["edges"]) == 0)
     return inside_outline & tile["circle"].isNull() if "circle" in shapes else inside_outline
 
 
+def _circle_to_test() -> Column:
+    """The area's circle, which a tile does without if its whole cell lies inside."""
+    cell = grid.cell_box(F.col("_column"), F.col("_row"), F.col("_shift"))
+    return F.when(~circle_fills(F.col("circle"), cell), F.col("circle")).alias("circle")
+
+
 def _own_shift(ground: Column, perimeter: Column, vertices: Column) -> Column:
     """The grid for an area that encloses at most ``ground`` square units."""
     base, allowance = F.col("_shift"), vertices * _TILES_PER_VERTEX
@@ -104,7 +110,7 @@ def _circle_steps() -> list[dict[str, Column]]:
         {"_shift": _own_shift(F.pow(box.extent(), 2), F.lit(0), F.lit(4))},
         {"_column": F.explode(grid.cells_between(box.min_x, box.max_x, shift))},
         {"_row": F.explode(grid.cells_between(box.min_y, box.max_y, shift))},
-        {"_cell": grid.cell_number(F.col("_column"), F.col("_row"), shift), "_tile": F.struct("circle")},
+        {"_cell": grid.cell_number(F.col("_column"), F.col("_row"), shift), "_tile": F.struct(_circle_to_test())},
     ]
 
 
@@ -129,7 +135,7 @@ def _outline_steps(shapes: Shapes, tolerance: int) -> list[dict[str, Column]]:
     south = F.filter(passes, lambda one: one["enters"] & (one["last_row"] < row))
     near = F.filter(passes, lambda one: row.between(one["first_row"], one["last_row"]))["edge"]
     odd = filled | (F.size(south) % 2 == 1)
-    tile = F.struct(odd.alias("odd"), near.alias("edges"), *(["circle"] if "circle" in shapes else []))
+    tile = F.struct(odd.alias("odd"), near.alias("edges"), *([_circle_to_test()] if "circle" in shapes else []))
     return [
         # One row per area: its edges and its grid.
         {"_filled": F.col(shapes[0]).isNull(), "_edges": F.coalesce(F.transform(outline, upward), F.array())},

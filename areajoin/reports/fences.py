@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from areajoin.dataset import Dataset, Source, distinct_fences, fence_index
 from areajoin.operators.catalog import explode_edges
+from areajoin.operators.containment import AreaIndex
 from areajoin.operators.groups import stack_tables
 from areajoin.operators.segments import meeting_segments
-from areajoin.plans.joins import sized_join
+from areajoin.plans.joins import Sample, sized_join
 from areajoin.plans.lineage import materialize
 
+# Enough for a fence of ordinary size to have cells that lie wholly inside it.
+_CELLS_ACROSS_FOR_COUNTING = 5
+
 
 def fence_hits(data: Dataset, fences: DataFrame) -> DataFrame:
     """For each fence: the sightings in it, their devices, and those of them recorded for its own site."""
     fences = materialize(fences)
-    index = fence_index(distinct_fences(fences))
+    index = AreaIndex(distinct_fences(fences), "fence_id", cells_across=_CELLS_ACROSS_FOR_COUNTING)
     hits = index.counted_matches(data.sightings("x").selectExpr("x", "y", "user_mac", "case_id AS site"), "copies")
     counts = hits.groupBy("fence_id").agg(
         F.sum("copies").alias("sightings"),
@@ -45,14 +49,16 @@ def visitor_own_fence_check(spark: SparkSession, source: Source) -> DataFrame:
     index = data.own_fence_index
     fenced_sites = index.areas.select("case_id", F.lit(True).alias("fenced")).distinct()
     shown = ["user_mac", "longitude", "latitude", "case_id", "create_time"]
-    sightings = index.assign(data.sightings().select(*shown, "x", "y"), "fence_id")
+    sightings = data.sightings().select(*shown, "x", "y")
+    sample = Sample(sightings.select("x", "y", "case_id"))
+    checked = sized_join(index.assign(sightings, "fence_id", sample=sample), fenced_sites, ["case_id"], "left", sample)
     verdict = (
         F.when(F.col("x").isNull(), "no_position")
         .when(F.col("fenced").isNull(), "no_fence")
         .when(F.col("fence_id").isNotNull(), "inside")
         .otherwise("outside")
     )
-    return sized_join(sightings, fenced_sites, ["case_id"], "left").select(*shown, verdict.alias("verdict"), "fence_id")
+    return checked.select(*shown, verdict.alias("verdict"), "fence_id")
 
 
 def fence_plate_overlay(spark: SparkSession, source: Source) -> DataFrame:

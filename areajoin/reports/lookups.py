@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areajoin.dataset import NO_CYCLE, NO_PLATE, Dataset, Source
-from areajoin.functions.keys import integer_key
 from areajoin.operators.catalog import bounding_circles
-from areajoin.operators.locate import assign_containing, assign_nearest
+from areajoin.operators.locate import assign_containing, locate
 from areajoin.operators.nearest import CircleLocator
 from areajoin.operators.positions import in_degrees
 from areajoin.plans.partitions import use_all_cores
@@ -61,8 +60,8 @@ def work_cycle_integer_key(spark: SparkSession, source: Source) -> DataFrame:
     """Every workplace with its nearest consume cycle, also as an integer for targets with a numeric key."""
     data = Dataset(spark, source)
     rows = use_all_cores(data.table("device_work")).select("mac", *_WORK_POSITION)
-    located = assign_nearest(rows, data.cycle_rings, "cycle_name", *_WORK_POSITION, out="consume_cycle", miss=NO_CYCLE)
-    return located.withColumn("cycle_code", integer_key(F.col("consume_cycle")))
+    named = locate(rows, data.cycle_locator, *_WORK_POSITION, "consume_cycle", key_type="string")
+    return locate(named, data.cycle_locator, *_WORK_POSITION, "cycle_code", key_type="int")
 
 
 def home_three_nearest_cycles(spark: SparkSession, source: Source) -> DataFrame:

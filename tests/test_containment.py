@@ -4,12 +4,15 @@ import pytest
 
 from areajoin.functions.coordinates import units
 from areajoin.functions.geometry import EDGE_TOLERANCE
+from areajoin.operators.catalog import assemble_rings, bounding_circles
 from areajoin.operators.containment import AreaIndex
-from areajoin.operators.locate import assign_containing
+from areajoin.operators.locate import assign_containing, assign_nearest, locate, locate_stream
+from areajoin.operators.nearest import CircleLocator
 from tests import brute
 from tests.comparing import assert_same_rows, rows_of
 
 POINTS = "x bigint, y bigint"
+SQUARE = brute.parse_ring("0,0;4,0;4,4;0,4")
 
 
 def awkward_map() -> tuple[dict[int, list[brute.Vertex]], list[brute.Vertex]]:
@@ -50,15 +53,51 @@ def test_matches_and_assignments_equal_brute_force(any_session, awkward):
     assert_same_rows(rows_of(index.assign(table, "key")), [*lowest, (None, None, None)])
 
 
-def test_a_stream_is_assigned_like_a_table(spark, awkward, tmp_path):
-    rings, points, covering = awkward
-    spark.createDataFrame(points, POINTS).write.parquet(str(tmp_path / "in"))
-    stream = spark.readStream.schema(POINTS).parquet(str(tmp_path / "in"))
-    located = AreaIndex(brute.ring_table(spark, rings), "key").assign(stream, "key")
-    writer = located.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
-    writer.start(str(tmp_path / "out")).awaitTermination()
-    expected = [(*point, min(covering[point], default=None)) for point in points]
-    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "out"))), expected)
+@pytest.mark.parametrize("kind", [AreaIndex, CircleLocator])
+def test_a_stream_is_located_alike_with_a_catalog_of_any_size(any_session, kind, tmp_path):
+    rings = brute.ring_table(any_session, {1: SQUARE})
+    locator = kind(bounding_circles(rings) if kind is CircleLocator else rings, "key")
+    any_session.sql("VALUES ('1', '1'), ('x', '1') AS t(lng, lat)").write.parquet(str(tmp_path / "in"))
+    stream = any_session.readStream.schema("lng string, lat string").parquet(str(tmp_path / "in"))
+    found = []
+    writer = locate_stream(stream, locator, "lng", "lat", "key", lambda batch, _: found.extend(rows_of(batch)), miss=0)
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(found) == [("1", "1", 1), ("x", "1", 0)]
+    with pytest.raises(ValueError, match="locate_stream"):
+        locate(stream, locator, "lng", "lat", "key")
+
+
+@pytest.mark.parametrize("assign", [assign_containing, assign_nearest])
+def test_columns_may_have_any_name_and_type(any_session, assign):
+    vertices = any_session.sql("VALUES (7, 0, 0, 1), (7, 4, 0, 2), (7, 0, 4, 3) AS t(`area.id`, `v.x`, `v.y`, `v.no`)")
+    rings = assemble_rings(vertices, "area.id", "v.x", "v.y", "v.no")
+    rows = any_session.sql("SELECT map(1, 'a') `geo.src`, 0 `geo.area`, 1 `geo.lng`, 1 `geo.lat`, 2 `odd``name`")
+    found = assign(rows, rings, "area.id", "geo.lng", "geo.lat", out="geo.area")
+    assert (found.columns, rows_of(found)) == (rows.columns, [([(1, "a")], 7, 1, 1, 2)])
+
+
+def test_keys_are_converted_after_the_area_is_chosen(spark):
+    rings = {name: [(x + units(east), y) for x, y in SQUARE] for name, east in [("007", "0"), ("5.5", "9"), ("6", "9")]}
+    index = AreaIndex(brute.ring_table(spark, rings, "key string"), "key")
+    rows = spark.sql("VALUES (1, 1), (10, 1), (50, 1) AS t(lng, lat)")
+
+    def keys(**options) -> list:
+        return [key for *_, key in sorted(rows_of(locate(rows, index, "lng", "lat", "key", **options)))]
+
+    assert keys(key_type="int") == keys(miss=0) == [7, 0, 0]
+    assert keys(key_type="int", miss=-1) == [7, 0, -1]
+    assert keys(key_type="string") == ["007", "5.5", ""]
+
+
+@pytest.mark.parametrize("shape", ["ring", "circle"])
+def test_cells_inside_an_area_are_credited_whole(any_session, shape):
+    square = brute.ring_table(any_session, {1: SQUARE})
+    index = AreaIndex(square if shape == "ring" else bounding_circles(square), "key")
+    # Ten thousand different positions, none within a degree of the border.
+    step, start = units("0.02"), units("1")
+    points = any_session.range(10_000).selectExpr(f"id % 100 * {step} + {start} x", f"id div 100 * {step} + {start} y")
+    counts = [count for (count,) in rows_of(index.counted_matches(points, "n").select("n"))]
+    assert sum(counts) == 10_000 and len(counts) <= 25
 
 
 def test_an_outline_with_thousands_of_vertices(spark):

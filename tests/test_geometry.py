@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from areajoin.functions.geometry import EDGE_TOLERANCE, Point, Segment, cross_product, on_segment, segments_meet
 from areajoin.functions.rings import ring_contains, ring_to_text
 from areajoin.operators.catalog import assemble_rings, bounding_circles, with_ring_from_text
+from areajoin.operators.containment import AreaIndex
 from areajoin.operators.positions import with_position
 from areajoin.operators.segments import meeting_segments, self_crossings
 from tests import brute
@@ -45,6 +46,10 @@ def test_degenerate_cases_of_containment(spark):
     parsed = with_position(with_ring_from_text(rows, "points"), "lng", "lat")
     assert rows_of(parsed.select("points", "lng", "lat", ring_contains(F.col("ring"), Point.named()))) == cases
 
+    rings = parsed.where("ring IS NOT NULL").selectExpr("points", "points AS key", "ring").distinct()
+    found = AreaIndex(rings, "key", scope=["points"]).assign(parsed.drop("ring"), "key")
+    assert sorted(rows_of(found.selectExpr("points", "lng", "lat", "key IS NOT NULL"))) == sorted(cases)
+
 
 def test_predicates_are_exact_where_doubles_are_not(spark):
     dice = random.Random(3)
@@ -61,6 +66,11 @@ def test_predicates_are_exact_where_doubles_are_not(spark):
         (brute.cross(*case[:3]), brute.on_edge(*case[:3], EDGE_TOLERANCE), brute.meet(*case)) for case in cases
     ]
 
+    left, right = ([(number, *case[at], *case[at + 1]) for number, case in enumerate(cases[:60])] for at in (0, 2))
+    joined = meeting_segments(spark.createDataFrame(left, SEGMENTS), spark.createDataFrame(right, SEGMENTS))
+    meeting = {number for (number,) in rows_of(joined.where("id = other_id").select("id"))}
+    assert meeting == {number for number, case in enumerate(cases[:60]) if brute.meet(*case)}
+
 
 def test_rings_are_ordered_and_rejected_whole(spark):
     vertices = [("a", "9", "9", 2), ("a", "10", "1", 1), ("a", "2", "5", 1), ("a", "7", "7", None), ("a", "9", "9", 2)]

@@ -6,6 +6,8 @@ import pytest
 
 from areajoin.dataset import Dataset
 from areajoin.jobs.projects import PROJECT_TABLE, locate_projects
+from areajoin.reports.fences import visitor_own_fence_check
+from areajoin.reports.sites import site_shared_visitors
 from areajoin.sources.jdbc import JdbcDatabase
 from areajoin.sources.tables import MixedSource
 
@@ -38,6 +40,31 @@ def test_a_catalog_over_the_limit_is_joined_by_salted_keys(cramped, town, plan_o
     assert "SortMergeJoin" in plan and "_salt" in plan and not re.search("NestedLoop|Cartesian", plan)
 
 
+@pytest.fixture
+def all_plans(monkeypatch, plan_of):
+    """The plans of everything that a query stores on its way, and of its result."""
+
+    def run(query, session, folder) -> str:
+        plans, frame = [], type(session.range(0))
+        checkpoint = frame.checkpoint
+        monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+        result = plan_of(query(session, folder))
+        return "".join([*plans, result])
+
+    return run
+
+
+def test_with_many_fences_the_sightings_are_sampled_once_and_read_once(cramped, town, all_plans):
+    plans = all_plans(visitor_own_fence_check, cramped, town.folder)
+    sampled, read = re.findall(r"ReadSchema: struct<(.*longitude.*)>", plans)
+    assert sampled == "longitude:string,latitude:string,case_id:bigint" and "user_mac" in read
+
+
+def test_sites_are_paired_by_a_single_self_join(cramped, town, all_plans):
+    plans = all_plans(site_shared_visitors, cramped, town.folder)
+    assert len(re.findall(r"Join condition: \(group_a#\w+ < group_b", plans)) == 1
+
+
 def test_coordinates_are_parsed_once_however_often_they_are_used(spark, town, plan_of):
     operators = plan_of(Dataset(spark, town.folder).located_sightings()).split("\n\n")
     assert sum("try_cast(longitude" in operator for operator in operators) == 1
