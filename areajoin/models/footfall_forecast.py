@@ -4,18 +4,16 @@ A single plate's days are too noisy to forecast on their own. So the total over
 weekly trend and the day of the week, and shared out by each plate's past share of working days or of weekends.
 """
 
-from collections.abc import Iterable
+from collections import Counter
 from datetime import date, timedelta
-from itertools import batched, combinations
-from statistics import fmean, median
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areajoin.dataset import Dataset, Source
 from areajoin.plans.lineage import materialize
 
-_HISTORY = timedelta(weeks=8)
 _FEWEST_WEEKS_FOR_TREND = 3
 _SATURDAY = 5
 # With this many sightings, a plate's own split between working days and weekends gets half the say.
@@ -36,8 +34,8 @@ def learned_footfall_forecast(
 def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
     """From each plate's ``count`` per ``day`` before ``start``, its ``forecast`` for each ``forecast_date``."""
     day = F.col("day")
-    past = daily.where(day < start).withColumn("count", F.when(day >= start - _HISTORY, F.col("count")).otherwise(0))
-    totals = dict(past.where("count > 0").groupBy(day).sum("count").collect())
+    past = daily.where(day < start)
+    totals = dict(past.groupBy(day).sum("count").collect())
     weekend_total = sum(total for seen, total in totals.items() if seen.weekday() >= _SATURDAY)
     grand_total = sum(totals.values())
 
@@ -58,22 +56,33 @@ def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def _expected_total(totals: dict[date, int], start: date, target: date) -> float:
-    """The mean total on the target's day of the week, scaled to the level that the trend gives the target's week."""
+    """The mean total on the target's day of the week, scaled to the level that the trend gives the target's week.
+
+    All history counts. A whole week without any sighting is taken for a gap in the recording.
+    """
     if not totals:
         return 0.0
-
-    def mean(chosen: Iterable[date]) -> float:
-        return fmean(totals.get(day, 0) for day in chosen)
-
-    history = [start - timedelta(age) for age in range(1, (start - min(totals)).days + 1)]
-    usual = mean([day for day in history if day.weekday() == target.weekday()] or history)
-    weeks = {-age: mean(week) for age, week in enumerate(batched(history, 7), 1) if len(week) == 7}
-    if len(weeks) < _FEWEST_WEEKS_FOR_TREND:
+    first = min(totals)
+    weeks: Counter[int] = Counter()
+    for day, total in totals.items():
+        weeks[(day - start).days // 7] += total
+    history = [day for week in weeks for place in range(7) if (day := start + timedelta(7 * week + place)) >= first]
+    alike = [day for day in history if day.weekday() == target.weekday()] or history
+    usual = sum(totals.get(day, 0) for day in alike) / len(alike)
+
+    levels = {week: total / 7 for week, total in weeks.items() if start + timedelta(7 * week) >= first}
+    if len(levels) < _FEWEST_WEEKS_FOR_TREND:
         return usual
-    return usual * max(_follow_trend(weeks, (target - start).days // 7), 0.0) / mean(history)
+    return usual * max(_follow_trend(levels, (target - start).days // 7), 0.0) * len(history) / weeks.total()
 
 
 def _follow_trend(levels: dict[int, float], week: int) -> float:
-    """The level in a later week, on a line fitted by medians (Theil and Sen) so that one odd week does not tilt it."""
-    slope = median((levels[a] - levels[b]) / (a - b) for a, b in combinations(levels, 2))
-    return median(level + slope * (week - past) for past, level in levels.items())
+    """The level in a later week, on a line fitted by medians (Theil and Sen) so that one odd week does not tilt it.
+
+    Weeks weigh by their sightings, which keeps a scattering of rows with wrong dates from passing for a trend.
+    """
+    past, level = np.array(sorted(levels.items())).T
+    earlier, later = np.triu_indices(len(past), 1)
+    slopes = (level[later] - level[earlier]) / (past[later] - past[earlier])
+    slope = np.quantile(slopes, 0.5, weights=np.minimum(level[earlier], level[later]), method="inverted_cdf")
+    return float(np.quantile(level + slope * (week - past), 0.5, weights=level, method="inverted_cdf"))

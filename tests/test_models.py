@@ -105,6 +105,15 @@ def test_the_forecast_follows_growth_despite_a_stray_early_row(spark):
     assert found == pytest.approx([count(plate, day) for plate in (1, 2) for day in range(49, 56)], rel=0.002)
 
 
+def test_the_forecast_learns_from_all_history_however_old(spark):
+    first = FIRST_DAY.date()
+    rows = [(1, first + timedelta(day), 1000) for day in range(63)]
+    strays = [(2, first - timedelta(400 * years), 1) for years in range(1, 20)]
+    daily = spark.createDataFrame(rows + strays, "plate_id bigint, day date, count bigint")
+    found = [value for *_, value in sorted(rows_of(forecast(daily, first + timedelta(140), 7)))]
+    assert found[:7] == pytest.approx([1000] * 7, rel=0.04) and all(0 < value < 1 for value in found[7:])
+
+
 def test_missing_plates_are_guessed_from_habits(spark, tmp_path):
     dice, cutoff, truth = random.Random(63), datetime(2024, 4, 15), {}
     for _ in range(3000):
