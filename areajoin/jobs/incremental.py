@@ -10,7 +10,7 @@ from areajoin.dataset import Dataset
 from areajoin.jobs.visitors import locate_sightings
 from areajoin.operators.groups import without_nulls
 from areajoin.plans.partitions import use_all_cores
-from areajoin.sources.snapshots import SnapshotTable, days_in
+from areajoin.sources.snapshots import SnapshotTable, day_label, labels_in
 
 
 def daily_footfall(located: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ class FootfallTables:
 
     def _append_new_loads(self, sightings: DataFrame) -> None:
         load_date, done = F.col("load_date"), self.located.progress.get("loads", [])
-        new = days_in(sightings.where(~load_date.isin(_dates(done))), load_date)
+        new = labels_in(sightings.where(~load_date.isin(_dates(done))), day_label(load_date))
         if new or not self.located.exists:
             rows = locate_sightings(self._data, use_all_cores(sightings.where(load_date.isin(_dates(new)))))
             self.located.append(rows, loads=sorted([*done, *new]))

@@ -1,36 +1,56 @@
 """Loading daily deliveries of sightings from JSON lines."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areajoin.dataset import NO_PLATE, Dataset
 from areajoin.jobs.visitors import locate_sightings
 from areajoin.operators.groups import stack_tables
-from areajoin.plans.joins import measure
+from areajoin.plans.lineage import materialize
+from areajoin.sources import files
 from areajoin.sources.json_lines import read_json_lines
 from areajoin.sources.schemas import declared_schema
-from areajoin.sources.snapshots import SnapshotTable, day_label
+from areajoin.sources.snapshots import SnapshotTable
+
+_DAY_FOLDER = "load_date="
 
 
 def load_deliveries(data: Dataset, inbox: str, output: str) -> DataFrame:
     """Load the ``load_date=...`` folders of ``inbox``, and count lines and devices per load, status and plate.
 
-    Whole lines are located and written to the Parquet folder ``<output>/located``. Broken ones go to the snapshot
-    table ``<output>/broken`` with their text and file. Both are divided by ``load_date``. Loading a day again
-    replaces only that day, so a corrected delivery clears its broken lines.
+    ``output`` holds three snapshot tables, each divided by ``load_date``: the ``located`` sightings, the ``broken``
+    lines with their text and file, and the ``counts``. Only days whose files are new or changed are read, and
+    such a day is replaced in all three. A day that has left the inbox stays loaded.
     """
-    schema, is_broken = declared_schema("visitor_map", without=["load_date"]), F.col("record").isNull()
-    lines = read_json_lines(data.spark, inbox, schema, "load_date date")
-    lines = lines.select("load_date", "record", F.when(is_broken, F.struct("line", "file")).alias("origin"))
-    delivered = measure(lines, days=F.collect_set(day_label(F.col("load_date"))))
-
-    sightings = locate_sightings(data, delivered.rows.where(~is_broken).select("record.*", "load_date"))
-    writer = sightings.write.partitionBy("load_date").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(f"{output}/located", mode="overwrite")
-    broken = delivered.rows.where(is_broken).select("origin.*", "load_date")
-    quarantine = SnapshotTable(data.spark, f"{output}/broken", "load_date")
-    quarantine.overwrite(broken, delivered.stats.days)
-    return _count_lines(data.spark.read.schema(sightings.schema).parquet(f"{output}/located"), quarantine.read())
+    spark = data.spark
+    located, broken, counts = (
+        SnapshotTable(spark, f"{output}/{name}", "load_date") for name in ("located", "broken", "counts")
+    )
+    loaded, delivered = counts.progress.get("deliveries", {}), _fingerprints(spark, inbox)
+    days = {day for day, fingerprint in delivered.items() if loaded.get(day) != fingerprint}
+    if days or not counts.exists:
+        schema, is_broken = declared_schema("visitor_map", without=["load_date"]), F.col("record").isNull()
+        lines = read_json_lines(spark, inbox, schema, "load_date date")
+        lines = lines.where(F.col("load_date").isin([date.fromisoformat(day) for day in days]))
+        origin = F.when(is_broken, F.struct("line", "file")).alias("origin")
+        lines = materialize(lines.select("load_date", "record", origin))
+
+        located.overwrite(locate_sightings(data, lines.where(~is_broken).select("record.*", "load_date")), days)
+        broken.overwrite(lines.where(is_broken).select("origin.*", "load_date"), days)
+        # The days count as loaded only with this last write, so a stopped run does them again.
+        counts.overwrite(_count_lines(located.read(days), broken.read(days)), days, deliveries=loaded | delivered)
+    return counts.read()
+
+
+def _fingerprints(spark: SparkSession, inbox: str) -> dict[str, int]:
+    """Per delivered day, a hash of the names, sizes and times of its files. No file is opened."""
+    days = (name.removeprefix(_DAY_FOLDER) for name in files.children(spark, inbox) if name.startswith(_DAY_FOLDER))
+    listing = spark.read.format("binaryFile").load(inbox)
+    per_day = listing.groupBy(F.regexp_extract("path", f".*/{_DAY_FOLDER}([^/]+)/", 1))
+    hashes = dict(per_day.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).collect())
+    return {day: hashes.get(day, 0) for day in days}
 
 
 def _count_lines(located: DataFrame, broken: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ class DeviceProfiles:
 
     def __init__(self, data: Dataset, folder: str):
         self._data = data
-        self._table = KeyedTable(SnapshotTable(data.spark, folder), _newest_per_device)
+        self.table = SnapshotTable(data.spark, folder, bucket_column="mac")
 
     def merge(self, homes: DataFrame, workplaces: DataFrame) -> None:
         """Insert new devices and update known ones from a batch of estimates, all at once or not at all."""
@@ -32,10 +32,10 @@ class DeviceProfiles:
         located = self._data.with_nearest_cycle(self._data.with_plate(newest), "cycle")
         side = F.struct("age", "x", "y", F.col("update_date").alias("date"), "plate_id", "cycle")
         batch = located.select("mac", *(F.when(F.col("place") == place, side).alias(place) for place in PLACES))
-        self._table.upsert(batch)
+        KeyedTable(self.table, ["mac"], _newest_per_device).upsert(batch)
 
     def read(self) -> DataFrame:
-        return self._table.read().select("mac", *(field for place in PLACES for field in _published_fields(place)))
+        return self.table.read().select("mac", *(field for place in PLACES for field in _published_fields(place)))
 
 
 def _newest_per_device(profiles: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def relocate(stored: SnapshotTable, old_rings: DataFrame, new_rings: DataFrame)
     checked = locate(touched, new_plates, "longitude", "latitude", "new_plate_id", NO_PLATE)
     moved = materialize(checked.where("new_plate_id != plate_id"))
     if not moved.isEmpty():
-        days = stored.days_of(moved)
+        days = stored.parts_of(moved)
         stored.overwrite(locate(stored.read(days), new_plates, "longitude", "latitude", "plate_id", NO_PLATE), days)
     return moved.groupBy(F.col("plate_id").alias("old_plate_id"), "new_plate_id").agg(
         F.count("*").alias("sightings"), F.count_distinct("user_mac").alias("devices")

@@ -1,6 +1,6 @@
 """Deliveries of JSON lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,15 +9,22 @@ from areajoin.plans.expressions import compute_once
 _CORRUPT = "_corrupt_line"
 
 
-def read_json_lines(spark: SparkSession, folder: str, schema: str, folder_columns: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, folder: str, schema: str, *folder_columns: str) -> DataFrame:
     """One row per line: its ``line`` text, its ``file``, and its parsed ``record``, null if the line is broken.
 
-    A line is broken unless it is one JSON object whose values fit ``schema``. No partial values are kept from
-    it. ``folder_columns`` declares the columns that are taken from ``name=value`` folders.
+    A line is broken unless it is one JSON object, with nothing after it, whose values fit ``schema``. No partial
+    values are kept from it. ``folder_columns`` declare the columns that are taken from ``name=value`` folders.
     """
     lines = spark.read.text(folder).selectExpr("*", "value AS line", "_metadata.file_path AS file")
-    lines = lines.to(StructType.fromDDL(f"line string, file string, {folder_columns}"))
+    lines = lines.to(StructType.fromDDL(", ".join(["line string", "file string", *folder_columns])))
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     parsed = compute_once(lines, record=F.from_json("line", f"{schema}, {_CORRUPT} string", options))
     record = F.col("record")
-    return parsed.withColumn("record", F.when(record[_CORRUPT].isNull(), record.dropFields(_CORRUPT)))
+    is_whole = record[_CORRUPT].isNull() & _is_one_value(F.col("line"))
+    return compute_once(parsed, record=F.when(is_whole, record.dropFields(_CORRUPT)))
+
+
+def _is_one_value(line: Column) -> Column:
+    """Spark's parser stops after the first value. Inside an array it has to read on, to whatever follows the line."""
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), line, F.lit(end))) for end in ("]", ",0]"))
+    return (alone == 1) & (followed == 2)

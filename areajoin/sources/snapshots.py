@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from areajoin.plans import settings
 from areajoin.sources import files
 from areajoin.sources.journal import Journal
 from areajoin.sources.tables import TableSource
 
-# The day of rows without a date, and of all rows in a table that is not divided.
+# The day of rows without a date, and of all rows in a table that is not divided by day.
 NO_DAY = "none"
 
-# So many appended folders of one day and tier are merged into one folder of the next tier.
+# So many appended folders of one part and tier are merged into one folder of the next tier.
 _FOLDERS_PER_TIER = 16
 
 
@@ -30,18 +31,31 @@ def day_label(time: Column) -> Column:
     return F.coalesce(time.cast("date").cast("string"), F.lit(NO_DAY))
 
 
-def days_in(rows: DataFrame, time: Column) -> set[str]:
-    """The calendar days that occur in a column, as tables label them."""
-    return {day for (day,) in rows.select(day_label(time)).distinct().collect()}
+def labels_in(rows: DataFrame, label: Column) -> set[str]:
+    """The labels of days or parts that occur. The calendar and the number of buckets bound them."""
+    return {value for (value,) in rows.select(label).distinct().collect()}
+
+
+def day_and_bucket(part: str) -> tuple[str, str]:
+    day, _, bucket = part.partition("_")
+    return day, bucket
 
 
 class SnapshotTable:
-    """A table in ``folder``, optionally divided by the day of ``day_column`` so that updates stay local."""
+    """A table in ``folder``, in parts that are replaced separately so that updates stay local.
+
+    A part is a day of ``day_column``, a hash bucket of ``bucket_column``, or a bucket within a day. A table keeps
+    the number of buckets that it was created with.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, day_column: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, day_column: str | None = None, bucket_column: str | None = None
+    ):
         self.folder = folder.rstrip("/")
-        self._spark, self._day_column = spark, day_column
+        self._spark, self._day_column, self._bucket_column = spark, day_column, bucket_column
         self._journal = Journal(spark, f"{self.folder}/journal")
+        is_new_and_bucketed = bucket_column and not self.exists
+        self._buckets = settings.buckets(spark) if is_new_and_bucketed else self._journal.latest.get("buckets", 1)
 
     @property
     def exists(self) -> bool:
@@ -53,86 +67,99 @@ class SnapshotTable:
         return self._journal.latest.get("progress", {})
 
     @property
-    def folders_by_day(self) -> dict[str, list[str]]:
+    def folders_by_part(self) -> dict[str, list[str]]:
         return self._journal.latest.get("folders", {})
 
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The days of this table that the rows belong to."""
-        return days_in(rows, F.col(self._day_column)) if self._day_column else {NO_DAY}
+    def part(self, time: Column | None = None) -> Column:
+        """The label of a row's part, or of the part that it would be in at another time."""
+        day = day_label(F.col(self._day_column) if time is None else time) if self._day_column else F.lit(NO_DAY)
+        if self._buckets == 1:
+            return day
+        return F.concat_ws("_", day, F.pmod(F.xxhash64(self._bucket_column), F.lit(self._buckets)))
 
-    def paths(self, days: Collection[str] | None = None) -> list[str]:
-        """The Parquet folders that hold the current rows, or those of the given days."""
-        chosen = (folders for day, folders in self.folders_by_day.items() if days is None or day in days)
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts of this table that the rows belong to."""
+        return labels_in(rows, self.part())
+
+    def paths(self, parts: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that hold the current rows, or those of the given parts."""
+        chosen = (folders for part, folders in self.folders_by_part.items() if parts is None or part in parts)
         return [f"{self.folder}/{folder}" for folders in chosen for folder in folders]
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of the given days. Later writes do not affect the result."""
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of the given parts. Later writes do not affect the result."""
         if not self.exists:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}")
-        return self._read(self.paths(days))
-
-    def including(self, rows: DataFrame, days: Collection[str] | None = None) -> DataFrame:
-        """The given rows together with the stored ones, if there are any: the input of a merge."""
-        return rows.unionByName(self.read(days)) if self.exists else rows
+        return self._read(self.paths(parts))
 
-    def overwrite(self, rows: DataFrame, days: Collection[str] | None = None, **progress: Any) -> None:
-        """Replace the whole table, or only the given days, and note ``progress``."""
-        kept = {day: folders for day, folders in self.folders_by_day.items() if days is not None and day not in days}
-        self._commit(rows, kept, progress)
+    def overwrite(self, rows: DataFrame, parts: Collection[str] | None = None, **progress: Any) -> None:
+        """Replace the whole table, or only the given parts, and note ``progress``. Rows of other parts are added.
 
-    def append(self, rows: DataFrame, **progress: Any) -> None:
-        """Add rows and note ``progress``. The folders of a day grow in number with the logarithm of the appends."""
-        self._commit(rows, self.folders_by_day, progress)
+        The folders of a part grow in number with the logarithm of the additions.
+        """
+        stored = {} if parts is None else self.folders_by_part
+        self._commit(rows, {part: folders for part, folders in stored.items() if part not in parts}, progress)
         tier = 0
         while self._merge_full_tier(tier):
             tier += 1
 
+    def append(self, rows: DataFrame, **progress: Any) -> None:
+        """Add rows and note ``progress``."""
+        self.overwrite(rows, (), **progress)
+
     def follow(self, source: "SnapshotTable", derive: Callable[[DataFrame], DataFrame], **progress: Any) -> None:
-        """Derive this table day by day from another, redoing only the days that have changed there."""
-        newest = {day: folders[-1] for day, folders in source.folders_by_day.items()}
+        """Derive this table part by part from another, redoing only the parts that have changed there."""
+        newest = {part: folders[-1] for part, folders in source.folders_by_part.items()}
         followed = self.progress.get("followed", {})
-        stale = {day for day in newest.keys() | followed.keys() if newest.get(day) != followed.get(day)}
+        stale = {part for part in newest.keys() | followed.keys() if newest.get(part) != followed.get(part)}
         if stale or not self.exists:
             self.overwrite(derive(source.read(stale)), stale, followed=newest, **progress)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current rows are not in. Ask between runs: a write under way is listed too."""
-        in_use = {folder.split("/")[1] for folders in self.folders_by_day.values() for folder in folders}
-        written = files.children(self._spark, f"{self.folder}/data") if self.exists else []
-        return [f"{self.folder}/data/{name}" for name in written if name not in in_use]
+        in_use = set(self.paths())
+        partly_in_use = {path.rpartition("/")[0] for path in in_use}
+        superseded = []
+        for name in files.children(self._spark, f"{self.folder}/data") if self.exists else []:
+            path = f"{self.folder}/data/{name}"
+            pieces = self._part_folders(path).values() if path in partly_in_use else [path]
+            superseded += [piece for piece in pieces if piece not in in_use]
+        return superseded
 
     def _read(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(StructType.fromJson(self._journal.latest["schema"])).parquet(*paths)
 
     def _merge_full_tier(self, tier: int) -> bool:
-        """Merge the folders of a tier for the days that have enough of them, and tell whether there were any."""
-        kept, merged = dict(self.folders_by_day), []
-        for day, folders in self.folders_by_day.items():
+        """Merge the folders of a tier for the parts that have enough of them, and tell whether there were any."""
+        kept, merged = dict(self.folders_by_part), []
+        for part, folders in self.folders_by_part.items():
             in_tier = [folder for folder in folders if folder.startswith(f"data/{tier}-")]
             if len(in_tier) >= _FOLDERS_PER_TIER:
-                kept[day] = [folder for folder in folders if folder not in in_tier]
+                kept[part] = [folder for folder in folders if folder not in in_tier]
                 merged += in_tier
         if merged:
             self._commit(self._read([f"{self.folder}/{folder}" for folder in merged]), kept, {}, tier + 1)
         return bool(merged)
 
     def _commit(self, rows: DataFrame, kept: dict[str, list[str]], progress: dict[str, Any], tier: int = 0) -> None:
-        added = {day: [*kept.get(day, []), folder] for day, folder in self._write(rows, tier).items()}
-        schema = rows.schema.jsonValue()
-        self._journal.record({"schema": schema, "folders": kept | added, "progress": self.progress | progress})
+        added = {part: [*kept.get(part, []), folder] for part, folder in self._write(rows, tier).items()}
+        layout = {"schema": rows.schema.jsonValue(), "buckets": self._buckets}
+        self._journal.record(layout | {"folders": kept | added, "progress": self.progress | progress})
 
     def _write(self, rows: DataFrame, tier: int) -> dict[str, str]:
-        """Write the rows to a new folder, and tell where each day's are."""
+        """Write the rows to a new folder, and tell where each part's are."""
         name = f"data/{tier}-{uuid.uuid4().hex}"
         path = f"{self.folder}/{name}"
-        if self._day_column is None:
+        if self._day_column is None and self._buckets == 1:
             rows.write.parquet(path)
             return {NO_DAY: name}
-        # Rebalancing gives each day few files, and still splits a very large day over many tasks.
-        divided = rows.withColumn("_day", day_label(F.col(self._day_column))).hint("rebalance", "_day")
-        divided.write.partitionBy("_day").parquet(path)
-        days = [child for child in files.children(self._spark, path) if child.startswith("_day=")]
-        return {child.removeprefix("_day="): f"{name}/{child}" for child in days}
+        # Rebalancing gives each part few files, and still splits a very large part over many tasks.
+        rows.withColumn("_part", self.part()).hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
+        return {part: folder.removeprefix(f"{self.folder}/") for part, folder in self._part_folders(path).items()}
+
+    def _part_folders(self, path: str) -> dict[str, str]:
+        names = (name for name in files.children(self._spark, path) if name.startswith("_part="))
+        return {name.removeprefix("_part="): f"{path}/{name}" for name in names}
 
 
 @dataclass(frozen=True)

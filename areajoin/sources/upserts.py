@@ -1,41 +1,49 @@
-"""Stored tables with one row per key, into which batches are merged."""
+"""Stored tables into which batches are merged by key."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from areajoin.plans import settings
-from areajoin.sources import files
+from areajoin.plans.joins import measure, sized_join
+from areajoin.plans.lineage import materialize
 from areajoin.sources.snapshots import SnapshotTable
 
-# Batches wait beside a large table until they amount to this share of it.
-_MOST_WAITING = 0.25
-
 
 class KeyedTable:
-    """Inserts and updates rows by key, at a cost that follows the size of the batches and not that of the table.
+    """Inserts and updates rows by key. The stored files never hold a superseded row, at any size.
 
-    A small table is written anew with each batch. A large one has batches appended, and is written anew only once
-    they have grown to a fair share of it. Readers see one row per key either way.
+    A batch looks only at its own parts of the table and recomputes only its own keys. New rows are added beside
+    the stored ones, and a part is written anew only if one of its rows changes.
 
     Args:
-        combine: reduces rows to one per key. It must give the same result in any order and grouping.
+        combine: merges the rows of each key. It must give the same result in any order and grouping.
     """
 
-    def __init__(self, table: SnapshotTable, combine: Callable[[DataFrame], DataFrame]):
-        self._table, self._combine = table, combine
-
-    def upsert(self, rows: DataFrame, **progress: Any) -> None:
-        """Merge in the rows and note ``progress``, all at once or not at all."""
-        spark = rows.sparkSession
-        stored = sum(files.size(spark, path) for path in self._table.paths())
-        merged = self._table.progress.get("merged_bytes") or stored
-        if stored > settings.broadcast_bytes(spark) and stored - merged < merged * _MOST_WAITING:
-            self._table.append(rows, merged_bytes=merged, **progress)
-        else:
-            self._table.overwrite(self._combine(self._table.including(rows)), merged_bytes=None, **progress)
-
-    def read(self) -> DataFrame:
-        has_waiting_batches = self._table.progress.get("merged_bytes") is not None
-        return self._combine(self._table.read()) if has_waiting_batches else self._table.read()
+    def __init__(self, table: SnapshotTable, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
+        self._table, self._keys, self._combine = table, list(keys), combine
+
+    def upsert(self, rows: DataFrame, parts: Collection[str] | None = None, **progress: Any) -> None:
+        """Merge in the rows and note ``progress``, all at once or not at all.
+
+        ``parts`` are those in which the rows can meet stored ones. By default, they are the rows' own.
+        """
+        table = self._table
+        if not table.exists:
+            table.overwrite(self._combine(rows), **progress)
+            return
+        batch = measure(self._combine(rows), parts=F.collect_set(table.part()))
+        nearby = table.read(set(batch.stats.parts) if parts is None else parts)
+        before = materialize(sized_join(nearby, batch.rows.select(*self._keys).distinct(), self._keys, "left_semi"))
+        after = self._combine(before.unionByName(batch.rows))
+
+        row, sign = F.struct(*after.columns).alias("row"), F.col("sign")
+        both = after.select(row, F.lit(1).alias("sign")).union(before.select(row, F.lit(-1)))
+        changes = both.groupBy("row").agg(F.sum(sign).alias("sign")).where(sign != 0).select("row.*", sign)
+        changes = measure(changes, stale=F.collect_set(F.when(sign < 0, table.part())))
+        written, stale = changes.rows.where(sign > 0).select(row), set(changes.stats.stale)
+        if stale:
+            superseded = changes.rows.where(sign < 0).select(row)
+            written = written.union(sized_join(table.read(stale).select(row), superseded, ["row"], "left_anti"))
+        table.overwrite(written.select("row.*"), stale, **progress)

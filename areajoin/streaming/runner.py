@@ -1,7 +1,7 @@
 """Running a stream into a stored table, exactly once.
 
 Sightings can be days late and must still count, so no watermark could ever let Spark drop state. The state
-therefore lives in the output tables, where only the days that a batch touches are read. Each table notes the
+therefore lives in the output tables, where only the parts that a batch touches are read. Each table notes the
 last batch that it has taken in, which makes the replay of a batch after a stop harmless.
 """
 
@@ -34,10 +34,11 @@ class TableStream(ABC):
 
     input_table = "visitor_map"
     day_column: str | None = None
+    bucket_column: str | None = None
 
     def __init__(self, data: Dataset, folder: str):
         self.data, self.folder = data, folder.rstrip("/")
-        self.table = SnapshotTable(data.spark, f"{self.folder}/table", self.day_column)
+        self.table = SnapshotTable(data.spark, f"{self.folder}/table", self.day_column, self.bucket_column)
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -13,11 +13,14 @@ from areajoin.operators.containment import AreaIndex
 from areajoin.operators.groups import without_nulls
 from areajoin.operators.positions import in_degrees, with_position
 from areajoin.operators.sessions import merge_sessions
+from areajoin.plans.joins import measure, sized_join
 from areajoin.plans.lineage import materialize
-from areajoin.sources.snapshots import SnapshotTable, day_label, days_in
+from areajoin.sources.snapshots import SnapshotTable, day_and_bucket, day_label, labels_in
 from areajoin.sources.upserts import KeyedTable
 from areajoin.streaming.runner import TableStream, has_batch
 
+_PLATE_HOUR = ["plate_id", "hour_start"]
+
 
 def _usable(batch: DataFrame) -> DataFrame:
     """The device, time and position of the sightings that have all three."""
@@ -34,38 +37,47 @@ class LocatedSightings(TableStream):
 
 
 class HourlyFootfall(TableStream):
-    """Keeps the distinct sightings and devices per plate and hour, however late or often rows are sent."""
+    """Keeps the distinct sightings and devices per plate and hour, however late or often rows are sent.
+
+    The sightings seen so far are only ever added to. A batch counts again just the plates and hours that it touches.
+    """
 
-    day_column = "hour_start"
+    day_column = bucket_column = "hour_start"
 
     def __init__(self, data: Dataset, folder: str):
         super().__init__(data, folder)
-        self._seen = SnapshotTable(data.spark, f"{self.folder}/seen", "create_time")
+        self._seen = SnapshotTable(data.spark, f"{self.folder}/seen", self.day_column, self.bucket_column)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        located = self.data.with_plate(_usable(batch)).where(is_located())
+        located = located.withColumn("hour_start", hour_start(F.col("create_time"))).distinct()
+        new = measure(located, parts=F.collect_set(self._seen.part()))
         if not has_batch(self._seen, batch_id):
-            self._seen.append(self.data.with_plate(_usable(batch)).where(is_located()), batch=batch_id)
-        self.table.follow(self._seen, self._count, batch=batch_id)
+            self._seen.append(new.rows, batch=batch_id)
+        touched = new.rows.select(*_PLATE_HOUR).distinct()
+        seen = sized_join(self._seen.read(set(new.stats.parts)), touched, _PLATE_HOUR, "left_semi").distinct()
+        counts = F.count("*").alias("sightings"), F.count_distinct("user_mac").alias("devices")
+        hours = seen.groupBy(*_PLATE_HOUR).agg(*counts)
+        KeyedTable(self.table, _PLATE_HOUR, self._latest_counts).upsert(hours, batch=batch_id)
 
     @staticmethod
-    def _count(seen: DataFrame) -> DataFrame:
-        hours = seen.distinct().groupBy("plate_id", hour_start(F.col("create_time")).alias("hour_start"))
-        return hours.agg(F.count("*").alias("sightings"), F.count_distinct("user_mac").alias("devices"))
+    def _latest_counts(hours: DataFrame) -> DataFrame:
+        """Counts only grow."""
+        return hours.groupBy(*_PLATE_HOUR).agg(*(F.max(name).alias(name) for name in ("sightings", "devices")))
 
 
 class LastPositions(TableStream):
     """Keeps each device's latest position and plate, and its number of sightings."""
 
-    def __init__(self, data: Dataset, folder: str):
-        super().__init__(data, folder)
-        self._devices = KeyedTable(self.table, lambda rows: self._latest(rows, "plate_id"))
+    bucket_column = "user_mac"
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         sightings = _usable(batch).withColumnRenamed("create_time", "last_time").withColumn("sightings", F.lit(1))
-        self._devices.upsert(self.data.with_plate(self._latest(sightings)), batch=batch_id)
+        devices = KeyedTable(self.table, ["user_mac"], lambda rows: self._latest(rows, "plate_id"))
+        devices.upsert(self.data.with_plate(self._latest(sightings)), batch=batch_id)
 
     def read(self) -> DataFrame:
-        return in_degrees(self._devices.read(), "x", "y")
+        return in_degrees(self.table.read(), "x", "y")
 
     @staticmethod
     def _latest(rows: DataFrame, *carried: str) -> DataFrame:
@@ -77,7 +89,7 @@ class LastPositions(TableStream):
 class CycleVisits(TableStream):
     """Keeps each device's visits to consume cycles; half an hour without a sighting there ends a visit."""
 
-    day_column = "last_time"
+    day_column, bucket_column = "last_time", "user_mac"
     max_gap = timedelta(minutes=30)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -86,35 +98,36 @@ class CycleVisits(TableStream):
         moments = materialize(
             inside.selectExpr(*visitor, "create_time AS first_time", "create_time AS last_time", "1L AS sightings")
         )
-        days = self._days_to_revise(moments)
-        visits = merge_sessions(self.table.including(moments, days), visitor, self.max_gap)
-        self.table.overwrite(visits, days, batch=batch_id)
+        visits = KeyedTable(self.table, visitor, lambda spans: merge_sessions(spans, visitor, self.max_gap))
+        visits.upsert(moments, self._parts_in_reach(moments), batch=batch_id)
 
-    def _days_to_revise(self, moments: DataFrame) -> set[str]:
-        """The days within a gap of the new rows, and the later days that hold a long visit reaching back to those."""
+    def _parts_in_reach(self, moments: DataFrame) -> set[str]:
+        """The parts within a gap of the new rows, and later ones that hold a long visit reaching back to those."""
         time, gap = F.col("first_time"), F.lit(self.max_gap)
-        near = days_in(moments.select(F.explode(F.array(time - gap, time + gap)).alias("first_time")), time)
-        later = {day for day in self.table.folders_by_day.keys() - near if near and day > min(near)}
+        near = labels_in(moments, F.explode(F.array(self.table.part(time - gap), self.table.part(time + gap))))
+        earliest = {bucket: day for day, bucket in sorted(map(day_and_bucket, near), reverse=True)}
+        others = {part: day_and_bucket(part) for part in self.table.folders_by_part.keys() - near}
+        later = {part for part, (day, bucket) in others.items() if day > earliest.get(bucket, day)}
         if not later:
             return near
         period = day_label(time), day_label(F.col("last_time"))
-        reaches_back = F.exists(F.lit(sorted(near)), lambda day: day.between(*period))
-        return near | self.table.days_of(self.table.read(later).where(reaches_back))
+        days = F.lit(sorted({day for day, _ in map(day_and_bucket, near)}))
+        reaching_back = self.table.read(later).where(F.exists(days, lambda day: day.between(*period)))
+        return near | self.table.parts_of(reaching_back.where(period[0] != period[1]))
 
 
 class FenceAlerts(TableStream):
     """Keeps one alert per fence, device and day, with the earliest time that the device was seen inside."""
 
-    day_column = "alert_date"
+    day_column, bucket_column = "alert_date", "user_mac"
 
     @cached_property
     def _fences(self) -> AreaIndex:
         return fence_index(self.data.working_fences())
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        alert, earliest = ["fence_id", "user_mac", "alert_date", "case_id"], F.min("first_time").alias("first_time")
+        alert, earliest = ["fence_id", "user_mac", "alert_date"], F.min("first_time").alias("first_time")
         places = _usable(batch).groupBy("user_mac", F.col("create_time").cast("date").alias("alert_date"), "x", "y")
         hits = self._fences.matches(places.agg(F.min("create_time").alias("first_time")))
-        alerts = materialize(hits.groupBy(*alert).agg(earliest))
-        days = self.table.days_of(alerts)
-        self.table.overwrite(self.table.including(alerts, days).groupBy(*alert).agg(earliest), days, batch=batch_id)
+        alerts = KeyedTable(self.table, alert, lambda rows: rows.groupBy(*alert, "case_id").agg(earliest))
+        alerts.upsert(hits, batch=batch_id)

@@ -91,7 +91,23 @@ def test_a_very_late_row_revises_only_the_days_of_the_visits_that_it_reaches(run
     three_days = [sighting("a", 1, 1, at(minutes)) for minutes in range(600, 5001, 20)]
     found = run(CycleVisits, [[*three_days, sighting("a", 1, 1, at(20_000))], [sighting("a", 1, 1, at(570))]])
     assert sorted(found) == [("a", "Centre", at(570), at(5000), 222), ("a", "Centre", at(20_000), at(20_000), 1)]
-    assert CycleVisits(data, str(tmp_path / "state")).table.superseded_folders() == []
+    superseded = CycleVisits(data, str(tmp_path / "state")).table.superseded_folders()
+    assert len(superseded) == 1 and str(at(5000).date()) in superseded[0]
+
+
+@pytest.mark.parametrize("kind", [HourlyFootfall, LastPositions, CycleVisits, FenceAlerts])
+def test_one_late_row_leaves_the_other_buckets_of_its_day_untouched(data, tmp_path, kind):
+    job, inbox = kind(data, str(tmp_path / "state")), tmp_path / "inbox"
+
+    def deliver(name: str, rows: list[tuple]) -> set[str]:
+        write_table(inbox / f"{name}.parquet", "visitor_map", rows)
+        job.catch_up(str(inbox))
+        assert data.spark.read.parquet(*job.table.paths()).count() == 24
+        return set(job.table.paths())
+
+    before = deliver("day", [sighting(f"device {hour}", 1, 1, at(60 * hour + 30)) for hour in range(24)])
+    after = deliver("late", [sighting("device 5", 1, 1, at(60 * 5 + 10))])
+    assert len(before) == 3 and len(before & after) == 2
 
 
 def test_a_late_hit_corrects_an_alert_and_adds_none(run):
