@@ -18,7 +18,7 @@ from areajoin.operators.nearest import CircleLocator
 from areajoin.operators.positions import with_position
 from areajoin.plans.partitions import use_all_cores
 from areajoin.sources.schemas import EVOLVING_TABLES
-from areajoin.sources.tables import ParquetFolder, TableSource
+from areajoin.sources.tables import MixedSource, ParquetFolder, TableSource
 
 # What published tables hold for a row that lies in no plate, or has no consume cycle.
 NO_PLATE = 0
@@ -56,6 +56,13 @@ class Dataset:
             self._tables[name] = self.source.read(name, merge_schema=name in EVOLVING_TABLES)
         return self._tables[name]
 
+    def reading(self, source: TableSource, *tables: str) -> "Dataset":
+        """A view in which the named tables come from another source. It shares the plate index, if that is built."""
+        view = Dataset(self.spark, MixedSource(self.source, dict.fromkeys(tables, source)))
+        if "plate_index" in vars(self) and "plate_coordinates" not in tables:
+            view.plate_index = self.plate_index
+        return view
+
     @cached_property
     def plate_rings(self) -> DataFrame:
         return assemble_rings(self.table("plate_coordinates"), "plate_id")

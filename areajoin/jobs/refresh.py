@@ -22,7 +22,8 @@ class Refresh:
     """One refresh of all eight output tables.
 
     Args:
-        target: receives the located sightings, workplaces and consume cycle tables.
+        target: receives the located sightings and consume cycle tables, and the workplaces unless the session
+            names a relational database.
         store: holds the project table and the ledgers, which are updated.
         journal_folder: records the finished jobs. Give the same folder to resume, and a new one to start afresh.
     """
@@ -31,17 +32,17 @@ class Refresh:
         self._data, self._target, self._store, self._journal_folder = data, target, store, journal_folder
         self._jobs: dict[str, Callable[[], object]] = {
             "visitors": lambda: visitors.publish_visitor_plates(data, target),
-            "workplaces": lambda: devices.publish_workplaces(data, target),
+            "workplaces": lambda: devices.deliver_workplaces(data, target),
             "home_cycles": lambda: devices.publish_consume_cycle(data, target, "home"),
             "work_cycles": lambda: devices.publish_consume_cycle(data, target, "work"),
-            "projects": lambda: projects.update_projects_and_ledgers(data, store),
+            "projects": lambda: projects.update_stored_tables(data, store),
         }
 
     def run(self, stop_after: str | None = None) -> list[str]:
         """Check the inputs, run the jobs that have not finished yet, and tell which those were."""
         names = list(self._jobs)
         wanted = names[: names.index(stop_after) + 1] if stop_after else names
-        check_inputs(self._data.table, INPUTS)
+        check_inputs(self._input, INPUTS, unused=["update_date"])
         journal = Journal(self._data.spark, self._journal_folder)
         pending = [name for name in wanted if name not in journal.latest.get("finished", [])]
         for name in pending:
@@ -54,8 +55,10 @@ class Refresh:
         plate = F.nullif("plate_id", F.lit(NO_PLATE)).cast("string").alias("area")
         cycle = F.nullif("consume_cycle", F.lit(NO_CYCLE)).alias("area")
         published, updated = self._target.read, self._store.read
+        delivered = devices.workplace_store(self._data.spark, self._target).read
         areas = (
-            {name: published(name).select(plate) for name in (visitors.LOCATED_TABLE, devices.WORKPLACE_TABLE)}
+            {visitors.LOCATED_TABLE: published(visitors.LOCATED_TABLE).select(plate)}
+            | {devices.WORKPLACE_TABLE: delivered(devices.WORKPLACE_TABLE).select(plate)}
             | {name: published(name).select(cycle) for name in devices.CYCLE_TABLES.values()}
             | {name: updated(name).select(plate) for name in (projects.PROJECT_TABLE, *LEDGERS)}
         )
@@ -68,12 +71,20 @@ class Refresh:
         every_table = self._data.spark.range(1).select(F.explode(F.lit(list(areas))).alias("table_name"))
         return sum_per_key(["table_name"], counts, every_table)
 
+    def _input(self, table: str) -> DataFrame:
+        """The workplace job needs ``plates`` among the inputs, even if the store has its own."""
+        return (self._data if table == "plates" else projects.as_stored(self._data, self._store)).table(table)
+
 
 def refresh_all_outputs(spark: SparkSession, source: Source) -> DataFrame:
     """What each output table holds after a refresh in two sittings: the plate jobs first, then the rest."""
-    data, folder = Dataset(spark, source), new_folder(spark, "refresh")
-    store = SnapshotStore(spark, f"{folder}/tables", data.source)
-    refresh = Refresh(data, Warehouse.create(spark), store, f"{folder}/journal")
-    refresh.run(stop_after="workplaces")
-    refresh.run()
-    return refresh.summary()
+    folder, warehouse = new_folder(spark, "refresh"), Warehouse.create(spark)
+
+    def sitting() -> Refresh:
+        data = Dataset(spark, source)
+        return Refresh(data, warehouse, SnapshotStore(spark, f"{folder}/tables", data.source), f"{folder}/journal")
+
+    sitting().run(stop_after="workplaces")
+    resumed = sitting()
+    resumed.run()
+    return resumed.summary()

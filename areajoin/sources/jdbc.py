@@ -1,8 +1,8 @@
 """Tables of a relational database.
 
 Spark's JDBC writer commits task by task. A stop would leave half a table, and a task that is retried after
-its commit would leave its rows twice. So rows go to a holding table first, are counted there, and reach the
-real table in one transaction.
+its commit would leave its rows twice. So rows go to a holding table first, are counted there, and take effect in
+one step.
 """
 
 import uuid
@@ -13,16 +13,16 @@ from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from areajoin.plans.lineage import is_local, materialize
+from areajoin.plans.joins import measure
+from areajoin.plans.lineage import is_local
 
 # Every setting below this prefix is a JDBC option: url, user, password, and any that the connector knows.
 SETTINGS_PREFIX = "spark.areajoin.jdbc."
-IN_PROCESS_URL = "jdbc:derby:memory:areajoin;create=true"
 
 _DEFAULTS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 _LOAD_ATTEMPTS = 3
-# A table is read in parallel ranges of the first of these columns that it has.
-_RANGE_COLUMNS = ("id", "plate_id")
+# These databases commit each change of schema by itself, but can rename several tables in one statement.
+_MYSQL_URLS = ("jdbc:mysql:", "jdbc:mariadb:")
 
 
 @dataclass(frozen=True)
@@ -43,33 +43,52 @@ class JdbcDatabase:
 
     @classmethod
     def configured_or_in_process(cls, spark: SparkSession) -> Self:
-        """The configured database or, in a local session, one in memory that only this process can see."""
+        """The configured database or, in a local session, a new one in memory that only this process can see."""
         if database := cls.configured(spark):
             return database
         if not is_local(spark):
             raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls(spark, {"url": IN_PROCESS_URL})
+        return cls(spark, {"url": f"jdbc:derby:memory:areajoin_{uuid.uuid4().hex};create=true"})
+
+    def has(self, table: str) -> bool:
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)) as found:
+                return found.next()
 
     def read(self, table: str, *, merge_schema: bool = False) -> DataFrame:
-        """The table's rows. Spark fetches only the columns, and where it can the rows, that a job goes on to use."""
+        """The table's rows. Spark fetches only the columns, and where it can the rows, that a job goes on to use.
+
+        Connections share a table by ranges of its ``id``. Without one, they go by the last digit of its longitude,
+        which is even however many rows a device or an area has.
+        """
         whole = self._reader(table).load()
-        column = next((name for name in _RANGE_COLUMNS if name in whole.columns), None)
-        if column is None:
+        if "id" in whole.columns:
+            low, high = self._first_row(f"SELECT MIN({self._quoted('id')}), MAX({self._quoted('id')}) FROM {table}")
+            return self._reader(table).options(partitionColumn="id", lowerBound=low or 0, upperBound=high or 0).load()
+        texts = [name for name, data_type in whole.dtypes if name.endswith("longitude") and data_type == "string"]
+        if not texts:
             return whole
-        low, high = self._first_row(f"SELECT MIN({self._quoted(column)}), MAX({self._quoted(column)}) FROM {table}")
-        if low is None:
-            return whole
-        return self._reader(table).options(partitionColumn=column, lowerBound=low, upperBound=high).load()
+        options = _DEFAULTS | self.options
+        shares = _by_last_digit(self._quoted(texts[0]), int(options["numPartitions"]))
+        return self.spark.read.jdbc(options["url"], table, predicates=shares, properties=options)
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create the table if it is absent, replace its rows in one transaction, and return them.
+        """Load the rows once, in parallel, into a new table that then takes the place of the old one. Returns them.
 
-        An existing table keeps its column types, indexes and grants.
+        On MySQL, a table that keeps its columns also keeps their types and its indexes.
         """
-        self._write(rows.limit(0), table, "ignore")
-        columns = ", ".join(map(self._quoted, rows.columns))
-        with self._holding(rows) as holding:
-            self._execute(f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {holding}")
+        exists, is_mysql = self.has(table), self.options["url"].startswith(_MYSQL_URLS)
+        keeps_shape = exists and is_mysql and self._reader(table).load().columns == rows.columns
+        with self._holding(rows, like=table if keeps_shape else None) as holding:
+            # The two tables trade names, so it is the old rows that go with the holding table.
+            trade = [(table, f"{holding}_old"), (holding, table), (f"{holding}_old", holding)]
+            renames = trade if exists else [(holding, table)]
+            if is_mysql:
+                self._execute("RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in renames))
+            else:
+                self._execute(*(self._rename_statement(old, new) for old, new in renames))
         return self.read(table)
 
     def update(self, table: str, rows: DataFrame, key: str, columns: Sequence[str]) -> None:
@@ -82,11 +101,14 @@ class JdbcDatabase:
             self._execute(f"UPDATE {table} SET {assignments} WHERE EXISTS (SELECT 1 {source})")
 
     @contextmanager
-    def _holding(self, rows: DataFrame) -> Iterator[str]:
-        """A new table that holds each of the rows exactly once, and is dropped afterwards."""
-        rows, name = materialize(rows), f"areajoin_{uuid.uuid4().hex[:16]}"
-        expected = rows.count()
-        self._write(rows.limit(0), name, "error")
+    def _holding(self, rows: DataFrame, like: str | None = None) -> Iterator[str]:
+        """A new table that holds each of the rows exactly once. What has its name afterwards is dropped."""
+        measured, name = measure(rows), f"areajoin_{uuid.uuid4().hex[:16]}"
+        rows, expected = measured.rows, measured.count
+        if like:
+            self._execute(f"CREATE TABLE {name} LIKE {like}")
+        else:
+            self._write(rows.limit(0), name, "error")
         try:
             for _ in range(_LOAD_ATTEMPTS):
                 self._write(rows, name, "append")
@@ -96,7 +118,8 @@ class JdbcDatabase:
                 self._execute(f"DELETE FROM {name}")
             raise RuntimeError(f"The database did not hold exactly {expected} rows after {_LOAD_ATTEMPTS} loads")
         finally:
-            self._execute(f"DROP TABLE {name}")
+            if self.has(name):
+                self._execute(f"DROP TABLE {name}")
 
     def _reader(self, table: str) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**_DEFAULTS | self.options, dbtable=table)
@@ -107,6 +130,10 @@ class JdbcDatabase:
     def _quoted(self, column: str) -> str:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"]).quoteIdentifier(column)
 
+    def _rename_statement(self, old: str, new: str) -> str:
+        is_derby = self.options["url"].startswith("jdbc:derby:")
+        return f"RENAME TABLE {old} TO {new}" if is_derby else f"ALTER TABLE {old} RENAME TO {new}"
+
     def _connect(self) -> closing:
         properties = self.spark._jvm.java.util.Properties()
         for name in self.options.keys() - {"url"}:
@@ -129,3 +156,10 @@ class JdbcDatabase:
             except BaseException:
                 connection.rollback()
                 raise
+
+
+def _by_last_digit(text: str, count: int) -> list[str]:
+    """At most ``count`` conditions of which every row meets one. The last takes texts that end in no digit too."""
+    count = min(count, 10)
+    shares = [" OR ".join(f"{text} LIKE '%{digit}'" for digit in range(first, 10, count)) for first in range(count - 1)]
+    return [*shares, f"{text} IS NULL OR NOT ({' OR '.join(shares) or '1 = 0'})"]

@@ -1,6 +1,6 @@
 """The input tables and their columns."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -66,8 +66,8 @@ def declared_schema(table: str, without: Iterable[str] = ()) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in COLUMNS[table].items() if name not in without)
 
 
-def check_inputs(read: Callable[[str], DataFrame], tables: Iterable[str]) -> None:
-    """Raise one ``ValueError`` that lists every missing table and column."""
+def check_inputs(read: Callable[[str], DataFrame], tables: Iterable[str], unused: Collection[str] = ()) -> None:
+    """Raise one ``ValueError`` that lists every missing table and column, but for the ``unused`` columns."""
     problems = []
     for table in tables:
         try:
@@ -75,7 +75,7 @@ def check_inputs(read: Callable[[str], DataFrame], tables: Iterable[str]) -> Non
         except AnalysisException as error:
             problems.append(f"{table} cannot be read ({error.getCondition()})")
             continue
-        if missing := [name for name in COLUMNS[table] if name not in present]:
+        if missing := [name for name in COLUMNS[table] if name not in present and name not in unused]:
             problems.append(f"{table} lacks {', '.join(missing)}")
     if problems:
         raise ValueError("; ".join(problems))

@@ -1,22 +1,21 @@
 """Managed tables in a database of the session catalog."""
 
+import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from areajoin.plans.expressions import quoted
 from areajoin.plans.lineage import new_folder
 from areajoin.sources.files import absolute
 from areajoin.sources.schemas import EVOLVING_TABLES
 from areajoin.sources.tables import ParquetFolder
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """A named database. Tables are always qualified, so the session's current database is left alone."""
@@ -38,26 +37,49 @@ class Warehouse:
         """Register Parquet files as an external table, with any ``name=value`` folders as its partitions."""
         name, merge = self.qualified(table), str(table in EVOLVING_TABLES)
         self.spark.catalog.createTable(name, absolute(self.spark, path), "parquet", mergeSchema=merge)
-        if any(line.col_name == "# Partition Information" for line in self.spark.sql(f"DESCRIBE {name}").collect()):
+        if self._describe(table).get("partition_columns"):
             self.spark.catalog.recoverPartitions(name)
 
     def qualified(self, table: str) -> str:
-        return f"{_quoted(self.database)}.{_quoted(table)}"
+        return f"{quoted(self.database)}.{quoted(table)}"
 
     def read(self, table: str, *, merge_schema: bool = False) -> DataFrame:
-        """The table's rows. The catalog holds the merged schema already; a column that a file lacks is null."""
-        return self.spark.table(self.qualified(table))
+        """The table's rows. With ``merge_schema``, columns that only its Parquet files know of are added."""
+        rows = self.spark.table(self.qualified(table))
+        details = self._describe(table) if merge_schema else {}
+        if details.get("provider", "").lower() != "parquet" or not rows.inputFiles():
+            return rows
+        in_files = self.spark.read.option("mergeSchema", True).parquet(details["location"]).schema
+        known = {name.lower() for name in rows.columns}
+        if added := [field for field in in_files if field.name.lower() not in known]:
+            return self.spark.read.schema(StructType([*rows.schema, *added])).parquet(details["location"])
+        return rows
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a managed table and return its rows.
 
-        The table is registered before any file is written. A job that dies inside ``saveAsTable`` leaves a
-        folder that the catalog does not know, and Spark refuses to create the table over it ever after.
+        The rows are written to a table beside it, which then takes its name. The old rows stay readable
+        throughout the write, and remain if it fails.
         """
-        name, schema = self.qualified(table), rows.schema.toNullable()
-        if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, source="parquet", schema=schema)
-        elif self.spark.table(name).dtypes != rows.dtypes:
-            rows.limit(0).write.saveAsTable(name, format="parquet", mode="overwrite")
-        rows.write.insertInto(name, overwrite=True)
+        name, run = self.qualified(table), uuid.uuid4().hex[:12]
+        fresh, replaced = (self.qualified(f"{table}_{role}_{run}") for role in ("new", "old"))
+        # Registered first, so that a failed write leaves no folder that the catalog does not know of.
+        self.spark.catalog.createTable(fresh, source="parquet", schema=rows.schema.toNullable())
+        try:
+            rows.write.insertInto(fresh)
+            if self.spark.catalog.tableExists(name):
+                self._rename(name, replaced)
+            self._rename(fresh, name)
+        except BaseException:
+            if self.spark.catalog.tableExists(replaced):
+                self._rename(replaced, name)
+            self.spark.sql(f"DROP TABLE {fresh}")
+            raise
+        self.spark.sql(f"DROP TABLE IF EXISTS {replaced}")
         return self.read(table)
+
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+
+    def _describe(self, table: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").first()[0])

@@ -1,5 +1,6 @@
 """What jobs leave in their tables, also when they are stopped, repeated or fed in batches."""
 
+import os
 from datetime import date
 
 import pytest
@@ -117,8 +118,33 @@ def test_deliveries_are_located_or_quarantined_once(spark, data, tmp_path):
     [broken] = SnapshotTable(spark, str(tmp_path / "broken")).read().collect()
     assert broken.line == line[:-1] and broken.file.endswith("part.json")
 
-    (delivery / "part.json").write_text(line)
-    assert rows_of(load_deliveries(data, str(tmp_path / "inbox"), str(tmp_path))) == [(APRIL, "loaded", 10, 1, 1)]
+    for text, outcome in ((line, ("loaded", 10, 1, 1)), (line + line, ("broken", 0, 1, 0))):
+        (delivery / "part.json").write_text(text)
+        assert rows_of(load_deliveries(data, str(tmp_path / "inbox"), str(tmp_path))) == [(APRIL, *outcome)]
+    assert SnapshotTable(spark, str(tmp_path / "located")).read().isEmpty()
+
+
+def test_unchanged_deliveries_are_not_read_again(data, tmp_path):
+    def deliver(day: date, text: str) -> None:
+        file = tmp_path / "inbox" / f"load_date={day}" / "part.json"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
+        os.utime(file, (1, 1))
+
+    deliver(APRIL, "{}")
+    load_deliveries(data, str(tmp_path / "inbox"), str(tmp_path))
+    # The same name, size and time: only opening the file would show that its line is now broken.
+    deliver(APRIL, "{{")
+    deliver(date(2024, 4, 2), "{}")
+    counts = rows_of(load_deliveries(data, str(tmp_path / "inbox"), str(tmp_path)))
+    assert sorted(counts) == [(APRIL, "loaded", 0, 1, 0), (date(2024, 4, 2), "loaded", 0, 1, 0)]
+
+
+def test_the_workplace_job_needs_only_its_four_columns(spark, town, data, tmp_path):
+    narrow = ParquetFolder(spark, str(tmp_path))
+    data.table("device_work").drop("update_date").write.parquet(narrow.path("device_work"))
+    published = devices.publish_workplaces(data.reading(narrow, "device_work"), Warehouse.create(spark))
+    town.check("device_plate_district", published)
 
 
 def test_footfall_follows_late_loads_through_stops_and_repeats(town, data, tmp_path, monkeypatch):
@@ -128,7 +154,7 @@ def test_footfall_follows_late_loads_through_stops_and_repeats(town, data, tmp_p
         return tables
 
     first = run(APRIL)
-    assert run(APRIL).located.folders_by_day == first.located.folders_by_day
+    assert run(APRIL).located.folders_by_part == first.located.folders_by_part
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_writing(patch, "daily")
         run(date.max)
@@ -140,8 +166,8 @@ def test_footfall_follows_late_loads_through_stops_and_repeats(town, data, tmp_p
     """
     assert_same_rows(rows_of(last.daily.read()), town.rows(whole, "sightings"))
     assert last.located.read().count() == data.table("visitor_map").count()
-    assert last.daily.folders_by_day["2024-03-10"] == first.daily.folders_by_day["2024-03-10"]
-    assert last.daily.folders_by_day["2024-03-31"] != first.daily.folders_by_day["2024-03-31"]
+    assert last.daily.folders_by_part["2024-03-10"] == first.daily.folders_by_part["2024-03-10"]
+    assert last.daily.folders_by_part["2024-03-31"] != first.daily.folders_by_part["2024-03-31"]
 
 
 def test_profiles_do_not_depend_on_the_order_or_repetition_of_batches(town, data, tmp_path):

@@ -5,6 +5,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from areajoin.plans import settings
 from areajoin.plans.lineage import CHECKPOINT_DIR, new_folder
 from areajoin.sources.jdbc import SETTINGS_PREFIX, JdbcDatabase
 from areajoin.sources.journal import Journal
@@ -58,10 +59,10 @@ def test_earlier_states_stay_readable_and_are_listed_as_superseded(spark, tmp_pa
 def test_replacing_some_days_leaves_the_files_of_the_others(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "day")
     table.append(spark.createDataFrame([(1, MONDAY), (2, TUESDAY), (3, None)], "id int, day date"))
-    before = table.folders_by_day
+    before = table.folders_by_part
     table.overwrite(table.read({str(TUESDAY)}).withColumn("id", F.lit(20)), {str(TUESDAY)})
     assert_same_rows(rows_of(table.read()), [(1, MONDAY), (20, TUESDAY), (3, None)])
-    assert [day for day in before if before[day] != table.folders_by_day[day]] == [str(TUESDAY)]
+    assert [day for day in before if before[day] != table.folders_by_part[day]] == [str(TUESDAY)]
 
 
 def test_many_small_appends_do_not_pile_up_folders(spark, tmp_path):
@@ -69,18 +70,48 @@ def test_many_small_appends_do_not_pile_up_folders(spark, tmp_path):
     for number in range(20):
         table.append(spark.range(number, number + 1, numPartitions=1))
     assert sorted(rows_of(table.read())) == [(number,) for number in range(20)]
-    assert sum(map(len, table.folders_by_day.values())) < 8
+    assert sum(map(len, table.folders_by_part.values())) < 8
 
 
-def test_small_batches_do_not_rewrite_a_large_keyed_table(cramped, tmp_path):
-    stored = SnapshotTable(cramped, str(tmp_path))
-    table = KeyedTable(stored, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
-    folders = []
-    for size in (20_000, 2, 1, 20_000, 1):
-        table.upsert(cramped.range(size).selectExpr("id", "1L AS n"))
-        assert rows_of(table.read().selectExpr("count(*)", "max(n)")) == [(20_000, len(folders) + 1)]
-        folders.append(len(stored.paths()))
-    assert folders == [1, 2, 3, 4, 1]
+def test_the_stored_files_hold_one_row_per_key_and_a_batch_rewrites_only_its_buckets(any_session, tmp_path):
+    stored = SnapshotTable(any_session, str(tmp_path), bucket_column="id")
+    table = KeyedTable(stored, ["id"], lambda rows: rows.groupBy("id").agg(F.max("n").alias("n")))
+
+    def upsert(ids: range, n: int) -> set[str]:
+        table.upsert(any_session.range(ids.start, ids.stop).withColumn("n", F.lit(n)))
+        return set(stored.paths())
+
+    first, updated, repeated = upsert(range(200), 1), upsert(range(1), 2), upsert(range(1), 2)
+    assert len(first) == 3 and len(first - updated) == 1 and repeated == updated
+    assert upsert(range(200, 201), 3) > updated
+    files = any_session.read.parquet(*stored.paths())
+    assert sorted(rows_of(files)) == [(0, 2), *((key, 1) for key in range(1, 200)), (200, 3)]
+    assert first - updated <= set(stored.superseded_folders())
+
+
+def test_a_table_keeps_the_buckets_that_it_was_created_with(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path), bucket_column="id").overwrite(spark.range(50))
+    larger = spark.newSession()
+    larger.conf.set(settings.BUCKETS, 40)
+    reopened = SnapshotTable(larger, str(tmp_path), bucket_column="id")
+    assert reopened.parts_of(larger.range(50)) == reopened.folders_by_part.keys()
+
+
+def test_a_failed_overwrite_leaves_the_old_rows_of_a_managed_table(spark):
+    warehouse = Warehouse.create(spark)
+    warehouse.overwrite("numbers", spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.overwrite("numbers", failing(spark.range(9)))
+    assert sorted(rows_of(warehouse.read("numbers"))) == [(0,), (1,)]
+    assert rows_of(warehouse.overwrite("numbers", warehouse.read("numbers").where("id > 0"))) == [(1,)]
+    assert [table.name for table in spark.catalog.listTables(warehouse.database)] == ["numbers"]
+
+
+def test_a_column_that_arrives_after_attaching_is_read_on_request(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "numbers.parquet"))
+    warehouse = Warehouse.create(spark, str(tmp_path), ["numbers"])
+    spark.sql("SELECT 1L AS id, 'late' AS note").write.parquet(str(tmp_path / "numbers.parquet"), mode="append")
+    assert sorted(rows_of(warehouse.read("numbers", merge_schema=True))) == [(0, None), (1, "late")]
 
 
 def test_a_managed_table_can_be_written_again_after_a_stop(spark):
@@ -111,10 +142,25 @@ def test_text_survives_a_database_exactly(spark, database):
 def test_a_refused_delivery_leaves_a_database_table_as_it_was(spark, database):
     database.overwrite("numbers", spark.range(2))
     with pytest.raises(Py4JJavaError):
-        database.overwrite("numbers", spark.range(5).withColumn("unknown", F.lit(1)))
+        database.overwrite("numbers", spark.range(5).selectExpr("id", "IF(id = 4, double('NaN'), 0) AS unstorable"))
     assert sorted(rows_of(database.read("numbers"))) == [(0,), (1,)]
 
 
+def test_a_database_table_is_replaced_by_renaming_and_not_by_copying(spark, database, monkeypatch):
+    database.overwrite("numbers", spark.range(2))
+    statements, execute = [], JdbcDatabase._execute
+    monkeypatch.setattr(JdbcDatabase, "_execute", lambda self, *sql: (statements.extend(sql), execute(self, *sql)))
+    assert rows_of(database.overwrite("numbers", spark.range(7, 8))) == [(7,)]
+    assert {statement.split()[0] for statement in statements} == {"RENAME", "DROP"}
+
+
+def test_a_database_table_with_all_rows_in_one_plate_is_read_by_all_connections(spark, database):
+    rows = spark.range(300).selectExpr("CASE WHEN id > 1 THEN '113.' || id WHEN id = 1 THEN 'N/A' END AS longitude")
+    stored = database.overwrite("places", rows.withColumn("plate_id", F.lit(0)))
+    shares = [count for _, count in rows_of(stored.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 300 and max(shares) <= 120
+
+
 def test_a_database_update_touches_only_the_given_rows_and_columns(spark, database):
     schema = "id bigint, name string, note string"
     database.overwrite("things", spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", "z")], schema))
@@ -137,6 +183,7 @@ def test_database_settings_come_from_the_session_and_are_not_shown(spark):
 
 def test_broken_json_lines_yield_no_values(spark, tmp_path):
     broken = ['{"name": "cut", "id": 2', '{"name": "wrong type", "id": "x"}', "", "null", '[{"id": 3}]']
+    broken += ['{"id": 4}{"id": 5}', '{"id": 4},{"id": 5}', '{"id": 6} garbage', '{"id": 7}] x', '{"id": 8},0]']
     (tmp_path / "day=2024-03-04").mkdir()
     (tmp_path / "day=2024-03-04" / "lines.json").write_text("\n".join(['{"name": " a\\n", "id": 1}', *broken]))
     lines = read_json_lines(spark, str(tmp_path), "name string, id bigint", "day date")
