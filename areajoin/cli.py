@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areajoin import models, reports
 from areajoin.dataset import Dataset, Source
-from areajoin.jobs import catalogs, devices, profiles, projects, reach, visitors
+from areajoin.jobs import catalogs, deals, demand, devices, geojson, profiles, projects, reach, visitors
 from areajoin.jobs.incremental import FootfallTables
 from areajoin.jobs.intake import load_deliveries
 from areajoin.jobs.redraw import relocate
 from areajoin.jobs.refresh import Refresh
+from areajoin.jobs.tagging import Tagging
 from areajoin.operators.catalog import assemble_rings
 from areajoin.session import session_builder
+from areajoin.sources import files
 from areajoin.sources.jdbc import JdbcDatabase
-from areajoin.sources.schemas import LEDGERS
 from areajoin.sources.snapshots import SnapshotStore
-from areajoin.sources.tables import MixedSource
 from areajoin.sources.warehouse import Warehouse
 from areajoin.streaming.deals import BackfilledDeals
 from areajoin.streaming.runner import read_arrivals
@@ -71,15 +71,18 @@ class Commands:
 
     def projects(self, state: str | None = None) -> None:
         """Backfill the projects and ledgers, in the relational database or else as copies in the state folder."""
-        projects.update_projects_and_ledgers(*self._project_tables(state))
+        projects.update_stored_tables(self._data, self._project_store(state))
 
     def refresh(self, state: str, run: str) -> DataFrame:
         """Run the four jobs above in order, skipping those that the named run has finished already."""
-        data, store = self._project_tables(state)
-        refresh = Refresh(data, self._warehouse, store, f"{state}/runs/{run}")
+        refresh = Refresh(self._data, self._warehouse, self._project_store(state), f"{state}/runs/{run}")
         refresh.run()
         return refresh.summary()
 
+    def tag(self, settings: str) -> None:
+        """Tag any table of positions with areas from any vertex tables, as a JSON file of settings says."""
+        Tagging.from_json(files.read_text(self._spark, settings)).run(self._data.source, self._warehouse)
+
     def catalogs(self) -> None:
         """Publish the plate, cycle and fence outlines, with their defects and the rows that were set aside."""
         catalogs.publish_plate_catalog(self._data, self._warehouse)
@@ -87,6 +90,22 @@ class Commands:
         self._warehouse.overwrite("catalog_defects", catalogs.validate_vertices(self._data, self._warehouse))
         self._warehouse.overwrite("fence_catalog", catalogs.validate_fences(self._data, self._warehouse))
 
+    def export_outlines(self, output: str) -> None:
+        """Write the plate, cycle and fence outlines to a new folder as GeoJSON, and list those set aside."""
+        geojson.export_outlines(geojson.all_outlines(self._data), output, self._warehouse)
+
+    def load_outlines(self, inbox: str) -> None:
+        """Load GeoJSON outlines as a table of vertices, setting aside lines that are no outline."""
+        geojson.load_outlines(self._spark, inbox, self._warehouse)
+
+    def clean_deals(self) -> None:
+        """Split the deals into a clean table and one of double entries, cancellations and implausible prices."""
+        deals.clean_deals(self._data, self._warehouse)
+
+    def demand(self) -> None:
+        """Publish each plate's weekly visitors to sales sites against its sales."""
+        demand.publish_weekly_demand(self._data, self._warehouse)
+
     def screen(self) -> None:
         """Split the sightings into a clean, located table and a quarantine table."""
         visitors.screen_sightings(self._data, self._warehouse)
@@ -131,14 +150,12 @@ class Commands:
         result = find_reports()[report](self._spark, self._data.source)
         return self._warehouse.overwrite(table, result) if table else result
 
-    def _project_tables(self, state: str | None) -> tuple[Dataset, SnapshotStore | JdbcDatabase]:
-        store = JdbcDatabase.configured(self._spark)
-        if store is None:
-            if state is None:
-                raise ValueError("Give --state, or configure the database that holds the projects")
-            store = SnapshotStore(self._spark, f"{state}/tables", self._data.source)
-        updated = dict.fromkeys((projects.PROJECT_TABLE, *LEDGERS), store)
-        return Dataset(self._spark, MixedSource(self._data.source, updated)), store
+    def _project_store(self, state: str | None) -> SnapshotStore | JdbcDatabase:
+        if database := JdbcDatabase.configured(self._spark):
+            return database
+        if state is None:
+            raise ValueError("Give --state, or configure the database that holds the projects")
+        return SnapshotStore(self._spark, f"{state}/tables", self._data.source)
 
 
 _OPTION_HELP = {
@@ -148,6 +165,7 @@ _OPTION_HELP = {
     "output": "folder to write to",
     "old_vertices": "input table with the plate vertices from before the redraw",
     "every": "interval such as '1 minute'; without it, the stream stops once it has caught up",
+    "settings": "JSON file that names the input, the output and the tags",
     "table": "managed table to replace with the result",
 }
 
@@ -161,7 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, method in vars(Commands).items():
         if name.startswith("_"):
             continue
-        subcommand = subcommands.add_parser(name, help=method.__doc__, description=method.__doc__)
+        subcommand = subcommands.add_parser(name.replace("_", "-"), help=method.__doc__, description=method.__doc__)
         subcommand.set_defaults(command=method)
         for option in list(inspect.signature(method).parameters.values())[1:]:
             if option.name in choices:

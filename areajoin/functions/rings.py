@@ -51,6 +51,20 @@ def drawn_edges(ring: Column) -> Column:
     return F.filter(ring_edges(ring), lambda edge, place: (place == 0) | ~Point.equals(*Segment.of(edge)))
 
 
+def without_repeats(ring: Column) -> Column:
+    """The ring without vertices that equal the one before, and without a last one that equals the first."""
+    thinned = F.filter(ring, lambda vertex, place: ~vertex.eqNullSafe(F.get(ring, place - 1)))
+    is_closed = F.element_at(ring, -1) == F.element_at(ring, 1)
+    return F.slice(thinned, 1, F.greatest(F.size(thinned) - is_closed.cast("int"), F.lit(1)))
+
+
+def counter_clockwise(ring: Column) -> Column:
+    """The ring, reversed from its first vertex on if its exact signed area is negative."""
+    origin, nothing = Point.of(ring[0]), F.lit(0).cast("decimal(38,0)")
+    area = F.aggregate(ring_edges(ring), nothing, lambda total, edge: total + cross_product(origin, *Segment.of(edge)))
+    return F.when(area < 0, F.reverse(rotate(ring))).otherwise(ring)
+
+
 def upward(edge: Column) -> Column:
     """The edge with its lower end first."""
     start, end = Segment.of(edge)

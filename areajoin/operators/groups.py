@@ -58,24 +58,32 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``count`` and exact ``median`` of a double column per key. Keys and values must not be null.
+    """The ``count`` and exact ``median`` of a double column per key. Keys and values must not be null."""
+    middle = middle_values(rows, keys, F.col(value), F.col(value))
+    return middle.select(*keys, "count", ((F.col("lower") + F.col("upper")) / 2).alias("median"))
 
-    A first pass brackets the median with a sketch. The second keeps single values only inside the bracket
-    and folds everything below and above it into one row each, so only a sliver of a group is ever sorted.
+
+def middle_values(rows: DataFrame, keys: Sequence[str], value: Column, estimate: Column) -> DataFrame:
+    """Per key, the ``count`` and the ``lower`` and ``upper`` middle of values of any type that can be ordered.
+
+    ``estimate`` is a double that never falls as the value rises. A first pass brackets its median with a sketch. The
+    second keeps single values only inside the bracket and folds everything below and above it into one row each, so
+    only a sliver of a group is ever sorted.
     """
-    rows = materialize(rows.select(*keys, F.col(value).alias("_value")))
+    rows = materialize(rows.select(*keys, value.alias("_value"), estimate.alias("_estimate")))
+    value, estimate, bracket, side = map(F.col, ("_value", "_estimate", "_bracket", "_side"))
     quantiles = [0.5 - 2 * _RANK_ERROR, 0.5 + 2 * _RANK_ERROR]
-    brackets = rows.groupBy(*keys).agg(F.percentile_approx("_value", quantiles, int(1 / _RANK_ERROR)).alias("_bracket"))
+    brackets = rows.groupBy(*keys).agg(F.percentile_approx(estimate, quantiles, int(1 / _RANK_ERROR)).alias("_bracket"))
 
-    number, bracket = F.col("_value"), F.col("_bracket")
-    bucket = F.when(number < bracket[0], float("-inf")).when(number > bracket[1], float("inf")).otherwise(number)
+    sided = sized_join(rows, brackets, keys)
+    sided = sided.withColumn("_side", F.when(estimate < bracket[0], -1).when(estimate > bracket[1], 1).otherwise(0))
     # A middle rank can miss the bracket by one place at most, and is then the value next to it.
-    inner_end = F.when(F.col("_bucket") == float("-inf"), F.max(number)).otherwise(F.min(number))
-    buckets = sized_join(rows, brackets, keys).withColumn("_bucket", bucket).groupBy(*keys, "_bucket")
+    inner_end = F.when(side < 0, F.max(value)).otherwise(F.min(value))
+    buckets = sided.groupBy(*keys, side, F.when(side == 0, value).alias("_single"))
     buckets = buckets.agg(F.count("*").alias("_rows"), inner_end.alias("_value"))
 
     group = Window.partitionBy(*keys)
-    through, total = F.sum("_rows").over(group.orderBy("_bucket")), F.sum("_rows").over(group)
+    through, total = F.sum("_rows").over(group.orderBy(value)), F.sum("_rows").over(group)
     in_middle = (through * 2 >= total) & ((through - F.col("_rows")) * 2 <= total)
-    middle = buckets.select(*keys, "_value", total.alias("count"), in_middle.alias("_middle")).where("_middle")
-    return middle.groupBy(*keys, "count").agg(((F.min(number) + F.max(number)) / 2).alias("median"))
+    middle = buckets.select(*keys, value, total.alias("count"), in_middle.alias("_middle")).where("_middle")
+    return middle.groupBy(*keys, "count").agg(F.min(value).alias("lower"), F.max(value).alias("upper"))

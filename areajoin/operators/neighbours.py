@@ -7,7 +7,7 @@ convex, so what holds at the corners holds for every position between them. A ce
 descending as soon as it has few sites left: dense centres go deep, and remote positions stay cheap.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,7 @@ class NeighbourSearch:
         positions: distinct, non-null ``x`` and ``y``.
         sites: one row per site, with a box (``min_x`` to ``max_y``) that it lies in, and a point of it
             (``site_x``, ``site_y``). A site can be any shape. Other columns come along.
+        scope: non-null columns of the positions that a site must equal, in its own columns ``site_<name>``.
         slack: sites up to this many units farther than the nearest count as tied with them.
         error: relative error of the distances that the caller will compare.
         few: how many candidates per position are cheaper for the caller to compare than a further descent.
@@ -42,11 +43,13 @@ class NeighbourSearch:
         sites: DataFrame,
         count: int = 1,
         *,
+        scope: Sequence[str] = (),
         slack: float = 0,
         error: float = DOUBLE_ERROR,
         few: int = 400,
     ):
         self._count, self._slack, self._error, self._few = count, slack, error, few
+        self._scope = list(scope)
         measured = [_measure_with_bounds(positions, ""), _measure_with_bounds(sites, "site_")]
         self._positions, self._sites = (side.rows for side in measured)
         self._position_count = measured[0].count
@@ -65,11 +68,12 @@ class NeighbourSearch:
         if positions is None:
             positions = spread(self._positions, "x", "y", count=self._position_count)
         paired = sized_join(positions.withColumn("_cell", self._cells("")), self._pairs, ["_cell"])
-        return sized_join(paired, self._sites_by_cell, ["_site_cell"]).drop("_cell", "_site_cell")
+        found = sized_join(paired, self._sites_by_cell, ["_site_cell"]).drop("_cell", "_site_cell")
+        return reduce(DataFrame.where, (F.col(name) == F.col(f"site_{name}") for name in self._scope), found)
 
     def closest(self, site_distance: Column) -> DataFrame:
         """Each position with the sites tied for the least ``site_distance``, which is added as ``distance``."""
-        least = self.candidates().groupBy("x", "y").agg(F.min(site_distance).alias("_least"))
+        least = self.candidates().groupBy("x", "y", *self._scope).agg(F.min(site_distance).alias("_least"))
         tied = F.col("distance") <= F.col("_least") * (1 + self._error) + self._slack
         return self.candidates(least).withColumn("distance", site_distance).where(tied).drop("_least")
 
@@ -77,8 +81,9 @@ class NeighbourSearch:
         """Yield each grid's shift with the pairs of cells that are settled on it."""
         spark = self._positions.sparkSession
         budget = 4 * settings.rows_per_task(spark)
-        root = F.xxhash64(F.lit(shift), *[F.lit(0).cast("bigint")] * 2)
-        open_pairs = spark.range(1).select(root.alias("_parent"), root.alias("_site_parent"))
+        root = F.xxhash64(F.lit(shift), *[F.lit(0).cast("bigint")] * 2, *self._scope)
+        scopes = self._positions.select(*self._scope).distinct() if self._scope else spark.range(1)
+        open_pairs = scopes.select(root.alias("_parent"), root.alias("_site_parent"))
         while True:
             step = max((step for step, pairs in zip(_STEPS, work) if pairs <= budget), default=_STEPS[0])
             parent_shift, shift = shift, max(shift - step, 0)
@@ -121,7 +126,8 @@ class NeighbourSearch:
 
     def _cell(self, prefix: str, shift: int) -> Column:
         """A hash of the cell. Two cells with one hash would merely share their candidates."""
-        return F.xxhash64(F.lit(shift), *(grid.cell_of(axis - self._origin, shift) for axis in Point.named(prefix)))
+        lines = (grid.cell_of(axis - self._origin, shift) for axis in Point.named(prefix))
+        return F.xxhash64(F.lit(shift), *lines, *(prefix + name for name in self._scope))
 
     def _cells(self, prefix: str) -> Column:
         return F.explode(F.array(*(self._cell(prefix, shift) for shift in self._shifts)))

@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areajoin.dataset import Dataset, Source, is_located, source_projects
+from areajoin.functions.coordinates import to_double
+from areajoin.functions.geometry import Box, Point, distance, squared_distance
 from areajoin.jobs.projects import backfilled_projects, is_incomplete, ledger_areas
-from areajoin.operators.groups import exact_median, sum_per_key, without_nulls
+from areajoin.operators.groups import exact_median, sum_per_key, top_per_key, without_nulls
+from areajoin.operators.neighbours import NeighbourSearch
 from areajoin.plans.joins import sized_join
+from areajoin.plans.lineage import materialize
 
 
 def sales(data: Dataset) -> DataFrame:
@@ -57,3 +61,37 @@ def cycle_deal_prices(spark: SparkSession, source: Source) -> DataFrame:
         F.col("median").alias("median_price"),
         F.when(follows_directly, F.col("median") / F.lag("median").over(by_quarter)).alias("price_ratio"),
     )
+
+
+def project_comparables(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
+    """Each project's price in a quarter, beside those of the five nearest other projects that sold in it."""
+    sellers = materialize(_quarterly_prices(Dataset(spark, source)))
+    spot, here, there = ["quarter_start", "x", "y"], Point.named(), Point.named("site_")
+    # Projects on one spot share a list, with one place to spare for the project itself.
+    length = count + 1
+    sites = top_per_key(sellers, spot, ["id"], length, "place").drop("place")
+    sites = sites.toDF(*(f"site_{name}" for name in sites.columns)).select("*", *Box.at(there).columns())
+    search = NeighbourSearch(sellers.select(*spot).distinct(), sites, length, scope=spot[:1], few=16 * length)
+
+    nearest = top_per_key(search.candidates(), spot, [squared_distance(here, there), "site_id"], length, "place")
+    entry = F.struct("place", "site_id", to_double(distance(here, there)).alias("distance"), "site_price")
+    lists = nearest.groupBy(*spot).agg(F.sort_array(F.collect_list(entry)).alias("nearest"))
+    others = F.slice(F.filter("nearest", lambda other: other.site_id != F.col("id")), 1, count)
+    return sized_join(sellers, lists, spot).select("*", F.posexplode(others).alias("before", "other")).selectExpr(
+        "id AS project_id",
+        "quarter_start",
+        "before + 1 AS comparable_rank",
+        "other.site_id AS comparable_id",
+        "other.distance",
+        "price",
+        "other.site_price AS comparable_price",
+    )
+
+
+def _quarterly_prices(data: Dataset) -> DataFrame:
+    """The ``id``, position and ``price`` of each project in each quarter with a sale, unless it lies at 0,0."""
+    projects = source_projects(data.projects(), "x", "y").where(~Point.named().is_origin())
+    quarters = sales(data).groupBy("source_project_id", F.trunc("deal_date", "quarter").alias("quarter_start"))
+    totals = quarters.agg(F.sum("amount").alias("amount"), F.sum("floor_area").alias("floor_area"))
+    sellers = totals.join(projects, "source_project_id")
+    return sellers.select("quarter_start", "id", "x", "y", unit_price().alias("price"))

@@ -2,14 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areajoin.dataset import Dataset, Source
 from areajoin.functions.clock import seconds_between
+from areajoin.functions.coordinates import COORDINATE_LIMIT, units
+from areajoin.functions.geometry import Point, squared_distance
+from areajoin.operators.positions import in_degrees
 from areajoin.operators.timeline import Timeline
 
 _STEP = ["create_time", "plate_id"]
+_FIX = ["create_time", "x", "y"]
+
+# How far apart two true fixes can be: the scatter of a fix, and what the fastest traveller covers in a second.
+_SCATTER, _TOP_SPEED = units("0.01"), units("0.001")
 
 
 def device_plate_stays(spark: SparkSession, source: Source, max_gap: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -35,6 +42,31 @@ def plate_transitions(spark: SparkSession, source: Source, max_gap: timedelta =
     )
 
 
+def device_trail_spikes(spark: SparkSession, source: Source) -> DataFrame:
+    """False fixes: those out of reach of both the fix before and the fix after, which are in reach of each other.
+
+    Each has the ``plate_id`` that it wrongly counts for, and that of the fix before.
+    """
+    data = Dataset(spark, source)
+    timeline = Timeline(data.table("visitor_map"), ["user_mac"], _FIX)
+    fixes = data.sightings("user_mac", *_FIX).groupBy("user_mac", *_FIX).agg(F.count("*").alias("sightings"))
+    # Each fix looks back at the two before it, and judges the middle one.
+    pairs = timeline.with_previous(fixes, [*_FIX, "sightings"], "middle")
+    triples = timeline.with_previous(pairs, ["middle"], "earlier")
+    first, middle, last = F.col("earlier.middle"), F.col("middle"), F.struct(*_FIX)
+    spikes = triples.where(_out_of_reach(first, middle) & _out_of_reach(middle, last) & ~_out_of_reach(first, last))
+    spikes = spikes.select("user_mac", "middle.*", first.x.alias("previous_x"), first.y.alias("previous_y"))
+    located = data.with_plate(data.with_plate(spikes), "previous_")
+    return in_degrees(located.drop("previous_x", "previous_y"), "x", "y")
+
+
+def _out_of_reach(earlier: Column, later: Column) -> Column:
+    """Compared exactly. A reach beyond any two positions is cut short, so that its square fits a decimal."""
+    reach = _SCATTER + seconds_between(earlier["create_time"], later["create_time"]) * _TOP_SPEED
+    reach = F.least(reach, F.lit(3 * COORDINATE_LIMIT)).cast("decimal(18,0)")
+    return squared_distance(Point.of(earlier), Point.of(later)) > reach * reach
+
+
 def _steps(sightings: DataFrame) -> DataFrame:
     """One row per device, instant and plate, with its number of ``sightings``."""
     return sightings.groupBy("user_mac", *_STEP).agg(F.count("*").alias("sightings"))

@@ -36,10 +36,12 @@ class Expected:
         return self._database.execute(query).fetchall()
 
     def check(self, name: str, result: DataFrame | pa.Table) -> None:
-        """Assert that a result has the columns and rows of a definition."""
+        """Assert that a result has the columns, types and rows of a definition."""
+        table = result.toArrow() if isinstance(result, DataFrame) else result
         rows = self.rows(f"SELECT * FROM {name}", name)
-        assert result.schema.names == [column[0] for column in self._database.description]
-        assert_same_rows(rows_of(result), rows)
+        found, defined = self._database.from_arrow(table), self._database.table(name)
+        assert (found.columns, found.types) == (defined.columns, defined.types)
+        assert_same_rows(rows_of(table), rows)
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

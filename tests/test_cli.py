@@ -1,3 +1,5 @@
+import json
+import re
 import uuid
 
 import pytest
@@ -7,6 +9,7 @@ from areajoin.jobs.projects import PROJECT_TABLE, area_overview
 from areajoin.sources.jdbc import SETTINGS_PREFIX, JdbcDatabase
 from areajoin.sources.schemas import COLUMNS, LEDGERS
 from areajoin.sources.snapshots import SnapshotTable
+from areajoin.sources.tables import ParquetFolder
 from areajoin.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of
 
@@ -28,18 +31,37 @@ def test_a_refresh_publishes_into_the_named_database(town, warehouse, tmp_path,
     town.check("work_consume_cycle", warehouse.read("work_consume_cycle"))
 
 
-def test_with_database_settings_workplaces_and_projects_go_there(spark, town, warehouse):
-    session = spark.newSession()
+def test_with_database_settings_a_refresh_delivers_and_backfills_there(spark, town, capsys, tmp_path):
+    session, files = spark.newSession(), ParquetFolder(spark, town.folder)
     session.conf.set(f"{SETTINGS_PREFIX}url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     database, updated = JdbcDatabase.configured(session), (PROJECT_TABLE, *LEDGERS)
-    for table in updated:
-        database.overwrite(table, warehouse.read(table))
+    for table in (*updated, "plates", "districts"):
+        database.overwrite(table, files.read(table))
+    warehouse = Warehouse.create(session, town.folder, COLUMNS.keys() - {*updated, "districts"})
 
-    for command in ("workplaces", "projects"):
-        run(Warehouse(session, warehouse.database), command)
+    run(warehouse, "refresh", "--state", tmp_path, "--run", "today")
     town.check("device_plate_district", database.read("device_geo_info"))
     town.check("project_backfill_cascade", area_overview({table: database.read(table) for table in updated}))
     assert not spark.catalog.tableExists(warehouse.qualified("device_geo_info"))
+    assert re.search(rf"device_geo_info\| *{files.read('device_work').count()}\|", capsys.readouterr().out)
+
+
+def test_settings_alone_say_how_a_table_is_tagged(spark, tmp_path):
+    warehouse = Warehouse.create(spark)
+    vertices = spark.sql("VALUES ('07', 0, 0, 1), ('07', 4, 0, 2), ('07', 0, 4, 3) AS t(id, e, n, no)")
+    warehouse.overwrite("zones", vertices)
+    warehouse.overwrite("pings", spark.sql("VALUES ('1', '1', 'a'), ('9', '9', 'b') AS t(`at.lng`, `at.lat`, x)"))
+    zones = {"vertices": "zones", "key": "id", "longitude": "e", "latitude": "n", "order": "no"}
+    tags = [
+        {"column": "at.lng", "rule": "containing", "key_type": "int", **zones},
+        {"column": "near.by", "rule": "nearest", "key_type": "string", **zones},
+    ]
+    settings = {"input": "pings", "longitude": "at.lng", "latitude": "at.lat", "output": "tagged", "tags": tags}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    run(warehouse, "tag", "--settings", tmp_path / "settings.json")
+    tagged = warehouse.read("tagged")
+    assert tagged.columns == ["at.lng", "at.lat", "x", "near.by"]
+    assert sorted(rows_of(tagged)) == [(0, "9", "b", "07"), (7, "1", "a", "07")]
 
 
 def test_projects_need_a_place_to_be_kept(spark):
