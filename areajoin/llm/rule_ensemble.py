@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 _THRESHOLDS_PER_STATISTIC = 64
 _LEARNING_RATE = 0.3
+# However well the labels can be fitted, this share of them is taken to be wrong.
+_LEAST_ERROR_RATE = 0.002
 _NEWTON_STEPS, _SWEEPS, _TOLERANCE = 25, 40, 1e-3
 
 
@@ -67,12 +69,12 @@ class RuleEnsemble:
 
 @dataclass(frozen=True)
 class RuleLearner:
-    """``penalty`` is what a unit of weight must gain in log-likelihood, in units of the root of the sample size."""
+    """``penalty`` is what a unit of weight must gain in log-likelihood, relative to the noise left in the labels."""
 
     trees: int = 60
     depth: int = 3
     smallest_leaf: int = 3
-    penalty: float = 0.02
+    penalty: float = 0.35
     seed: int = 0
 
     def fit(self, statistics: Statistics, labels: np.ndarray) -> RuleEnsemble:
@@ -88,8 +90,8 @@ class RuleLearner:
         rules = sorted(by_rows.values(), key=lambda rule: (len(rule), rule))
         design = np.column_stack([np.ones(len(labels), bool), *(_rows_of(rule, statistics) for rule in rules)])
         # Longer rules pay more, which favours those that a person can read.
-        costs = np.sqrt([0, *map(len, rules)]) * self.penalty * np.sqrt(len(labels))
-        intercept, *weights = _lasso_logistic(design, labels, costs, prior).tolist()
+        costs = np.sqrt([0, *map(len, rules)]) * self.penalty
+        intercept, *weights = _scaled_lasso(design.astype(float), labels, costs, prior).tolist()
         kept = [(rule, weight) for rule, weight in zip(rules, weights, strict=True) if weight]
         return RuleEnsemble(intercept, tuple(sorted(kept, key=lambda pair: -abs(pair[1]))))
 
@@ -117,13 +119,14 @@ class RuleLearner:
 
 
 class _Splitter:
-    """One statistic, binned at its quantiles."""
+    """One statistic, binned at its quantiles. Bins are finer in the tails, where rare kinds of junk lie."""
 
     def __init__(self, name: str, values: np.ndarray):
         self.name, self.values = name, values
-        edges = np.unique(np.quantile(values, np.linspace(0, 1, _THRESHOLDS_PER_STATISTIC + 1), method="lower"))
+        tail = 0.5 ** np.arange(6, 15, 0.5)
+        shares = np.concatenate([np.linspace(0, 1, _THRESHOLDS_PER_STATISTIC + 1), tail, 1 - tail])
         spaced = np.linspace(values.min(), values.max(), _THRESHOLDS_PER_STATISTIC + 1)
-        self.bins = np.searchsorted(np.union1d(edges, spaced), values)
+        self.bins = np.searchsorted(np.union1d(np.quantile(values, shares, method="lower"), spaced), values)
 
     def best(
         self, rows: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, smallest_leaf: int
@@ -148,15 +151,25 @@ def _rows_of(rule: Rule, statistics: Statistics) -> np.ndarray:
     return np.logical_and.reduce([test.holds(statistics[test.statistic]) for test in rule])
 
 
-def _lasso_logistic(design: np.ndarray, labels: np.ndarray, costs: np.ndarray, prior: float) -> np.ndarray:
+def _scaled_lasso(design: np.ndarray, labels: np.ndarray, costs: np.ndarray, prior: float) -> np.ndarray:
+    """Scale the costs by the size of the residuals, and fit again while those keep shrinking (Sun and Zhang, 2012).
+
+    Noisy labels thus get few rules, while clean ones can afford a rule for a rare kind of junk.
+    """
+    weights, noise = np.append(prior, np.zeros(len(costs) - 1)), np.inf
+    least_noise = np.sqrt(_LEAST_ERROR_RATE * len(labels))
+    while (left := np.hypot(np.linalg.norm(labels - _sigmoid(design @ weights)), least_noise)) < 0.9 * noise:
+        noise = left
+        weights = _lasso_logistic(design, labels, costs * noise, weights)
+    return weights
+
+
+def _lasso_logistic(design: np.ndarray, labels: np.ndarray, costs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Minimise the log loss plus ``costs @ abs(weights)``, by coordinate descent on Newton's approximations."""
-    design = design.astype(float)
 
-    def objective(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * (design @ weights)).sum() + costs @ np.abs(weights)
+    def objective(trial: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * labels) * (design @ trial)).sum() + costs @ np.abs(trial)
 
-    weights = np.zeros(design.shape[1])
-    weights[0] = prior
     for _ in range(_NEWTON_STEPS):
         chance = _sigmoid(design @ weights)
         pull = design.T @ (labels - chance)
@@ -166,7 +179,7 @@ def _lasso_logistic(design: np.ndarray, labels: np.ndarray, costs: np.ndarray, p
         step[active] = _descend(weights[active], pull[active], scaled.T @ scaled, costs[active]) - weights[active]
         while np.abs(step).max() > _TOLERANCE and objective(weights + step) > objective(weights):
             step /= 2
-        weights += step
+        weights = weights + step
         if np.abs(step).max() <= _TOLERANCE:
             break
     return weights

@@ -12,8 +12,8 @@ def _share(part: Column, whole: Column) -> Column:
     return part / F.greatest(whole, F.lit(1))
 
 
-def _repeated(items: Column) -> Column:
-    return _share(F.size(items) - F.size(F.array_distinct(items)), F.size(items))
+def _repeated(items: Column, count: Column) -> Column:
+    return _share(count - F.size(F.array_distinct(items)), count)
 
 
 def _chars(lines: Column) -> Column:
@@ -36,16 +36,18 @@ def with_statistics(rows: DataFrame) -> DataFrame:
     }
     words, lines, length = F.col("words"), F.col("lines"), F.col("length")
     n_words = F.size(words)
-    neighbours = F.zip_with(words, F.slice(words, 2, n_words), lambda first, second: F.xxhash64(first, second))
+    phrases = F.transform(words, lambda word, at: F.xxhash64(word, *(F.get(words, at + on) for on in (1, 2, 3))))
+    # On a logarithmic scale, the share of distinct words hardly depends on the length of a text.
+    sameness = 1 - F.log1p(F.size(F.array_distinct(words))) / F.log1p(n_words)
     statistics = {
         "n_chars": length,
         "n_words": n_words,
         "chars_per_word": _share(length, n_words),
         "words_per_line": _share(n_words, F.size(lines)),
         "short_words": _share(F.size(F.filter(words, lambda word: F.length(word) <= _SHORT_WORD)), n_words),
-        "repeated_words": _repeated(words),
-        "repeated_word_pairs": _share(n_words - F.size(F.array_distinct(neighbours)), n_words),
-        "repeated_lines": _repeated(lines),
+        "word_sameness": F.when(n_words > 0, sameness).otherwise(0),
+        "repeated_phrases": _repeated(phrases, n_words),
+        "repeated_lines": _repeated(lines, F.size(lines)),
         "chars_in_repeated_lines": _share(_chars(lines) - _chars(F.array_distinct(lines)), length),
         "short_lines": _share(F.size(F.filter(lines, lambda line: F.length(line) <= _SHORT_LINE)), F.size(lines)),
         "finished_lines": _share(
