@@ -1,13 +1,14 @@
 """A byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library, applied to Arrow arrays.
 
-That library's normaliser and pre-tokeniser cut a text into words, because the ids depend on its Unicode tables.
-Merging and decoding are done here.
+Merging and decoding are done here, and so is cutting Latin-1 text into words. Stretches with other characters are
+cut by that library's normaliser and pre-tokeniser, because there the ids depend on its version of Unicode.
 """
 
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,28 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
 }
+_SYMBOL_OF = "".join(sorted(_BYTE_OF, key=_BYTE_OF.get))
 # A word's last symbol differs from the same byte inside a word. It is spelt this many code points higher.
 _WORD_END_SHIFT = 0x200
 # Unicode's white space. No word reaches from a character into the white space after it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-_KNOWN_SPLIT = {
+_BEYOND_LATIN_1 = re.compile(r"[^\x00-\xff]")
+# The two supported ways of cutting words, as they apply to Latin-1: dropping white space, or keeping it.
+_LETTER, _NUMBER = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe"
+_CLITIC, _MARKS = "'s|'t|'re|'ve|'m|'ll|'d", f"[^{_SPACE}{_LETTER}{_NUMBER}]+"
+_BARE_WORD = re.compile(f"[{_LETTER}]+|[{_NUMBER}]|{_CLITIC}|{_MARKS}")
+_SPACED_WORD = re.compile(f" ?[{_LETTER}]+| ?[{_NUMBER}]+|{_CLITIC}| ?{_MARKS}|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_BARE_SPLIT = {
     "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "pattern": {"Regex": _CLITIC + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
     "behavior": "Removed",
     "invert": True,
 }
-_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 300_000, 64
+_COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LOWERCASE, _COMPOSE = {"type": "Lowercase"}, {"type": "NFC"}
+# About 100 MB per worker.
+_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 690_000, 40
 
 
 class _Memo(dict):
@@ -68,13 +79,15 @@ class Vocabulary:
         no_tokens = {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         bare = Tokenizer.from_str(json.dumps(config | no_tokens))
         self._normalizer, self._pre_tokenizer = bare.normalizer, bare.pre_tokenizer
+        self._lowercases = _LOWERCASE in _steps(config["normalizer"])
+        self._word = _BARE_WORD if _BARE_SPLIT in _steps(config["pre_tokenizer"]) else _SPACED_WORD
 
         ids = {self._symbols(token): number for token, number in model["vocab"].items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(self._symbols(left), self._symbols(right)) for left, right in pairs]
         self._encoder = BacktrackingEncoder((token for token in ids if len(token) == 1), merges)
         self._ids = array("i", [ids[token] for token in self._encoder.tokens])
-        self._chunks, self._words = _Memo(self._encode_chunk), _Memo(self._encode_word)
+        self._known_words = _Memo(self._encode_word)
 
         # The offset table: all spellings in one buffer, where an id's begins and the next id's ends it.
         self._joins_bytes = config["decoder"] is not None
@@ -103,22 +116,25 @@ class Vocabulary:
             if place % 2:
                 yield array("i", [self._added[part]]).tobytes()
             else:
-                yield b"".join(map(self._chunks.__getitem__, _CHUNK.findall(part)))
+                yield b"".join(map(self._known_words.__getitem__, self._words(part)))
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        normal = self._normalizer.normalize_str(chunk) if self._normalizer is not None else chunk
-        return b"".join([self._words[word] for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)])
+    def _words(self, text: str) -> Iterable[str]:
+        if not _BEYOND_LATIN_1.search(text):
+            return self._word.findall(text.lower() if self._lowercases else text)
+        if len(chunks := _CHUNK.findall(text)) > 1:
+            return chain.from_iterable(map(self._words, chunks))
+        normal = text if self._normalizer is None else self._normalizer.normalize_str(text)
+        return [bytes(map(_BYTE_OF.get, word)).decode() for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
     def _encode_word(self, word: str) -> bytes:
-        ages = self._encoder.encode(self._symbols(word + self._suffix))
+        spelt = word.encode().decode("latin-1").translate(_SYMBOL_OF)
+        ages = self._encoder.encode(_ending_a_word(spelt) if self._suffix else spelt)
         return array("i", map(self._ids.__getitem__, ages)).tobytes()
 
     def _symbols(self, token: str) -> str:
         """The token with exactly one character per symbol."""
-        if not (self._suffix and token.endswith(self._suffix) and token != self._suffix):
-            return token
         stem = token.removesuffix(self._suffix)
-        return stem[:-1] + chr(ord(stem[-1]) + _WORD_END_SHIFT)
+        return _ending_a_word(stem) if stem and stem != token else token
 
     def _spelling(self, token: str) -> bytes:
         spelt_in_bytes = self._joins_bytes and all(symbol in _BYTE_OF for symbol in token)
@@ -127,28 +143,30 @@ class Vocabulary:
 
 def check_supported(config: dict) -> None:
     """Refuse a definition with options that would give other ids than the ``tokenizers`` library does."""
-
-    def steps(part: dict | None, members: str) -> list[dict]:
-        return [] if part is None else part.get(members, [part])
-
-    def local(step: dict) -> bool:
-        collapses_space = step.get("pattern") == {"Regex": r"\s+"} and step.get("content") == " "
-        return step["type"] in ("NFC", "NFD", "Lowercase") or collapses_space
-
     model = config["model"]
     if model["type"] != "BPE":
         raise ValueError("Not supported: a model other than BPE")
-    *splits, last = steps(config["pre_tokenizer"], "pretokenizers") or [{}]
+    *splits, last = _steps(config["pre_tokenizer"]) or [{}]
+    normalizers = [_LOWERCASE, _COMPOSE, *([_COLLAPSE_SPACE] if splits else [])]
     endings = ("", model.get("end_of_word_suffix") or "")
     matching = ("single_word", "lstrip", "rstrip", *(["normalized"] if config["normalizer"] else []))
     supported = {
         "model options": not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
         "alphabet": all(symbol + ending in model["vocab"] for symbol in _BYTE_OF for ending in endings),
-        "normalizer": all(map(local, steps(config["normalizer"], "normalizers"))),
+        "normalizer": all(step in normalizers for step in _steps(config["normalizer"])),
         "pre_tokenizer": last.get("type") == "ByteLevel" and not last["add_prefix_space"],
-        "split pattern": all(split == _KNOWN_SPLIT for split in splits),
+        "split pattern": splits == ([] if last.get("use_regex", True) else [_BARE_SPLIT]),
         "decoder": config["decoder"] is None or config["decoder"]["type"] == "ByteLevel",
         "added_tokens": not any(token[option] for token in config["added_tokens"] for option in matching),
     }
     if refused := [name for name, fine in supported.items() if not fine]:
         raise ValueError(f"Not supported: the vocabulary's {', '.join(refused)}")
+
+
+def _steps(component: dict | None) -> list[dict]:
+    """A normaliser or pre-tokeniser as a list of steps."""
+    return [] if component is None else component.get("normalizers", component.get("pretokenizers", [component]))
+
+
+def _ending_a_word(symbols: str) -> str:
+    return symbols[:-1] + chr(ord(symbols[-1]) + _WORD_END_SHIFT)
