@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areajoin.llm.frames import column, number_within, text_or_empty
+from areajoin.llm.frames import number_within, text_or_empty
+from areajoin.plans.expressions import column
 from areajoin.plans.joins import measure, sized_join
 from areajoin.plans.lineage import materialize
 

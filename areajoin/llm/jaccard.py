@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areajoin.llm.batches import offsets_of
-from areajoin.llm.frames import carry, column, one_row_per_id, restore, text_or_empty
+from areajoin.llm.frames import carry, one_row_per_id, restore, text_or_empty
 from areajoin.llm.overlaps import link_tile
 from areajoin.llm.prefixes import shared_prefixes
 from areajoin.llm.shingles import shingled_chunks
 from areajoin.operators.graph import connected_components
+from areajoin.plans.expressions import column
 from areajoin.plans.joins import measure, sized_join
 from areajoin.plans.lineage import materialize
 from areajoin.plans.partitions import tasks_for, use_all_cores

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areajoin.llm.frames import WORD, carry, column, restore, text_or_empty
+from areajoin.llm.frames import WORD, carry, restore, text_or_empty
+from areajoin.plans.expressions import column
 from areajoin.plans.joins import Measured, measure, sized_join
 from areajoin.plans.lineage import materialize
 

@@ -15,7 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areajoin.llm.frames import carry, column, restore
+from areajoin.llm.frames import carry, restore
+from areajoin.plans.expressions import column
 
 # Bounds the broadcast table, whatever the size of the data.
 MOST_SLOTS = 2**21

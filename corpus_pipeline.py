@@ -8,11 +8,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areajoin.llm.frames import carry, column, restore
+from areajoin.llm.frames import carry, restore
 from areajoin.llm.jaccard import JaccardJoin
 from areajoin.llm.mixing import mix_sources
 from areajoin.llm.quality import keep_quality
 from areajoin.llm.queries import MIX_TARGET, production_codec, quality_model, token_checksums
+from areajoin.plans.expressions import column
 from areajoin.plans.lineage import new_folder
 from areajoin.plans.partitions import use_all_cores
 
