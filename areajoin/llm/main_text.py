@@ -63,6 +63,7 @@ class _Counts:
     tags: int = 0
     links: int = 0
     paragraphs: int = 0
+    own_paragraphs: int = 0
     headlines: int = 0
     mains: int = 0
     density: float = 0.0
@@ -78,6 +79,7 @@ class _Counts:
             self.tags += child.tags + 1
             self.links += child.links + _is_link(node)
             self.paragraphs += child.paragraphs + (node.tag == "p")
+            self.own_paragraphs += node.tag in ("p", "br")
             self.headlines += child.headlines + (node.tag == "h1")
             self.mains += child.mains + is_main(node)
 
@@ -124,25 +126,24 @@ class _Page:
         threshold = min(self.counts[node.index].density for node in path)
         least_merit = _LEAST_PART * self._merit(path[0])
         # Where the page draws a line around the densest container, the article is all within and nothing beyond.
-        core = next((node for node in reversed(path) if is_article(node)), path[0])
-        scope = next((node for node in path if node is core and is_article(node) or is_main(node)), path[-1])
+        articles = [node for node in path if is_article(node)]
+        wrappers = [node for node in path if self.counts[node.index].chars == self.counts[path[0].index].chars]
+        core = (articles or wrappers)[-1]
+        scope = core if articles else next((node for node in path if is_main(node)), path[-1])
         scope = scope if scope.holds(core) else core
 
         index = scope.index
         while index < scope.end:
             node, own = self.nodes[index], self.counts[index]
+            is_dense = node.tag in CONTAINERS and own.density >= threshold and not self._is_menu(node)
+            is_substantial = self._merit(node) >= least_merit and (own.own_paragraphs > 1 or _are_alike(node, core))
             if node is not core and node.holds(core):
                 index += 1
-            elif node is core or self._continues(node, core):
-                yield node
-                index = node.end
-            elif node.tag not in CONTAINERS or own.density < threshold or self._is_menu(node):
-                index = node.end
-            elif self._merit(node) >= least_merit and (own.paragraphs > 1 or _are_alike(node, core)):
+            elif node is core or self._continues(node, core) or (is_dense and is_substantial):
                 yield node
                 index = node.end
             else:
-                index += 1
+                index = index + 1 if is_dense else node.end
 
     def lines(self, part: Node) -> Iterator[str]:
         """The texts of a subtree's blocks, without what was dropped and without unmarked menus."""
@@ -160,16 +161,16 @@ class _Page:
 
     def _merit(self, node: Node) -> float:
         own = self.counts[node.index]
-        declared = own.in_content or (own.headlines and node.parent)
+        declared = own.in_content or (own.headlines and own.own_paragraphs and node.parent)
         return own.density_sum * (_DECLARED_WEIGHT if declared else 1)
 
     def _continues(self, node: Node, core: Node) -> bool:
-        """Whether a block is the headline above the core, or running text beside it in a container of their own."""
-        if node.tag not in PROSE or not node.parent.holds(core) or self._is_menu(node):
-            return False
+        """Whether a block is the headline above the core, or carries on beside it, however short it is."""
+        is_beside = node.parent is core.parent is not self.nodes[0]
         if node.tag in HEADINGS:
-            return node.index < core.index and (node.tag == "h1" or node.parent is core.parent is not self.nodes[0])
-        return node.parent is core.parent is not self.nodes[0]
+            return node.index < core.index and (is_beside or (node.tag == "h1" and node.parent.holds(core)))
+        is_section = node.tag == "section" and _are_alike(node, core)
+        return is_beside and (node.tag in PROSE or is_section) and not self._is_menu(node)
 
     def _is_menu(self, node: Node) -> bool:
         own = self.counts[node.index]
@@ -200,6 +201,7 @@ def _is_link(node: Node) -> bool:
 
 def _are_alike(node: Node, core: Node) -> bool:
     """Whether two containers are sections of one parent, or siblings of one class."""
-    same_class = node.attributes.get("class") == (core.attributes or {}).get("class")
-    named = node.tag == "section" or node.attributes.get("class")
-    return node.parent is core.parent and node.tag == core.tag and same_class and bool(named)
+    if node.parent is not core.parent or node.tag != core.tag or node is core:
+        return False
+    name = node.attributes.get("class")
+    return name == core.attributes.get("class") and (node.tag == "section" or bool(name))

@@ -2,7 +2,7 @@
 
 import re
 
-from areajoin.llm.dom import Node
+from areajoin.llm.dom import HEADINGS, Node
 from areajoin.plans.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -51,7 +51,9 @@ def is_article(node: Node) -> bool:
 
 def is_furniture(node: Node, in_content: bool) -> bool:
     """Whether the element declares itself a menu, an advert or the like. An article's own header is not."""
-    names = " ".join(_attribute(node, name) for name in ("class", "id", "aria-label")) if node.attributes else ""
+    # A heading's id repeats its text, and the classes in a listing name the parts of a program.
+    telling = () if node.block.tag == "pre" else ("class",) if node.tag in HEADINGS else ("class", "id", "aria-label")
+    names = " ".join(_attribute(node, name) for name in telling) if node.attributes else ""
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
     if node.tag in _FURNITURE_TAGS or _attribute(node, "role") in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
         return True

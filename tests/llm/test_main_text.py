@@ -38,6 +38,13 @@ LAYOUTS = {
     ),
     "one form around all": f"<form><nav>{LINKS}</nav><div>{STORY}</div></form>",
     "nothing closed": f"<html><head><title>Tab</title><body><div>{STORY.replace('</p>', '').replace('</h1>', '')}",
+    "site name as heading": (
+        f"<div><div><h1>Site</h1></div><div>{STORY.replace('h1', 'h2')}</div><div>{NOTICE}</div></div>"
+    ),
+    "line breaks": f"<ul>{LINKS}</ul><div>{HEADLINE}{'<br><br>'.join(BLOCKS[1:])}</div><div>{NOTICE}</div>",
+    "misleading names": f'<article><h1 id="related-work">{BLOCKS[0]}</h1>{BODY}</article>'.replace(
+        "<p>Short.</p>", '<pre><span class="comment">Short.</span></pre>'
+    ),
     "unmarked comments": f"<article>{STORY}</article><div>{CHATTER}</div>",
 }
 
