@@ -34,6 +34,6 @@ WITH RECURSIVE worded AS (
 ), reached AS (
     SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, dst FROM reached JOIN links ON other = src
 )
-SELECT doc_id, n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE src = doc_id) AS n_links
+SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """

@@ -3,7 +3,10 @@
 With ``A`` the incidence matrix of documents by shingles, ``A Aᵀ`` holds the size of every intersection. Equal sets
 share one row. Rows are put into blocks of bounded size, and bounds that follow from the set sizes tell which tiles
 of the product, and which rows in them, can hold a link. Only those are multiplied. Every pair of documents belongs
-to one tile, so links are counted exactly without ever being listed.
+to one tile, so links can be counted exactly without ever being listed.
+
+A crowd of near copies that fills many blocks has tiles in proportion to their square. To find components, the crowd
+is first linked up within blocks, and tiles between documents that are connected by then are skipped.
 """
 
 from collections.abc import Iterator
@@ -14,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areajoin.llm.batches import offsets_of
@@ -24,13 +27,16 @@ from areajoin.llm.prefixes import shared_prefixes
 from areajoin.llm.shingles import shingled_chunks
 from areajoin.operators.graph import connected_components
 from areajoin.plans.expressions import column
-from areajoin.plans.joins import measure, sized_join
+from areajoin.plans.joins import Measured, measure, sized_join
 from areajoin.plans.lineage import materialize
 from areajoin.plans.partitions import tasks_for, use_all_cores
 from areajoin.plans.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# In how many different ways a large crowd is dealt into blocks to link it up.
+_DEALS = 2
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -56,29 +62,30 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    def components(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
-        The component is named by the lowest id that links lead to, the document's own included. ``n_links``
-        counts the other documents that it links with, copies too. A similarity exactly at the threshold links.
+        The component is named by the lowest id that links lead to, the document's own included. A similarity
+        exactly at the threshold links. ``n_links`` counts the other documents that it links with, copies too, and
+        takes every tile of a crowd.
 
         Ids are integers. Rows that share one are a single document, with the greatest of their texts, and rows
         without one take no part. Other columns are ignored, and an empty table gives an empty result.
         """
         texts = self._named(docs).drop("row").where("doc_id IS NOT NULL")
-        return self._components(one_row_per_id(texts, "doc_id", F.col("text")))
+        return self._components(one_row_per_id(texts, "doc_id", F.col("text")), count_links)
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """Keep one row of each component, that of the lowest id, with all its columns. Rows without an id stay."""
         rows = one_row_per_id(self._named(docs), "doc_id", F.struct("text", F.to_json("row")))
-        found = self._components(rows.drop("row").where("doc_id IS NOT NULL"))
+        found = self._components(rows.drop("row").where("doc_id IS NOT NULL"), count_links=False)
         surplus = found.where("doc_id != component_id").select("doc_id")
         return restore(sized_join(rows.drop("text"), surplus, ["doc_id"], "left_anti"))
 
     def _named(self, docs: DataFrame) -> DataFrame:
         return carry(docs, doc_id=column(self.id_column).cast("bigint"), text=text_or_empty(self.text))
 
-    def _components(self, texts: DataFrame) -> DataFrame:
+    def _components(self, texts: DataFrame, count_links: bool) -> DataFrame:
         """Where a join's key can be hot, both its sides are stored, so that adaptive execution can split the key."""
         dealt = use_all_cores(texts, "doc_id")
         described = dealt.mapInArrow(partial(_describe_sets, n=self.n), "doc_id bigint, size bigint, digest binary")
@@ -88,50 +95,53 @@ class JaccardJoin:
         distinct = distinct.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         distinct = materialize(distinct.coalesce(tasks))
 
+        def multiply(members: DataFrame) -> DataFrame:
+            weighted = materialize(members.join(distinct.drop("digest"), "doc_id").coalesce(tasks))
+            return materialize(self._multiply(weighted, texts))
+
         fronts = shared_prefixes(dealt, self.n, self._ratio, sets.stats.entries or 0, self.entries_per_task)
         fronts = materialize(fronts.join(distinct, "doc_id", "left_semi"))
-        members = materialize(self._tile_members(fronts).join(distinct.drop("digest"), "doc_id").coalesce(tasks))
-        linked = materialize(self._multiply(members, texts))
-
-        forest = linked.where("doc_id != root").selectExpr("doc_id AS src", "root AS dst").coalesce(tasks)
-        per_set = distinct.join(connected_components(forest).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        per_set = per_set.join(linked.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
-        per_set = per_set.where("copies > 1 OR n_links > 0").selectExpr(
-            "digest", "coalesce(component, doc_id) AS component_id", "coalesce(n_links, 0) + copies - 1 AS n_links"
-        )
-        return sets.rows.join(materialize(per_set.coalesce(tasks)), "digest", "left").selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(component_id, doc_id) AS component_id",
-            "coalesce(n_links, 0) AS n_links",
-        )
-
-    def _blocks(self, fronts: DataFrame) -> DataFrame:
-        """A ``block`` for each document whose front meets another's.
-
-        Any division into blocks gives the same links. Following the lowest document met keeps near copies
-        together, which leaves few tiles; a crowd with one leader is dealt over as many blocks as it needs.
+        crowds = self._crowds(fronts.withColumn("leader", F.col("doc_id")))
+        if count_links or (crowds.stats.blocks or 1) <= _DEALS:
+            linked = multiply(_tile_members(fronts, crowds.rows.withColumn("settled", F.lit(False))))
+        else:
+            # A second look unites the pieces of a crowd whose leader has not met all its members.
+            crowds = self._crowds(fronts.join(crowds.rows.select("doc_id", "leader"), "doc_id"))
+            early = multiply(_within_blocks(crowds.rows.where(F.col("blocks") > _DEALS)))
+            linked = early.union(multiply(_tile_members(fronts, self._regroup(crowds.rows, _connect(early, tasks)))))
+
+        per_set = distinct.join(_connect(linked, tasks), "doc_id", "left").where("copies > 1 OR component IS NOT NULL")
+        results = {"component_id": F.coalesce("component", "first", "doc_id")}
+        if count_links:
+            per_set = per_set.join(linked.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
+            results["n_links"] = F.expr("coalesce(n_links, 0) + coalesce(copies, 1) - 1")
+        per_set = materialize(per_set.withColumnRenamed("doc_id", "first").coalesce(tasks))
+        found = sets.rows.join(per_set, "digest", "left").withColumns(results)
+        return found.select("doc_id", F.col("size").alias("n_shingles"), *results)
+
+    def _crowds(self, fronts: DataFrame) -> Measured:
+        """Each document whose front meets another's, with the lowest ``leader`` among those that it meets.
+
+        Any division into blocks gives the same links. This one keeps near copies together, which leaves few tiles.
         """
-        columns = fronts.groupBy("column").agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
-        met = fronts.join(materialize(columns.where("holders > 1")), "column")
-        led = materialize(met.groupBy("doc_id", "size").agg(F.min("leader").alias("leader")))
+        columns = fronts.groupBy("column").agg(F.min("leader").alias("leader"), F.count("*").alias("holders"))
+        met = fronts.drop("leader").join(materialize(columns.where("holders > 1")), "column")
+        led = met.groupBy("doc_id", "size").agg(F.min("leader").alias("leader"))
+        return measure(self._with_block_counts(led), blocks=F.max("blocks"))
+
+    def _with_block_counts(self, led: DataFrame) -> DataFrame:
+        """Add the number of ``blocks`` that each document's crowd, all those with its leader, is dealt over."""
+        led = materialize(led)
         load = F.greatest(F.lit(1 / self.block_rows), F.col("size") * 2 / self.entries_per_task)
-        crowds = led.groupBy("leader").agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1")
-        share = F.pmod(F.xxhash64("doc_id"), F.coalesce("blocks", F.lit(1)))
-        return sized_join(led, crowds, ["leader"], "left").select("doc_id", F.xxhash64("leader", share).alias("block"))
-
-    def _tile_members(self, fronts: DataFrame) -> DataFrame:
-        """Each ``doc_id`` that may have a link, with its ``block`` and the blocks of its possible ``partners``."""
-        placed = materialize(fronts.join(self._blocks(fronts), "doc_id"))
-        holders = placed.groupBy("column", "block").agg(
-            F.min("size").alias("smallest"), F.max("reach").alias("widest"), F.count("*").alias("docs")
-        )
-        holder = F.struct(F.col("block").alias("id"), "smallest", "widest", "docs")
-        holders = materialize(holders.groupBy("column").agg(F.sort_array(F.collect_list(holder)).alias("holders")))
-        fits = "filter(holders, h -> h.smallest <= reach AND size <= h.widest AND (h.id != block OR h.docs > 1)).id"
-        wanted = placed.join(holders, "column").selectExpr("doc_id", "block", f"{fits} AS partners").distinct()
-        wanted = wanted.select("doc_id", "block", F.explode("partners").alias("partner"))
-        return wanted.groupBy("doc_id", "block").agg(F.collect_set("partner").alias("partners"))
+        large = led.groupBy("leader").agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1")
+        return sized_join(led, large, ["leader"], "left").fillna({"blocks": 1})
+
+    def _regroup(self, crowds: DataFrame, connected: DataFrame) -> DataFrame:
+        """Make each known component that fills several blocks a ``settled`` crowd of its own."""
+        by_component = crowds.join(connected, "doc_id").selectExpr("doc_id", "size", "component AS leader")
+        settled = self._with_block_counts(by_component).where("blocks > 1")
+        others = self._with_block_counts(crowds.drop("blocks").join(settled, "doc_id", "left_anti"))
+        return settled.withColumn("settled", F.lit(True)).unionByName(others.withColumn("settled", F.lit(False)))
 
     def _multiply(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         needed = use_all_cores(sized_join(texts, members.select("doc_id"), ["doc_id"], "left_semi"), "doc_id")
@@ -145,6 +155,47 @@ class JaccardJoin:
         )
 
 
+def _block(deal: Column) -> Column:
+    """A document's block within its crowd. Each deal divides the crowd differently."""
+    return F.xxhash64(deal, "leader", F.pmod(F.xxhash64(deal, "doc_id"), "blocks"))
+
+
+def _within_blocks(crowds: DataFrame) -> DataFrame:
+    """The members of the diagonal tiles of a few deals. Blocks of different deals overlap, which connects them."""
+    blocks = F.explode(F.array(*(_block(F.lit(deal)) for deal in range(_DEALS))))
+    return crowds.select("doc_id", blocks.alias("block")).withColumn("partners", F.array("block"))
+
+
+def _tile_members(fronts: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that may have a link, with its ``block`` and the blocks of its possible ``partners``."""
+    known = F.expr("struct(settled, IF(settled, leader, 0) AS id) AS component")
+    placed = materialize(fronts.join(crowds.select("doc_id", _block(F.col("settled")).alias("block"), known), "doc_id"))
+    holders = placed.groupBy("column", "block", "component").agg(
+        F.min("size").alias("smallest"), F.max("reach").alias("widest"), F.count("*").alias("docs")
+    )
+    holder = F.struct("block", "component", "smallest", "widest", "docs")
+    holders = holders.groupBy("column").agg(F.sort_array(F.collect_list(holder)).alias("holders"))
+    # A column has a list for each settled component in it, without that one's own blocks, and one for all others.
+    lists = holders.withColumn("component", F.explode(F.array_distinct("holders.component")))
+    foreign = F.filter("holders", lambda other: ~other.component.settled | (other.component != F.col("component")))
+    lists = materialize(lists.withColumn("holders", foreign))
+
+    def may_link(other: Column) -> Column:
+        fits = (other.smallest <= F.col("reach")) & (F.col("size") <= other.widest)
+        return fits & ((other.block != F.col("block")) | (other.docs > 1))
+
+    partners = F.filter("holders", may_link).block.alias("partners")
+    wanted = placed.join(lists, ["column", "component"]).select("doc_id", "block", partners).distinct()
+    wanted = wanted.select("doc_id", "block", F.explode("partners").alias("partner"))
+    return wanted.groupBy("doc_id", "block").agg(F.collect_set("partner").alias("partners"))
+
+
+def _connect(linked: DataFrame, tasks: int) -> DataFrame:
+    """The ``component`` of each ``doc_id`` that the tiles have linked."""
+    forest = linked.where("doc_id != root").selectExpr("doc_id AS src", "root AS dst").coalesce(tasks)
+    return connected_components(forest).withColumnRenamed("node", "doc_id")
+
+
 def _describe_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in shingled_chunks(batches, n):
         digests = [xxhash.xxh3_128_digest(members.tobytes()) for members in sets]

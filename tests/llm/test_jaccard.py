@@ -31,18 +31,32 @@ def awkward_corpus() -> dict[int, str | None]:
 @pytest.mark.parametrize(
     ("session", "n", "threshold", "limits"),
     [
-        ("spark", 4, "0.85", {}),
-        ("cramped", 5, "0.8", {"block_rows": 9, "entries_per_task": 3000}),
+        ("cramped", 4, "0.85", {"block_rows": 9, "entries_per_task": 3000}),
         ("spark", 1, "0.5", {"block_rows": 40, "entries_per_task": 400}),
     ],
 )
 def test_components_and_link_counts_equal_brute_force(request, session, n, threshold, limits):
     docs = awkward_corpus()
     rows = table(request.getfixturevalue(session), list(docs.items()))
-    found = JaccardJoin(n, float(threshold), **limits).components(rows)
+    found = JaccardJoin(n, float(threshold), **limits).components(rows, count_links=True)
     assert_same_rows(rows_of(found), jaccard_components(docs, n, threshold))
 
 
+def test_a_crowd_of_near_copies_is_connected_without_multiplying_all_its_tiles(spark, monkeypatch):
+    base = " ".join(words(random.Random(15), 150))
+    docs = awkward_corpus() | {1000 + key: f"{base} copy{key}" for key in range(300)}
+    sent, multiply = [], JaccardJoin._multiply
+
+    def counting(self, members, texts):
+        sent.append(members.where("doc_id >= 1000").select(F.explode("partners")).count())
+        return multiply(self, members, texts)
+
+    monkeypatch.setattr(JaccardJoin, "_multiply", counting)
+    found = JaccardJoin(block_rows=10).components(table(spark, list(docs.items())))
+    assert_same_rows(rows_of(found), [row[:3] for row in jaccard_components(docs, 5, "0.8")])
+    assert sum(sent) == 2 * 300
+
+
 def test_hashed_sets_overlap_like_the_shingles_themselves():
     texts = [text or "" for text in ODD_TEXTS] + ["b a c d", "a b c d", " A  B c d e "]
     hashed = [set(members.tolist()) for members in shingle_sets(pa.array(["skipped", *texts])[1:], 3)]
@@ -69,4 +83,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no documents", "no words"])
 def test_nothing_to_compare(spark, rows):
-    assert sorted(rows_of(JaccardJoin().components(table(spark, rows)))) == [(key, 0, key, 0) for key, _ in rows]
+    assert sorted(rows_of(JaccardJoin().components(table(spark, rows)))) == [(key, 0, key) for key, _ in rows]
