@@ -15,7 +15,10 @@ def spark(tmp_path_factory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     options = {
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:+UseParallelGC",
+        # On so few rows, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            f"-Dderby.system.home={scratch} -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+        ),
         "spark.buffer.pageSize": "1m",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
