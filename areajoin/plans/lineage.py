@@ -34,7 +34,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpoint inherits Spark's size estimate, which every join multiplies.
+
+    In a loop, the digits of that number grow exponentially, until planning takes longer than the work. An estimate
+    beyond any real size is therefore forgotten.
+    """
+    execution, spark = stored._jdf.queryExecution(), stored.sparkSession
+    if int(str(execution.analyzed().stats().sizeInBytes())) < 2**63:
+        return stored
+    same_rows = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(same_rows, spark)
 
 
 def materialize_if_derived(rows: DataFrame) -> DataFrame:

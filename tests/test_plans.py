@@ -6,6 +6,8 @@ import pytest
 
 from areajoin.dataset import Dataset
 from areajoin.jobs.projects import PROJECT_TABLE, locate_projects
+from areajoin.plans.lineage import materialize
+from areajoin.plans.partitions import input_bytes
 from areajoin.reports.fences import visitor_own_fence_check
 from areajoin.reports.sites import site_shared_visitors
 from areajoin.sources.jdbc import JdbcDatabase
@@ -65,6 +67,13 @@ def test_sites_are_paired_by_a_single_self_join(cramped, town, all_plans):
     assert len(re.findall(r"Join condition: \(group_a#\w+ < group_b", plans)) == 1
 
 
+def test_size_estimates_do_not_snowball_through_a_loop_of_joins(spark):
+    rows = spark.range(2)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id"))
+    assert input_bytes(rows) < 2**63 and rows.count() == 2
+
+
 def test_coordinates_are_parsed_once_however_often_they_are_used(spark, town, plan_of):
     operators = plan_of(Dataset(spark, town.folder).located_sightings()).split("\n\n")
     assert sum("try_cast(longitude" in operator for operator in operators) == 1
