@@ -1,9 +1,10 @@
 """From raw documents to training tokens: filter by quality, drop near duplicates, mix the sources, and encode.
 
-Each stage's result is written as Parquet to the cluster's shared folder and read again by the next stage, so a lost
+Each stage's result is written as Parquet to a shared folder and read again by the next stage, so a lost
 executor never costs more than part of one stage.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from areajoin.llm.queries import MIX_TARGET, production_codec, quality_model, to
 from areajoin.plans.expressions import column
 from areajoin.plans.lineage import new_folder
 from areajoin.plans.partitions import use_all_cores
+from areajoin.session import session_builder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +63,26 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in a folder, and return the last one's stored result."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table in a folder, and return the last one's stored result.
+
+    The stages' tables go to the new folder ``output``, or else to one under ``spark.checkpoint.dir``.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = new_folder(spark, "corpus")
+    folder = output or new_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder that gets one table per stage")
+    options = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,7 @@
 """The notices here are made up for the tests, and license nothing."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,18 @@ def test_notices_get_their_most_specific_labels(spark):
     assert len(RULES) > 300
 
 
+def test_every_rule_finds_the_plainest_text_that_it_describes(spark):
+    def example(pattern: str) -> str:
+        text = pattern.replace("[cs]", "s").replace(r"\d", "0").replace(r"\w+", "x")
+        while group := re.search(r"\(\?:([^()|]*)[^()]*\)(\?|\{0,\d+})?", text):
+            text = text.replace(group[0], "" if group[2] else group[1], 1)
+        return re.sub("[<>?]", "", text)
+
+    docs = table(spark, [(number, example(rule.pattern)) for number, rule in enumerate(RULES)])
+    found = rows_of(scan_licenses(docs).select("doc_id", "text", "detections.rule"))
+    assert [text for number, text, rules in found if number not in rules] == []
+
+
 def test_priority_then_extent_then_order_settle_overlaps(spark):
     rules = [
         Rule("first", Evidence.NAME, "a <b> c"),
