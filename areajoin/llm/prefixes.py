@@ -17,7 +17,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from areajoin.llm.batches import ranges, run_starts
@@ -30,6 +31,8 @@ from areajoin.plans.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 _TYPES = {"doc_id": np.int64, "size": np.int32, "code": np.uint32, "column": np.int64, "frequency": np.int32}
+# All but the codes come in long runs or are mostly zero bytes, which the shuffle's own codec leaves too large.
+_COMPRESSED = _TYPES.keys() - {"code"}
 _MOST_FREQUENT = 2**31 - 1
 
 
@@ -41,8 +44,9 @@ def shared_prefixes(texts: DataFrame, n: int, threshold: Fraction, entries: int,
     """
     buckets = max(math.ceil(entries / entries_per_task), cores(texts.sparkSession))
 
-    def grouped(packed: DataFrame, *keys: str):
-        return packed.repartition(buckets, *keys).groupBy(*keys)
+    def grouped(packed: DataFrame, task: str, *keys: str) -> GroupedData:
+        """Tasks are numbered outright. Hashing would give some of them several buckets, and others none."""
+        return packed.repartitionById(buckets, F.col(task)).groupBy(task, *keys)
 
     counts = texts.mapInArrow(partial(_count_columns, n=n, buckets=buckets), _packed("code", "frequency"))
     schema = _packed("code", "frequency") + ", entries bigint"
@@ -54,7 +58,8 @@ def shared_prefixes(texts: DataFrame, n: int, threshold: Fraction, entries: int,
     strips = sized_join(strips, shared.where("parts > 1").select("bucket", "parts"), ["bucket"], "left")
     strips = strips.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
     shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    both = grouped(strips, "bucket", "part").cogroup(grouped(shared, "bucket", "part"))
+    task = F.pmod(F.col("bucket") + F.col("part"), F.lit(buckets)).cast("int")
+    both = GroupedData.cogroup(*(grouped(side.withColumn("task", task), "task", "bucket") for side in (strips, shared)))
     schema = _packed("doc_id", "size", "column", "frequency")
     found = both.applyInArrow(lambda strip, counted: _shared_entries(strip, counted, buckets), schema)
     return grouped(found, "bucket").applyInArrow(
@@ -79,7 +84,7 @@ def _shared_columns(counts: pa.Table) -> pa.Table:
         {
             "bucket": counts["bucket"][:1],
             "code": [code[starts[shared]].tobytes()],
-            "frequency": [np.minimum(frequency[shared], _MOST_FREQUENT).astype(np.int32).tobytes()],
+            "frequency": [zstandard.compress(np.minimum(frequency[shared], _MOST_FREQUENT).astype(np.int32).data)],
             "entries": [int(frequency.sum())],
         }
     )
@@ -135,11 +140,16 @@ def _pack(bucket: np.ndarray, **arrays: np.ndarray) -> pa.Table:
     order = np.argsort(bucket, kind="stable")
     starts = run_starts(bucket[order])
     columns = {"bucket": pa.array(bucket[order[starts]].astype(np.int32))}
+    compressor = zstandard.ZstdCompressor(level=1)
     for name, values in arrays.items():
         pieces = np.split(values.astype(_TYPES[name], copy=False)[order], starts)[1:]
-        columns[name] = pa.array([piece.tobytes() for piece in pieces], pa.binary())
+        as_bytes = compressor.compress if name in _COMPRESSED else bytes
+        columns[name] = pa.array([as_bytes(piece.data) for piece in pieces], pa.binary())
     return pa.table(columns)
 
 
 def _unpack(packed: pa.Table, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(packed[name].to_pylist()), _TYPES[name])
+    pieces = packed[name].to_pylist()
+    if name in _COMPRESSED:
+        pieces = map(zstandard.ZstdDecompressor().decompress, pieces)
+    return np.frombuffer(b"".join(pieces), _TYPES[name])
