@@ -76,7 +76,8 @@ def format_chats(
 
     kept = _maximal(_prefix_hashes(_gather(logged), turns_per_part))
     parts = F.sequence(F.lit(0), F.floor((F.col("n_turns") - 1) / turns_per_part).cast("int"))
-    return _render(_gather(logged, "role", "text").join(kept.withColumn("part", F.explode(parts)), _PART), template)
+    kept = kept.withColumn("part", F.explode(parts)).withColumn("key", F.struct(*_PART))
+    return _render(_gather(logged, "role", "text").join(kept, "key"), template)
 
 
 def _in_parts(turns: DataFrame, size: int) -> DataFrame:
@@ -90,12 +91,14 @@ def _in_parts(turns: DataFrame, size: int) -> DataFrame:
 
 
 def _gather(turns: DataFrame, *content: str) -> DataFrame:
-    return turns.groupBy(*_PART).agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, *content))).alias("turns"))
+    """Each part's distinct ``turns`` in order. A later join on the same single ``key`` need not move them again."""
+    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, *content)))
+    return turns.withColumn("key", F.struct(*_PART)).groupBy("key").agg(in_order.alias("turns"))
 
 
 def _prefix_hashes(parts: DataFrame, size: int) -> DataFrame:
     """A row per prefix. Its hash is that of the prefix before, XOR a hash of the last turn and its place."""
-    turns = parts.select(*_PART, F.posexplode("turns.digest").alias("index", "digest"))
+    turns = parts.select("key.*", F.posexplode("turns.digest").alias("index", "digest"))
     turns = turns.withColumn("length", F.col("part").cast("bigint") * size + F.col("index") + 1)
     so_far = Window.partitionBy(*_PART).orderBy("length")
     rolled = [F.bit_xor(F.xxhash64(F.lit(half), "length", "digest")).over(so_far).alias(half) for half in _HALVES]
