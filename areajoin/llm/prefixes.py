@@ -53,10 +53,12 @@ def shared_prefixes(texts: DataFrame, n: int, threshold: Fraction, entries: int,
     shared = materialize(grouped(counts, "bucket").applyInArrow(_shared_columns, schema))
 
     # A strip that very common shingles have swollen is dealt over several tasks, each with a copy of its counts.
+    # Its pieces go by their input partition, so a retried task deals every entry alike however it cuts its chunks.
     shared = shared.withColumn("parts", F.ceil(F.col("entries") / (2 * entries_per_task)))
     strips = texts.mapInArrow(partial(_strips, n=n, buckets=buckets), _packed("doc_id", "size", "code"))
+    strips = strips.withColumn("origin", F.spark_partition_id())
     strips = sized_join(strips, shared.where("parts > 1").select("bucket", "parts"), ["bucket"], "left")
-    strips = strips.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))))
+    strips = strips.withColumn("part", F.pmod("origin", F.coalesce("parts", F.lit(1))))
     shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     task = F.pmod(F.col("bucket") + F.col("part"), F.lit(buckets)).cast("int")
     both = GroupedData.cogroup(*(grouped(side.withColumn("task", task), "task", "bucket") for side in (strips, shared)))
