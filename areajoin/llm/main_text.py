@@ -26,7 +26,7 @@ _SLICE_BYTES = 2**20
 _DECLARED_WEIGHT = 4
 # A further part of the article has at least this share of the best density sum.
 _LEAST_PART = 0.25
-# A list or container with several links is a menu if more than this share of its text is in them.
+# A list or container is a menu or an advert if more than this share of its text is in links.
 _MENU_LINK_SHARE = 0.6
 
 
@@ -124,7 +124,7 @@ class _Page:
         while path[-1].parent:
             path.append(path[-1].parent)
         threshold = min(self.counts[node.index].density for node in path)
-        least_merit = _LEAST_PART * self._merit(path[0])
+        least_sum = _LEAST_PART * self.counts[path[0].index].density_sum
         # Where the page draws a line around the densest container, the article is all within and nothing beyond.
         articles = [node for node in path if is_article(node)]
         wrappers = [node for node in path if self.counts[node.index].chars == self.counts[path[0].index].chars]
@@ -136,10 +136,10 @@ class _Page:
         while index < scope.end:
             node, own = self.nodes[index], self.counts[index]
             is_dense = node.tag in CONTAINERS and own.density >= threshold and not self._is_menu(node)
-            is_substantial = self._merit(node) >= least_merit and (own.own_paragraphs > 1 or _are_alike(node, core))
+            is_part = is_dense and own.density_sum >= least_sum and self._resembles(node, core)
             if node is not core and node.holds(core):
                 index += 1
-            elif node is core or self._continues(node, core) or (is_dense and is_substantial):
+            elif node is core or self._continues(node, core) or is_part:
                 yield node
                 index = node.end
             else:
@@ -164,18 +164,28 @@ class _Page:
         declared = own.in_content or (own.headlines and own.own_paragraphs and node.parent)
         return own.density_sum * (_DECLARED_WEIGHT if declared else 1)
 
+    def _resembles(self, node: Node, core: Node) -> bool:
+        """Whether a container is marked like the core. Unmarked, it must be a run of paragraphs under one headline."""
+        if _marks(node) != _marks(core):
+            return False
+        is_marked = any(_marks(node)[1:])
+        return is_marked or (self.counts[node.index].own_paragraphs > 1 and not self.counts[core.index].headlines)
+
     def _continues(self, node: Node, core: Node) -> bool:
-        """Whether a block is the headline above the core, or carries on beside it, however short it is."""
+        """Whether a block belongs to the core however short it is: a further section, or what frames a bare body."""
+        if node.parent is core.parent and node.tag == "section":
+            return _marks(node) == _marks(core) and not self._is_menu(node)
+        if node.tag not in PROSE or self.counts[core.index].headlines or self._is_menu(node):
+            return False
         is_beside = node.parent is core.parent is not self.nodes[0]
         if node.tag in HEADINGS:
             return node.index < core.index and (is_beside or (node.tag == "h1" and node.parent.holds(core)))
-        is_section = node.tag == "section" and _are_alike(node, core)
-        return is_beside and (node.tag in PROSE or is_section) and not self._is_menu(node)
+        return is_beside
 
     def _is_menu(self, node: Node) -> bool:
         own = self.counts[node.index]
-        gathers = node.tag in CONTAINERS or node.tag in ("ul", "ol")
-        return gathers and own.links > 1 and not own.headlines and own.link_chars > _MENU_LINK_SHARE * own.chars
+        gathers = node.tag == "div" or (own.links > 1 and (node.tag in CONTAINERS or node.tag in ("ul", "ol")))
+        return gathers and not own.headlines and own.link_chars > _MENU_LINK_SHARE * own.chars
 
 
 def _composite_density(own: _Counts, page_link_share: float) -> float:
@@ -199,9 +209,6 @@ def _is_link(node: Node) -> bool:
     return node.tag == "a" and "href" in node.attributes
 
 
-def _are_alike(node: Node, core: Node) -> bool:
-    """Whether two containers are sections of one parent, or siblings of one class."""
-    if node.parent is not core.parent or node.tag != core.tag or node is core:
-        return False
-    name = node.attributes.get("class")
-    return name == core.attributes.get("class") and (node.tag == "section" or bool(name))
+def _marks(node: Node) -> tuple[str | None, ...]:
+    attributes = node.attributes or {}
+    return node.tag, attributes.get("class"), None if node.tag == "section" else attributes.get("id")

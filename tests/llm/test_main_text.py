@@ -45,6 +45,14 @@ LAYOUTS = {
     "misleading names": f'<article><h1 id="related-work">{BLOCKS[0]}</h1>{BODY}</article>'.replace(
         "<p>Short.</p>", '<pre><span class="comment">Short.</span></pre>'
     ),
+    "meaningless names": (
+        f'<div class="a1"><p>{NOTICE}</p><div class="b2">{STORY}<div><a href="/x">Buy now</a></div></div>'
+        f'<div class="c3"><p>{prose(_DICE, 5)}</p><p>{prose(_DICE, 5)}</p></div></div>'
+    ),
+    "two columns": (
+        f'<ul>{LINKS}</ul><div><div class="text">{HEADLINE}{"".join(PARAGRAPHS[:2])}</div><div>{NOTICE}</div></div>'
+        f'<div><div class="text">{"".join(PARAGRAPHS[2:])}</div></div>'
+    ),
     "unmarked comments": f"<article>{STORY}</article><div>{CHATTER}</div>",
 }
 
