@@ -81,7 +81,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether it was held out from training."""
+    """Every document's quality score and prediction, and whether it was held out from training."""
     scored = score_quality(_texts(spark, folder), quality_model(spark, folder))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
