@@ -7,6 +7,7 @@ from areajoin.dataset import Dataset, Source
 from areajoin.functions.geometry import Point
 from areajoin.operators.groups import repeat_rows
 from areajoin.operators.positions import with_position
+from areajoin.plans.joins import HotKeys
 from areajoin.plans.lineage import materialize
 from areajoin.sources.tables import TableStore
 from areajoin.sources.warehouse import Warehouse
@@ -35,6 +36,20 @@ def visitor_plate(spark: SparkSession, folder: str) -> DataFrame:
     return publish_visitor_plates(Dataset(spark, warehouse), warehouse)
 
 
+def mark_earliest(sightings: DataFrame) -> DataFrame:
+    """Flag one row of each sighting's first load as ``earliest``. A row stands for as many as its ``copies`` says.
+
+    Sightings are shuffled once. Only those that were sent very often are counted per load beforehand, so that the
+    window never sees all their copies.
+    """
+    delivery = [*SIGHTING_COLUMNS, "load_date"]
+    marked = HotKeys.among(sightings, SIGHTING_COLUMNS).mark(sightings)
+    usual = marked.where("_parts IS NULL").select(*delivery, F.lit(1).alias("copies"))
+    floods = marked.where("_parts IS NOT NULL").groupBy(*delivery).agg(F.count("*").alias("copies"))
+    earliest = F.row_number().over(Window.partitionBy(*SIGHTING_COLUMNS).orderBy("load_date")) == 1
+    return usual.union(floods).withColumn("earliest", earliest)
+
+
 def screen_sightings(data: Dataset, target: TableStore) -> tuple[DataFrame, DataFrame]:
     """Split the sightings into a clean, located table and a quarantine table that gives each row's ``outcome``.
 
@@ -47,10 +62,7 @@ def screen_sightings(data: Dataset, target: TableStore) -> tuple[DataFrame, Data
         .when(position.x.isNull(), "no_position")
         .when(position.is_origin() | position.is_off_globe(), "bad_position")
     )
-    # Copies are counted first, so the window sees one row per load however often a sighting was sent.
-    loads = data.table("visitor_map").groupBy(*SIGHTING_COLUMNS, "load_date").agg(F.count("*").alias("copies"))
-    earliest = F.row_number().over(Window.partitionBy(*SIGHTING_COLUMNS).orderBy("load_date")) == 1
-    loads = with_position(loads.withColumn("earliest", earliest), "longitude", "latitude").withColumn("fault", fault)
+    loads = with_position(mark_earliest(data.table("visitor_map")), "longitude", "latitude").withColumn("fault", fault)
     loads = materialize(loads.withColumn("accepted", F.col("earliest") & F.col("fault").isNull()))
 
     clean = data.with_plate(loads.where("accepted")).select(*SIGHTING_COLUMNS, "load_date")

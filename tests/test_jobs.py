@@ -86,6 +86,29 @@ def test_screening_keeps_the_original_values_of_refused_rows(spark, town, data):
     assert_same_rows(rows_of(together), town.rows("SELECT * EXCLUDE plate_id FROM visitor_map"))
 
 
+def repeated_sightings(session, folder, device: str):
+    """600 stored sightings in four loads, which differ in nothing but the device that an expression of ``id`` gives."""
+    columns = {name: F.lit(None).cast("string") for name in visitors.SIGHTING_COLUMNS}
+    columns |= {"user_mac": F.expr(device), "load_date": F.date_add(F.lit(APRIL), F.expr("int(id % 4)"))}
+    session.range(600).withColumns(columns).drop("id").write.parquet(str(folder / "sightings"))
+    return session.read.parquet(str(folder / "sightings"))
+
+
+def test_screening_shuffles_the_sightings_once(spark, tmp_path, capsys):
+    marked = visitors.mark_earliest(repeated_sightings(spark, tmp_path, "id div 4"))
+    marked.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    first = marked.where("earliest").select("user_mac", "load_date", "copies")
+    assert_same_rows(rows_of(first), [(device, APRIL, 1) for device in range(150)])
+
+
+def test_a_flood_of_one_sighting_is_counted_before_it_is_ordered(cramped, tmp_path):
+    marked = visitors.mark_earliest(repeated_sightings(cramped, tmp_path, "IF(id < 400, 0, id)"))
+    flood = marked.where("user_mac = 0").orderBy("load_date").select("copies", "earliest")
+    assert rows_of(flood) == [(100, True), (100, False), (100, False), (100, False)]
+    assert marked.where("user_mac > 0 AND copies = 1 AND earliest").count() == 200
+
+
 def test_rejected_outlines_are_quarantined(spark, data):
     warehouse = Warehouse.create(spark)
     catalogs.validate_vertices(data, warehouse)
