@@ -89,7 +89,8 @@ class _Page:
         self.nodes = nodes
         unread = {node for node in nodes if is_unread(node)}
         seen = self._count(unread)
-        self.counts = self._count(unread | {node for node in nodes[1:] if _is_surrounding(node, seen)})
+        surroundings = {node for node in nodes[1:] if _is_surrounding(node, seen)}
+        self.counts = self._count(unread | surroundings | set(_nested_remarks(nodes, seen)))
         self.kept = [node for node in nodes if self.counts[node.index].chars]
 
         page_link_share = seen[0].link_chars / max(seen[0].chars, 1)
@@ -120,7 +121,7 @@ class _Page:
         """The subtrees that make up the article, in page order."""
         if not self.kept:
             return
-        path = [max((node for node in self.kept if node.tag in CONTAINERS), key=self._merit)]
+        path = [max(self._contenders(), key=self._merit)]
         while path[-1].parent:
             path.append(path[-1].parent)
         threshold = min(self.counts[node.index].density for node in path)
@@ -159,6 +160,12 @@ class _Page:
             index = node.end if self.counts[index].dropped or (node is not part and self._is_menu(node)) else index + 1
         return filter(None, (" ".join("".join(texts).split()) for texts in pieces))
 
+    def _contenders(self) -> list[Node]:
+        """The containers that may be the core. An article with a headline and prose is not outweighed from outside."""
+        containers = [node for node in self.kept if node.tag in CONTAINERS]
+        stories = [node for node in containers if _is_story(node, self.counts)]
+        return list(filter(stories[0].holds, containers)) if len(stories) == 1 else containers
+
     def _merit(self, node: Node) -> float:
         own = self.counts[node.index]
         declared = own.in_content or (own.headlines and own.own_paragraphs and node.parent)
@@ -205,6 +212,23 @@ def _is_surrounding(node: Node, counts: list[_Counts]) -> bool:
     return not (has_article or (own.paragraphs > 1 and own.chars == counts[0].chars))
 
 
+def _is_story(node: Node, counts: list[_Counts]) -> bool:
+    return bool(counts[node.index].headlines and counts[node.index].paragraphs and is_article(node))
+
+
+def _nested_remarks(nodes: list[Node], counts: list[_Counts]) -> Iterator[Node]:
+    """Articles within a story that follow paragraphs of its own, which is how HTML marks up readers' comments."""
+    story, headline, paragraphs = None, None, 0
+    for node in nodes:
+        if story and story.holds(node):
+            paragraphs += node.tag == "p" and node.parent.tag != "header" and node.index > headline.index
+            if node.tag == "article" and paragraphs > 1 and not counts[node.index].headlines:
+                yield node
+        elif _is_story(node, counts):
+            story, paragraphs = node, 0
+            headline = next(inner for inner in nodes[node.index : node.end] if inner.tag == "h1")
+
+
 def _is_link(node: Node) -> bool:
     return node.tag == "a" and "href" in node.attributes
 

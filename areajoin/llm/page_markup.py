@@ -13,7 +13,8 @@ _UNREAD_TAGS = frozenset(
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
+    "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search "
+    "toolbar".split()
 )
 # Words in class names, ids and labels by which sites commonly mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
@@ -55,7 +56,8 @@ def is_furniture(node: Node, in_content: bool) -> bool:
     telling = () if node.block.tag == "pre" else ("class",) if node.tag in HEADINGS else ("class", "id", "aria-label")
     names = " ".join(_attribute(node, name) for name in telling) if node.attributes else ""
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
-    if node.tag in _FURNITURE_TAGS or _attribute(node, "role") in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
+    has_role = _attribute(node, "role") in _FURNITURE_ROLES or _attribute(node, "itemprop") == "comment"
+    if node.tag in _FURNITURE_TAGS or has_role or words & _FURNITURE_WORDS:
         return True
     return (node.tag == "header" or bool(words & _HEADER_WORDS)) and not (in_content or words & _ARTICLE_WORDS)
 

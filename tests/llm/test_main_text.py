@@ -54,6 +54,10 @@ LAYOUTS = {
         f'<div><div class="text">{"".join(PARAGRAPHS[2:])}</div></div>'
     ),
     "unmarked comments": f"<article>{STORY}</article><div>{CHATTER}</div>",
+    "far more comments than article": f"<main><article>{STORY}</article><div>{CHATTER * 20}</div></main>",
+    "comments as nested articles": f"<article>{STORY}<section>{CHATTER.replace('div', 'article')}</section></article>",
+    "comments as properties": f'<article>{STORY}<div itemprop="comment">{CHATTER}</div></article>',
+    "body as nested article": f"<article>{HEADLINE}{PARAGRAPHS[0]}<article>{''.join(PARAGRAPHS[1:])}",
 }
 
 
