@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areajoin.llm.batches import run_starts
 from areajoin.llm.search_tiles import Matches, TileShape, Vectors, finite_vectors, search_tiles
 from areajoin.plans.workers import ship_with_tasks
 
@@ -22,6 +23,7 @@ ship_with_tasks(__name__)
 # Radii are distances between unit vectors, so 2 reaches everything.
 _FIRST_RADIUS, _WIDEST_RADIUS = 1 / 8, 2.0
 _MOST_LINES = 1000
+_PAGES_PER_LINE = 128
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,11 @@ def _search_tile(queries: Vectors, rows: Vectors, k: int, hashing: CollisionHash
 
 
 class CollisionIndex:
-    """The sorted projections of a shard. ``verified`` counts the cosines that searches have computed."""
+    """The sorted projections of a shard. ``verified`` counts the cosines that searches have computed.
+
+    A sorted array is cut into pages, and a window takes every page that it touches. Each page has a bitmap of the
+    rows before it, so the rows in a window are the difference of two bitmaps, however wide it is.
+    """
 
     def __init__(self, matrix: np.ndarray, hashing: CollisionHashing):
         self.vectors = _rescaled(matrix)
@@ -104,31 +110,31 @@ class CollisionIndex:
         # The sorted arrays lie end to end, so far apart that one binary search serves the windows of all lines.
         spacing = 2 * (np.linalg.norm(self.lines, axis=1).max() + _WIDEST_RADIUS)
         self.shifts = np.arange(hashing.lines) * spacing
-        self.positions = (np.take_along_axis(projections, order, axis=1) + self.shifts[:, None]).ravel()
-        self.members = order.ravel()
+        positions = np.take_along_axis(projections, order, axis=1) + self.shifts[:, None]
+        page_of_place = np.arange(len(matrix)) // math.ceil(len(matrix) / _PAGES_PER_LINE)
+        starts = run_starts(page_of_place)
+        self.page_lows = positions[:, starts].ravel()
+        self.page_highs = np.maximum.reduceat(positions, starts, axis=1).ravel()
+        self.rows_before = _running_bitmaps(order, page_of_place)
 
     def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest rows and their cosines. The radius doubles until ``k`` verified rows lie within it."""
         query = _rescaled(query)
         norm = np.sqrt(_dot(query, query))
-        centres = self.lines @ (query / norm) + self.shifts
-        low = high = np.searchsorted(self.positions, centres)
-        # A row that needs no more attention gets a count that all the lines together cannot lift to zero.
-        settled = -len(self.lines) - 1
-        collisions = np.where(excluded, settled, 0)
+        centres = self.lines @ (query / norm)
+        settled = np.flatnonzero(excluded)
         nearest, scores = np.empty(0, np.int64), np.empty(0)
 
         radius = _FIRST_RADIUS
         while True:
-            lower, higher = np.searchsorted(self.positions, [centres - radius, centres + radius])
-            collisions += self._count(np.concatenate([lower, high]), np.concatenate([low, higher]))
-            low, high = lower, higher
+            collisions = self.collisions(centres, radius)
+            collisions[settled] = -1
 
             # The leaders are verified before they reach the threshold: their distances keep the radius tight.
             leading = np.partition(collisions, -min(k, len(collisions)))[-min(k, len(collisions))]
             needed = min(self.threshold, max(leading, 1)) if radius < _WIDEST_RADIUS else 0
             candidates = np.flatnonzero(collisions >= needed)
-            collisions[candidates] = settled
+            settled = np.concatenate([settled, candidates])
             self.verified += len(candidates)
             cosines = _dot(self.vectors[candidates], query) / (self.norms[candidates] * norm)
 
@@ -140,10 +146,25 @@ class CollisionIndex:
                 return nearest, scores
             radius = min(2 * radius, kth_distance)
 
-    def _count(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """How often each row occurs in these stretches of the sorted arrays."""
-        stretches = [self.members[start:stop] for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)]
-        return np.bincount(np.concatenate(stretches), minlength=len(self.vectors))
+    def collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """On how many lines each row lies in the window around that line's centre."""
+        first = np.searchsorted(self.page_highs, centres + self.shifts - radius, "left")
+        stop = np.searchsorted(self.page_lows, centres + self.shifts + radius, "right")
+        inside = np.unpackbits(self.rows_before[first] ^ self.rows_before[stop], axis=1, count=len(self.vectors))
+        return inside.sum(axis=0, dtype=np.min_scalar_type(len(self.lines))).astype(np.int32)
+
+
+def _running_bitmaps(order: np.ndarray, page_of_place: np.ndarray) -> np.ndarray:
+    """For the pages of all lines in turn, and for their end, the XOR of the bitmaps of all pages before."""
+    pages = page_of_place[-1] + 1
+    words = np.zeros((len(order) * pages + 1, math.ceil(len(page_of_place) / 64)), np.uint64)
+    bitmaps = words.view(np.uint8)
+    for line, rows in enumerate(order):
+        part = slice(line * pages, (line + 1) * pages + 1)
+        cells = (page_of_place + 1) * bitmaps.shape[1] + (rows >> 3)
+        np.add.at(bitmaps[part].ravel(), cells, (0x80 >> (rows & 7)).astype(np.uint8))
+        words[part] = np.bitwise_xor.accumulate(words[part])
+    return bitmaps
 
 
 def _random_lines(count: int, width: int, seed: int) -> np.ndarray:

@@ -78,6 +78,17 @@ def test_collisions_leave_few_vectors_to_verify():
     assert index.verified < 0.01 * 20 * 2000
 
 
+@pytest.mark.parametrize("size", [1, 65, 128, 700])
+@pytest.mark.parametrize("radius", [0.01, 0.5, 2.0])
+def test_windows_hold_all_rows_within_the_radius_and_at_most_the_rest_of_two_pages(size, radius):
+    query, *rows = np.random.default_rng(size).standard_normal((size + 1, 8))
+    index = CollisionIndex(np.array(rows), CollisionHashing(lines=300))
+    centres = index.lines @ (query / np.linalg.norm(query))
+    within = [(np.abs(index.lines @ (row / np.linalg.norm(row)) - centres) <= radius).sum() for row in rows]
+    surplus = index.collisions(centres, radius) - within
+    assert surplus.min() >= 0 and surplus.sum() <= 300 * 2 * (math.ceil(size / 128) - 1)
+
+
 def test_neighbours_of_odd_vectors(spark):
     usable = [(1, [3.0, 4.0]), (2, [-3e200, -4e200]), (3, [1e-200]), (3, [1e-200]), (4, [0.0, 0.0]), (5, [])]
     rows = table(spark, usable + UNUSABLE, VECTORS).withColumns({"rank": F.lit("mine"), "vector": F.lit(0)})
