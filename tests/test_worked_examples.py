@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from areajoin.dataset import Dataset
-from areajoin.jobs import catalogs, deals, demand, geojson
+from areajoin.jobs import catalogs, deals, demand, geojson, profiles
 from areajoin.operators.catalog import assemble_rings
 from areajoin.reports import assignments, commutes, fences, ledgers, market, plausibility, quality, sites, trails
+from areajoin.reports.footfall import area_footfall_rollup, visitor_density_grid
 from areajoin.reports.surroundings import project_border_distance
 from areajoin.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of
@@ -137,6 +138,118 @@ def test_commuters_pass_the_plates_that_hold_neither_of_their_ends(check):
     )
 
 
+def test_flows_leave_out_commuters_with_an_end_off_the_map(check):
+    check(
+        commutes.commute_plate_flows,
+        "home_plate_id bigint, work_plate_id bigint, commuters bigint, home_share double, mean_distance double",
+        [(1, 1, 1, 1 / 3, 0.5), (1, 3, 2, 2 / 3, 4.5)],
+        device_home=[*(estimate(device, 11) for device in "aabcd"), estimate("a", 13), estimate("b", "N/A")],
+        device_work=[*map(estimate, "abcde", (15, 16, 11.5, 30, 15))],
+    )
+
+
+def test_a_stay_ends_with_its_plate_or_after_half_an_hour(check):
+    trail = [(11, 0), (11, 0), ("N/A", 5), (11, 30), (11, 60.5), (18, 61), (13, 61)]
+    stays = [(1, 0, 30, 3), (1, 60.5, 60.5, 1), (0, 61, 61, 1), (2, 61, 61, 1)]
+    check(
+        trails.device_plate_stays,
+        "user_mac string, stay_no bigint, plate_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, "
+        "sightings bigint",
+        [
+            ("a", number, plate, after(minutes=first), after(minutes=last), count)
+            for number, (plate, first, last, count) in enumerate(stays, 1)
+        ],
+        visitor_map=[*(sighting("a", x, 1, after(minutes=time)) for x, time in trail), sighting(None, 11, 1)],
+    )
+
+
+def test_a_move_takes_two_hours_at_most_and_skips_unlocated_sightings(check):
+    trail = [("a", 11, 0), ("a", 18, 60), ("a", 13, 120), ("a", 15, 240.5), ("b", 13, 0), ("b", 11, 0), ("b", 11, 0)]
+    check(
+        trails.plate_transitions,
+        "from_plate_id bigint, to_plate_id bigint, moves bigint, devices bigint, mean_seconds double",
+        [(1, 2, 2, 2, 3600.0)],
+        visitor_map=[sighting(device, x, 1, after(minutes=time)) for device, x, time in trail],
+    )
+
+
+def test_sites_compete_from_two_shared_devices_on(check):
+    attended = {"a": [1, 1, 2, 3], "b": [1, 2], "c": [1], "d": [2], None: [1, 3]}
+    visits = [sighting(device, 10.5, 0.5, site=site) for device, visited in attended.items() for site in visited]
+    check(
+        sites.site_shared_visitors,
+        "case_a bigint, case_b bigint, shared_devices bigint, overlap_share double",
+        [(1, 2, 2, 0.5)],
+        visitor_map=[*visits, sighting("b", 15, 1, site=3)],
+        site_fences=[(site, site, *SITE_FENCE[2:]) for site in (1, 2, 3)],
+    )
+
+
+def test_a_missing_stored_plate_counts_as_none(check):
+    stored = [(18, None, 1), ("N/A", 0, 2), (11, None, None), (18, 1, 1), (11, 1, 1), (11, 1, 1), (13, 1, 1)]
+    check(
+        assignments.visitor_plate_changes,
+        "old_plate_id bigint, new_plate_id bigint, change_kind string, sightings bigint, sites bigint",
+        [
+            (0, 0, "unplaced", 2, 2),
+            (0, 1, "filled", 1, 0),
+            (1, 0, "cleared", 1, 1),
+            (1, 1, "kept", 2, 1),
+            (1, 2, "moved", 1, 1),
+        ],
+        visitor_map=[(*sighting("a", x, 1, site=site)[:-2], plate, MONDAY) for x, plate, site in stored],
+    )
+
+
+def test_a_shared_upstream_key_goes_to_its_lowest_project(check):
+    sharing = [(number, 100, *project(number, x)[2:]) for number, x in ((1, "N/A"), (2, 11), (3, 11.5), (4, 13))]
+    complete = (3, 100, 1, "West", 7, "Old town", *deal(3, 100)[6:])
+    check(
+        ledgers.source_project_conflicts,
+        "source_project_id bigint, projects bigint, chosen_id bigint, chosen_plate_id bigint, distinct_plates bigint, "
+        "exposed_rows bigint",
+        [(100, 4, 1, 0, 2, 2)],
+        project_info=[*sharing, project(5, 11)],
+        deal_info=[deal(1, 100), deal(2, 100), complete, deal(4, 500)],
+    )
+
+
+def test_sightings_add_up_across_levels_and_devices_do_not(check):
+    groups = [("plate", "Town", 7, 1, 2, 1), ("plate", "Town", 7, 2, 1, 1), ("plate", None, None, 4, 1, 1)]
+    groups += [("district", "Town", 7, None, 3, 1), ("district", None, None, None, 1, 1)]
+    groups += [("city", "Town", None, None, 3, 1), ("city", None, None, None, 1, 1), ("all", None, None, None, 4, 2)]
+    counted = [sighting("a", 11, 1), sighting(None, 11, 1), sighting("a", 13, 1, after(days=6)), sighting("b", 21, 1)]
+    check(
+        area_footfall_rollup,
+        "week_start date, area_level string, city string, district_id bigint, plate_id bigint, sightings bigint, "
+        "devices bigint",
+        [(MONDAY, *group) for group in groups],
+        visitor_map=[*counted, sighting("c", 18, 1), sighting("c", 11, 1, None)],
+    )
+
+
+def test_heat_map_cells_round_down_and_take_the_lowest_of_tied_plates(check):
+    cells = [(scale, 12 * scale, scale, 2, 1, 1) for scale in (10, 100, 1000)]
+    cells += [(10, -1, 0, 1, 0, 0), (100, -2, 0, 1, 0, 0), (1000, -15, 0, 1, 0, 0)]
+    check(
+        visitor_density_grid,
+        "cells_per_degree int, cell_x bigint, cell_y bigint, sightings bigint, devices bigint, main_plate_id bigint",
+        cells,
+        visitor_map=[sighting("a", 12, 1), sighting("a", 12.0005, 1), sighting(None, -0.015, 0), sighting("b", "", 1)],
+    )
+
+
+def test_returning_to_a_home_plate_starts_a_new_period(check):
+    weeks = [MONDAY + timedelta(weeks=number) for number in range(4)]
+    homes = [(11, 0), (11.5, 1), (15, 1), (18, 2), (11, 3), (11, 3)]
+    check(
+        profiles.device_home_history,
+        "mac string, valid_from date, valid_to date, plate_id bigint, previous_plate_id bigint",
+        [("a", weeks[0], weeks[2], 1, None), ("a", weeks[2], weeks[3], 0, 1), ("a", weeks[3], None, 1, 0)],
+        device_home=[(*estimate("a", x)[:-1], weeks[week]) for x, week in homes],
+    )
+
+
 def test_border_distances_inside_between_and_without_a_position(check):
     check(
         project_border_distance,
