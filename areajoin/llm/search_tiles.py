@@ -1,7 +1,7 @@
 """The Spark side of vector search: every batch of queries meets every shard of the rows, in tiles of bounded size.
 
-Neither side is broadcast, since both grow with the data. Shards and batches go by a hash of the id, so copies of
-one vector spread over all of them.
+Neither side is broadcast, since both grow with the data. Shards and batches go by a hash of the id, or of a short
+run of ids, so copies of one vector spread over all of them.
 """
 
 import math
@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from areajoin.llm.batches import flat_values
@@ -65,11 +65,12 @@ def search_tiles(
     score_type: str,
     k: int,
     shape: TileShape,
+    run: int = 1,
 ) -> DataFrame:
     """Run ``search`` on every tile, and merge its matches into ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have ``id`` and ``vector``. Rows that share an id count as one, with the greatest of their vectors,
-    and short vectors are padded with zeros.
+    and short vectors are padded with zeros. The rows of each ``run`` of so many consecutive ids share a shard.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -82,8 +83,8 @@ def search_tiles(
     # A tile is much work for its bytes, so the number of tasks is not left to adaptive execution.
     tasks = 4 * min(batches * shards, 4 * cores(rows.sparkSession))
 
-    def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        home = side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int"))
+    def dealt(side: DataFrame, by: Column, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
+        home = side.withColumn(own, F.pmod(F.xxhash64(by), F.lit(own_count)).cast("int"))
         copies = home.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
         return copies.repartition(tasks, "batch", "shard").groupBy("batch", "shard")
 
@@ -92,8 +93,8 @@ def search_tiles(
 
     schema = f"query_id bigint, vec_id bigint, score {score_type}"
     if asked.count and indexed.count:
-        by_batch = dealt(asked.rows, "batch", batches, "shard", shards)
-        by_shard = dealt(indexed.rows, "shard", shards, "batch", batches)
+        by_batch = dealt(asked.rows, F.col("id"), "batch", batches, "shard", shards)
+        by_shard = dealt(indexed.rows, F.expr(f"id div {run}"), "shard", shards, "batch", batches)
         matches = by_batch.cogroup(by_shard).applyInArrow(search_tile, schema)
     else:
         matches = rows.sparkSession.createDataFrame([], schema)

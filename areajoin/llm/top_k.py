@@ -19,6 +19,9 @@ from areajoin.plans.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+# A shard is made of so many runs of ids: enough to even out the shards, and few enough that a run fills several
+# blocks. Dealt one by one, a block's ids would lie further apart, and its bounds be looser, the more shards there are.
+_RUNS_PER_SHARD = 64
 
 
 def top_k_inner_products(
@@ -46,7 +49,8 @@ def top_k_inner_products(
         raise ValueError("block_size must be at least 1")
     weights = F.transform("vector", lambda component: F.floor(component.cast("double") * scale))
     sides = (finite_vectors(side, id_column, vector).withColumn("vector", weights) for side in (queries, docs))
-    return search_tiles(*sides, partial(_search_tile, k=k, block_size=block_size, skip_own=skip_own), "bigint", k, tile)
+    search = partial(_search_tile, k=k, block_size=block_size, skip_own=skip_own)
+    return search_tiles(*sides, search, "bigint", k, tile, run=math.ceil(tile.rows / _RUNS_PER_SHARD))
 
 
 def _search_tile(queries: Vectors, docs: Vectors, k: int, block_size: int, skip_own: bool) -> Matches:

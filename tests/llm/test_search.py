@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from areajoin.llm import top_k
 from areajoin.llm.neighbours import CollisionHashing, CollisionIndex, nearest_by_cosine
 from areajoin.llm.search_tiles import TileShape, Vectors
 from areajoin.llm.top_k import BlockIndex, top_k_inner_products
@@ -47,6 +48,24 @@ def test_bounds_spare_most_blocks_when_neighbouring_ids_are_alike():
     assert index.blocks_scored < 0.1 * len(queries) * 128
 
 
+def test_bounds_still_spare_most_blocks_when_there_are_many_shards(spark, monkeypatch):
+    random, scored = np.random.default_rng(8), spark.sparkContext.accumulator(0)
+    matrix = np.repeat(random.integers(-50, 50, (512, 16)), 16, axis=0) + random.integers(-3, 4, (8192, 16))
+
+    def counting_search(queries, docs, k, block_size, skip_own):
+        index = BlockIndex(docs, block_size)
+        found = index.search(queries, k, skip_own)
+        scored.add(index.blocks_scored)
+        return found
+
+    monkeypatch.setattr(top_k, "_search_tile", counting_search)
+    rows, queries = table(spark, list(enumerate(matrix.astype(float).tolist())), VECTORS), range(0, 400, 20)
+    asked = rows.where(F.col("vec_id").isin(*queries))
+    found = top_k_inner_products(asked, rows, 5, block_size=8, tile=TileShape(rows=1024))
+    assert sorted(rows_of(found)) == best(matrix[:400] @ matrix.T, queries, 5)
+    assert 0 < scored.value < 0.1 * len(queries) * 1024
+
+
 def test_top_k_on_odd_vectors(spark):
     big = 2.0**31 + 1
     usable = [(1, [big, -0.5]), (1, [big, -0.5]), (2, [big]), (3, []), (4, [1e300, 0.0])]
