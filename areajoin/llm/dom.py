@@ -1,7 +1,7 @@
 """A forgiving document tree over the standard library's HTML tokenizer. Nothing here recurses."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -32,6 +32,10 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS | {"p"}, HEADINGS),
 }
+# The end tag of one of these cannot end a block that began inside it.
+_STYLING = frozenset("b em font i small span strong u".split())
+# What browsers read as a comment or its end, with spellings that the tokenizer reads alike.
+_COMMENT_SPELLINGS = {"<![": "<!?[", "<!-->": "<!---->", "<!--->": "<!---->", "--!>": "-->"}
 # No code point has this many digits, and Python refuses to convert very long numerals.
 _OVERLONG_NUMBER = re.compile(r"&#\d{100,};?")
 
@@ -55,9 +59,12 @@ class Node:
 def parse(html: str) -> list[Node]:
     """All nodes in page order, beginning with the body. A node's ``block`` is the nearest block around it."""
     builder = _TreeBuilder()
-    # Outside XML, browsers read a marked section as a comment.
-    builder.feed(_OVERLONG_NUMBER.sub("\ufffd", html.removeprefix("\ufeff")).replace("<![", "<!?["))
-    builder.close()
+    html = _OVERLONG_NUMBER.sub("\ufffd", html.removeprefix("\ufeff"))
+    for odd, plain in _COMMENT_SPELLINGS.items():
+        html = html.replace(odd, plain)
+    # As in a browser, a tag or comment that never ends takes the rest of the page. Closing the tokenizer would retry
+    # from every later "<", in quadratic time, so a line feed flushes the last text instead.
+    builder.feed(html + "\n")
     for node in builder.open:
         node.end = len(builder.nodes)
     return builder.nodes
@@ -68,7 +75,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("body", 0)]
         self.open = self.nodes[:]
-        self.open_tags: Counter[str] = Counter()
+        self.open_tags: dict[str, list[Node]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _IMPLIED:
@@ -82,12 +89,14 @@ class _TreeBuilder(HTMLParser):
         node.attributes = dict(attrs)
         if tag not in _VOID:
             self.open.append(node)
-            self.open_tags[tag] += 1
+            self.open_tags[tag].append(node)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "p" and not self.open_tags["p"]:
+        opened = self.open_tags[tag]
+        if tag == "p" and not opened:
             self._add("br")
-        self._close(tag)
+        elif opened and (tag not in _STYLING or opened[-1].block is self._block()):
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
         self._add(TEXT).text = data
@@ -104,6 +113,6 @@ class _TreeBuilder(HTMLParser):
         while self.open_tags[tag]:
             node = self.open.pop()
             node.end = len(self.nodes)
-            self.open_tags[node.tag] -= 1
+            self.open_tags[node.tag].pop()
             if node.tag == tag:
                 return

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from areajoin.llm.batches import text_slices
 from areajoin.llm.dom import BLOCKS, CONTAINERS, HEADINGS, PROSE, TEXT, Node, parse
 from areajoin.llm.frames import text_or_empty
-from areajoin.llm.page_markup import is_article, is_furniture, is_main, is_unread
+from areajoin.llm.page_markup import (
+    is_advert_label,
+    is_appendix_heading,
+    is_article,
+    is_furniture,
+    is_main,
+    is_named_after,
+    is_unread,
+)
 from areajoin.plans.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,6 +36,8 @@ _DECLARED_WEIGHT = 4
 _LEAST_PART = 0.25
 # A list or container is a menu or an advert if more than this share of its text is in links.
 _MENU_LINK_SHARE = 0.6
+# The most characters in a heading or label that announces furniture, and in an advert that only its label marks.
+_LONGEST_CAPTION, _LONGEST_ADVERT = 60, 300
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
@@ -35,9 +45,10 @@ def extract_main_text(pages: DataFrame, html: str = "html", out: str = "text") -
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
     out. Character codes are decoded, white space within a block becomes one space, and blocks are joined in page
-    order by line feeds; ``<br>`` ends a block too. Pages are read whole, however long, deep or broken, and a null
-    or empty page gives an empty text. Of equally good containers, the first wins. Rows do not affect each other,
-    so repeated rows give repeated results and nothing is shuffled.
+    order by line feeds; ``<br>`` ends a block too. Pages are read whole, however long or deep; as in a browser, a
+    tag or comment that never ends hides what follows it. A null or empty page gives an empty text. Of equally good
+    containers, the first wins. Rows do not affect each other, so repeated rows give repeated results and nothing is
+    shuffled.
     """
 
     @F.arrow_udf("string")
@@ -59,6 +70,7 @@ class _Counts:
     """What a node's subtree holds, and what surrounds the node."""
 
     chars: int = 0
+    own_chars: int = 0
     link_chars: int = 0
     tags: int = 0
     links: int = 0
@@ -66,6 +78,8 @@ class _Counts:
     own_paragraphs: int = 0
     headlines: int = 0
     mains: int = 0
+    articles: int = 0
+    first_text: Node | None = None
     density: float = 0.0
     density_sum: float = 0.0
     in_link: bool = False
@@ -73,15 +87,20 @@ class _Counts:
     dropped: bool = False
 
     def add(self, child: "_Counts", node: Node) -> None:
+        """Take in a child's counts. Children come from the last to the first."""
         self.chars += child.chars
         self.link_chars += child.link_chars
-        if node.tag != TEXT:
+        self.first_text = child.first_text or self.first_text
+        if node.tag == TEXT:
+            self.own_chars += child.chars
+        else:
             self.tags += child.tags + 1
             self.links += child.links + _is_link(node)
             self.paragraphs += child.paragraphs + (node.tag == "p")
             self.own_paragraphs += node.tag in ("p", "br")
             self.headlines += child.headlines + (node.tag == "h1")
             self.mains += child.mains + is_main(node)
+            self.articles += child.articles + (node.tag == "article")
 
 
 class _Page:
@@ -90,7 +109,8 @@ class _Page:
         unread = {node for node in nodes if is_unread(node)}
         seen = self._count(unread)
         surroundings = {node for node in nodes[1:] if _is_surrounding(node, seen)}
-        self.counts = self._count(unread | surroundings | set(_nested_remarks(nodes, seen)))
+        surroundings.update(_nested_remarks(nodes, seen), _appendices(nodes, seen), _labelled_adverts(nodes, seen))
+        self.counts = self._count(unread | surroundings)
         self.kept = [node for node in nodes if self.counts[node.index].chars]
 
         page_link_share = seen[0].link_chars / max(seen[0].chars, 1)
@@ -114,6 +134,7 @@ class _Page:
                 if node.tag == TEXT:
                     own.chars = len(node.text.strip())
                     own.link_chars = own.chars * own.in_link
+                    own.first_text = node if own.chars else None
                 counts[node.parent.index].add(own, node)
         return counts
 
@@ -204,12 +225,28 @@ def _composite_density(own: _Counts, page_link_share: float) -> float:
 
 
 def _is_surrounding(node: Node, counts: list[_Counts]) -> bool:
-    """Whether an element is marked as furniture, and is not just a wrapper around the whole page."""
+    """Whether an element is marked as furniture, and is neither a section of the article nor a wrapper around it."""
     own = counts[node.index]
-    if node.tag == TEXT or own.dropped or own.mains or is_main(node) or not is_furniture(node, own.in_content):
+    if node.tag == TEXT or own.dropped or own.mains or is_main(node):
         return False
-    has_article = own.headlines and own.paragraphs and node.tag != "header" and 2 * own.chars > counts[0].chars
-    return not (has_article or (own.paragraphs > 1 and own.chars == counts[0].chars))
+    if node.tag == "section" and own.in_content and own.first_text:
+        title = own.first_text
+        if title.block.tag in HEADINGS and is_named_after(node, title.text[:_LONGEST_CAPTION]):
+            return False
+    return is_furniture(node, own.in_content, _is_in_sentence(node, counts)) and not _wraps_article(node, counts)
+
+
+def _is_in_sentence(node: Node, counts: list[_Counts]) -> bool:
+    return node.tag not in BLOCKS and node.block.tag in PROSE and counts[node.parent.index].own_chars > 0
+
+
+def _wraps_article(node: Node, counts: list[_Counts]) -> bool:
+    own, page = counts[node.index], counts[0]
+    is_most = 2 * own.chars > page.chars
+    if own.headlines and own.paragraphs and node.tag != "header":
+        return is_most or (is_article(node) and own.headlines == page.headlines)
+    has_only_story = own.articles == 1 and own.paragraphs == page.paragraphs and not page.headlines
+    return own.paragraphs > 1 and (own.chars == page.chars or (is_most and has_only_story))
 
 
 def _is_story(node: Node, counts: list[_Counts]) -> bool:
@@ -229,6 +266,50 @@ def _nested_remarks(nodes: list[Node], counts: list[_Counts]) -> Iterator[Node]:
             headline = next(inner for inner in nodes[node.index : node.end] if inner.tag == "h1")
 
 
+def _appendices(nodes: list[Node], counts: list[_Counts]) -> Iterator[Node]:
+    """Headings such as "Comments" that follow a paragraph, and all beside them up to the next heading of their rank."""
+    index = next((node.end for node in nodes if node.tag == "p" and counts[node.index].chars), len(nodes))
+    while index < len(nodes):
+        heading, own = nodes[index], counts[index]
+        if heading.tag not in HEADINGS or heading.tag == "h1" or not 0 < own.chars <= _LONGEST_CAPTION:
+            index += 1
+            continue
+        index = heading.end
+        if not own.link_chars and is_appendix_heading("".join(node.text for node in nodes[heading.index : index])):
+            yield (caption := _with_wrappers(heading, counts))
+            index = caption.end
+            while index < caption.parent.end and not _ends_appendix(nodes[index], heading, counts):
+                yield nodes[index]
+                index = nodes[index].end
+
+
+def _ends_appendix(node: Node, heading: Node, counts: list[_Counts]) -> bool:
+    """Bare paragraphs among the article's own resume it: the heading was that of an insert."""
+    own, parent = counts[node.index], counts[node.parent.index]
+    opening = own.first_text.block.tag if own.first_text else None
+    resumes = node.tag == "p" and not heading.holds(parent.first_text)
+    has_content = own.headlines or own.mains or is_main(node)
+    return bool(has_content or resumes or (opening in HEADINGS and opening <= heading.tag))
+
+
+def _labelled_adverts(nodes: list[Node], counts: list[_Counts]) -> Iterator[Node]:
+    """Labels such as "Advertisement" that stand alone, with the small box that they open."""
+    for node in nodes:
+        if node.tag == TEXT and 0 < counts[node.index].chars <= _LONGEST_CAPTION and is_advert_label(node.text):
+            label = _with_wrappers(node, counts)
+            box = counts[label.parent.index]
+            if label.parent.tag in CONTAINERS and not box.own_chars and node.block.tag != "h1":
+                is_small = box.paragraphs <= 2 and box.chars <= min(_LONGEST_ADVERT, counts[0].chars / 2)
+                yield label.parent if box.first_text is node and is_small and not box.headlines else label
+
+
+def _with_wrappers(node: Node, counts: list[_Counts]) -> Node:
+    """The outermost node below the body that holds no other text."""
+    while node.parent.parent and counts[node.parent.index].chars == counts[node.index].chars:
+        node = node.parent
+    return node
+
+
 def _is_link(node: Node) -> bool:
     return node.tag == "a" and "href" in node.attributes
 

@@ -17,18 +17,33 @@ _FURNITURE_ROLES = frozenset(
     "toolbar".split()
 )
 # Words in class names, ids and labels by which sites commonly mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adslot advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo promotion recommended "
-    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe subscription "
-    "toolbar topbar trending widget".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle adslot advert advertisement advertising adverts promo promotion sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright "
+    "disclaimer disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination paywall popup recommended related replies reply respond share sharing sidebar signup social "
+    "subscribe subscription toolbar topbar trending widget".split()
 )
 _HEADER_WORDS = frozenset(["head", "header"])
 _ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 # Names such as "has-sidebar" or "tag-cookies" describe an element's setting or topic, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|tag)[-_]\S+|(?<![a-z])(?:has|no|with|without)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# In English, French, German and Spanish: headings over what follows an article, and the labels of adverts.
+_APPENDIX_HEADING = re.compile(
+    r"""(?: (?:\d+\ |readers?'?\ |user\ |no\ )? (?:comments|commentaires|kommentare|comentarios)
+          | \d+\ (?:comment|repl(?:y|ies)|responses?)
+          | (?:leave|add|post)\ a\ (?:comment|reply) | join\ the\ (?:conversation|discussion)
+          | related\ (?:articles|posts|stories) | you\ (?:may|might)\ also\ like | share\ this(?:\ \w+)?
+          | laisser\ un\ commentaire | articles\ similaires | à\ lire\ aussi
+          | kommentar\ schreiben | ähnliche\ (?:artikel|beiträge)
+          | deja\ un\ comentario | artículos\ relacionados
+        ) (?:\ ?\(\d+\))? \ ?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_ADVERT_LABEL = re.compile(r"advertisement|sponsored(?: content)?|publicité|anzeige|werbung|publicidad", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,17 +65,40 @@ def is_article(node: Node) -> bool:
     return "article" in (node.tag, _attribute(node, "role")) or _attribute(node, "itemprop") == "articleBody"
 
 
-def is_furniture(node: Node, in_content: bool) -> bool:
-    """Whether the element declares itself a menu, an advert or the like. An article's own header is not."""
+def is_furniture(node: Node, in_content: bool, in_sentence: bool) -> bool:
+    """Whether the element declares itself a menu, an advert or the like.
+
+    An article's own header is not, and within a sentence only an advert is known by its name.
+    """
     # A heading's id repeats its text, and the classes in a listing name the parts of a program.
     telling = () if node.block.tag == "pre" else ("class",) if node.tag in HEADINGS else ("class", "id", "aria-label")
     names = " ".join(_attribute(node, name) for name in telling) if node.attributes else ""
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
+    words = _words(_DESCRIPTIVE_NAME.sub("", names))
+    if in_sentence:
+        words &= _ADVERT_WORDS
     has_role = _attribute(node, "role") in _FURNITURE_ROLES or _attribute(node, "itemprop") == "comment"
     if node.tag in _FURNITURE_TAGS or has_role or words & _FURNITURE_WORDS:
         return True
     return (node.tag == "header" or bool(words & _HEADER_WORDS)) and not (in_content or words & _ARTICLE_WORDS)
 
 
+def is_named_after(section: Node, title: str) -> bool:
+    """Whether a section's only mark is an id made from its title, which tells its topic and not its purpose."""
+    words = _words(_attribute(section, "id"))
+    return section.attributes.keys() == {"id"} and words == _words(title) and not words <= _FURNITURE_WORDS
+
+
+def is_appendix_heading(text: str) -> bool:
+    return bool(_APPENDIX_HEADING.fullmatch(text.strip()))
+
+
+def is_advert_label(text: str) -> bool:
+    return bool(_ADVERT_LABEL.fullmatch(text.strip()))
+
+
+def _words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _attribute(node: Node, name: str) -> str:
     return (node.attributes and node.attributes.get(name)) or ""

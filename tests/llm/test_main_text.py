@@ -1,6 +1,7 @@
 """All pages here are made up for the tests."""
 
 import random
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -58,6 +59,20 @@ LAYOUTS = {
     "comments as nested articles": f"<article>{STORY}<section>{CHATTER.replace('div', 'article')}</section></article>",
     "comments as properties": f'<article>{STORY}<div itemprop="comment">{CHATTER}</div></article>',
     "body as nested article": f"<article>{HEADLINE}{PARAGRAPHS[0]}<article>{''.join(PARAGRAPHS[1:])}",
+    "comments under a heading": f"<article>{STORY}<section><h2>6 Comments</h2>{CHATTER}</section></article>",
+    "comments under a heading, side by side": f"<div>{STORY}<div><h3>Kommentare (6)</h3></div>{CHATTER}</div>",
+    "long comments under a heading": f"<div>{STORY}</div><div><h3>Comments</h3>{PARAGRAPHS[0] * 40}</div>",
+    "insert under a heading": (
+        f"<article>{HEADLINE}{PARAGRAPHS[0]}<h3>Related stories</h3><ul><li>{NOTICE}</ul>{''.join(PARAGRAPHS[1:])}"
+    ),
+    "labelled advert": f"<article>{HEADLINE}<div><span>Advertisement</span><p>Buy now.</p></div>{BODY}</article>",
+    "label over the body": f"<article>{HEADLINE}<div><div>Advertisement</div>{BODY}</div></article>",
+    "article named like comments": f'<article class="comments-open">{STORY}</article><div id=comments>{CHATTER}</div>',
+    "wrapper named like a sidebar": (
+        f'<div class="sidebar-right"><article>{STORY.replace("h1", "h2")}</article></div><div>{NOTICE}</div>'
+    ),
+    "stray end tag": f"<span><div>{STORY.replace('</p>', '</span></p>')}</div><div>{NOTICE}</div>",
+    "odd comments": f"<!-- note --!><article>{HEADLINE}<!-->{BODY}</article><!-- <p>{NOTICE}",
 }
 
 
@@ -71,7 +86,22 @@ def test_blocks_are_decoded_and_spaced():
     assert main_text(page) == "a&b <p>😀 bold link end\nnext\nloose\nitem"
 
 
+def test_words_and_sections_that_are_only_named_like_furniture_stay():
+    sentence = '<p>A <span class="share">share</span> of <b>advertisement</b><span class="ad">Buy now</span>.</p>'
+    sections = '<section id="social-life"><h2>Social life</h2></section><section id="share"><h2>Share</h2></section>'
+    text = main_text(f"<article>{STORY}{sentence}{sections}</article>")
+    assert text.split("\n") == [*BLOCKS, "A share of advertisement.", "Social life"]
+
+
+@pytest.mark.parametrize("piece", ["<!-- a ", "<!-- a >", "<a ", '<a b=">" ', "</a ", "<? ", "<div><h2>Comments</h2>"])
+def test_a_flood_of_unfinished_markup_does_not_stall_a_task(piece):
+    started = time.process_time()
+    assert main_text(f"<article>{STORY}</article>{piece * 20_000}").split("\n") == BLOCKS
+    assert time.process_time() - started < 5
+
+
 _PIECES = "<p> </p> <div> </div> <a href=x> </a> <nav> <main> <article> <td> <![x <!-- <? < > &# & <script> a".split()
+_PIECES += "<h1> <h2> </h2> <section> <span> </span> Comments Advertisement".split()
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
