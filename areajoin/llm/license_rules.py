@@ -58,25 +58,47 @@ BASE_RULES = (
 _WORDINGS = """
 mit            permission is <hereby> granted free of charge to any person obtaining a copy
 mit            this permission notice shall be included in all copies or <substantial> portions of the software
+mit            permission is <hereby> granted without written agreement and without licence or royalty fees
+x11            shall not be used in <advertising> or otherwise to promote the sale use or other dealings
+ncsa           to deal with the software without <restriction>
+unicode        permission is <hereby> granted free of charge to any person obtaining a copy of (?:the unicode )?data
 isc            distribute this software for any purpose with or without fee is <hereby> granted provided
 0bsd           for any purpose with or without fee is <hereby> granted the software is provided
 hpnd           its documentation for any purpose and without fee is <hereby> granted
+hpnd           its documentation for any purpose is <hereby> granted without fee
+hpnd           distribute this software for any purpose without fee is <hereby> granted
+tcl            no written agreement licence or <royalty> fee is required for any of the authorized uses
 postgresql     without fee and without a written agreement is <hereby> granted
 bsl-1          permission is <hereby> granted free of charge to any person or organization obtaining
+ofl            permission is <hereby> granted free of charge to any person obtaining a copy of the font software
 ofl            a copy of the <font> software to use study copy merge embed
 bsd            <redistribution> and use in source and binary forms with or without modification are permitted
-bsd-3-clause   may be used to <endorse> or promote products derived from this software
+bsd-2-clause   other <materials> provided with the distribution this software is provided
+bsd-3-clause   may (?:not )?be used to <endorse> or promote products derived from this software
 bsd-4-clause   all advertising materials <mentioning> features or use of this software must display
 zlib           the origin of this software must not be <misrepresented>
+libpng         the <png> reference library is supplied as is
+ijg            based in part on the work of the independent <jpeg> group
+openssl        this product includes software developed by the <openssl> project
+oldap          the <openldap> foundation may revise this licence from time to time
+php            this product includes <php> (?:software )?freely available from
+psf-2          <psf> hereby grants licensee a nonexclusive royalty free world wide licence
+sleepycat      must be <accompanied> by information on how to obtain complete source code
+zpl            <redistributions> in source code must retain the accompanying copyright notice
+artistic-1     maintains some <semblance> of artistic control over the development of the package
+artistic-2     maintains some <artistic> control over the development of that package
+apache-1.1     products derived from this software may not be called <apache>
 apache-2       terms and conditions for use <reproduction> and distribution
 unlicense      this is free and <unencumbered> software released into the public domain
 cc0-1          has <waived> all copyright and related or neighbou?ring rights
+cc0-1          <dedicated> all copyright and related and neighbou?ring rights
 cc0-1          <affirmer> hereby overtly fully permanently irrevocably and unconditionally waives
 mpl-2          if a copy of the <mpl> was not distributed with this file
 beerware       you think this stuff is worth it you can buy me a <beer> in return
 json           the software shall be used for good not <evil>
 blessing       the author <disclaims> copyright to this source code
 fsfap          are permitted in any medium without <royalty> provided the copyright notice
+fsful          gives <unlimited> permission to copy (?:and or distribute|distribute and modify) it
 perl           you can <redistribute> it and or modify it under the same terms as perl
 proprietary    no part of this (?:publication|book|work|document|site) may be <reproduced>
 proprietary    <unauthorized> (?:copying|reproduction|distribution)(?: \\w+){0,8} is (?:strictly )?prohibited
@@ -187,6 +209,7 @@ copyright         <urheberrechtlich> geschützt
 copyleft          <copyleft>
 creative-commons  creative <commons>
 creative-commons  some rights <reserved>
+public-domain     (?:is|are) (?:in the )?public <domain>
 eula              <eula>
 eula              end user <license> agreement
 non-commercial    for (?:personal (?:and )?)?non <commercial> (?:use|purposes) only
@@ -218,7 +241,7 @@ _FAMILIES = (
 )
 # Abbreviations that mean a licence even without a version.
 _TELLING_ABBREVIATIONS = ("gpl", "lgpl", "agpl", "gfdl", "eupl", "cddl", "lppl")
-_OR_LATER = "(?:of the licence )?or (?:at your option )?(?:any )?(?:later|newer)"
+_OR_LATER = r"(?:of the licence |dated \w+ \w+ )?or (?:at your option )?(?:any )?(?:later|newer)"
 
 _COMMONS_ELEMENTS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:s|atives|ative works)"}
 _COMMONS_KINDS = ((), ("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd"))
@@ -247,9 +270,12 @@ def _family_rules(label: str, short: str, name: str, versions: str) -> Iterator[
         major, minor = version.split(".")
         rest = f" {minor}" if minor != "0" else "(?: 0)?"
         number = f"(?:version |v |v)?{major}{rest}"
-        published = "(?: as published by the free software foundation)?(?: either)?"
+        published = "(?: as published by the free software foundation)?(?: either| in| under)?"
         forms = [f"{name}(?: {short})?{published} {number}"]
-        forms += [f"<{short}> {number}", f"<{short}v{major}>{rest}"] if telling else [f"<{short}> v?{major} {minor}"]
+        if telling:
+            forms += [f"<{short}> {number}", f"<{short}v{major}>{rest}", f"version {major}{rest} of the {name}"]
+        else:
+            forms += [f"<{short}> v?{major} {minor}"]
         for form in forms:
             if telling:
                 yield _rule(f"{_versioned(label, version)}-or-later", Evidence.NOTICE, f"{form} {_OR_LATER}")
@@ -267,6 +293,10 @@ def _commons_rules(elements: tuple[str, ...]) -> Iterator[Rule]:
         for version in _COMMONS_VERSIONS:
             yield _rule(_versioned(label, version), Evidence.NOTICE, f"{form}(?: licence)? {version.replace('.', ' ')}")
         yield _rule(label, Evidence.NOTICE, form)
+    title = spelt_out.replace("attribution", "<attribution>")
+    for version in _COMMONS_VERSIONS:
+        edition = f"{version.replace('.', ' ')} (?:generic|unported|international)"
+        yield _rule(_versioned(label, version), Evidence.NOTICE, f"{title} {edition}")
 
 
 # In order of precedence among matches that have the same priority and extent.

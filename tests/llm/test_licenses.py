@@ -19,6 +19,13 @@ NOTICES = {
     "the GNU General Public License, version 3.": (["gpl-3"], 0.95),
     "GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or "
     "(at your option) any later version": (["gpl-2-or-later"], 0.95),
+    "under version 3 of the GNU General Public License": (["gpl-3"], 0.95),
+    "GNU General Public License version 2 dated June, 1991, or any later version": (["gpl-2-or-later"], 0.95),
+    "and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED": (["bsd-2-clause"], 1.0),
+    "other materials provided with the distribution. 3. The name of the author may not be used to endorse or "
+    "promote products derived from this software": (["bsd-3-clause"], 1.0),
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": (["ofl"], 1.0),
+    "Attribution-ShareAlike 4.0 International": (["cc-by-sa-4"], 0.95),
     "LGPL-2.1 and GPLv3": (["gpl-3", "lgpl-2.1"], 0.95),
     "GNU Affero GPL": (["agpl"], 0.8),
     "https://creativecommons.org/licenses/by-sa/3.0/": (["cc-by-sa-3"], 0.95),
