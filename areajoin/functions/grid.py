@@ -53,7 +53,7 @@ def cell_number(column: Column, row: Column, shift: Column | int) -> Column:
     return F.shiftleft(cell_start(column * 2 + 1, scale), 32) + cell_start(row * 2 + 1, scale)
 
 
-def cell_number_at(point: Point, shift: int) -> Column:
+def cell_number_at(point: Point, shift: Column | int) -> Column:
     """The number of the cell that holds a position; null without a position."""
     return cell_number(cell_of(point.x, shift), cell_of(point.y, shift), shift)
 

@@ -1,7 +1,7 @@
 """Point-in-area joins: an equi-join on grid cells, then an exact test against the few edges of a tile."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from areajoin.functions import grid
 from areajoin.functions.geometry import EDGE_TOLERANCE, Box, Point
+from areajoin.operators.occupancy import Occupancy
 from areajoin.operators.positions import position_cell, refuse_stream
 from areajoin.operators.tiles import SHAPE_COLUMNS, Shapes, cut_tiles, fills_cell, shape_box, tile_covers
+from areajoin.plans import settings
 from areajoin.plans.expressions import built_once, column, compute_once, with_result
-from areajoin.plans.joins import Measured, Sample, measure, sized_join
-from areajoin.plans.lineage import materialize_if_derived
+from areajoin.plans.joins import Measured, Sample, measure, row_bytes, salted_join, sized_join
+from areajoin.plans.lineage import materialize, materialize_if_derived
 from areajoin.plans.partitions import input_bytes, spread
 
 # For a table of points beyond this size, cells of half the side save more time than it takes to build them.
@@ -21,6 +23,22 @@ _MANY_POINTS_BYTES = 32 * 2**20
 _TILE_COLUMNS = ("_shift", "_cell", "_tile", "_whole")
 
 
+@dataclass(frozen=True)
+class Summary:
+    """How to condense matches in the task that finds them. Where areas overlap, they far outnumber the points.
+
+    Attributes:
+        divide: partitions rows by columns of the points, over enough tasks for the given number of matches.
+        combine: aggregates matches, grouped by the area and by those columns at least.
+    """
+
+    divide: Callable[[DataFrame, int], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+
+
+_EVERY_MATCH = Summary(lambda rows, _: rows, lambda rows: rows)
+
+
 class AreaIndex:
     """Finds the areas that cover positions.
 
@@ -29,8 +47,8 @@ class AreaIndex:
     each of its non-null shapes, boundaries included. Other columns come along in :meth:`matches`.
 
     The index is measured when it is built. If it is small it is broadcast, and points are never shuffled.
-    Otherwise points and cells meet in a shuffle join with hot cells salted. Streams are located batch by batch, with
-    :func:`areajoin.operators.locate.locate_stream`.
+    Otherwise points and cells meet in a shuffle join with hot cells salted; for matches, only the points near an area
+    take part in it. Streams are located batch by batch, with :func:`areajoin.operators.locate.locate_stream`.
 
     Args:
         scope: columns in which a point must equal the area, besides lying in it.
@@ -60,26 +78,54 @@ class AreaIndex:
         self._catalog = measure(areas.select("*", *shape_box(self._shapes).columns("_")), extent=median_extent)
         self._cell_size = (self._catalog.stats.extent or 0) / cells_across
         self._cells: dict[int, Measured] = {}
+        self._sketches: dict[tuple[str, ...], Occupancy] = {}
         self.areas = self._catalog.rows.select(*map(column, areas.columns))
 
     def matches(self, points: DataFrame, prefix: str = "") -> DataFrame:
         """One row per point and covering area. The position is read from ``<prefix>x`` and ``<prefix>y``."""
-        candidates = sized_join(self._probes(points, prefix), self._tiles, ["_cell", *self._scope])
+        probes = self._probes(points, prefix)
+        if not self._tiles.fits_broadcast:
+            probes = self._occupancy(points).near_tiles(probes)
+        candidates = sized_join(probes.drop("_shift"), self._tiles, ["_cell", *self._scope])
         return candidates.where(_is_covered(self._shapes, prefix, self._tolerance)).drop(*_TILE_COLUMNS)
 
-    def counted_matches(self, points: DataFrame, count: str) -> DataFrame:
-        """What the points in each area amount to: their columns but for the position, weighted in ``count``.
+    def counted_matches(self, points: DataFrame, count: str, summary: Summary = _EVERY_MATCH) -> DataFrame:
+        """What the points in each area amount to: their columns but for the position, weighted in ``count``."""
+        return self.merged_matches(points, {count: F.count("*")}, summary)
+
+    def merged_matches(
+        self, points: DataFrame, totals: Mapping[str, Column], summary: Summary = _EVERY_MATCH
+    ) -> DataFrame:
+        """Matches without positions, each standing for points that are alike but for the aggregates in ``totals``.
 
         Points are merged before they meet the areas. Those in a cell that lies wholly inside an area are credited
         to it together, wherever in the cell they are; single positions are tested only on an area's rim.
+
+        Tiles that are broadcast meet points that are already divided for the ``summary``, so their matches are never
+        shuffled. Of an index that is too large, as many areas are broadcast as fit, the most crowded first.
         """
-        cell, whole = ["_cell", *self._scope], F.col("_whole")
-        kinds = replace(self._tiles, rows=self._tiles.rows.select(*cell, whole).distinct())
-        probes = sized_join(self._probes(points, ""), kinds, cell)
-        merged = probes.withColumns({axis: F.when(~whole, F.col(axis)) for axis in "xy"})
-        merged = merged.groupBy(*map(column, merged.columns)).agg(F.count("*").alias(count))
-        candidates = sized_join(merged, self._tiles, [*cell, "_whole"])
-        return candidates.where(whole | _is_covered(self._shapes, "", self._tolerance)).drop("x", "y", *_TILE_COLUMNS)
+        cell, whole = ["_cell", *self._scope, "_whole"], F.col("_whole")
+        probes = self._occupancy(points).by_kind(self._probes(points, ""))
+        probes = probes.withColumns({axis: F.when(~whole, F.col(axis)) for axis in "xy"})
+        alike = probes.groupBy(*(column(name) for name in probes.columns if name not in totals))
+        merged = materialize(alike.agg(*(total.alias(name) for name, total in totals.items())))
+        crowded, crowded_pairs, other_pairs = self._crowded_areas(merged, cell)
+
+        def confirmed(candidates: DataFrame) -> DataFrame:
+            is_match = whole | _is_covered(self._shapes, "", self._tolerance)
+            return candidates.where(is_match).drop("x", "y", *_TILE_COLUMNS)
+
+        # An area goes one way with all its tiles, so that no group of the summary is divided.
+        tiles, is_crowded = self._tiles.rows, self._area_hash() == F.col("_area")
+        near = tiles.join(F.broadcast(crowded), is_crowded, "left_semi").drop("_shift")
+        crowd = summary.divide(merged.join(F.broadcast(near), cell, "left_semi"), crowded_pairs)
+        found = summary.combine(confirmed(crowd.join(F.broadcast(near), cell)))
+        if not other_pairs:
+            return found
+        rest = tiles.join(F.broadcast(crowded), is_crowded, "left_anti")
+        others = Occupancy(rest, self._hashable_scope(points)).near_tiles(merged).drop("_shift")
+        others = confirmed(salted_join(others, rest.drop("_shift"), cell, sample=Sample(others)))
+        return found.unionByName(summary.combine(summary.divide(others, other_pairs)))
 
     def assign(self, points: DataFrame, out: str, prefix: str = "", sample: Sample | None = None) -> DataFrame:
         """Every point, once, with the lowest key that covers it in ``out``; null if there is none.
@@ -106,10 +152,42 @@ class AreaIndex:
         return compute_once(found, _lowest=F.least(*keys)).select(*with_result(points, "_lowest", out))
 
     def _probes(self, points: DataFrame, prefix: str) -> DataFrame:
-        """A row per point and grid, with the point's ``_cell``."""
+        """A row per point and grid, with the grid's ``_shift`` and the point's ``_cell``."""
         refuse_stream(points)
-        cells = F.array(*(position_cell(prefix, shift) for shift in _grids_of(self._tiles)))
-        return points.where(F.col(f"{prefix}x").isNotNull()).withColumn("_cell", F.explode(cells))
+        grids = F.explode(F.lit(_grids_of(self._tiles)))
+        probes = points.where(F.col(f"{prefix}x").isNotNull()).withColumn("_shift", grids)
+        return probes.withColumn("_cell", grid.cell_number_at(Point.named(prefix), F.col("_shift")))
+
+    def _occupancy(self, points: DataFrame) -> Occupancy:
+        scope = self._hashable_scope(points)
+        if scope not in self._sketches:
+            self._sketches[scope] = Occupancy(self._tiles.rows, scope)
+        return self._sketches[scope]
+
+    def _hashable_scope(self, points: DataFrame) -> tuple[str, ...]:
+        """The scope columns that have the same type in the points as in the areas."""
+        shared = dict(set(points.dtypes) & set(self.areas.dtypes))
+        return tuple(name for name in self._scope if name in shared)
+
+    def _area_hash(self) -> Column:
+        return F.xxhash64(column(self.key))
+
+    def _crowded_areas(self, probes: DataFrame, cell: list[str]) -> tuple[DataFrame, int, int]:
+        """The hashes of the areas to broadcast, and the pairs of a probe and a tile in those and in the others."""
+        tiles = self._tiles.rows
+        sizes = tiles.select(*cell, self._area_hash().alias("_area"), row_bytes(tiles).alias("_bytes"))
+        loads = sizes.join(probes.groupBy(*cell).agg(F.count("*").alias("_pairs")), cell, "left")
+        areas = loads.groupBy("_area").agg(*(F.sum(name).alias(name) for name in ("_bytes", "_pairs")))
+        areas = materialize(areas.where("_pairs > 0").withColumn("_class", F.expr("floor(4 * log2(_pairs / _bytes))")))
+        classes = areas.groupBy("_class").agg(F.sum("_bytes"), F.sum("_pairs")).collect()
+        room, chosen, crowded_pairs, other_pairs = settings.broadcast_bytes(tiles.sparkSession), [], 0, 0
+        for crowding, size, pairs in sorted(classes, reverse=True):
+            if size <= room:
+                chosen.append(crowding)
+                room, crowded_pairs = room - size, crowded_pairs + pairs
+            else:
+                other_pairs += pairs
+        return areas.where(F.col("_class").isin(chosen)).select("_area"), crowded_pairs, other_pairs
 
     def _cells_by_grid(self, points: DataFrame) -> dict[int, Measured]:
         """The cells to look in on each grid. The first points decide how fine they are.

@@ -38,14 +38,18 @@ class Measured:
 
 def measure(rows: DataFrame, **stats: Column) -> Measured:
     """Checkpoint the rows, and in the same pass measure them and compute the aggregates in ``stats``."""
-    size = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in rows.schema)
-    wanted = {"_rows": F.count("*"), "_bytes": F.expr(f"sum(16L + {size})"), **stats}
+    wanted = {"_rows": F.count("*"), "_bytes": F.sum(row_bytes(rows)), **stats}
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in wanted.items())))
     found = observation.get
     return Measured(stored, found.pop("_rows"), found.pop("_bytes") or 0, Row(**found))
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """The size of each of the rows in memory."""
+    return F.expr(" + ".join(["16L", *(_bytes_sql(quoted(field.name), field.dataType) for field in rows.schema)]))
+
+
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """SQL for the bytes that a value takes in Spark's row format: 8 for its slot, plus its header and content."""
     if isinstance(data_type, StringType | BinaryType):

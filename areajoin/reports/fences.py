@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from areajoin.dataset import Dataset, Source, distinct_fences, fence_index
 from areajoin.operators.catalog import explode_edges
-from areajoin.operators.containment import AreaIndex
+from areajoin.operators.containment import AreaIndex, Summary
 from areajoin.operators.groups import stack_tables
 from areajoin.operators.segments import meeting_segments
-from areajoin.plans.joins import Sample, sized_join
+from areajoin.plans.joins import HotKeys, Sample, sized_join
 from areajoin.plans.lineage import materialize
+from areajoin.plans.partitions import spread
 
 # Enough for a fence of ordinary size to have cells that lie wholly inside it.
 _CELLS_ACROSS_FOR_COUNTING = 5
@@ -19,11 +20,11 @@ def fence_hits(data: Dataset, fences: DataFrame) -> DataFrame:
     """For each fence: the sightings in it, their devices, and those of them recorded for its own site."""
     fences = materialize(fences)
     index = AreaIndex(distinct_fences(fences), "fence_id", cells_across=_CELLS_ACROSS_FOR_COUNTING)
-    hits = index.counted_matches(data.sightings("x").selectExpr("x", "y", "user_mac", "case_id AS site"), "copies")
-    counts = hits.groupBy("fence_id").agg(
-        F.sum("copies").alias("sightings"),
-        F.count_distinct("user_mac").alias("devices"),
-        F.sum(F.when(F.col("site") == F.col("case_id"), F.col("copies"))).alias("own_sightings"),
+    is_split, device = F.col("piece").isNotNull(), F.col("user_mac")
+    counts = _hits_per_device(data, index).groupBy("fence_id").agg(
+        F.sum("sightings").alias("sightings"),
+        (F.count(F.when(~is_split, device)) + F.count_distinct(F.when(is_split, device))).alias("devices"),
+        F.sum("own_sightings").alias("own_sightings"),
     )
     # Fences that are drawn alike were counted once, and all get that count.
     drawing = F.struct(*fences.drop("fence_id").columns).alias("drawing")
@@ -31,6 +32,21 @@ def fence_hits(data: Dataset, fences: DataFrame) -> DataFrame:
     return sized_join(fences.select("fence_id", drawing), per_drawing, ["drawing"], "left").drop("drawing").fillna(0)
 
 
+def _hits_per_device(data: Dataset, index: AreaIndex) -> DataFrame:
+    """A row per fence and device. A device that is too busy for one task has a row per ``piece`` of its sightings."""
+    busy, device = HotKeys.among(data.table("visitor_map"), ["user_mac"]), ["user_mac", "piece"]
+    sightings = busy.mark(data.sightings("x")).selectExpr(
+        "x", "y", "user_mac", "case_id AS site", "pmod(xxhash64(x, y, case_id), _parts) AS piece"
+    )
+    own = F.when(F.col("site") == F.col("case_id"), F.col("copies"))
+    totals = F.sum("copies").alias("sightings"), F.sum(own).alias("own_sightings")
+    per_device = Summary(
+        lambda rows, count: spread(rows, *device, count=count),
+        lambda hits: hits.groupBy("fence_id", *device).agg(*totals),
+    )
+    return index.counted_matches(sightings, "copies", per_device)
+
+
 def circle_fence_hits(spark: SparkSession, source: Source) -> DataFrame:
     """The sightings and devices inside every circular fence, whichever site they were recorded for."""
     data = Dataset(spark, source)
