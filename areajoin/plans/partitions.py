@@ -1,6 +1,6 @@
 """Keeping all cores busy where the work is heavy for the size of its input."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from areajoin.plans import settings
 
@@ -33,6 +33,17 @@ def spread(rows: DataFrame, *keys: str, count: int = 0) -> DataFrame:
     return rows.repartition(tasks_for(rows.sparkSession, count), *keys)
 
 
+def spread_if_many(rows: DataFrame, *keys: str, count: int) -> DataFrame:
+    """Partition by key only if ``count`` rows are too many for one task per core."""
+    spark = rows.sparkSession
+    return spread(rows, *keys, count=count) if tasks_for(spark, count) > cores(spark) else rows
+
+
+def spread_in_order(rows: DataFrame, *keys: Column | str, count: int) -> DataFrame:
+    """Partition into even ranges of the keys, so that a task has few values of the first, and a large one is split."""
+    return rows.repartitionByRange(tasks_for(rows.sparkSession, count), *keys)
+
+
 def use_all_cores(rows: DataFrame, *keys: str, least_bytes: int = _SMALLEST_SPLIT // 8) -> DataFrame:
     """Deal out rows that come from a table with too few splits to keep the cores busy.
 

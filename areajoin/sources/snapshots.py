@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from areajoin.plans import settings
+from areajoin.plans.partitions import spread_in_order
 from areajoin.sources import files
 from areajoin.sources.journal import Journal
 from areajoin.sources.tables import TableSource
@@ -77,6 +78,15 @@ class SnapshotTable:
             return day
         return F.concat_ws("_", day, F.pmod(F.xxhash64(self._bucket_column), F.lit(self._buckets)))
 
+    def on_stored_day(self) -> Column:
+        """Whether the table already has rows of a row's day."""
+        day = day_label(F.col(self._day_column)) if self._day_column else F.lit(NO_DAY)
+        return day.isin(sorted({stored for stored, _ in map(day_and_bucket, self.folders_by_part)}))
+
+    def arrange(self, rows: DataFrame, *keys: str, count: int) -> DataFrame:
+        """Divide ``count`` rows over tasks by their part, which is added as ``_part``, and within it by the keys."""
+        return spread_in_order(rows.withColumn("_part", self.part()), "_part", *keys, count=count)
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts of this table that the rows belong to."""
         return labels_in(rows, self.part())
@@ -92,13 +102,17 @@ class SnapshotTable:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}")
         return self._read(self.paths(parts))
 
-    def overwrite(self, rows: DataFrame, parts: Collection[str] | None = None, **progress: Any) -> None:
+    def overwrite(
+        self, rows: DataFrame, parts: Collection[str] | None = None, *, arranged: bool = False, **progress: Any
+    ) -> None:
         """Replace the whole table, or only the given parts, and note ``progress``. Rows of other parts are added.
 
-        The folders of a part grow in number with the logarithm of the additions.
+        The folders of a part grow in number with the logarithm of the additions. Rows that are ``arranged`` as by
+        :meth:`arrange` are written by the tasks that hold them, without another shuffle.
         """
         stored = {} if parts is None else self.folders_by_part
-        self._commit(rows, {part: folders for part, folders in stored.items() if part not in parts}, progress)
+        kept = {part: folders for part, folders in stored.items() if part not in parts}
+        self._commit(rows, kept, progress, arranged=arranged)
         tier = 0
         while self._merge_full_tier(tier):
             tier += 1
@@ -141,20 +155,28 @@ class SnapshotTable:
             self._commit(self._read([f"{self.folder}/{folder}" for folder in merged]), kept, {}, tier + 1)
         return bool(merged)
 
-    def _commit(self, rows: DataFrame, kept: dict[str, list[str]], progress: dict[str, Any], tier: int = 0) -> None:
-        added = {part: [*kept.get(part, []), folder] for part, folder in self._write(rows, tier).items()}
+    def _commit(
+        self,
+        rows: DataFrame,
+        kept: dict[str, list[str]],
+        progress: dict[str, Any],
+        tier: int = 0,
+        arranged: bool = False,
+    ) -> None:
+        added = {part: [*kept.get(part, []), folder] for part, folder in self._write(rows, tier, arranged).items()}
         layout = {"schema": rows.schema.jsonValue(), "buckets": self._buckets}
         self._journal.record(layout | {"folders": kept | added, "progress": self.progress | progress})
 
-    def _write(self, rows: DataFrame, tier: int) -> dict[str, str]:
+    def _write(self, rows: DataFrame, tier: int, arranged: bool) -> dict[str, str]:
         """Write the rows to a new folder, and tell where each part's are."""
         name = f"data/{tier}-{uuid.uuid4().hex}"
         path = f"{self.folder}/{name}"
         if self._day_column is None and self._buckets == 1:
             rows.write.parquet(path)
             return {NO_DAY: name}
+        labelled = rows.withColumn("_part", self.part())
         # Rebalancing gives each part few files, and still splits a very large part over many tasks.
-        rows.withColumn("_part", self.part()).hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
+        (labelled if arranged else labelled.hint("rebalance", "_part")).write.partitionBy("_part").parquet(path)
         return {part: folder.removeprefix(f"{self.folder}/") for part, folder in self._part_folders(path).items()}
 
     def _part_folders(self, path: str) -> dict[str, str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from areajoin.plans.joins import measure, sized_join
 from areajoin.plans.lineage import materialize
+from areajoin.plans.partitions import spread_if_many
 from areajoin.sources.snapshots import SnapshotTable
 
 
@@ -33,17 +34,38 @@ class KeyedTable:
         if not table.exists:
             table.overwrite(self._combine(rows), **progress)
             return
-        batch = measure(self._combine(rows), parts=F.collect_set(table.part()))
+        written, stale, _ = self._revise(self._combine(rows), parts)
+        table.overwrite(written, stale, **progress)
+
+    def upsert_arranged(self, rows: DataFrame, **progress: Any) -> None:
+        """The same for very many rows, already combined and divided as by :meth:`SnapshotTable.arrange`.
+
+        The keys must determine a row's day. Rows of days that the table does not have yet can then meet no stored
+        ones, and go straight to their files.
+        """
+        table, stale = self._table, set()
+        if table.folders_by_part:
+            revised, stale, changes = self._revise(rows.where(table.on_stored_day()))
+            revised = table.arrange(revised, *self._keys, count=changes + table.read(stale).count()).drop("_part")
+            rows = rows.where(~table.on_stored_day()).unionByName(revised)
+        table.overwrite(rows, stale, arranged=True, **progress)
+
+    def _revise(self, combined: DataFrame, parts: Collection[str] | None = None) -> tuple[DataFrame, set[str], int]:
+        """The rows to write, the stored parts that they replace, and the number of changes."""
+        table = self._table
+        batch = measure(combined, parts=F.collect_set(table.part()))
         nearby = table.read(set(batch.stats.parts) if parts is None else parts)
-        before = materialize(sized_join(nearby, batch.rows.select(*self._keys).distinct(), self._keys, "left_semi"))
-        after = self._combine(before.unionByName(batch.rows))
+        keys = spread_if_many(batch.rows.select(*self._keys), *self._keys, count=batch.count).distinct()
+        before = materialize(sized_join(nearby, keys, self._keys, "left_semi"))
+        after = self._combine(spread_if_many(before.unionByName(batch.rows), *self._keys, count=batch.count))
 
         row, sign = F.struct(*after.columns).alias("row"), F.col("sign")
         both = after.select(row, F.lit(1).alias("sign")).union(before.select(row, F.lit(-1)))
+        both = spread_if_many(both, "row", count=batch.count)
         changes = both.groupBy("row").agg(F.sum(sign).alias("sign")).where(sign != 0).select("row.*", sign)
         changes = measure(changes, stale=F.collect_set(F.when(sign < 0, table.part())))
         written, stale = changes.rows.where(sign > 0).select(row), set(changes.stats.stale)
         if stale:
             superseded = changes.rows.where(sign < 0).select(row)
             written = written.union(sized_join(table.read(stale).select(row), superseded, ["row"], "left_anti"))
-        table.overwrite(written.select("row.*"), stale, **progress)
+        return written.select("row.*"), stale, changes.count

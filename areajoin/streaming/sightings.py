@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from areajoin.dataset import Dataset, fence_index, is_located
 from areajoin.functions.clock import hour_start
 from areajoin.jobs.visitors import SIGHTING_COLUMNS, locate_sightings
-from areajoin.operators.containment import AreaIndex
+from areajoin.operators.containment import AreaIndex, Summary
 from areajoin.operators.groups import without_nulls
 from areajoin.operators.positions import in_degrees, with_position
 from areajoin.operators.sessions import merge_sessions
@@ -127,7 +127,14 @@ class FenceAlerts(TableStream):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         alert, earliest = ["fence_id", "user_mac", "alert_date"], F.min("first_time").alias("first_time")
-        places = _usable(batch).groupBy("user_mac", F.col("create_time").cast("date").alias("alert_date"), "x", "y")
-        hits = self._fences.matches(places.agg(F.min("create_time").alias("first_time")))
+        places = _usable(batch).selectExpr(
+            "user_mac", "CAST(create_time AS date) AS alert_date", "x", "y", "create_time AS first_time"
+        )
+        # Alerts can far outnumber sightings, so they are raised in the task that writes them.
+        per_day = Summary(
+            lambda rows, count: self.table.arrange(rows, "user_mac", count=count),
+            lambda hits: hits.groupBy("_part", *alert, "case_id").agg(earliest).drop("_part"),
+        )
+        raised = self._fences.merged_matches(places, {"first_time": F.min("first_time")}, per_day)
         alerts = KeyedTable(self.table, alert, lambda rows: rows.groupBy(*alert, "case_id").agg(earliest))
-        alerts.upsert(hits, batch=batch_id)
+        alerts.upsert_arranged(raised, batch=batch_id)
