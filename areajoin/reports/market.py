@@ -73,7 +73,7 @@ def project_comparables(spark: SparkSession, source: Source, count: int = 5) ->
     sites = sites.toDF(*(f"site_{name}" for name in sites.columns)).select("*", *Box.at(there).columns())
     search = NeighbourSearch(sellers.select(*spot).distinct(), sites, length, scope=spot[:1], few=16 * length)
 
-    nearest = top_per_key(search.candidates(), spot, [squared_distance(here, there), "site_id"], length, "place")
+    nearest = search.ranked([squared_distance(here, there), "site_id"], "place")
     entry = F.struct("place", "site_id", to_double(distance(here, there)).alias("distance"), "site_price")
     lists = nearest.groupBy(*spot).agg(F.sort_array(F.collect_list(entry)).alias("nearest"))
     others = F.slice(F.filter("nearest", lambda other: other.site_id != F.col("id")), 1, count)
