@@ -1,6 +1,8 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +13,24 @@ from areajoin.plans.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Smaller groups come by the thousand, and the next one reuses the little memory that the last has freed.
+_LARGE_GROUP_BYTES = 2**18
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and each would keep the most it ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def with_release(compute: Callable[..., pa.Table], group: pa.Table, *arguments: object) -> pa.Table:
+    """The result of a function of a group. The working memory of a large group is released afterwards."""
+    result = compute(group, *arguments)
+    if group.nbytes >= _LARGE_GROUP_BYTES:
+        release_memory()
+    return result
+
 
 def slices_by_cost(costs: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices that cover all items, each costing at most the budget plus its last item."""

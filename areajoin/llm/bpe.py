@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areajoin.llm.batches import slices_by_cost, text_slices
+from areajoin.llm.batches import release_memory, slices_by_cost, text_slices
 from areajoin.llm.frames import carry, restore, text_or_empty
 from areajoin.llm.vocabulary import Vocabulary, check_supported
 from areajoin.plans.expressions import column
@@ -52,6 +52,7 @@ class BytePairCodec:
             for batch in batches:
                 for part in slices_by_cost(batch.value_lengths().fill_null(0).to_numpy() + 1, _SLICE_TOKENS):
                     yield _vocabulary(shared).decode(batch[part])
+                release_memory()
 
         return rows.withColumn(out, decode(column(ids)))
 
@@ -68,6 +69,7 @@ class BytePairCodec:
             for batch in batches:
                 for part in text_slices(batch, _SLICE_BYTES):
                     yield compute(_vocabulary(shared), batch[part])
+                release_memory()
 
         return encode(F.make_valid_utf8(text_or_empty(text)))
 

@@ -9,10 +9,8 @@ A crowd of near copies that fills many blocks has tiles in proportion to their s
 is first linked up within blocks, and tiles between documents that are connected by then are skipped.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +18,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areajoin.llm.batches import offsets_of
+from areajoin.llm.batches import offsets_of, with_release
 from areajoin.llm.frames import carry, one_row_per_id, restore, text_or_empty
 from areajoin.llm.overlaps import link_tile
 from areajoin.llm.prefixes import shared_prefixes
-from areajoin.llm.shingles import shingled_chunks
+from areajoin.llm.shingles import over_sets
 from areajoin.operators.graph import connected_components
 from areajoin.plans.expressions import column
 from areajoin.plans.joins import Measured, measure, sized_join
@@ -88,7 +86,7 @@ class JaccardJoin:
     def _components(self, texts: DataFrame, count_links: bool) -> DataFrame:
         """Where a join's key can be hot, both its sides are stored, so that adaptive execution can split the key."""
         dealt = use_all_cores(texts, "doc_id")
-        described = dealt.mapInArrow(partial(_describe_sets, n=self.n), "doc_id bigint, size bigint, digest binary")
+        described = dealt.mapInArrow(over_sets(_describe_sets, self.n), "doc_id bigint, size bigint, digest binary")
         sets = measure(described, entries=F.sum("size"))
         tasks = tasks_for(texts.sparkSession, sets.count)
         distinct = sets.rows.where("size > 0").groupBy("digest")
@@ -145,13 +143,13 @@ class JaccardJoin:
 
     def _multiply(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         needed = use_all_cores(sized_join(texts, members.select("doc_id"), ["doc_id"], "left_semi"), "doc_id")
-        rows = needed.mapInArrow(partial(_whole_sets, n=self.n), "doc_id bigint, shingles array<bigint>")
+        rows = needed.mapInArrow(over_sets(_whole_sets, self.n), "doc_id bigint, shingles array<bigint>")
         rows = rows.join(members, "doc_id").withColumn("partner", F.explode("partners"))
         corner = ("least(block, partner) AS left", "greatest(block, partner) AS right")
         tiles = rows.selectExpr(*corner, "block", "doc_id", "copies", "shingles")
         threshold = self._ratio
         return tiles.groupBy("left", "right").applyInArrow(
-            lambda tile: link_tile(tile, threshold), "doc_id bigint, root bigint, n_links bigint"
+            lambda tile: with_release(link_tile, tile, threshold), "doc_id bigint, root bigint, n_links bigint"
         )
 
 
@@ -196,14 +194,12 @@ def _connect(linked: DataFrame, tasks: int) -> DataFrame:
     return connected_components(forest).withColumnRenamed("node", "doc_id")
 
 
-def _describe_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    for ids, sets in shingled_chunks(batches, n):
-        digests = [xxhash.xxh3_128_digest(members.tobytes()) for members in sets]
-        yield pa.record_batch({"doc_id": ids, "size": [len(members) for members in sets], "digest": digests})
+def _describe_sets(ids: np.ndarray, sets: list[np.ndarray]) -> pa.Table:
+    digests = [xxhash.xxh3_128_digest(members.tobytes()) for members in sets]
+    return pa.table({"doc_id": ids, "size": [len(members) for members in sets], "digest": digests})
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    for ids, sets in shingled_chunks(batches, n):
-        offsets = offsets_of([len(members) for members in sets]).astype(np.int32)
-        shingles = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
-        yield pa.record_batch({"doc_id": ids, "shingles": shingles})
+def _whole_sets(ids: np.ndarray, sets: list[np.ndarray]) -> pa.Table:
+    offsets = offsets_of([len(members) for members in sets]).astype(np.int32)
+    shingles = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+    return pa.table({"doc_id": ids, "shingles": shingles})

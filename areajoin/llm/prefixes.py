@@ -10,7 +10,6 @@ add candidates.
 """
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -21,8 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from areajoin.llm.batches import ranges, run_starts
-from areajoin.llm.shingles import MIXER, shingled_chunks
+from areajoin.llm.batches import ranges, run_starts, with_release
+from areajoin.llm.shingles import MIXER, over_sets
 from areajoin.plans.joins import sized_join
 from areajoin.plans.lineage import materialize
 from areajoin.plans.partitions import cores
@@ -48,14 +47,15 @@ def shared_prefixes(texts: DataFrame, n: int, threshold: Fraction, entries: int,
         """Tasks are numbered outright. Hashing would give some of them several buckets, and others none."""
         return packed.repartitionById(buckets, F.col(task)).groupBy(task, *keys)
 
-    counts = texts.mapInArrow(partial(_count_columns, n=n, buckets=buckets), _packed("code", "frequency"))
+    counts = texts.mapInArrow(over_sets(partial(_count_columns, buckets=buckets), n), _packed("code", "frequency"))
     schema = _packed("code", "frequency") + ", entries bigint"
-    shared = materialize(grouped(counts, "bucket").applyInArrow(_shared_columns, schema))
+    shared = grouped(counts, "bucket").applyInArrow(lambda rows: with_release(_shared_columns, rows), schema)
+    shared = materialize(shared)
 
     # A strip that very common shingles have swollen is dealt over several tasks, each with a copy of its counts.
     # Its pieces go by their input partition, so a retried task deals every entry alike however it cuts its chunks.
     shared = shared.withColumn("parts", F.ceil(F.col("entries") / (2 * entries_per_task)))
-    strips = texts.mapInArrow(partial(_strips, n=n, buckets=buckets), _packed("doc_id", "size", "code"))
+    strips = texts.mapInArrow(over_sets(partial(_strips, buckets=buckets), n), _packed("doc_id", "size", "code"))
     strips = strips.withColumn("origin", F.spark_partition_id())
     strips = sized_join(strips, shared.where("parts > 1").select("bucket", "parts"), ["bucket"], "left")
     strips = strips.withColumn("part", F.pmod("origin", F.coalesce("parts", F.lit(1))))
@@ -63,16 +63,15 @@ def shared_prefixes(texts: DataFrame, n: int, threshold: Fraction, entries: int,
     task = F.pmod(F.col("bucket") + F.col("part"), F.lit(buckets)).cast("int")
     both = GroupedData.cogroup(*(grouped(side.withColumn("task", task), "task", "bucket") for side in (strips, shared)))
     schema = _packed("doc_id", "size", "column", "frequency")
-    found = both.applyInArrow(lambda strip, counted: _shared_entries(strip, counted, buckets), schema)
+    found = both.applyInArrow(lambda strip, counted: with_release(_shared_entries, strip, counted, buckets), schema)
     return grouped(found, "bucket").applyInArrow(
-        lambda rows: _fronts(rows, threshold), "doc_id bigint, size bigint, column bigint, reach bigint"
+        lambda rows: with_release(_fronts, rows, threshold), "doc_id bigint, size bigint, column bigint, reach bigint"
     )
 
 
-def _count_columns(batches: Iterator[pa.RecordBatch], n: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    for _, sets in shingled_chunks(batches, n):
-        shingles, frequency = np.unique(np.concatenate(sets), return_counts=True)
-        yield from _pack(_bucket_of(shingles, buckets), code=shingles, frequency=frequency).to_batches()
+def _count_columns(_: np.ndarray, sets: list[np.ndarray], buckets: int) -> pa.Table:
+    shingles, frequency = np.unique(np.concatenate(sets), return_counts=True)
+    return _pack(_bucket_of(shingles, buckets), code=shingles, frequency=frequency)
 
 
 def _shared_columns(counts: pa.Table) -> pa.Table:
@@ -92,11 +91,10 @@ def _shared_columns(counts: pa.Table) -> pa.Table:
     )
 
 
-def _strips(batches: Iterator[pa.RecordBatch], n: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    for ids, sets in shingled_chunks(batches, n):
-        shingles, sizes = np.concatenate(sets), np.array([len(members) for members in sets], np.int32)
-        entries = {"doc_id": np.repeat(ids, sizes), "size": np.repeat(sizes, sizes), "code": shingles}
-        yield from _pack(_bucket_of(shingles, buckets), **entries).to_batches()
+def _strips(ids: np.ndarray, sets: list[np.ndarray], buckets: int) -> pa.Table:
+    shingles, sizes = np.concatenate(sets), np.array([len(members) for members in sets], np.int32)
+    entries = {"doc_id": np.repeat(ids, sizes), "size": np.repeat(sizes, sizes), "code": shingles}
+    return _pack(_bucket_of(shingles, buckets), **entries)
 
 
 def _shared_entries(strip: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:

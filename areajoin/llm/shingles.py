@@ -1,28 +1,46 @@
 """The sets of word n-grams of texts, as sorted 64-bit hashes."""
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from areajoin.llm.batches import offsets_of, run_starts, text_slices
+from areajoin.llm.batches import offsets_of, release_memory, run_starts, text_slices
 from areajoin.plans.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _CHUNK_BYTES = 4 * 2**20
+# Cutting text into words takes many times its size, so a chunk is cut piece by piece.
+_PIECE_BYTES = 2**19
 # The odd number closest to 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def over_sets(
+    compute: Callable[[np.ndarray, list[np.ndarray]], pa.Table], n: int
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that applies a function to the ids and sets of each chunk, and releases its memory when it ends."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in starmap(compute, shingled_chunks(batches, n)):
+            yield from result.to_batches()
+        release_memory()
+
+    return task
+
+
 def shingled_chunks(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """The ``doc_id`` values of a few megabytes of ``text`` at a time, with the set of each."""
     for batch in batches:
         for part in text_slices(batch["text"], _CHUNK_BYTES):
-            yield batch["doc_id"][part].to_numpy(), shingle_sets(batch["text"][part], n)
+            texts = batch["text"][part]
+            sets = [members for piece in text_slices(texts, _PIECE_BYTES) for members in shingle_sets(texts[piece], n)]
+            # A view of the ids would keep the whole batch in memory, texts included.
+            yield batch["doc_id"][part].to_numpy().copy(), sets
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:

@@ -8,6 +8,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -85,9 +86,10 @@ class Vocabulary:
         ids = {self._symbols(token): number for token, number in model["vocab"].items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(self._symbols(left), self._symbols(right)) for left, right in pairs]
-        self._encoder = BacktrackingEncoder((token for token in ids if len(token) == 1), merges)
-        self._ids = array("i", [ids[token] for token in self._encoder.tokens])
-        self._known_words = _Memo(self._encode_word)
+        encoder = BacktrackingEncoder((token for token in ids if len(token) == 1), merges)
+        self._ids = array("i", [ids[token] for token in encoder.tokens])
+        # A memo that referred back to the vocabulary would keep both in memory during a worker's next job.
+        self._known_words = _Memo(partial(_encode_word, encoder, self._ids, bool(self._suffix)))
 
         # The offset table: all spellings in one buffer, where an id's begins and the next id's ends it.
         self._joins_bytes = config["decoder"] is not None
@@ -126,11 +128,6 @@ class Vocabulary:
         normal = text if self._normalizer is None else self._normalizer.normalize_str(text)
         return [bytes(map(_BYTE_OF.get, word)).decode() for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
 
-    def _encode_word(self, word: str) -> bytes:
-        spelt = word.encode().decode("latin-1").translate(_SYMBOL_OF)
-        ages = self._encoder.encode(_ending_a_word(spelt) if self._suffix else spelt)
-        return array("i", map(self._ids.__getitem__, ages)).tobytes()
-
     def _symbols(self, token: str) -> str:
         """The token with exactly one character per symbol."""
         stem = token.removesuffix(self._suffix)
@@ -168,5 +165,11 @@ def _steps(component: dict | None) -> list[dict]:
     return [] if component is None else component.get("normalizers", component.get("pretokenizers", [component]))
 
 
+def _encode_word(encoder: BacktrackingEncoder, ids: array, marks_end: bool, word: str) -> bytes:
+    spelt = word.encode().decode("latin-1").translate(_SYMBOL_OF)
+    ages = encoder.encode(_ending_a_word(spelt) if marks_end else spelt)
+    return array("i", map(ids.__getitem__, ages)).tobytes()
+
+
 def _ending_a_word(symbols: str) -> str:
     return symbols[:-1] + chr(ord(symbols[-1]) + _WORD_END_SHIFT)
