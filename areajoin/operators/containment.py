@@ -1,7 +1,7 @@
 """Point-in-area joins: an equi-join on grid cells, then an exact test against the few edges of a tile."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from areajoin.functions import grid
 from areajoin.functions.geometry import EDGE_TOLERANCE, Box, Point
+from areajoin.operators.localities import TASK, Localities, locality_of
 from areajoin.operators.occupancy import Occupancy
 from areajoin.operators.positions import position_cell, refuse_stream
 from areajoin.operators.tiles import SHAPE_COLUMNS, Shapes, cut_tiles, fills_cell, shape_box, tile_covers
@@ -20,7 +21,7 @@ from areajoin.plans.partitions import input_bytes, spread
 
 # For a table of points beyond this size, cells of half the side save more time than it takes to build them.
 _MANY_POINTS_BYTES = 32 * 2**20
-_TILE_COLUMNS = ("_shift", "_cell", "_tile", "_whole")
+_TILE_COLUMNS = ("_shift", "_cell", "_tile", "_whole", "_locality")
 
 
 @dataclass(frozen=True)
@@ -89,9 +90,25 @@ class AreaIndex:
         candidates = sized_join(probes.drop("_shift"), self._tiles, ["_cell", *self._scope])
         return candidates.where(_is_covered(self._shapes, prefix, self._tolerance)).drop(*_TILE_COLUMNS)
 
-    def counted_matches(self, points: DataFrame, count: str, summary: Summary = _EVERY_MATCH) -> DataFrame:
-        """What the points in each area amount to: their columns but for the position, weighted in ``count``."""
-        return self.merged_matches(points, {count: F.count("*")}, summary)
+    def counted_matches(self, points: DataFrame, count: str, *, together: Sequence[str] = ()) -> DataFrame:
+        """What the points in each area amount to: their columns but for the position, weighted in ``count``.
+
+        Points are merged as in :meth:`merged_matches`, but after their one shuffle, which takes those near an area to
+        the task that holds it. The result is partitioned by its column ``TASK``. An area's matches that agree in the
+        columns ``together`` have the same task, so an aggregate that groups by it as well shuffles none of them.
+        """
+        occupancy, scope = self._occupancy(points), self._hashable_scope(points)
+        # A cell follows from the position, so it is neither stored nor shuffled.
+        near = measure(occupancy.near_tiles(self._probes(points, "")).drop("_cell"))
+        near = replace(near, rows=_with_cell(near.rows, ""))
+        visited = Occupancy(near.rows.withColumn("_whole", F.lit(False)), scope).near_tiles(self._tiles.rows)
+        localities = Localities(visited, near, self._scope)
+
+        probes = localities.probes(together or ["_cell", *points.drop("x", "y").columns]).drop("_cell")
+        probes, tiles = (side.repartitionById(localities.tasks, TASK) for side in (probes, localities.tiles()))
+        merged = _merge_alike(occupancy.by_kind(_with_cell(probes, "")), {count: F.count("*")})
+        meeting = [TASK, "_locality", "_cell", *self._scope, "_whole"]
+        return self._confirmed(merged.join(tiles.drop("_shift").hint("shuffle_hash"), meeting))
 
     def merged_matches(
         self, points: DataFrame, totals: Mapping[str, Column], summary: Summary = _EVERY_MATCH
@@ -104,27 +121,20 @@ class AreaIndex:
         Tiles that are broadcast meet points that are already divided for the ``summary``, so their matches are never
         shuffled. Of an index that is too large, as many areas are broadcast as fit, the most crowded first.
         """
-        cell, whole = ["_cell", *self._scope, "_whole"], F.col("_whole")
-        probes = self._occupancy(points).by_kind(self._probes(points, ""))
-        probes = probes.withColumns({axis: F.when(~whole, F.col(axis)) for axis in "xy"})
-        alike = probes.groupBy(*(column(name) for name in probes.columns if name not in totals))
-        merged = materialize(alike.agg(*(total.alias(name) for name, total in totals.items())))
+        cell = ["_cell", *self._scope, "_whole"]
+        merged = materialize(_merge_alike(self._occupancy(points).by_kind(self._probes(points, "")), totals))
         crowded, crowded_pairs, other_pairs = self._crowded_areas(merged, cell)
 
-        def confirmed(candidates: DataFrame) -> DataFrame:
-            is_match = whole | _is_covered(self._shapes, "", self._tolerance)
-            return candidates.where(is_match).drop("x", "y", *_TILE_COLUMNS)
-
         # An area goes one way with all its tiles, so that no group of the summary is divided.
         tiles, is_crowded = self._tiles.rows, self._area_hash() == F.col("_area")
         near = tiles.join(F.broadcast(crowded), is_crowded, "left_semi").drop("_shift")
         crowd = summary.divide(merged.join(F.broadcast(near), cell, "left_semi"), crowded_pairs)
-        found = summary.combine(confirmed(crowd.join(F.broadcast(near), cell)))
+        found = summary.combine(self._confirmed(crowd.join(F.broadcast(near), cell)))
         if not other_pairs:
             return found
         rest = tiles.join(F.broadcast(crowded), is_crowded, "left_anti")
         others = Occupancy(rest, self._hashable_scope(points)).near_tiles(merged).drop("_shift")
-        others = confirmed(salted_join(others, rest.drop("_shift"), cell, sample=Sample(others)))
+        others = self._confirmed(salted_join(others, rest.drop("_shift"), cell, sample=Sample(others)))
         return found.unionByName(summary.combine(summary.divide(others, other_pairs)))
 
     def assign(self, points: DataFrame, out: str, prefix: str = "", sample: Sample | None = None) -> DataFrame:
@@ -155,8 +165,12 @@ class AreaIndex:
         """A row per point and grid, with the grid's ``_shift`` and the point's ``_cell``."""
         refuse_stream(points)
         grids = F.explode(F.lit(_grids_of(self._tiles)))
-        probes = points.where(F.col(f"{prefix}x").isNotNull()).withColumn("_shift", grids)
-        return probes.withColumn("_cell", grid.cell_number_at(Point.named(prefix), F.col("_shift")))
+        return _with_cell(points.where(F.col(f"{prefix}x").isNotNull()).withColumn("_shift", grids), prefix)
+
+    def _confirmed(self, candidates: DataFrame) -> DataFrame:
+        """The pairs of a merged point and a tile that are matches, without the position and the tile."""
+        is_match = F.col("_whole") | _is_covered(self._shapes, "", self._tolerance)
+        return candidates.where(is_match).drop("x", "y", *_TILE_COLUMNS)
 
     def _occupancy(self, points: DataFrame) -> Occupancy:
         scope = self._hashable_scope(points)
@@ -227,6 +241,7 @@ class AreaIndex:
     def _cut(self, cell_size: float) -> DataFrame:
         tiles = cut_tiles(self._catalog.rows, self._shapes, grid.shift_for(cell_size), self._tolerance)
         tiles = tiles.withColumn("_whole", fills_cell(F.col("_tile"), self._shapes))
+        tiles = tiles.withColumn("_locality", locality_of(Box.named("_"), F.col("_shift")))
         return tiles.select(*map(column, self.areas.drop(*self._shapes).columns), *_TILE_COLUMNS)
 
 
@@ -234,6 +249,17 @@ def _grids_of(index: Measured) -> list[int]:
     return sorted(index.stats.shifts) or [grid.WORLD_SHIFT]
 
 
+def _with_cell(probes: DataFrame, prefix: str) -> DataFrame:
+    return probes.withColumn("_cell", grid.cell_number_at(Point.named(prefix), F.col("_shift")))
+
+
+def _merge_alike(probes: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """Aggregate the probes that differ in nothing else. For those that meet whole tiles, the cell is the position."""
+    probes = probes.withColumns({axis: F.when(~F.col("_whole"), F.col(axis)) for axis in "xy"})
+    alike = probes.groupBy(*(column(name) for name in probes.columns if name not in totals))
+    return alike.agg(*(total.alias(name) for name, total in totals.items()))
+
+
 @built_once
 def _is_covered(shapes: Shapes, prefix: str, tolerance: int) -> Column:
     return tile_covers(F.col("_tile"), shapes, Point.named(prefix), tolerance)

@@ -137,6 +137,11 @@ class Sample:
     def hot_keys(self, *keys: Column | str) -> HotKeys:
         return HotKeys(self._rows.select(*keys))
 
+    def sizes(self, *keys: str) -> DataFrame:
+        """The keys that were drawn, each with an estimate of its number of rows in ``_size``."""
+        share = _sample_share(self._rows.sparkSession)
+        return self._rows.groupBy(*map(column, keys)).agg((F.count("*") / share).alias("_size"))
+
 
 def _sample_share(spark: SparkSession) -> float:
     return min(1.0, _SAMPLE_PER_KEY / (settings.rows_per_task(spark) / 10))

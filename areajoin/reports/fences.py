@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from areajoin.dataset import Dataset, Source, distinct_fences, fence_index
 from areajoin.operators.catalog import explode_edges
-from areajoin.operators.containment import AreaIndex, Summary
+from areajoin.operators.containment import AreaIndex
 from areajoin.operators.groups import stack_tables
+from areajoin.operators.localities import TASK
 from areajoin.operators.segments import meeting_segments
 from areajoin.plans.joins import HotKeys, Sample, sized_join
 from areajoin.plans.lineage import materialize
-from areajoin.plans.partitions import spread
 
 # Enough for a fence of ordinary size to have cells that lie wholly inside it.
 _CELLS_ACROSS_FOR_COUNTING = 5
@@ -40,11 +40,7 @@ def _hits_per_device(data: Dataset, index: AreaIndex) -> DataFrame:
     )
     own = F.when(F.col("site") == F.col("case_id"), F.col("copies"))
     totals = F.sum("copies").alias("sightings"), F.sum(own).alias("own_sightings")
-    per_device = Summary(
-        lambda rows, count: spread(rows, *device, count=count),
-        lambda hits: hits.groupBy("fence_id", *device).agg(*totals),
-    )
-    return index.counted_matches(sightings, "copies", per_device)
+    return index.counted_matches(sightings, "copies", together=device).groupBy(TASK, "fence_id", *device).agg(*totals)
 
 
 def circle_fence_hits(spark: SparkSession, source: Source) -> DataFrame:
