@@ -7,7 +7,7 @@ from areajoin.reports.sites import site_shared_visitors
 from tests import brute
 from tests.comparing import rows_of
 from tests.town import sighting, write_tables
-from tests.workload import without_broadcasts, workload
+from tests.workload import with_little_to_broadcast, without_broadcasts, workload
 
 
 def test_sightings_in_the_fences_of_other_sites_are_not_shuffled(spark, tmp_path):
@@ -20,6 +20,16 @@ def test_sightings_in_the_fences_of_other_sites_are_not_shuffled(spark, tmp_path
     assert found == [(1, 2, 2, 1.0)] and work.largest_shuffle < len(elsewhere) / 10
 
 
+def test_sightings_in_their_own_fences_are_shuffled_once_when_the_index_is_large(spark, tmp_path):
+    fences = [(site, site, "polygon", "0,0;4,0;4,4;0,4", None, None, None) for site in (1, 2)]
+    steps = [step / 1000 for step in range(1000)]
+    on_the_rim = [sighting(device, east, 0, site=site) for device in "ab" for site in (1, 2) for east in steps]
+    folder = write_tables(tmp_path, {"site_fences": fences, "visitor_map": on_the_rim})
+    with workload(spark) as work:
+        found = rows_of(site_shared_visitors(with_little_to_broadcast(spark), folder))
+    assert found == [(1, 2, 2, 1.0)] and work.all_shuffles < 1.5 * len(on_the_rim)
+
+
 def test_a_scope_may_have_another_type_in_the_points(spark):
     areas = brute.ring_table(spark, {7: brute.parse_ring("0,0;4,0;4,4;0,4")}).withColumn("site", F.lit(1))
     points = spark.range(3).selectExpr("id AS site", "5L AS x", "5L AS y")

@@ -11,9 +11,10 @@ from areajoin.plans import settings
 
 @dataclass
 class Workload:
-    """The most rows that any one stage wrote to a shuffle."""
+    """The most rows that any one stage wrote to a shuffle, and those that all stages wrote together."""
 
     largest_shuffle: int = 0
+    all_shuffles: int = 0
 
 
 @contextmanager
@@ -25,7 +26,8 @@ def workload(spark: SparkSession) -> Iterator[Workload]:
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
     recorded = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    seen.largest_shuffle = max(context.statusStore().lastStageAttempt(one).shuffleWriteRecords() for one in recorded)
+    written = [context.statusStore().lastStageAttempt(one).shuffleWriteRecords() for one in recorded]
+    seen.largest_shuffle, seen.all_shuffles = max(written), sum(written)
 
 
 def without_broadcasts(spark: SparkSession) -> SparkSession:
@@ -34,3 +36,10 @@ def without_broadcasts(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set(settings.BROADCAST_BYTES, 0)
     return session
+
+
+def with_little_to_broadcast(spark: SparkSession) -> SparkSession:
+    """A session that can broadcast a handful of narrow rows, but not the tiles of a polygon."""
+    session = without_broadcasts(spark)
+    session.conf.set(settings.BROADCAST_BYTES, 500)
+    return session
