@@ -1,10 +1,13 @@
 """Pairs of groups that have at least two members in common."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areajoin.plans.joins import sized_join
+from areajoin.plans.joins import Measured, measure, sized_join
 from areajoin.plans.lineage import materialize
+from areajoin.plans.partitions import tasks_for
 
 
 def groups_sharing_members(memberships: DataFrame) -> DataFrame:
@@ -14,17 +17,50 @@ def groups_sharing_members(memberships: DataFrame) -> DataFrame:
     Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) avoids that without losing a pair: each group holds
     back its most widespread member, and two groups with two members in common still meet on another one. Of
     the two members held back, only the less widespread can be in both groups, and it is looked up afterwards.
+
+    Meetings grow with the square of a member's reach, so they are counted in the task that makes them.
     """
     reach = memberships.groupBy("member").agg(F.count("*").alias("reach")).where("reach > 1")
-    ranked = materialize(sized_join(memberships, reach, ["member"]))
-    held_back = ranked.groupBy("group").agg(F.max(F.struct("reach", "member")).alias("held"))
-    offered = sized_join(ranked, held_back, ["group"]).where("member != held.member")
-    offered = materialize(offered.select("member", "group", "held"))
-
-    first, second = (offered.toDF("member", f"group_{side}", f"held_{side}") for side in "ab")
-    open_member = F.least("held_a", "held_b")["member"].alias("member")
-    open_group = F.expr("IF(held_a < held_b, group_b, group_a)").alias("group")
-    meetings = sized_join(first, second, ["member"]).where("group_a < group_b")
-    pairs = meetings.groupBy("group_a", "group_b", open_member, open_group).count()
-    confirmed = sized_join(pairs, ranked, ["group", "member"], "left")
-    return confirmed.selectExpr("group_a", "group_b", "count + int(reach IS NOT NULL) AS shared").where("shared >= 2")
+    # From here on a member goes by its rank, which rises with its reach and keeps the rows narrow.
+    ranks = measure(reach.orderBy("reach", "member").select("member", F.monotonically_increasing_id().alias("rank")))
+    ranked = materialize(sized_join(memberships, ranks, ["member"]).select("group", "rank"))
+    held_back = measure(ranked.groupBy("group").agg(F.max("rank").alias("held")))
+    offered = measure(sized_join(ranked, held_back, ["group"]).where("rank < held").select("rank", "group", "held"))
+
+    # Two groups that hold back the same member share it, and leave no group to look it up in.
+    open_group = F.expr("CASE WHEN held_a < held_b THEN group_b WHEN held_b < held_a THEN group_a END").alias("group")
+    open_rank = F.least("held_a", "held_b").alias("rank")
+    pairs = _meetings(offered).groupBy("task", "group_a", "group_b", open_rank, open_group).count()
+
+    held_ranks = held_back.rows.selectExpr("held AS rank").distinct()
+    held_by_others = sized_join(offered.rows, held_ranks, ["rank"], "left_semi")
+    confirmed = sized_join(pairs, held_by_others, ["group", "rank"], "left")
+    shared = "count + int(`group` IS NULL OR held IS NOT NULL) AS shared"
+    return confirmed.selectExpr("group_a", "group_b", shared).where("shared >= 2")
+
+
+def _meetings(offered: Measured) -> DataFrame:
+    """A row per pair of groups and member that both offer, partitioned by a ``task`` that follows from the pair."""
+    count = offered.rows.groupBy("rank").count().selectExpr("sum(count * (count - 1) div 2)").first()[0] or 0
+    tasks = tasks_for(offered.rows.sparkSession, offered.count + count)
+    first, second = (offered.rows.toDF("rank", f"group_{side}", f"held_{side}") for side in "ab")
+    if offered.fits_broadcast:
+        first = first.withColumn("task", _block("group_a", tasks)).repartitionById(tasks, "task")
+        return first.join(F.broadcast(second), "rank").where("group_a < group_b")
+
+    # Each task pairs one block of groups with another. A row goes only to the blocks in which it has a partner.
+    blocks = math.ceil(math.sqrt(tasks))
+    spans = offered.rows.groupBy("rank", _block("group", blocks).alias("block"))
+    spans = measure(spans.agg(F.min("group").alias("lowest"), F.max("group").alias("highest")))
+
+    def deal(side: DataFrame, has_partner: str, task: Column) -> DataFrame:
+        copies = sized_join(side, spans, ["rank"]).where(has_partner)
+        return copies.select(*side.columns, task.alias("task")).repartitionById(blocks**2, "task")
+
+    first = deal(first, "highest > group_a", _block("group_a", blocks) * blocks + F.col("block"))
+    second = deal(second, "lowest < group_b", F.col("block") * blocks + _block("group_b", blocks))
+    return first.join(second.hint("merge"), ["task", "rank"]).where("group_a < group_b")
+
+
+def _block(group: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(group), F.lit(blocks)).cast("int")
