Merge and compare upserted rows in one task

Symptom: device_profile_upsert shuffled 278 MB for 0.02 GB of input.
Evidence: Each batch was shuffled by device and place, by device, for its distinct keys, to merge it with the stored rows, and by whole row to find the changes; the last two steps alone wrote 126 MB.
Fix: Pick home and workplace in one grouping by device, and partition the batch and its stored rows by key once, so that merging and comparing share that shuffle. The semi join needs no distinct keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 662 -> 717 s, shuffle 3.48 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.10 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 255 -> 255 MB; at 6 GB of input CPU 1977 -> 2016 s, shuffle 20.24 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 6.57 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 708 -> 675 MB; with hot keys, at 1 GB of input CPU 715 -> 639 s, shuffle 3.48 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.10 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 255 -> 255 MB.

@@ -28,10 +28,12 @@ class DeviceProfiles:
     def merge(self, homes: DataFrame, workplaces: DataFrame) -> None:
         """Insert new devices and update known ones from a batch of estimates, all at once or not at all."""
         estimates = stack_tables({"home": _usable(homes, "home"), "work": _usable(workplaces, "work")}, "place")
-        newest = first_per_key(estimates, ["mac", "place"], ["age", "x", "y"])
+        is_at = {place: F.col("place") == place for place in PLACES}
+        # Grouped by device alone, a home and a workplace reach the same task and become one row without a shuffle.
+        newest = first_per_key(estimates, ["mac"], ["age", "x", "y"], subsets=list(is_at.values()))
         located = self._data.with_nearest_cycle(self._data.with_plate(newest), "cycle")
         side = F.struct("age", "x", "y", F.col("update_date").alias("date"), "plate_id", "cycle")
-        batch = located.select("mac", *(F.when(F.col("place") == place, side).alias(place) for place in PLACES))
+        batch = located.select("mac", *(F.when(is_at[place], side).alias(place) for place in PLACES))
         KeyedTable(self.table, ["mac"], _newest_per_device).upsert(batch)
 
     def read(self) -> DataFrame:

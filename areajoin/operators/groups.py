@@ -35,11 +35,19 @@ def sum_per_key(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(*totals)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's first row in ascending ``order``, nulls first. Rows are combined before the shuffle."""
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *, subsets: Sequence[Column] = ()
+) -> DataFrame:
+    """Each key's first row in ascending ``order``, nulls first. Rows are combined before the shuffle.
+
+    Given conditions as ``subsets``, a key gets its first row in each of them that it has any in. Unlike a further
+    key, they leave the result partitioned by ``keys`` alone.
+    """
     others = [name for name in rows.columns if name not in keys]
     ranked = F.struct(F.struct(*order).alias("order"), F.struct(*others).alias("row"))
-    return rows.groupBy(*keys).agg(F.min(ranked).alias("_first")).select(*keys, "_first.row.*")
+    firsts = [F.min(F.when(subset, ranked)) for subset in subsets]
+    first = F.explode(F.array_compact(F.array(*firsts))) if subsets else F.min(ranked)
+    return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.row.*")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, out: str) -> DataFrame:

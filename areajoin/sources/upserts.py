@@ -3,12 +3,12 @@
 from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areajoin.plans.joins import measure, sized_join
 from areajoin.plans.lineage import materialize
-from areajoin.plans.partitions import spread_if_many
+from areajoin.plans.partitions import spread, spread_if_many
 from areajoin.sources.snapshots import SnapshotTable
 
 
@@ -55,14 +55,18 @@ class KeyedTable:
         table = self._table
         batch = measure(combined, parts=F.collect_set(table.part()))
         nearby = table.read(set(batch.stats.parts) if parts is None else parts)
-        keys = spread_if_many(batch.rows.select(*self._keys), *self._keys, count=batch.count).distinct()
-        before = materialize(sized_join(nearby, keys, self._keys, "left_semi"))
-        after = self._combine(spread_if_many(before.unionByName(batch.rows), *self._keys, count=batch.count))
+        before = materialize(sized_join(nearby, batch.rows.select(*self._keys), self._keys, "left_semi"))
+        # Each row of the batch stands for about four in its task: two that are merged, and two that are compared.
+        count = 4 * batch.count
+        # A union of sides that are partitioned alike stays so partitioned, so neither step shuffles again. Both
+        # sides are already combined, so no key is hot.
+        before, arrived = (spread(rows, *self._keys, count=count) for rows in (before, batch.rows))
+        after = self._combine(before.unionByName(arrived))
 
-        row, sign = F.struct(*after.columns).alias("row"), F.col("sign")
-        both = after.select(row, F.lit(1).alias("sign")).union(before.select(row, F.lit(-1)))
-        both = spread_if_many(both, "row", count=batch.count)
-        changes = both.groupBy("row").agg(F.sum(sign).alias("sign")).where(sign != 0).select("row.*", sign)
+        row, sign = F.struct(*after.columns).alias("row"), F.col("_sign")
+        both = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+        both = spread_if_many(both, *self._keys, count=count)
+        changes = both.withColumn("_sign", F.sum(sign).over(Window.partitionBy(*after.columns))).where(sign != 0)
         changes = measure(changes, stale=F.collect_set(F.when(sign < 0, table.part())))
         written, stale = changes.rows.where(sign > 0).select(row), set(changes.stats.stale)
         if stale:
