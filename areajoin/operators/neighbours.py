Send sites to their positions instead of shuffling candidates

Symptom: home_nearest_project shuffles many times its input, and far more still once the projects outgrow the broadcast limit.
Evidence: Beyond that limit, every pair of a home's position and a cell of projects was checkpointed and shuffled in both passes of the search, and so were the partial results. On a tenfold copy that was most of the shuffle.
Fix: Route the positions of neighbouring cells to one task, cut crowded cells into pieces, and send each task just the sites it needs. Candidates are then made and reduced in that task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 629 s, shuffle 2.65 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 22 s, peak JVM execution memory of a task 445 -> 222 MB; at 6 GB of input CPU 2488 -> 2192 s, shuffle 18.84 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 13 -> 30 s, peak JVM execution memory of a task 612 -> 268 MB; with hot keys, at 1 GB of input CPU 701 -> 637 s, shuffle 2.65 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 22 s, peak JVM execution memory of a task 445 -> 222 MB.

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from areajoin.functions import grid
 from areajoin.functions.geometry import BOX_COLUMNS, DOUBLE_ERROR, Box, Point, distance
 from areajoin.operators.groups import top_per_key
+from areajoin.operators.localities import TASK
 from areajoin.plans import settings
 from areajoin.plans.expressions import built_once, compute_once
 from areajoin.plans.joins import Measured, measure, sized_join
-from areajoin.plans.partitions import spread
+from areajoin.plans.partitions import spread, tasks_for
 
 # A descent divides the side of a cell by 2**step, by the largest step whose work is known to be small.
 _STEPS = (2, 3, 4, 5)
@@ -64,12 +65,27 @@ class NeighbourSearch:
         self._settled = reduce(DataFrame.union, settled.values())
         self._sites_by_cell = measure(self._sites.withColumn("_site_cell", self._cells("site_")).drop(*BOX_COLUMNS))
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns by which :meth:`candidates` are grouped per position without a shuffle."""
+        position = ["x", "y", *self._scope]
+        return position if self._fits_broadcast else [*position, TASK]
+
     def candidates(self, positions: DataFrame | None = None) -> DataFrame:
-        """Each position with the few sites that include its nearest ones and all ties."""
+        """Each position with the few sites that include its nearest ones and all ties.
+
+        Candidates are made in the task that holds their position. Sites that are too many to broadcast travel to
+        the tasks that need them. Given ``positions`` must have the columns in :attr:`keys`.
+        """
         if positions is None:
-            positions = spread(self._positions, "x", "y", count=self._position_count)
-        paired = sized_join(positions.withColumn("_cell", self._cells("")), self._pairs, ["_cell"])
-        found = sized_join(paired, self._sites_by_cell, ["_site_cell"]).drop("_cell", "_site_cell")
+            positions = self._divided_positions()
+        probes = positions.withColumn("_cell", self._cells(""))
+        if self._fits_broadcast:
+            found = sized_join(sized_join(probes, self._pairs, ["_cell"]), self._sites_by_cell, ["_site_cell"])
+        else:
+            pairs, sites = self._divided_index
+            found = probes.join(pairs, [TASK, "_cell"]).join(sites, [TASK, "_site_cell"])
+        found = found.drop("_cell", "_site_cell")
         return reduce(DataFrame.where, (F.col(name) == F.col(f"site_{name}") for name in self._scope), found)
 
     def ranked(self, order: Sequence[Column | str], out: str) -> DataFrame:
@@ -90,8 +106,8 @@ class NeighbourSearch:
         return top_per_key(found, [*piece, "x", "y"], order, self._count, out).drop("_cell", "_piece")
 
     def closest(self, site_distance: Column) -> DataFrame:
-        """Each position with the sites tied for the least ``site_distance``, which is added as ``distance``."""
-        least = self.candidates().groupBy("x", "y", *self._scope).agg(F.min(site_distance).alias("_least"))
+        """The :meth:`candidates` tied for each position's least ``site_distance``, which is added as ``distance``."""
+        least = self.candidates().groupBy(*self.keys).agg(F.min(site_distance).alias("_least"))
         tied = F.col("distance") <= F.col("_least") * (1 + self._error) + self._slack
         return self.candidates(least).withColumn("distance", site_distance).where(tied).drop("_least")
 
@@ -99,6 +115,46 @@ class NeighbourSearch:
     def _pairs(self) -> Measured:
         return measure(self._settled.select("_cell", "_site_cell"))
 
+    @property
+    def _fits_broadcast(self) -> bool:
+        return self._pairs.fits_broadcast and self._sites_by_cell.fits_broadcast
+
+    @cached_property
+    def _tasks(self) -> int:
+        rows = self._position_count + self._pairs.count + self._sites_by_cell.count
+        return tasks_for(self._positions.sparkSession, rows)
+
+    def _routes(self) -> DataFrame:
+        """The pairs of cells, with the ``_first`` of the tasks that get the positions, and their number ``_pieces``.
+
+        Cells of one parent need much the same sites, so they start at the same task. Each is cut into pieces so
+        small that one from every child would still fit there.
+        """
+        share = settings.rows_per_task(self._positions.sparkSession) / 4 ** max(_STEPS)
+        first = F.pmod("_parent", F.lit(self._tasks)).alias("_first")
+        pieces = F.least(F.ceil(F.col("_positions") / max(share, 1)), F.lit(self._tasks)).alias("_pieces")
+        return self._settled.select("_cell", "_site_cell", first, pieces)
+
+    def _task(self, piece: Column) -> Column:
+        return ((F.col("_first") + piece) % self._tasks).cast("int").alias(TASK)
+
+    def _divided_positions(self) -> DataFrame:
+        """The positions, each in a task that gets its sites. Where those are broadcast, any task will do."""
+        if self._fits_broadcast:
+            return spread(self._positions, "x", "y", count=self._position_count)
+        cells = self._routes().drop("_site_cell").distinct()
+        positions = sized_join(self._positions.withColumn("_cell", self._cells("")), cells, ["_cell"])
+        task = self._task(F.pmod(F.xxhash64("x", "y"), "_pieces"))
+        return positions.select(*self._positions.columns, task).repartitionById(self._tasks, TASK)
+
+    @cached_property
+    def _divided_index(self) -> list[DataFrame]:
+        """The pairs of cells and the sites, each sent once to every task whose positions need it."""
+        pieces = self._routes().withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+        pairs = pieces.select(self._task(F.col("_piece")), "_cell", "_site_cell")
+        sites = sized_join(self._sites_by_cell.rows, pairs.drop("_cell").distinct(), ["_site_cell"])
+        return [rows.repartitionById(self._tasks, TASK).hint("shuffle_hash") for rows in (pairs, sites)]
+
     def _descend(self, shift: int, work: list[int]) -> Iterator[tuple[int, DataFrame]]:
         """Yield each grid's shift with the pairs of cells that are settled on it."""
         spark = self._positions.sparkSession
@@ -132,7 +188,7 @@ class NeighbourSearch:
         kept = compute_once(pairs.withColumns(pivots), _contends=contends).where("_contends")
         sites_left = F.sum("_sites").over(cell)
         verdict = (sites_left <= few).alias("_settled"), (sites_left * F.col("_positions")).alias("_distances")
-        return kept.select("_cell", "_site_cell", "_positions", "_sites", *verdict)
+        return kept.select("_parent", "_cell", "_site_cell", "_positions", "_sites", *verdict)
 
     def _position_cells(self, shift: int, parent_shift: int) -> DataFrame:
         cells = self._cell("", shift).alias("_cell"), self._cell("", parent_shift).alias("_parent")

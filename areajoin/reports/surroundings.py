@@ -72,8 +72,8 @@ def home_nearest_project(spark: SparkSession, source: Source) -> DataFrame:
 
     # Doubles narrow the field to near ties, and exact squares decide among those.
     square = squared_distance(home, site).alias("square")
-    ties = search.closest(distance(home, site)).select(*_POSITION, square, "project_id", "distance")
-    nearest = first_per_key(ties, _POSITION, ["square", "project_id"]).drop("square")
+    ties = search.closest(distance(home, site)).select(*search.keys, square, "project_id", "distance")
+    nearest = first_per_key(ties, search.keys, ["square", "project_id"]).select(*_POSITION, "project_id", "distance")
     found = sized_join(homes, nearest, _POSITION, "left")
     return found.select("mac", "project_id", to_double(F.col("distance")).alias("distance"))
 
