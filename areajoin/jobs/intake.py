@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areajoin.dataset import NO_PLATE, Dataset
+from areajoin.dataset import Dataset
 from areajoin.jobs.visitors import locate_sightings
-from areajoin.operators.groups import stack_tables
+from areajoin.operators.groups import repeat_rows, stack_tables, sum_per_key
 from areajoin.plans.lineage import materialize
 from areajoin.sources import files
 from areajoin.sources.json_lines import read_json_lines
@@ -31,16 +31,21 @@ def load_deliveries(data: Dataset, inbox: str, output: str) -> DataFrame:
     loaded, delivered = counts.progress.get("deliveries", {}), _fingerprints(spark, inbox)
     days = {day for day, fingerprint in delivered.items() if loaded.get(day) != fingerprint}
     if days or not counts.exists:
-        schema, is_broken = declared_schema("visitor_map", without=["load_date"]), F.col("record").isNull()
+        schema = declared_schema("visitor_map", without=["load_date"])
         lines = read_json_lines(spark, inbox, schema, "load_date date")
         lines = lines.where(F.col("load_date").isin([date.fromisoformat(day) for day in days]))
-        origin = F.when(is_broken, F.struct("line", "file")).alias("origin")
-        lines = materialize(lines.select("load_date", "record", origin))
+        origin = F.when(F.col("record").isNull(), F.struct("line", "file")).alias("origin")
+        lines = lines.select("record.*", "load_date", origin)
+        # Plates that are too many to broadcast would have the lines parsed twice, and mix their days.
+        in_place = data.plate_index.assigns_in_place(lines)
+        lines = materialize(locate_sightings(data, lines if in_place else materialize(lines)))
 
-        located.overwrite(locate_sightings(data, lines.where(~is_broken).select("record.*", "load_date")), days)
-        broken.overwrite(lines.where(is_broken).select("origin.*", "load_date"), days)
+        # Deliveries come divided by day, so they need no shuffle to be stored by day.
+        located.overwrite(lines.where("origin IS NULL").drop("origin"), days, arranged=in_place)
+        whole, refused = _tally(lines)
+        broken.overwrite(repeat_rows(refused.select("origin.*", "load_date", "row_count"), "row_count"), days)
         # The days count as loaded only with this last write, so a stopped run does them again.
-        counts.overwrite(_count_lines(located.read(days), broken.read(days)), days, deliveries=loaded | delivered)
+        counts.overwrite(_count_lines(whole, refused), days, deliveries=loaded | delivered)
     return counts.read()
 
 
@@ -53,13 +58,13 @@ def _fingerprints(spark: SparkSession, inbox: str) -> dict[str, int]:
     return {day: hashes.get(day, 0) for day in days}
 
 
-def _count_lines(located: DataFrame, broken: DataFrame) -> DataFrame:
-    outcomes = {
-        "loaded": located.select("load_date", "plate_id", "user_mac"),
-        "broken": broken.select("load_date", F.lit(NO_PLATE).alias("plate_id"), F.lit(None).alias("user_mac")),
-    }
-    return (
-        stack_tables(outcomes, "status")
-        .groupBy("load_date", "status", "plate_id")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("user_mac").alias("devices"))
-    )
+def _tally(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass, the ``row_count`` and ``devices`` of each day's plates, and those of each of its broken lines."""
+    totals = F.count("*").alias("row_count"), F.count_distinct("user_mac").alias("devices")
+    tallies = materialize(lines.groupBy("load_date", "plate_id", "origin").agg(*totals))
+    return tallies.where("origin IS NULL").drop("origin"), tallies.where("origin IS NOT NULL")
+
+
+def _count_lines(whole: DataFrame, broken: DataFrame) -> DataFrame:
+    outcomes = {"loaded": whole, "broken": sum_per_key(["load_date", "plate_id"], broken.drop("origin"))}
+    return stack_tables(outcomes, "status").select("load_date", "status", "plate_id", "row_count", "devices")

@@ -161,6 +161,10 @@ class AreaIndex:
             keys += [F.col(filler), _lowest_covering(tiles, self._shapes, prefix, self._tolerance)]
         return compute_once(found, _lowest=F.least(*keys)).select(*with_result(points, "_lowest", out))
 
+    def assigns_in_place(self, points: DataFrame) -> bool:
+        """Whether :meth:`assign` reads these points once, and leaves each in the task that holds it."""
+        return all(cells.fits_broadcast for cells in self._cells_by_grid(points).values())
+
     def _probes(self, points: DataFrame, prefix: str) -> DataFrame:
         """A row per point and grid, with the grid's ``_shift`` and the point's ``_cell``."""
         refuse_stream(points)

@@ -11,10 +11,11 @@ from areajoin.plans import settings
 
 @dataclass
 class Workload:
-    """The most rows that any one stage wrote to a shuffle, and those that all stages wrote together."""
+    """The most rows that any one stage wrote to a shuffle, those that all stages wrote, and those they scanned."""
 
     largest_shuffle: int = 0
     all_shuffles: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
@@ -26,8 +27,10 @@ def workload(spark: SparkSession) -> Iterator[Workload]:
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
     recorded = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    written = [context.statusStore().lastStageAttempt(one).shuffleWriteRecords() for one in recorded]
+    stages = [context.statusStore().lastStageAttempt(one) for one in recorded]
+    written = [stage.shuffleWriteRecords() for stage in stages]
     seen.largest_shuffle, seen.all_shuffles = max(written), sum(written)
+    seen.rows_read = sum(stage.inputRecords() for stage in stages)
 
 
 def without_broadcasts(spark: SparkSession) -> SparkSession:
