@@ -27,4 +27,5 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str, *folder_colum
 def _is_one_value(line: Column) -> Column:
     """Spark's parser stops after the first value. Inside an array it has to read on, to whatever follows the line."""
     alone, followed = (F.json_array_length(F.concat(F.lit("["), line, F.lit(end))) for end in ("]", ",0]"))
-    return (alone == 1) & (followed == 2)
+    # Only a bracket in the line can close the array early, so other lines need not be parsed again.
+    return (alone == 1) & (~line.contains("]") | (followed == 2))

@@ -1,6 +1,7 @@
 """How often loading deliveries reads and shuffles them, and odd lines. All lines are made up for the tests."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 
 from areajoin.dataset import Dataset
 from areajoin.jobs.intake import load_deliveries
+from areajoin.sources.json_lines import read_json_lines
 from areajoin.sources.schemas import COLUMNS
 from areajoin.sources.snapshots import SnapshotTable
 from tests.comparing import assert_same_rows, rows_of
@@ -59,3 +61,14 @@ def test_repeated_empty_and_incomplete_lines_are_all_kept(any_session, town, tmp
     texts = [(cut, "part.json", MONDAY), ("", "part.json", MONDAY)] * 2 + [(cut, "other.json", MONDAY)]
     found = [(line, Path(file).name, day) for line, file, day in rows_of(broken)]
     assert_same_rows(found, texts + [("null", "part.json", TUESDAY)] * 100)
+
+
+def test_only_lines_with_a_bracket_are_checked_twice_for_trailing_text(spark, tmp_path):
+    whole = ['{"name": "a"}', ' {"name": "a"} ', '{"name": "]"}', '{"name": "a", "more": [1]}']
+    broken = ['{"name": "a"},', '{"name": "a"},0', '{"name": "a"}]', '{"name": "a"}][', '{"name": "a"},[', " "]
+    deliver(tmp_path, MONDAY, whole + broken)
+    lines = read_json_lines(spark, str(tmp_path / "inbox"), "name string")
+    verdicts = rows_of(lines.selectExpr("line", "record IS NOT NULL"))
+    assert_same_rows(verdicts, [(line, line in whole) for line in whole + broken])
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"NOT Contains\([^)]*\) OR [^ ]*(json_array_length|static_invoke)", plan)
